@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.jobs.progress import pending_commits
+from leadlake.jobs.reports import publish_performance
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import apply_changes, read_changes, upserts_only
 from leadlake.operators.merge import replace_keys, upsert
 from leadlake.plans import gold
-from leadlake.plans.engagement import lead_performance
-from leadlake.plans.sla import sla_breaches
 from leadlake.schemas import CHANGE_TYPE, COMMITTED_AT, LINE_KEY, VERSION
 from leadlake.sources.scratch import cached
 from leadlake.sources.tables import Table, write_tables
@@ -62,7 +61,7 @@ def refresh_gold(
     pending = pending_commits(silver_feed, lake.gold_marker)
     if pending is None:
         return
-    if all(table.exists() for table in (lake.lead_current, lake.status_history, lake.agent_history)):
+    if lake.lead_current.exists() and lake.status_history.exists() and lake.agent_history.exists():
         with refreshed_tables(lake, lines, pending.changes) as contents:
             write_tables(contents)
     else:
@@ -86,21 +85,11 @@ def merge_gold(lake: Lakehouse, silver_feed: DataFrame) -> None:
     with _lead_tables(lake, events, ties=[VERSION, CHANGE_TYPE]) as fresh:
         current = upsert(lake.lead_current.read(), fresh.pop(lake.lead_current), ["LeadID"])
         leads = events.select("LeadID")
-        histories = {table: replace_keys(table.read(), leads, rows) for table, rows in fresh.items()}
-        write_tables({lake.lead_current: current, **histories})
+        merged = {table: replace_keys(table.read(), leads, rows) for table, rows in fresh.items()}
+        write_tables({lake.lead_current: current, **merged})
     lake.gold_marker.advance(pending.next_version)
 
 
-def publish_performance(lake: Lakehouse) -> None:
-    """Rank the stored current table by engagement."""
-    lake.performance.write(lead_performance(lake.lead_current.read()))
-
-
-def publish_sla(lake: Lakehouse) -> None:
-    """Mark the breaches in the stored agent history."""
-    lake.sla.write(sla_breaches(lake.agent_history.read()))
-
-
 def publish_lead_changes(
     lake: Lakehouse, initial_lines: DataFrame, silver_feed: DataFrame, commits_per_pass: int = 32
 ) -> None:

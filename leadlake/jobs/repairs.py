@@ -1,45 +1,46 @@
 """Putting the stored histories right after events have arrived out of order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from leadlake.jobs.reports import publish_performance
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.cleaning import deduplicate
 from leadlake.operators.history import History, absorb_late, mark_latest
-from leadlake.plans.engagement import lead_performance
 from leadlake.plans.gold import AGENT, EVENT_INPUTS, STATUS, delivery_order, history_events
 from leadlake.schemas import LINE_KEY
+from leadlake.session import run_together
 from leadlake.sources.scratch import cached
-from leadlake.sources.tables import Table, write_tables
 
 
-def histories(lake: Lakehouse) -> dict[Table, History]:
-    """The two stored histories and their layouts."""
-    return {lake.status_history: STATUS, lake.agent_history: AGENT}
+def _reflag(lake: Lakehouse, spec: History, *flags: str) -> None:
+    table = lake.history(spec)
+    table.write(mark_latest(table.read(), spec, flags))
 
 
 def flag_late_arrivals(lake: Lakehouse) -> None:
     """Move each history's last-row flag to the lead's newest row. Nothing else is changed."""
-    write_tables(
-        {
-            table: mark_latest(table.read(), spec, [spec.last_flag])
-            for table, spec in histories(lake).items()
-        }
-    )
+    repairs = [partial(_reflag, lake, spec, spec.last_flag) for spec in (STATUS, AGENT)]
+    run_together(lake.spark, *repairs)
 
 
 def refine_gold(lake: Lakehouse) -> None:
     """Leave exactly one current row per lead on every flag, and publish the performance table."""
     lake.gold_marker.advance(0)
-    repaired = {
-        table: mark_latest(table.read(), spec, spec.flags)
-        for table, spec in histories(lake).items()
-    }
-    write_tables({**repaired, lake.performance: lead_performance(lake.lead_current.read())})
+    repairs = [partial(_reflag, lake, spec, *spec.flags) for spec in (STATUS, AGENT)]
+    run_together(lake.spark, *repairs, partial(publish_performance, lake))
 
 
-def absorb_late_lines(table: Table, spec: History, late_lines: DataFrame) -> None:
-    """Place late and corrected lines in a stored history, repairing its ends and flags."""
-    deliveries = late_lines.select(*EVENT_INPUTS, "arrived_at")
+def restitch_history(lake: Lakehouse, late_lines: DataFrame, spec: History) -> None:
+    """Place late and corrected lines in one stored history, repairing its ends and flags."""
+    table, deliveries = lake.history(spec), late_lines.select(*EVENT_INPUTS, "arrived_at")
     latest = deduplicate(deliveries, LINE_KEY, delivery_order(spec))
     with cached(history_events(latest, spec)) as events:
         table.write(absorb_late(table.read(), spec, events))
+
+
+def absorb_late_lines(lake: Lakehouse, late_lines: DataFrame) -> None:
+    """Place late and corrected lines in both histories, and restitch the leads they belong to."""
+    repairs = [partial(restitch_history, lake, late_lines, spec) for spec in (STATUS, AGENT)]
+    run_together(lake.spark, *repairs)

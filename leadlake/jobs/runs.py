@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.jobs.bronze import ingest_workbooks, load_export
-from leadlake.jobs.gold import build_gold, publish_sla, refresh_gold
+from leadlake.jobs.gold import build_gold, refresh_gold
 from leadlake.jobs.repairs import refine_gold
+from leadlake.jobs.reports import publish_sla
 from leadlake.jobs.silver import sync_silver
 from leadlake.lakehouse import Lakehouse
 from leadlake.plans.silver import silver_from_rows
@@ -20,11 +21,11 @@ def run_day(lake: Lakehouse, export: DataFrame, day: date) -> None:
     """
     load_export(lake, export, day)
     sync_silver(lake)
-    refresh_gold(lake, lake.silver.read(), lake.silver.feed.read(), rerank=False)
+    refresh_gold(lake, *lake.silver.with_feed(), rerank=False)
 
 
 def run_days(lake: Lakehouse, exports: DataFrame) -> None:
-    """``run_day`` for each ``export_date`` of ``exports``, oldest first."""
+    """Take each daily export through Bronze, Silver and Gold, oldest first."""
     for (day,) in sorted(exports.select("export_date").distinct().collect()):
         run_day(lake, exports.where(F.col("export_date") == day), day)
 

@@ -9,6 +9,8 @@ from leadlake.operators.cleaning import require_keys
 from leadlake.operators.merge import replace_keys, rows_with_keys
 from leadlake.plans.silver import silver_from_balance, silver_from_feed, silver_from_rows
 from leadlake.schemas import CHANGE, LINE_COLUMNS, LINE_KEY
+from leadlake.session import run_together
+from leadlake.sources.scratch import cached
 from leadlake.sources.tables import Table
 
 
@@ -27,25 +29,29 @@ def refresh_silver(lake: Lakehouse, bronze_feed: DataFrame) -> None:
     if pending is None:
         return
     balance = lake.bronze_balance
-    if balance.position() < pending.next_version:
-        unbooked = read_changes(bronze_feed, balance.position(), pending.next_version - 1)
-        book_changes(balance, unbooked, pending.next_version)
-    reselect_lines(lake, balance, pending.changes)
+    unbooked = read_changes(bronze_feed, balance.position(), pending.next_version - 1)
+    # The balance lags behind the marker if Silver has been kept up by another job so far.
+    changes = unbooked if balance.position() < lake.silver_marker.value() else pending.changes
+    merge_bronze_changes(lake, balance, changes, unbooked, pending.next_version)
     lake.silver_marker.advance(pending.next_version)
 
 
-def book_changes(balance: Table, changes: DataFrame, position: int) -> None:
-    """Add Bronze changes to a stored balance. Only the keys that they touch are regrouped."""
-    keyed = require_keys(changes, "InvoiceNo").select(*LINE_COLUMNS, *CHANGE.names)
-    stored, touched = balance.read(), keyed.select(*LINE_KEY)
-    booked = net_copies(keyed, earlier=rows_with_keys(stored, touched))
-    balance.write(replace_keys(stored, touched, booked), position)
+def merge_bronze_changes(
+    lake: Lakehouse, balance: Table, changes: DataFrame, unbooked: DataFrame, position: int
+) -> None:
+    """Bring ``balance`` to ``position``, and choose anew the Silver line of each changed key.
 
-
-def reselect_lines(lake: Lakehouse, balance: Table, changes: DataFrame) -> None:
-    """Choose anew, from the balance, the Silver line of each key that ``changes`` touch."""
-    touched = changes.select(*LINE_KEY)
-    lake.silver.replace(touched, silver_from_balance(rows_with_keys(balance.read(), touched)))
+    ``unbooked`` is the part of ``changes`` that the balance does not hold yet: all of them, unless
+    an earlier attempt stopped halfway.
+    """
+    stored, touched = balance.read(), changes.select(*LINE_KEY)
+    entries = require_keys(unbooked, "InvoiceNo").select(*LINE_COLUMNS, *CHANGE.names)
+    with cached(net_copies(entries, earlier=rows_with_keys(stored, touched))) as booked:
+        run_together(
+            lake.spark,
+            lambda: balance.write(replace_keys(stored, touched, booked), position),
+            lambda: lake.silver.replace(touched, silver_from_balance(booked)),
+        )
 
 
 def sync_silver(lake: Lakehouse) -> None:
@@ -53,14 +59,15 @@ def sync_silver(lake: Lakehouse) -> None:
 
     The result depends on Bronze's present rows alone, not on the order in which they came.
     """
-    pending = pending_commits(lake.bronze.feed.read(), lake.silver_marker)
+    raw_rows, bronze_feed = lake.bronze.with_feed()
+    pending = pending_commits(bronze_feed, lake.silver_marker)
     if pending is None:
         return
     if lake.silver_marker.value() == 0:
-        lake.silver.overwrite(silver_from_rows(lake.bronze.read()))
+        lake.silver.overwrite(silver_from_rows(raw_rows))
     else:
         touched = pending.changes.select(*LINE_KEY)
-        lake.silver.replace(touched, silver_from_rows(rows_with_keys(lake.bronze.read(), touched)))
+        lake.silver.replace(touched, silver_from_rows(rows_with_keys(raw_rows, touched)))
     lake.silver_marker.advance(pending.next_version)
 
 

@@ -1,9 +1,12 @@
 """Where everything is stored under one root folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from leadlake import schemas
+from leadlake.operators.history import History
+from leadlake.plans.gold import AGENT, STATUS
 from leadlake.sources.feeds import ChangeFeed, TrackedTable
+from leadlake.sources.folders import Folder
 from leadlake.sources.tables import Marker, Table
 
 
@@ -54,8 +57,14 @@ class Lakehouse:
         kinds = Table, TrackedTable, ChangeFeed
         return {name: store for name, store in vars(self).items() if isinstance(store, kinds)}
 
+    def history(self, spec: History) -> Table:
+        """The stored history with the layout ``spec``."""
+        return {STATUS: self.status_history, AGENT: self.agent_history}[spec]
 
-def publish(table: Table, rows: DataFrame) -> DataFrame:
-    """Replace the contents of ``table`` and return them as stored."""
-    table.write(rows)
-    return table.read()
+    def superseded(self) -> list[str]:
+        """The folders of all table states that have been replaced, the streams' own included."""
+        tables = [store for store in self.stores().values() if not isinstance(store, ChangeFeed)]
+        for stream in Folder(self.spark, f"{self.root}/streams").names():
+            folder = Folder(self.spark, self.stream_folder(stream))
+            tables += [Table(self.spark, folder / name) for name in folder.names()]
+        return [path for table in tables for path in table.superseded()]

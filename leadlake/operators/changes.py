@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.dates import moment
 from leadlake.functions.ordering import greatest_row
 from leadlake.operators.copies import COPIES, restore_copies
-from leadlake.operators.merge import replace_keys, require_unique
+from leadlake.operators.merge import replace_keys, require_unique, rows_with_keys
 from leadlake.schemas import (
     CHANGE,
     CHANGE_TYPE,
@@ -158,15 +158,29 @@ def standing_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return winners.select(*keys, "_winner.*").select(feed.columns)
 
 
-def apply_changes(target: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` after the updates, inserts and deletes of a keyed feed.
+def apply_changes(target: DataFrame, feed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``target`` after the updates, inserts and deletes of a keyed or a keyless feed.
 
     Only the columns of ``target`` are carried, so narrowing it first narrows the shuffle.
     """
+    if not keys:
+        entries = as_initial_state(target).unionByName(feed.drop(COMMITTED_AT))
+        return restore_copies(net_copies(entries).drop(ADDED_IN))
     standing = standing_changes(feed.select(*target.columns, CHANGE_TYPE, VERSION), keys)
     return replace_keys(target, feed.select(*keys), strip_change_columns(upserts_only(standing)))
 
 
+def squash_commits(target: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One commit with the fewest changes that do to ``target`` what all of ``feed`` does.
+
+    Only the keys in the feed are compared. The commit has the feed's last version and time.
+    """
+    old = rows_with_keys(target, feed.select(*keys))
+    new = strip_change_columns(upserts_only(standing_changes(feed.drop(COMMITTED_AT), keys)))
+    stamp = [feed.agg(F.max(name)).scalar().alias(name) for name in (VERSION, COMMITTED_AT)]
+    return capture_changes(old, new, keys).select("*", *stamp)
+
+
 def require_unambiguous(feed: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``ValueError`` if differing rows share a key, version and change type."""
     require_unique(feed.drop(COMMITTED_AT).distinct(), [*keys, VERSION, CHANGE_TYPE])

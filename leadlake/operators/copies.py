@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.session import shuffle_width
+
 COPIES = "_copies"
 COPY_NO = "_copy_no"
 
@@ -22,7 +24,9 @@ def expand_copies(counted: DataFrame, chunk: int = 10_000) -> DataFrame:
     in_place = counted.where(copies > 0).withColumn("_first_copy", F.lit(1).cast("long"))
     further_starts = F.sequence(F.lit(chunk + 1), copies, F.lit(chunk))
     further = counted.where(copies > chunk).withColumn("_first_copy", F.explode(further_starts))
-    chunks = in_place.unionByName(further.repartition(*further.columns))
+    # The number of tasks is fixed, or Spark would merge these few rows back into one of them.
+    spread = further.repartition(shuffle_width(counted.sparkSession), *further.columns)
+    chunks = in_place.unionByName(spread)
     numbers = F.sequence(first, F.least(first + (chunk - 1), copies))
     return chunks.withColumn(COPY_NO, F.explode(numbers)).drop("_first_copy")
 

@@ -7,36 +7,29 @@ from leadlake.operators.sequences import in_order, sum_before
 from leadlake.sources.scratch import materialize
 
 
-def score_levels(rows: DataFrame, score: str, running_total: str | None = None) -> DataFrame:
-    """One row per distinct ``score`` with its ``rank`` and ``dense_rank``, highest first.
+def rank_by(rows: DataFrame, score: str, running_total: str | None = None) -> DataFrame:
+    """Add ``rank`` and ``dense_rank`` by descending ``score``, with null scores last.
+
+    ``running_total`` names a further column, the sum of the score over all rows that score at
+    least as high. Tied rows share all of these.
 
-    Null scores rank last. ``running_total`` names a further column, the sum of the score over
-    all rows that score at least as high.
+    Only the distinct scores are ordered. They are stored first, so Spark knows their size: a few
+    are broadcast and the rows stay where they are, many are joined by shuffle. ``rows`` is read
+    twice, so it should be stored or cached.
     """
-    holders = F.col("_holders")
+    level, holders = F.col("_level"), F.col("_holders")
+    histogram = rows.groupBy(F.col(score).alias("_level")).agg(
+        F.count("*").alias("_holders"), F.try_sum(score).alias("_level_total")
+    )
     lookups = {"rank": sum_before(holders), "dense_rank": sum_before(F.lit(1))}
     results = {name: (F.col(name) + 1).cast("int") for name in lookups}
     if running_total:
         lookups[running_total] = sum_before(F.col("_level_total"))
         results[running_total] = F.col(running_total) + F.col("_level_total")
-    histogram = rows.groupBy(score).agg(
-        F.count("*").alias("_holders"), F.sum(score).alias("_level_total")
-    )
-    highest_first = in_order(histogram, None, [F.isnull(score), -F.col(score)], like=rows)
-    levels = highest_first.with_columns(**lookups).rows()
-    return levels.withColumns(results).select(score, *results)
-
-
-def rank_by(rows: DataFrame, score: str, running_total: str | None = None) -> DataFrame:
-    """Add the columns of ``score_levels`` to each row. Tied rows share them.
-
-    Only the distinct scores are ordered. They are stored before the join, so Spark knows their
-    size: a few are broadcast and the rows stay where they are, many are joined by shuffle.
-    ``rows`` is read more than once, so it should be stored or cached.
-    """
-    levels = score_levels(rows, score, running_total).withColumnRenamed(score, "_level")
-    stored = materialize(levels, "score-levels")
-    return rows.join(stored, F.col(score).eqNullSafe(F.col("_level")), "left").drop("_level")
+    highest_first = in_order(materialize(histogram, "scores"), None, [level.isNull(), -level])
+    levels = highest_first.with_columns(**lookups).rows().withColumns(results)
+    ranked = rows.join(levels.select(level, *results), F.col(score).eqNullSafe(level), "left")
+    return ranked.drop("_level")
 
 
 def exact_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from leadlake.session import shuffle_width
+
 # Tables with no more rows than this session setting fit any task, and are not sampled.
 UNCUT_ROWS_SETTING = "spark.leadlake.window.uncutRows"
 _UNCUT_ROWS = 100_000
@@ -27,8 +29,10 @@ _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 16
 
-_KEY = "_sequence_key"
-_SLICE = "_sequence_slice"
+# Numbered from 1 across all keys that were cut, and 0 for the rows of every other key.
+_SLICE = "_slice"
+# Cuts travel as JSON, which keeps their types exact and becomes a constant in the plan.
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -82,6 +86,7 @@ class OrderedRows:
     """Rows with their order and slices. Steps can be chained without another shuffle."""
 
     sliced: DataFrame
+    key: Column
     order: Sequence[Column]
     # Selects the rows of the keys that were cut; None if there are no such keys.
     is_cut: Column | None = None
@@ -90,7 +95,7 @@ class OrderedRows:
         """Add lookups, then plain expressions, which may use those lookups."""
         lookups = {name: spec for name, spec in columns.items() if isinstance(spec, Lookup)}
         plain = {name: spec for name, spec in columns.items() if name not in lookups}
-        window = Window.partitionBy(_KEY, _SLICE).orderBy(*self.order)
+        window = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
         found = {name: lookup.over(lookup.value, window) for name, lookup in lookups.items()}
         rows = self.sliced.withColumns(found)
         if self.is_cut is not None:
@@ -103,7 +108,7 @@ class OrderedRows:
 
     def rows(self) -> DataFrame:
         """The result as an ordinary DataFrame."""
-        return self.sliced.drop(_KEY, _SLICE)
+        return self.sliced.drop(_SLICE)
 
     def _add_other_slices(self, rows: DataFrame, lookups: dict[str, Lookup]) -> DataFrame:
         position = _position(self.order)
@@ -116,14 +121,12 @@ class OrderedRows:
             combined[name] = lookup.combine(F.col(name), F.col(outside))
         edges = (
             self.sliced.where(self.is_cut)
-            .groupBy(F.col(_KEY).alias("_cut_key"), F.col(_SLICE).alias("_cut_slice"))
-            .agg(*summaries)
+            .groupBy(F.col(_SLICE).alias("_cut_slice"))
+            .agg(F.any_value(self.key).alias("_cut_key"), *summaries)
             .withColumns(handed_over)
         )
-        same_key = F.col(_KEY).eqNullSafe(F.col("_cut_key"))
-        same_slice = F.col(_SLICE) == F.col("_cut_slice")
-        # There are at most two slices per cut, and at most _MAX_SLICES cuts.
-        joined = rows.join(F.broadcast(edges), same_key & same_slice, "left")
+        # One row per cut, and there are no more than twice _MAX_SLICES of those.
+        joined = rows.join(F.broadcast(edges), F.col(_SLICE) == F.col("_cut_slice"), "left")
         return joined.withColumns(combined).select(rows.columns)
 
 
@@ -138,69 +141,57 @@ def in_order(
     Finding the cuts counts and samples the rows. If they are costly to compute, pass the stored
     table that they derive from as ``like``; it needs the same key and order columns.
     """
-    group = F.lit(0) if key is None else F.col(key)
+    group = F.lit(True) if key is None else F.col(key)
     order = [F.col(term) if isinstance(term, str) else term for term in order]
     place = F.struct(group.alias("key"), _position(order).alias("position"))
-    cuts = _sample_cuts((rows if like is None else like).select(place.alias("place")))
-    if cuts is None:
-        return OrderedRows(rows.withColumns({_KEY: group, _SLICE: F.lit(0)}), order)
-    is_cut = group.isin([value for value in cuts.keys if value is not None])
-    if None in cuts.keys:
+    places = (rows if like is None else like).select(place.alias("place"))
+    cuts, cut_keys = _sample_cuts(places)
+    if not cuts:
+        return OrderedRows(rows.withColumn(_SLICE, F.lit(0)), group, order)
+    is_cut = group.isin([value for value in cut_keys if value is not None])
+    if None in cut_keys:
         is_cut |= group.isNull()
-    slice_no = F.when(is_cut, cuts.passed_by(place)).otherwise(0)
-    return OrderedRows(rows.withColumns({_KEY: group, _SLICE: slice_no}), order, is_cut)
+
+    # A row's slice is the number of cuts at or before it. Each step of the binary search is a
+    # projection of its own, which keeps it in generated code; a higher-order function would not.
+    kind, found = ArrayType(places.schema["place"].dataType), F.col(_SLICE)
+    sliced = rows.withColumn(_SLICE, F.when(is_cut, 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        stride = 1 << bit
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), kind, _JSON)
+        reached = F.when(F.get(pivots, found) <= place, 1).otherwise(0)
+        sliced = sliced.withColumn(_SLICE, 2 * found + reached)
+    return OrderedRows(sliced.withColumn(_SLICE, F.zeroifnull(found)), group, order, is_cut)
 
 
 def _position(order: Sequence[Column]) -> Column:
     return F.struct(*[term.alias(f"term_{index}") for index, term in enumerate(order)])
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """A sorted constant array of the places where slices begin, and the keys it falls in."""
-
-    places: Column
-    size: int
-    keys: list
-
-    def passed_by(self, place: Column) -> Column:
-        """How many cuts lie at or before ``place``, by binary search."""
-        strides = [1 << bit for bit in reversed(range(self.size.bit_length()))]
+def _sample_cuts(places: DataFrame) -> tuple[list[str], list]:
+    """The sorted places where slices begin, and the keys that they fall in.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.places, passed + stride - 1) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
-def _sample_cuts(places: DataFrame) -> _Cuts | None:
-    """Evenly spaced cuts inside each key that fills more than a slice; None without such keys."""
+    Only a key that fills more than one slice is cut: at its very start, and then evenly.
+    """
     spark = places.sparkSession
     total = places.count()
     if total <= int(spark.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS))):
-        return None
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+        return [], []
+    slices = min(_SLICES_PER_PARTITION * shuffle_width(spark), _MAX_SLICES)
     sample = places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
     ordered = F.col("ordered")
     spacing = F.ceil(F.size(ordered) / slices).cast("int")
 
-    def begins_slice(place: Column, index: Column) -> Column:
-        fills_slice = place["key"].eqNullSafe(F.get(ordered, index - spacing)["key"])
-        return (index > 0) & (index % spacing == 0) & fills_slice
+    def ends_full_slice(place: Column, index: Column) -> Column:
+        same_key = place["key"].eqNullSafe(F.get(ordered, index - spacing)["key"])
+        return (index > 0) & (index % spacing == 0) & same_key
 
-    # The cuts travel as JSON, which keeps their types exact and becomes a single constant.
-    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    found = (
+    inner_cuts = (
         sample.agg(F.sort_array(F.collect_list("place")).alias("ordered"))
-        .select(F.filter(ordered, begins_slice).alias("cuts"))
-        .select(F.to_json("cuts", exact), F.size("cuts"), F.array_distinct("cuts.key"))
+        .select(F.explode(F.filter(ordered, ends_full_slice)).alias("cut"))
+        .select("cut.key", F.to_json(F.struct("cut.key"), _JSON), F.to_json("cut", _JSON))
     )
-    text, size, keys = found.first()
-    if not size:
-        return None
-    kind = ArrayType(places.schema["place"].dataType)
-    return _Cuts(F.from_json(F.lit(text), kind, exact), size, keys)
+    by_key = {}
+    for key, key_start, cut in inner_cuts.collect():
+        by_key.setdefault(key, [key_start]).append(cut)
+    return [cut for cuts in by_key.values() for cut in cuts], list(by_key)

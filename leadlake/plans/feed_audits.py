@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.dates import calendar_days
 from leadlake.functions.ordering import least_row
-from leadlake.operators.changes import as_initial_state, row_delta
+from leadlake.operators.changes import as_initial_state, row_columns, row_delta
 from leadlake.operators.cleaning import require_keys
 from leadlake.operators.merge import rows_with_keys
 from leadlake.schemas import (
@@ -44,6 +44,34 @@ def commit_ledger(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per commit and column: the updates, and how many changed, filled in or cleared it.
+
+    A column that one commit changes or clears everywhere points to a fault upstream. Only updates
+    with both images under one key count.
+    """
+    values = [name for name in row_columns(feed) if name not in keys]
+    images = [
+        F.max(F.when(F.col(CHANGE_TYPE) == kind, F.struct(*values))).alias(kind)
+        for kind in (PREIMAGE, POSTIMAGE)
+    ]
+    halves = feed.where(F.col(CHANGE_TYPE).isin(PREIMAGE, POSTIMAGE))
+    updates = require_keys(halves.groupBy(*keys, VERSION).agg(*images), PREIMAGE, POSTIMAGE)
+
+    def counts(name: str) -> Column:
+        old, new = F.col(PREIMAGE)[name], F.col(POSTIMAGE)[name]
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("updates"),
+            F.count_if(~old.eqNullSafe(new)).alias("changed"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("cleared"),
+        )
+
+    commits = updates.groupBy(VERSION).agg(F.array(*map(counts, values)).alias("columns"))
+    return commits.select(VERSION, F.inline("columns"))
+
+
 def misfit_changes(initial: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The commits of a key that do not fit the row before them, which means a change was lost.
 

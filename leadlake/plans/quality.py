@@ -125,3 +125,26 @@ def row_reconciliation(bronze_feed: DataFrame) -> DataFrame:
     return commits.join(wins, VERSION, "left").select(
         *commits.columns, superseded.alias("superseded"), kept.alias("kept")
     )
+
+
+def key_variants(lines: DataFrame) -> DataFrame:
+    """The leads whose number differs from a busier lead's only in case, spaces or leading zeros.
+
+    Keys match exactly everywhere else, so each of these splits one real lead in two. The lead with
+    the most lines, then the least number, is taken as the ``likely_lead``.
+    """
+    plain = F.regexp_replace(F.upper(F.replace("LeadID", F.lit(" "))), "^0+", "")
+    leads = (
+        lines.groupBy(F.col("InvoiceNo").alias("LeadID"))
+        .agg(F.count("*").alias("line_count"))
+        .withColumn("plain", plain)
+    )
+    busiest = least_row(-F.col("line_count"), "LeadID")["LeadID"]
+    contested = (
+        leads.groupBy(F.col("plain").alias("shared"))
+        .agg(busiest.alias("likely_lead"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    variants = leads.join(contested, F.col("plain").eqNullSafe(F.col("shared")))
+    others = variants.where(F.col("LeadID") != F.col("likely_lead"))
+    return others.select("LeadID", "line_count", "likely_lead", "spellings")

@@ -2,19 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.jobs.bronze import ingest_workbooks, land_exports, restore_bronze
+from leadlake.jobs import bronze as jobs
 from leadlake.operators.changes import capture_daily_changes
+from leadlake.operators.cleaning import as_text
 from leadlake.plans import quality
 from leadlake.queries.inputs import delivery_folder, read_table, scratch_lakehouse
+from leadlake.schemas import LINE_COLUMNS
 from leadlake.sources.exports import write_exports
 from leadlake.sources.scratch import scratch_folder
+from leadlake.sources.workbooks import data_rows, scan_sheets
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all readable workbooks as text, each with its file and sheet row."""
+    return data_rows(scan_sheets(read_table(spark, data_dir, "workbooks")))
 
 
 def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all workbooks as the all-text Bronze table, with a change feed, and return it."""
     lake = scratch_lakehouse(spark)
     folder, _ = delivery_folder(spark, data_dir)
-    ingest_workbooks(lake, folder)
+    jobs.ingest_workbooks(lake, folder)
     return lake.bronze.read()
 
 
@@ -22,10 +30,17 @@ def bronze_land_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sheet rows as daily CSV folders and land those with every value intact."""
     lake, folder = scratch_lakehouse(spark), f"{scratch_folder(spark, 'exports')}/csv"
     write_exports(read_table(spark, data_dir, "sheet_rows"), folder)
-    land_exports(lake, folder)
+    jobs.land_exports(lake, folder)
     return lake.landed_exports.read()
 
 
+def bronze_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land a typed source, the late lines, as Bronze text that Silver reads back unchanged."""
+    bronze = scratch_lakehouse(spark).bronze
+    bronze.overwrite(as_text(read_table(spark, data_dir, "late_lines"), LINE_COLUMNS))
+    return bronze.read()
+
+
 def bronze_capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that each daily export gained and lost as a feed, one commit per export."""
     feed = scratch_lakehouse(spark).bronze.feed
@@ -36,7 +51,7 @@ def bronze_capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_as_of_version(spark: SparkSession, data_dir: str, version: int = 10) -> DataFrame:
     """Restore Bronze as it stood after commit ``version``."""
     lake = scratch_lakehouse(spark)
-    restore_bronze(lake, read_table(spark, data_dir, "bronze_changes"), version)
+    jobs.restore_bronze(lake, read_table(spark, data_dir, "bronze_changes"), version)
     return lake.restored_bronze.read()
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.lakehouse import publish
+from leadlake.jobs.reports import publish_daily_sketches
 from leadlake.models import breach_risk, qualification, segments
 from leadlake.plans import estimates
 from leadlake.queries.inputs import read_table, scratch_lakehouse
@@ -17,9 +17,9 @@ def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_active_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per day, and estimate from those each day's weekly and monthly actives."""
-    sketches = estimates.daily_lead_sketches(read_table(spark, data_dir, "silver_lines"))
-    stored = publish(scratch_lakehouse(spark).daily_sketches, sketches)
-    return estimates.rolling_active_leads(stored)
+    lake = scratch_lakehouse(spark)
+    publish_daily_sketches(lake, read_table(spark, data_dir, "silver_lines"))
+    return estimates.rolling_active_leads(lake.daily_sketches.read())
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

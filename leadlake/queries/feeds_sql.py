@@ -4,6 +4,10 @@ from leadlake.queries.shared_sql import ADDS, LINE, LIVE_LINES, days, same_line
 
 CHANGES_FROM_VERSION_9 = "SELECT * FROM silver_changes WHERE _commit_version >= 9"
 
+UPSERTS = f"SELECT * FROM silver_changes WHERE {ADDS}"
+
+NEXT_VERSION = "SELECT coalesce(max(_commit_version) + 1, 0) AS next_version FROM silver_changes"
+
 APPLIED_CHANGES = f"SELECT * FROM {LIVE_LINES}"
 
 NET_CHANGES = f"""
@@ -34,6 +38,27 @@ SELECT *, (
 FROM states s
 """
 
+SILVER_AT_VERSION_10 = f"""
+SELECT {LINE} FROM ({LINE_VERSIONS})
+WHERE coalesce(valid_from_version <= 10, true) AND coalesce(valid_to_version > 10, true)
+"""
+
+COLUMN_CHANGES = """
+WITH cells AS (
+    FROM (SELECT DISTINCT CAST(COLUMNS(* EXCLUDE (_commit_version)) AS VARCHAR), _commit_version
+        FROM silver_changes)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name
+        IN (Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country)))
+SELECT _commit_version, column_name, count(*) AS updates,
+    count(*) FILTER (old.cell IS DISTINCT FROM new.cell) AS changed,
+    count(*) FILTER (old.cell IS NULL AND new.cell IS NOT NULL) AS filled,
+    count(*) FILTER (old.cell IS NOT NULL AND new.cell IS NULL) AS cleared
+FROM cells old JOIN cells new USING (InvoiceNo, _commit_version, column_name)
+WHERE old.StockCode IS NOT DISTINCT FROM new.StockCode
+    AND old._change_type = 'update_preimage' AND new._change_type = 'update_postimage'
+GROUP BY ALL
+"""
+
 COMMIT_LEDGER = """
 WITH changes AS (
     SELECT 'bronze' AS feed, InvoiceNo, COLUMNS('^_') FROM bronze_changes

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.jobs import gold as jobs
+from leadlake.jobs.reports import publish_performance
 from leadlake.jobs.runs import rebuild_all, run_days
-from leadlake.lakehouse import Lakehouse, publish
+from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import apply_changes
+from leadlake.operators.history import History
 from leadlake.operators.merge import upsert
 from leadlake.plans import gold
 from leadlake.queries.inputs import (
@@ -17,6 +19,7 @@ from leadlake.queries.inputs import (
     scratch_lakehouse,
 )
 from leadlake.schemas import COMMITTED_AT, LINE_KEY
+from leadlake.sources.tables import Table
 
 
 def lead_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,23 +27,36 @@ def lead_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.lead_events(read_table(spark, data_dir, "silver_lines"))
 
 
+def _merge_leads(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    table.write(upsert(table.read(), gold.current_leads(lead_events(spark, data_dir)), ["LeadID"]))
+    return table.read()
+
+
 def scd1_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load of the current table: each lead's newest status and agent, and its totals."""
-    table = scratch_lakehouse(spark).lead_current
-    leads = gold.current_leads(lead_events(spark, data_dir))
-    return publish(table, upsert(table.read(), leads, ["LeadID"]))
+    return _merge_leads(spark, data_dir, scratch_lakehouse(spark).lead_current)
+
+
+def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A later load: Silver's leads replace their stored rows or are added, and the others stay."""
+    stored = scratch_lakehouse(spark, data_dir, "lead_current").lead_current
+    return _merge_leads(spark, data_dir, stored)
+
+
+def _store_history(spark: SparkSession, data_dir: str, spec: History) -> DataFrame:
+    table = scratch_lakehouse(spark).history(spec)
+    table.write(gold.lead_history(gold.event_intervals(lead_events(spark, data_dir)), spec))
+    return table.read()
 
 
 def scd2_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each lead's statuses as validity intervals, one per event."""
-    history = gold.lead_history(gold.event_intervals(lead_events(spark, data_dir)), gold.STATUS)
-    return publish(scratch_lakehouse(spark).status_history, history)
+    return _store_history(spark, data_dir, gold.STATUS)
 
 
 def scd2_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each lead's assignments as validity intervals, one per event."""
-    history = gold.lead_history(gold.event_intervals(lead_events(spark, data_dir)), gold.AGENT)
-    return publish(scratch_lakehouse(spark).agent_history, history)
+    return _store_history(spark, data_dir, gold.AGENT)
 
 
 def gold_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +75,7 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, whole_feed = read_tables(spark, data_dir, "silver_lines", "silver_changes")
     lake = scratch_lakehouse(spark)
     jobs.build_gold(lake, lines)
-    jobs.publish_performance(lake)
+    publish_performance(lake)
     for feed in growing_feed(whole_feed):
         jobs.refresh_gold(lake, _live_lines(lines, feed), feed)
     return lake.performance.read()

@@ -21,6 +21,12 @@ FROM silver_lines
 
 CURRENT_LEADS = f"SELECT * FROM {current('silver_lines')}"
 
+UPSERTED_LEADS = f"""
+{CURRENT_LEADS}
+UNION ALL
+SELECT * FROM lead_current WHERE LeadID NOT IN (SELECT InvoiceNo FROM silver_lines)
+"""
+
 STATUS_HISTORY = f"""
 SELECT LeadID, Status, start_date AS StatusStartDate, end_date AS StatusEndDate,
     end_date IS NULL AS IsActive, end_date IS NULL AS IsLastStatus, EventSeq

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.jobs.repairs import absorb_late_lines, flag_late_arrivals, refine_gold
+from leadlake.jobs.repairs import flag_late_arrivals, refine_gold, restitch_history
 from leadlake.operators.history import History, mark_latest
 from leadlake.plans import gold_audits
 from leadlake.plans.gold import AGENT, STATUS
@@ -51,9 +51,9 @@ def repair_agent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_restitch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the late lines in the stored status history, repair those leads, and return it."""
-    table = scratch_lakehouse(spark, data_dir, "status_history").status_history
-    absorb_late_lines(table, STATUS, read_table(spark, data_dir, "late_lines"))
-    return table.read()
+    lake = scratch_lakehouse(spark, data_dir, "status_history")
+    restitch_history(lake, read_table(spark, data_dir, "late_lines"), STATUS)
+    return lake.status_history.read()
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

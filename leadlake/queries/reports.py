@@ -2,29 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.lakehouse import publish
+from leadlake.jobs.reports import publish_revenue, publish_status_summary
 from leadlake.plans import accounts, engagement, gold, revenue
 from leadlake.plans.silver import silver_from_feed
 from leadlake.queries.inputs import read_table, read_tables, scratch_lakehouse
+from leadlake.sources.scratch import materialize
 
 
 def engagement_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw Bronze feed straight to all leads ranked by engagement."""
     events = gold.lead_events(silver_from_feed(read_table(spark, data_dir, "bronze_changes")))
-    current = publish(scratch_lakehouse(spark).lead_current, gold.current_leads(events))
-    return engagement.lead_performance(current)
+    return engagement.lead_performance(materialize(gold.current_leads(events), "leads"))
+
+
+def engagement_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored current table with each lead's engagement score."""
+    return engagement.with_engagement(read_table(spark, data_dir, "lead_current"))
 
 
 def kpi_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue by country, month and status, with subtotals and a grand total."""
-    report = revenue.revenue_rollup(read_table(spark, data_dir, "silver_lines"))
-    return publish(scratch_lakehouse(spark).revenue, report)
+    lake = scratch_lakehouse(spark)
+    publish_revenue(lake, read_table(spark, data_dir, "silver_lines"))
+    return lake.revenue.read()
 
 
 def kpi_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the leads, calls and chats per current status."""
-    report = engagement.status_summary(read_table(spark, data_dir, "lead_current"))
-    return publish(scratch_lakehouse(spark).status_summary, report)
+    lake = scratch_lakehouse(spark, data_dir, "lead_current")
+    publish_status_summary(lake)
+    return lake.status_summary.read()
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from leadlake.queries.silver_sql import SILVER_IGNORING_DELETES
 
 ENGAGEMENT_RANKS = f"SELECT * FROM {performance(current(f'({SILVER_IGNORING_DELETES})'))}"
 
+ENGAGEMENT_SCORES = "SELECT *, TotalCalls + TotalChats AS EngagementScore FROM lead_current"
+
 REVENUE_ROLLUP = f"""
 SELECT CASE grouping(Country, month_start, Status)
         WHEN 0 THEN 'status' WHEN 1 THEN 'month' WHEN 3 THEN 'country' ELSE 'total' END AS grain,

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlake.jobs.reports import publish_quarantine
 from leadlake.jobs.silver import build_silver, refresh_silver
-from leadlake.lakehouse import publish
-from leadlake.operators.cleaning import coerce_types
+from leadlake.operators.cleaning import coerce_types, deduplicate, require_keys
 from leadlake.plans import quality
 from leadlake.plans.silver import LOCAL_DATE_FORMATS
 from leadlake.queries.inputs import growing_feed, read_table, scratch_lakehouse
-from leadlake.schemas import LINE_TYPES
+from leadlake.schemas import LINE_KEY, LINE_TYPES
 
 
 def silver_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +35,22 @@ def silver_coerce_types(
     return coerce_types(read_table(spark, data_dir, "sheet_rows"), LINE_TYPES, date_formats)
 
 
+def silver_require_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet rows that have an invoice number, even an empty one."""
+    return require_keys(read_table(spark, data_dir, "sheet_rows"), "InvoiceNo")
+
+
+def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late lines with one row per invoice and product: the last delivery."""
+    deliveries = read_table(spark, data_dir, "late_lines")
+    return deduplicate(deliveries, LINE_KEY, ["arrived_at", "InvoiceDate"])
+
+
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw rows that Silver drops or partly turns to null, with the reasons."""
-    rows = quality.quarantined_rows(read_table(spark, data_dir, "bronze_changes"))
-    return publish(scratch_lakehouse(spark).quarantine, rows)
+    lake = scratch_lakehouse(spark)
+    publish_quarantine(lake, read_table(spark, data_dir, "bronze_changes"))
+    return lake.quarantine.read()
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +61,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Bronze change row accounted for as ignored, dropped, superseded or kept."""
     return quality.row_reconciliation(read_table(spark, data_dir, "bronze_changes"))
+
+
+def lead_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads that are probably another lead, mistyped in case, spacing or leading zeros."""
+    return quality.key_variants(read_table(spark, data_dir, "silver_lines"))

@@ -70,3 +70,20 @@ commits AS (
 SELECT commits.*, coalesce(candidates - kept, 0) AS superseded, coalesce(kept, 0) AS kept
 FROM commits LEFT JOIN outcome USING (_commit_version)
 """
+
+KEYED_SHEET_ROWS = "SELECT * FROM sheet_rows WHERE InvoiceNo IS NOT NULL"
+
+LAST_DELIVERIES = """
+SELECT * FROM late_lines
+QUALIFY 1 = row_number() OVER (PARTITION BY InvoiceNo, StockCode ORDER BY arrived_at DESC,
+    InvoiceDate DESC, Description DESC, Quantity DESC, UnitPrice DESC, CustomerID DESC,
+    Country DESC)
+"""
+
+KEY_VARIANTS = """
+SELECT *, first_value(LeadID) OVER (alike ORDER BY line_count DESC, LeadID) AS likely_lead,
+    count(*) OVER alike AS spellings
+FROM (SELECT InvoiceNo AS LeadID, count(*) AS line_count FROM silver_lines GROUP BY 1)
+WINDOW alike AS (PARTITION BY ltrim(upper(replace(LeadID, ' ', '')), '0'))
+QUALIFY LeadID <> likely_lead
+"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.jobs.gold import publish_sla
+from leadlake.jobs.reports import publish_sla
 from leadlake.plans import sla
 from leadlake.queries.inputs import read_table, read_tables, scratch_lakehouse
 

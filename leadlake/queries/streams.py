@@ -101,7 +101,7 @@ def stream_late_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored agent history, kept stitched while the late lines come in."""
     lake = scratch_lakehouse(spark, data_dir, "agent_history")
     for late_lines in publish_arrivals(read_table(spark, data_dir, "late_lines")):
-        gold.follow_late_lines(lake, lake.agent_history, AGENT, late_lines).awaitTermination()
+        gold.follow_late_lines(lake, late_lines, AGENT).awaitTermination()
     return lake.agent_history.read()
 
 

@@ -2,17 +2,28 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadlake.operators.changes import as_inserts, capture_changes, read_changes, stamp_commit
+from leadlake.operators.changes import (
+    apply_changes,
+    as_inserts,
+    capture_changes,
+    read_changes,
+    stamp_commit,
+    strip_change_columns,
+    upserts_only,
+)
 from leadlake.operators.merge import replace_keys, rows_with_keys
 from leadlake.schemas import CHANGE, VERSION, declare
+from leadlake.session import run_together
 from leadlake.sources.folders import Folder
-from leadlake.sources.tables import Table, no_rows
+from leadlake.sources.scratch import cached
+from leadlake.sources.tables import Table, conform, no_rows
 
 
 def _versions_in(folder: Folder) -> list[int]:
@@ -53,19 +64,28 @@ class ChangeFeed:
 
     def commit(self, changes: DataFrame, version: int, at: datetime | None = None) -> None:
         """Publish rows with a ``_change_type`` as one commit, unless that version is out."""
-        if version < self.next_version():
-            return
-        draft = f".draft-{uuid.uuid4().hex}"
-        stamped = stamp_commit(changes, version, at or datetime.now(UTC))
-        stamped.to(self.schema).drop(VERSION).write.parquet(self._folder / draft)
-        self._folder.rename(draft, f"{VERSION}={version}")
+        if version >= self.next_version():
+            with self.draft(version, at) as write_changes:
+                write_changes(changes)
+
+    @contextmanager
+    def draft(self, version: int, at: datetime | None) -> Iterator[Callable[[DataFrame], None]]:
+        """Yield the writer of a commit, and publish the commit if the block succeeds."""
+        name = f".draft-{uuid.uuid4().hex}"
+
+        def write_changes(changes: DataFrame) -> None:
+            stamped = stamp_commit(changes, version, at or datetime.now(UTC))
+            conform(stamped, self.schema).drop(VERSION).write.parquet(self._folder / name)
+
+        yield write_changes
+        self._folder.rename(name, f"{VERSION}={version}")
 
     def append(self, commits: DataFrame) -> None:
         """Publish rows that carry all change columns. Versions already out are skipped."""
         name = f".draft-{uuid.uuid4().hex}"
         draft = Folder(self.spark, self._folder / name)
         draft.create_temporary()
-        unpublished = read_changes(commits.to(self.schema), self.next_version())
+        unpublished = read_changes(conform(commits, self.schema), self.next_version())
         unpublished.write.mode("append").partitionBy(VERSION).parquet(draft.path)
         for version in _versions_in(draft):
             self._folder.rename(f"{name}/{VERSION}={version}", f"{VERSION}={version}")
@@ -96,30 +116,57 @@ class TrackedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the newest commit."""
-        return self._snapshots.read(max_position=self.feed.next_version())
+        return self._rows_before(self.feed.next_version())
+
+    def with_feed(self) -> tuple[DataFrame, DataFrame]:
+        """The rows and the feed as of one and the same commit, even while a writer is at work."""
+        version = self.feed.next_version()
+        return self._rows_before(version), read_changes(self.feed.read(), 0, version - 1)
 
     def overwrite(self, rows: DataFrame, at: datetime | None = None) -> None:
         """Replace all rows, and record what differs as one commit."""
-        self._commit(rows, None, at)
+        version, old = self.feed.next_version(), self.read()
+        if version == 0:
+            changes = as_inserts(rows)
+        else:
+            self._snapshots.write(rows, position=version + 1)
+            changes = capture_changes(old, self._snapshots.read(), self._keys)
+        self.feed.commit(changes, version, at)
 
     def replace(self, touched: DataFrame, rows: DataFrame, at: datetime | None = None) -> None:
         """Replace the rows of the keys in ``touched`` with ``rows``. Only those are compared."""
-        self._commit(replace_keys(self.read(), touched, rows), touched, at)
+        version, old = self.feed.next_version(), self.read()
+        if version == 0:
+            self.overwrite(rows, at)
+            return
+        with cached(conform(rows, old.schema)) as fresh:
+            changes = capture_changes(rows_with_keys(old, touched), fresh, self._keys)
+            with self.feed.draft(version, at) as write_changes:
+                run_together(
+                    self.feed.spark,
+                    lambda: self._snapshots.write(replace_keys(old, touched, fresh), version + 1),
+                    lambda: write_changes(changes),
+                )
+
+    def apply(self, commits: DataFrame) -> None:
+        """Take over commits that were recorded elsewhere, with their own versions and times."""
+        version, old = self.feed.next_version(), self.read()
+        self.feed.append(commits)
+        rows = apply_changes(old, self.feed.read(version), self._keys)
+        self._snapshots.write(rows, position=self.feed.next_version())
 
     def superseded(self) -> list[str]:
         """The snapshot folders that are no longer read."""
         return self._snapshots.superseded(max_position=self.feed.next_version())
 
-    def _commit(self, rows: DataFrame, touched: DataFrame | None, at: datetime | None) -> None:
-        version = self.feed.next_version()
-        old = self.read()
-        self._snapshots.write(rows, position=version + 1)
-        new = self._snapshots.read()
-        if version == 0:
-            changes = as_inserts(new)
-        elif touched is None:
-            changes = capture_changes(old, new, self._keys)
-        else:
-            old, new = rows_with_keys(old, touched), rows_with_keys(new, touched)
-            changes = capture_changes(old, new, self._keys)
-        self.feed.commit(changes, version, at)
+    def _rows_before(self, version: int) -> DataFrame:
+        """The newest snapshot up to ``version``, plus any commits that it does not hold."""
+        stored = self._snapshots.read(max_position=version)
+        position = self._snapshots.position(max_position=version)
+        if position == version:
+            return stored
+        commits = read_changes(self.feed.read(position), position, version - 1)
+        if version == 1:
+            # The inserts of the first load are the table, so it is not stored a second time.
+            return strip_change_columns(upserts_only(commits))
+        return apply_changes(stored, commits, self._keys)

@@ -26,9 +26,14 @@ class Folder:
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
 
+    @property
+    def absolute(self) -> str:
+        """The path with its scheme, independent of any working directory."""
+        return self._fs.makeQualified(self._root).toString()
+
     @property
     def uri(self) -> str:
-        """The absolute address of the folder, with its scheme."""
+        """The absolute path with its special characters escaped."""
         return self._fs.makeQualified(self._root).toUri().toString()
 
     def names(self) -> list[str]:

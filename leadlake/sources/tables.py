@@ -12,14 +12,14 @@ Each table has one writer at a time.
 
 import re
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadlake.session import run_together
 from leadlake.sources.folders import Folder
 
 _FINISHED = "_SUCCESS"
@@ -32,6 +32,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns of ``rows`` in their declared types. A missing one is an error."""
+    return rows.select(schema.names).to(schema)
+
+
 class _Snapshot(NamedTuple):
     number: int
     position: int
@@ -58,9 +63,9 @@ class Table:
         """Whether any write has finished."""
         return self._newest() is not None
 
-    def position(self) -> int:
-        """The position recorded with the current rows, 0 without any."""
-        newest = self._newest()
+    def position(self, max_position: int | None = None) -> int:
+        """The position recorded with the rows that ``read`` gives, 0 without any."""
+        newest = self._newest(max_position)
         return newest.position if newest else 0
 
     def read(self, max_position: int | None = None) -> DataFrame:
@@ -80,7 +85,7 @@ class Table:
 
     def write(self, rows: DataFrame, position: int | None = None) -> None:
         """Replace the contents with ``rows``, which may be computed from the table itself."""
-        conformed = rows if self.schema is None else rows.to(self.schema)
+        conformed = rows if self.schema is None else conform(rows, self.schema)
         snapshot = self._next(position)
         conformed.write.parquet(self._folder / snapshot.name)
         self._finish(snapshot)
@@ -88,7 +93,7 @@ class Table:
     def adopt(self, path: str) -> None:
         """Take existing Parquet data as the contents, without copying or ever changing it."""
         snapshot = self._next(position=None)
-        self._folder.write_note(f"{snapshot.name}/{_ADOPTED}", path)
+        self._folder.write_note(f"{snapshot.name}/{_ADOPTED}", Folder(self.spark, path).absolute)
         self._finish(snapshot)
 
     def superseded(self, max_position: int | None = None) -> list[str]:
@@ -118,14 +123,9 @@ class Table:
 
 
 def write_tables(contents: Mapping[Table, DataFrame]) -> None:
-    """Write independent tables side by side, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(len(contents)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(table.spark)(table.write), rows)
-            for table, rows in contents.items()
-        ]
-    for write in writes:
-        write.result()
+    """Write independent tables side by side."""
+    writes = [partial(table.write, rows) for table, rows in contents.items()]
+    run_together(next(iter(contents)).spark, *writes)
 
 
 class Marker:

@@ -77,7 +77,7 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
 
 
 def scan_sheets(workbooks: DataFrame, layout: SheetLayout = SheetLayout()) -> DataFrame:
-    """Open every workbook once; ``data_rows``, ``header_cells`` and ``verdicts`` read the result.
+    """Open every workbook once; ``data_rows``, ``header_cells`` and ``rejected_files`` read this.
 
     Each file gives one row with its ``verdict`` and no ``sheet_row``, then one row of ``cells``
     per sheet row. A file that breaks halfway gives its verdict only, and never stops the job.
@@ -88,7 +88,16 @@ def scan_sheets(workbooks: DataFrame, layout: SheetLayout = SheetLayout()) -> Da
             for name, content in zip(*batch.columns):
                 yield _scan_file(name.as_py(), content.as_py(), layout)
 
-    return workbooks.select("file_name", "content").mapInArrow(scan, _SCAN)
+    return _spread(workbooks).mapInArrow(scan, _SCAN)
+
+
+def _spread(workbooks: DataFrame) -> DataFrame:
+    """A few megabytes of workbooks make one input split but are work enough for every core."""
+    files = workbooks.select("file_name", "content")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.isStreaming or files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "file_name")
 
 
 def _scan_file(name: str, content: bytes, layout: SheetLayout) -> pa.RecordBatch:
@@ -116,7 +125,8 @@ def _scan_file(name: str, content: bytes, layout: SheetLayout) -> pa.RecordBatch
 
 def _table_rows(content: bytes, layout: SheetLayout) -> Iterator[tuple[int, list[str | None]]]:
     """The whole header row, and the declared columns of each later row that has a value."""
-    left, top, below_header = xlsx.column_number(layout.start), layout.first_row, layout.first_data_row
+    left = xlsx.column_number(layout.start)
+    top, below_header = layout.first_row, layout.first_data_row
     declared = range(left, left + len(layout.columns))
     dated = [left + layout.columns.index(name) for name in layout.date_columns]
     for row_no, cells in xlsx.sheet_cells(content, layout.sheet):
@@ -177,7 +187,7 @@ def unpack_workbooks(workbooks: DataFrame, folder: str) -> int:
                     stream.write(content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = workbooks.select("file_name", "content").mapInArrow(unpack, "files bigint")
+    written = _spread(workbooks).mapInArrow(unpack, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 

@@ -108,13 +108,13 @@ def follow_sla_alerts(
 
 
 def follow_late_lines(
-    lake: Lakehouse, table: Table, spec: History, late_lines: DataFrame, every: str | None = None
+    lake: Lakehouse, late_lines: DataFrame, spec: History, every: str | None = None
 ) -> StreamingQuery:
     """Keep a stored history stitched while late and corrected lines come in, in any order.
 
     The last delivery of each line is remembered, so that an earlier one cannot undo a correction.
     """
-    folder = lake.stream_folder(f"late_{spec.value}")
+    folder, table = lake.stream_folder(f"late_{spec.value}"), lake.history(spec)
     deliveries = late_lines.select(*gold.EVENT_INPUTS, "arrived_at")
     latest = Table(lake.spark, f"{folder}/latest_deliveries", deliveries.schema)
 

@@ -1,11 +1,11 @@
 """Starting streams, and making their writes happen exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leadlake.session import default_settings
 from leadlake.sources.tables import Table
 
 # State that no watermark ever expires belongs on disk rather than on the executors' heap.
@@ -15,19 +15,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so these need not stay set."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_writer(
@@ -35,7 +23,10 @@ def start_writer(
 ) -> StreamingQuery:
     """Start ``writer`` with its checkpoint in ``folder``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_defaults(spark):
+    # Spark would start one task per new file just to look up its size.
+    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    # A query copies the session's settings when it starts, so they need not stay set.
+    with default_settings(spark, _STATE_DEFAULTS | listing):
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlake.jobs.silver import book_changes, reselect_lines
+from leadlake.jobs.silver import merge_bronze_changes
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import upserts_only
 from leadlake.operators.merge import merge_greatest
@@ -16,7 +16,7 @@ from leadlake.streaming.runner import awaits_batch, for_each_batch
 def follow_upserts(
     lake: Lakehouse, bronze_feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``versioned_silver`` equal to what ``build_silver`` gives: deletes are ignored.
+    """Keep ``versioned_silver`` up to date from Bronze's inserts and updates, ignoring deletes.
 
     Each line carries its ``source_version``, so an older row that arrives later cannot win.
     """
@@ -33,13 +33,12 @@ def follow_upserts(
 def follow_bronze(
     lake: Lakehouse, bronze_feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep Silver and its change feed equal to what ``refresh_silver`` gives: deletes count."""
+    """Keep Silver and its change feed up to date from all of Bronze's changes, deletes too."""
     folder = lake.stream_folder("silver")
     balance = Table(lake.spark, f"{folder}/bronze_balance", lake.bronze_balance.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if awaits_batch(balance, batch_id):
-            book_changes(balance, batch, position=batch_id + 1)
-        reselect_lines(lake, balance, batch)
+        unbooked = batch if awaits_batch(balance, batch_id) else batch.limit(0)
+        merge_bronze_changes(lake, balance, batch, unbooked, position=batch_id + 1)
 
     return for_each_batch(bronze_feed, merge, folder, every)
