@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 
 from leadlake.jobs.reports import publish_performance
 from leadlake.lakehouse import Lakehouse
-from leadlake.operators.cleaning import deduplicate
 from leadlake.operators.history import History, absorb_late, mark_latest
-from leadlake.plans.gold import AGENT, EVENT_INPUTS, STATUS, delivery_order, history_events
-from leadlake.schemas import LINE_KEY
+from leadlake.plans.gold import AGENT, STATUS, history_events, last_deliveries
 from leadlake.session import run_together
 from leadlake.sources.scratch import cached
 
@@ -34,9 +32,8 @@ def refine_gold(lake: Lakehouse) -> None:
 
 def restitch_history(lake: Lakehouse, late_lines: DataFrame, spec: History) -> None:
     """Place late and corrected lines in one stored history, repairing its ends and flags."""
-    table, deliveries = lake.history(spec), late_lines.select(*EVENT_INPUTS, "arrived_at")
-    latest = deduplicate(deliveries, LINE_KEY, delivery_order(spec))
-    with cached(history_events(latest, spec)) as events:
+    table = lake.history(spec)
+    with cached(history_events(last_deliveries(late_lines, spec), spec)) as events:
         table.write(absorb_late(table.read(), spec, events))
 
 

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 
 from leadlake.jobs.progress import pending_commits
 from leadlake.lakehouse import Lakehouse
-from leadlake.operators.changes import apply_changes, net_copies, read_changes, require_unambiguous
+from leadlake.operators.changes import (
+    apply_changes,
+    balance_entries,
+    net_copies,
+    read_changes,
+    require_unambiguous,
+)
 from leadlake.operators.cleaning import require_keys
-from leadlake.operators.merge import replace_keys, rows_with_keys
+from leadlake.operators.merge import rows_with_keys
 from leadlake.plans.silver import silver_from_balance, silver_from_feed, silver_from_rows
-from leadlake.schemas import CHANGE, LINE_COLUMNS, LINE_KEY
-from leadlake.session import run_together
-from leadlake.sources.scratch import cached
+from leadlake.schemas import LINE_KEY
 from leadlake.sources.tables import Table
 
 
@@ -29,29 +33,24 @@ def refresh_silver(lake: Lakehouse, bronze_feed: DataFrame) -> None:
     if pending is None:
         return
     balance = lake.bronze_balance
-    unbooked = read_changes(bronze_feed, balance.position(), pending.next_version - 1)
-    # The balance lags behind the marker if Silver has been kept up by another job so far.
-    changes = unbooked if balance.position() < lake.silver_marker.value() else pending.changes
-    merge_bronze_changes(lake, balance, changes, unbooked, pending.next_version)
+    if balance.position() < pending.next_version:
+        unbooked = read_changes(bronze_feed, balance.position(), pending.next_version - 1)
+        book_changes(balance, unbooked, pending.next_version)
+    reselect_lines(lake, balance, pending.changes)
     lake.silver_marker.advance(pending.next_version)
 
 
-def merge_bronze_changes(
-    lake: Lakehouse, balance: Table, changes: DataFrame, unbooked: DataFrame, position: int
-) -> None:
-    """Bring ``balance`` to ``position``, and choose anew the Silver line of each changed key.
+def book_changes(balance: Table, changes: DataFrame, position: int) -> None:
+    """Add Bronze changes to a stored balance of raw rows."""
+    keyed = require_keys(changes, "InvoiceNo")
+    balance.append(balance_entries(keyed), position, compact=net_copies)
 
-    ``unbooked`` is the part of ``changes`` that the balance does not hold yet: all of them, unless
-    an earlier attempt stopped halfway.
-    """
-    stored, touched = balance.read(), changes.select(*LINE_KEY)
-    entries = require_keys(unbooked, "InvoiceNo").select(*LINE_COLUMNS, *CHANGE.names)
-    with cached(net_copies(entries, earlier=rows_with_keys(stored, touched))) as booked:
-        run_together(
-            lake.spark,
-            lambda: balance.write(replace_keys(stored, touched, booked), position),
-            lambda: lake.silver.replace(touched, silver_from_balance(booked)),
-        )
+
+def reselect_lines(lake: Lakehouse, balance: Table, changes: DataFrame) -> None:
+    """Choose anew, from the balance, the Silver line of each key that ``changes`` touch."""
+    touched = changes.select(*LINE_KEY)
+    rivals = net_copies(rows_with_keys(balance.read(), touched))
+    lake.silver.replace(touched, silver_from_balance(rivals))
 
 
 def sync_silver(lake: Lakehouse) -> None:

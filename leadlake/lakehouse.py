@@ -19,15 +19,18 @@ class Lakehouse:
         bronze, silver, gold = (f"{self.root}/{layer}" for layer in ("bronze", "silver", "gold"))
 
         self.bronze = TrackedTable(spark, f"{bronze}/lines", schemas.RAW_LINE)
-        self.delivered_lines = ChangeFeed(spark, f"{bronze}/delivered", schemas.DELIVERED_LINE)
         self.rejected_files = Table(spark, f"{bronze}/rejected_files", schemas.REJECTED_FILE)
+        self.delivered_lines = ChangeFeed(spark, f"{bronze}/delivered", schemas.DELIVERED_LINE)
+        self.rejected_deliveries = Table(spark, f"{bronze}/undelivered", schemas.REJECTED_FILE)
         self.landed_exports = Table(spark, f"{bronze}/landed_exports", schemas.EXPORTED_LINE)
         self.restored_bronze = Table(spark, f"{bronze}/restored", schemas.RAW_LINE)
         self.export_marker = Marker(spark, f"{bronze}/last_export")
 
         self.silver = TrackedTable(spark, f"{silver}/lines", schemas.LINE, schemas.LINE_KEY)
         self.silver_mirror = Table(spark, f"{silver}/mirror", schemas.LINE)
-        self.versioned_silver = Table(spark, f"{silver}/versioned", schemas.VERSIONED_LINE)
+        self.versioned_silver = TrackedTable(
+            spark, f"{silver}/versioned", schemas.VERSIONED_LINE, schemas.LINE_KEY
+        )
         self.bronze_balance = Table(spark, f"{silver}/bronze_balance", schemas.RAW_BALANCE)
         self.quarantine = Table(spark, f"{silver}/quarantine")
         self.silver_marker = Marker(spark, f"{silver}/next_bronze_version")
@@ -38,7 +41,9 @@ class Lakehouse:
         self.agent_history = Table(spark, f"{gold}/agent_history", schemas.AGENT_HISTORY)
         self.performance = Table(spark, f"{gold}/performance")
         self.sla = Table(spark, f"{gold}/sla")
-        self.sla_alerts = TrackedTable(spark, f"{gold}/sla_alerts", schemas.SLA_ALERT)
+        self.sla_alerts = TrackedTable(
+            spark, f"{gold}/sla_alerts", schemas.SLA_ALERT, ["LeadID", "EventSeq"]
+        )
         self.revenue = Table(spark, f"{gold}/revenue")
         self.daily_revenue = Table(spark, f"{gold}/daily_revenue")
         self.status_summary = Table(spark, f"{gold}/status_summary")

@@ -164,8 +164,7 @@ def apply_changes(target: DataFrame, feed: DataFrame, keys: Sequence[str] = ())
     Only the columns of ``target`` are carried, so narrowing it first narrows the shuffle.
     """
     if not keys:
-        entries = as_initial_state(target).unionByName(feed.drop(COMMITTED_AT))
-        return restore_copies(net_copies(entries).drop(ADDED_IN))
+        return replay_keyless(as_initial_state(target).unionByName(feed.drop(COMMITTED_AT)))
     standing = standing_changes(feed.select(*target.columns, CHANGE_TYPE, VERSION), keys)
     return replace_keys(target, feed.select(*keys), strip_change_columns(upserts_only(standing)))
 
@@ -202,22 +201,22 @@ def row_versions(initial: DataFrame, feed: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def net_copies(feed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The balance of a keyless feed: each distinct row, its net ``COPIES`` and ``ADDED_IN``.
+def balance_entries(feed: DataFrame) -> DataFrame:
+    """The changes of a keyless feed as rows with signed ``COPIES`` and the version ``ADDED_IN``."""
+    added_in = F.when(adds_row(), F.col(VERSION))
+    return feed.select(*row_columns(feed), row_delta().alias(COPIES), added_in.alias(ADDED_IN))
 
-    ``ADDED_IN`` is the highest version that added the row. Passing an ``earlier`` balance gives
-    that of both feeds together, so a feed can be folded in piece by piece and in any order.
+
+def net_copies(entries: DataFrame) -> DataFrame:
+    """The balance of ``entries``: each distinct row with its net copies and its last addition.
+
+    A balance is a set of entries itself, so a feed can be folded in by pieces and in any order.
     """
-    columns = row_columns(feed)
-    entries = feed.select(
-        *columns, row_delta().alias(COPIES), F.when(adds_row(), F.col(VERSION)).alias(ADDED_IN)
-    )
-    if earlier is not None:
-        entries = earlier.unionByName(entries)
+    columns = entries.drop(COPIES, ADDED_IN).columns
     totals = F.sum(COPIES).alias(COPIES), F.max(ADDED_IN).alias(ADDED_IN)
     return entries.groupBy(columns).agg(*totals)
 
 
-def rows_as_of(feed: DataFrame, version: int) -> DataFrame:
-    """A keyless table as it stood after commit ``version``, repeats included."""
-    return restore_copies(net_copies(feed.where(F.col(VERSION) <= version)).drop(ADDED_IN))
+def replay_keyless(feed: DataFrame) -> DataFrame:
+    """The table that a keyless feed leaves, repeats included."""
+    return restore_copies(net_copies(balance_entries(feed)).drop(ADDED_IN))

@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.operators.cleaning import deduplicate
-
 
 def _join_on_keys(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
     wanted = touched.distinct().toDF(*[f"_wanted_{name}" for name in touched.columns])
@@ -34,18 +32,6 @@ def replace_keys(stored: DataFrame, touched: DataFrame, fresh: DataFrame) -> Dat
     return rows_without_keys(stored, touched).unionByName(fresh)
 
 
-def merge_greatest(
-    stored: DataFrame, candidates: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Let ``candidates`` challenge the stored row of their key; the greatest by ``order`` stays.
-
-    The outcome is the same whatever the order of the batches, and whichever of them come twice.
-    """
-    touched = candidates.select(*keys)
-    rivals = rows_with_keys(stored, touched).unionByName(candidates)
-    return replace_keys(stored, touched, deduplicate(rivals, keys, order))
-
-
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A type 1 merge: a source row replaces every column of its match, or else is inserted.
 

@@ -19,7 +19,9 @@ def dated_inserts(feed: DataFrame) -> DataFrame:
     return require_keys(feed.where(F.col(CHANGE_TYPE) == INSERT), "InvoiceDate")
 
 
-def extend_sessions(sessions: DataFrame, lines: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def extend_sessions(
+    sessions: DataFrame, lines: DataFrame, gap: timedelta = SESSION_GAP
+) -> DataFrame:
     """``sessions`` after adding the events of ``lines``, each of which must be new.
 
     A silence longer than ``gap`` separates two sessions, and a late event can join them again.

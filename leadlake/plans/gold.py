@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.leads import assign_agent, classify_status
 from leadlake.functions.ordering import greatest_row
 from leadlake.operators.changes import change_images, row_versions
+from leadlake.operators.cleaning import deduplicate
 from leadlake.operators.history import History, build_intervals
 from leadlake.operators.merge import rows_with_keys
 from leadlake.schemas import CHANGE_TYPE, LINE_KEY, VERSION
@@ -108,15 +109,18 @@ def side_by_side(status_history: DataFrame, agent_history: DataFrame) -> DataFra
         dates = F.col(spec.start).alias("start_date"), F.col(spec.end).alias("end_date")
         return history.select(F.struct(spec.key, spec.seq, *dates).alias("interval"), spec.value)
 
-    both = intervals(status_history, STATUS).join(intervals(agent_history, AGENT), "interval", "full")
+    statuses, agents = intervals(status_history, STATUS), intervals(agent_history, AGENT)
+    both = statuses.join(agents, "interval", "full")
     return both.select("*", "interval.*").select(
         "LeadID", "EventSeq", "Status", "AssignedAgent", "start_date", "end_date"
     )
 
 
-def delivery_order(spec: History) -> list[str]:
-    """The order in which the deliveries of a late line supersede each other in history ``spec``."""
-    return ["arrived_at", "InvoiceDate", "Quantity" if spec == STATUS else "CustomerID"]
+def last_deliveries(late_lines: DataFrame, spec: History) -> DataFrame:
+    """The one delivery of each late line that counts for the history ``spec``."""
+    decides_value = "Quantity" if spec == STATUS else "CustomerID"
+    deliveries = late_lines.select(*EVENT_INPUTS, "arrived_at")
+    return deduplicate(deliveries, LINE_KEY, ["arrived_at", "InvoiceDate", decides_value])
 
 
 def history_events(lines: DataFrame, spec: History) -> DataFrame:

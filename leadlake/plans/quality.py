@@ -8,6 +8,7 @@ from leadlake.functions.parsing import parse_as
 from leadlake.operators.changes import adds_row, upserts_only
 from leadlake.operators.cleaning import normalized_name, require_keys
 from leadlake.schemas import LINE_COLUMNS, LINE_KEY, LINE_TYPES, VERSION
+from leadlake.sources.scratch import materialize
 from leadlake.sources.workbooks import OK, SheetLayout, header_cells, scan_sheets
 
 _PARSE_FAILURES = {
@@ -29,12 +30,13 @@ def delivery_audit(workbooks: DataFrame, layout: SheetLayout = SheetLayout()) ->
         .groupBy("file_name", "verdict")
         .agg(F.when(F.col("verdict") == OK, rows).alias("data_rows"))
     )
-    files = workbooks.select(
+    described = workbooks.select(
         "file_name",
         "delivered_at",
         F.length("content").cast("long").alias("size_bytes"),
         F.sha2("content", 256).alias("digest"),
     )
+    files = materialize(described, "digests")
     originals = files.groupBy(F.col("digest").alias("shared_digest")).agg(
         least_row("delivered_at", "file_name")["file_name"].alias("original")
     )

@@ -10,7 +10,8 @@ WITH commits AS (
         row_number() OVER w - 1 AS _commit_version
     FROM (SELECT DISTINCT export_date FROM sheet_rows) WINDOW w AS (ORDER BY export_date)),
 new AS (SELECT {LINE}, _commit_version FROM sheet_rows JOIN commits USING (export_date)),
-old AS (SELECT {LINE}, _commit_version FROM sheet_rows s JOIN commits ON s.export_date = day_before),
+old AS (
+    SELECT {LINE}, _commit_version FROM sheet_rows s JOIN commits ON s.export_date = day_before),
 changes AS (
     SELECT *, 'insert' AS _change_type FROM (FROM new EXCEPT ALL FROM old)
     UNION ALL

@@ -80,7 +80,8 @@ FROM commits
 
 MISFIT_CHANGES = f"""
 WITH states AS (SELECT *, CAST(row({LINE}) AS VARCHAR) AS line FROM ({LINE_VERSIONS})),
-changes AS (SELECT *, CAST(row({LINE}) AS VARCHAR) AS line, NOT {ADDS} AS removal FROM silver_changes)
+changes AS (
+    SELECT *, CAST(row({LINE}) AS VARCHAR) AS line, NOT {ADDS} AS removal FROM silver_changes)
 SELECT c.InvoiceNo, c.StockCode, _commit_version, CASE
     WHEN bool_or(removal AND s.line IS NULL) THEN 'missing_line'
     WHEN bool_or(removal AND s.line <> c.line) THEN 'stale_image'

@@ -40,7 +40,8 @@ _ISO_PARTS = rf"""regexp_extract({trimmed("InvoiceDate")},
     '^(\d{{4}}-\d\d-\d\d)(?:([ T](?:[01]\d|2[0-3]):\d\d(?::\d\d(?:\.\d+)?)?)'
         || '(?:Z|([+-])(\d\d)(?::?(\d\d))?)?)?$',
     ['day', 'clock', 'sign', 'hours', 'minutes'])"""
-ISO_TIME = f"""list_transform([{_ISO_PARTS}], lambda iso: TRY_CAST(iso.day || iso.clock AS TIMESTAMP)
+ISO_TIME = f"""list_transform([{_ISO_PARTS}], lambda iso:
+    TRY_CAST(iso.day || iso.clock AS TIMESTAMP)
     - to_hours(CAST(iso.sign || '0' || iso.hours AS INTEGER))
     - to_minutes(CAST(iso.sign || '0' || iso.minutes AS INTEGER)))[1]"""
 
@@ -48,7 +49,8 @@ ISO_TIME = f"""list_transform([{_ISO_PARTS}], lambda iso: TRY_CAST(iso.day || is
 def typed(source: str, time: str = ISO_TIME) -> str:
     """``source`` with its four typed columns parsed."""
     return f"""(SELECT * REPLACE (
-        {QUANTITY} AS Quantity, {time} AS InvoiceDate, {PRICE} AS UnitPrice, {CUSTOMER} AS CustomerID
+        {QUANTITY} AS Quantity, {time} AS InvoiceDate, {PRICE} AS UnitPrice,
+        {CUSTOMER} AS CustomerID
     ) FROM {source})"""
 
 

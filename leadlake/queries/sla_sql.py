@@ -33,7 +33,8 @@ WHERE days_open > 2 AND coalesce(CurrentStatus, 'NEW') = 'NEW'
 """
 
 _GAP = days(
-    "lag(since) OVER (PARTITION BY LeadID ORDER BY since NULLS FIRST, EventSeq NULLS FIRST)", "since"
+    "lag(since) OVER (PARTITION BY LeadID ORDER BY since NULLS FIRST, EventSeq NULLS FIRST)",
+    "since",
 )
 
 LATE_CORRECTIONS = f"""

@@ -2,8 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +15,11 @@ from leadlake.operators.changes import (
     read_changes,
     stamp_commit,
     strip_change_columns,
-    upserts_only,
 )
-from leadlake.operators.merge import replace_keys, rows_with_keys
+from leadlake.operators.merge import rows_with_keys
 from leadlake.schemas import CHANGE, VERSION, declare
-from leadlake.session import run_together
 from leadlake.sources.folders import Folder
-from leadlake.sources.scratch import cached
-from leadlake.sources.tables import Table, conform, no_rows
+from leadlake.sources.tables import COMPACT_AFTER, Table, conform, no_rows
 
 
 def _versions_in(folder: Folder) -> list[int]:
@@ -43,16 +39,23 @@ class ChangeFeed:
         self.schema = declare(row_schema, CHANGE)
         self._folder = Folder(spark, path)
 
+    def versions(self, starting_version: int = 0, ending_version: int | None = None) -> list[int]:
+        """The published versions in a range that includes both its ends."""
+        since = [version for version in _versions_in(self._folder) if version >= starting_version]
+        return [version for version in since if ending_version is None or version <= ending_version]
+
     def next_version(self) -> int:
         """The highest published version plus 1, 0 for an empty feed."""
-        return max(_versions_in(self._folder), default=-1) + 1
+        return max(self.versions(), default=-1) + 1
 
-    def read(self, starting_version: int = 0) -> DataFrame:
-        """All changes from ``starting_version`` on. The files of earlier commits are not opened."""
-        if starting_version >= self.next_version():
+    def read(self, starting_version: int = 0, ending_version: int | None = None) -> DataFrame:
+        """The changes of a range of commits. The folders of the others are not even listed."""
+        versions = self.versions(starting_version, ending_version)
+        if not versions:
             return no_rows(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(self._folder.path)
-        return read_changes(stored.select(self.schema.names), starting_version)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
+        commits = reader.parquet(*[self._folder / f"{VERSION}={version}" for version in versions])
+        return commits.select(self.schema.names)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The feed as a stream. Without a limit, each batch is a run of whole commits."""
@@ -64,21 +67,12 @@ class ChangeFeed:
 
     def commit(self, changes: DataFrame, version: int, at: datetime | None = None) -> None:
         """Publish rows with a ``_change_type`` as one commit, unless that version is out."""
-        if version >= self.next_version():
-            with self.draft(version, at) as write_changes:
-                write_changes(changes)
-
-    @contextmanager
-    def draft(self, version: int, at: datetime | None) -> Iterator[Callable[[DataFrame], None]]:
-        """Yield the writer of a commit, and publish the commit if the block succeeds."""
-        name = f".draft-{uuid.uuid4().hex}"
-
-        def write_changes(changes: DataFrame) -> None:
-            stamped = stamp_commit(changes, version, at or datetime.now(UTC))
-            conform(stamped, self.schema).drop(VERSION).write.parquet(self._folder / name)
-
-        yield write_changes
-        self._folder.rename(name, f"{VERSION}={version}")
+        if version < self.next_version():
+            return
+        draft = f".draft-{uuid.uuid4().hex}"
+        stamped = stamp_commit(changes, version, at or datetime.now(UTC))
+        conform(stamped, self.schema).drop(VERSION).write.parquet(self._folder / draft)
+        self._folder.rename(draft, f"{VERSION}={version}")
 
     def append(self, commits: DataFrame) -> None:
         """Publish rows that carry all change columns. Versions already out are skipped."""
@@ -98,9 +92,10 @@ class ChangeFeed:
 class TrackedTable:
     """A table together with the feed of its changes.
 
-    New rows are stored first, but only count once their commit is in the feed. A job that stops in
-    between therefore leaves both as they were. With ``keys`` a changed row is recorded as a pair
-    of update images; without them, as a delete and an insert.
+    The table is its newest snapshot plus the commits after that, so a small change costs a small
+    write. A snapshot counts only once its commit is in the feed; a job that stops in between leaves
+    both as they were. With ``keys`` a changed row is recorded as a pair of update images; without
+    them, as a delete and an insert.
     """
 
     def __init__(
@@ -114,59 +109,72 @@ class TrackedTable:
         """Whether any write has been committed."""
         return self.feed.next_version() > 0
 
-    def read(self) -> DataFrame:
-        """The rows as of the newest commit."""
-        return self._rows_before(self.feed.next_version())
+    def read(self, version: int | None = None, touched: DataFrame | None = None) -> DataFrame:
+        """The rows after commit ``version`` or the newest; only the ``touched`` keys if given."""
+        version = self.feed.next_version() - 1 if version is None else version
+        rows, position = self._snapshot(version)
+        later = self.feed.read(position, version)
+        if touched is not None:
+            rows, later = rows_with_keys(rows, touched), rows_with_keys(later, touched)
+        if not self.feed.versions(position, version):
+            return rows
+        return apply_changes(rows, later, self._keys)
 
     def with_feed(self) -> tuple[DataFrame, DataFrame]:
         """The rows and the feed as of one and the same commit, even while a writer is at work."""
-        version = self.feed.next_version()
-        return self._rows_before(version), read_changes(self.feed.read(), 0, version - 1)
+        version = self.feed.next_version() - 1
+        return self.read(version), self.feed.read(0, version)
 
     def overwrite(self, rows: DataFrame, at: datetime | None = None) -> None:
         """Replace all rows, and record what differs as one commit."""
-        version, old = self.feed.next_version(), self.read()
-        if version == 0:
-            changes = as_inserts(rows)
+        if self.exists():
+            self._snapshots.write(rows, position=self.feed.next_version() + 1)
+            self._commit_snapshot(at)
         else:
-            self._snapshots.write(rows, position=version + 1)
-            changes = capture_changes(old, self._snapshots.read(), self._keys)
-        self.feed.commit(changes, version, at)
+            self.feed.commit(as_inserts(rows), 0, at)
 
     def replace(self, touched: DataFrame, rows: DataFrame, at: datetime | None = None) -> None:
-        """Replace the rows of the keys in ``touched`` with ``rows``. Only those are compared."""
-        version, old = self.feed.next_version(), self.read()
-        if version == 0:
+        """Replace the rows of the keys in ``touched`` with ``rows``, storing only what differs."""
+        if not self.exists():
             self.overwrite(rows, at)
             return
-        with cached(conform(rows, old.schema)) as fresh:
-            changes = capture_changes(rows_with_keys(old, touched), fresh, self._keys)
-            with self.feed.draft(version, at) as write_changes:
-                run_together(
-                    self.feed.spark,
-                    lambda: self._snapshots.write(replace_keys(old, touched, fresh), version + 1),
-                    lambda: write_changes(changes),
-                )
+        self._commit_snapshot()
+        fresh = conform(rows, self._snapshots.schema)
+        changes = capture_changes(self.read(touched=touched), fresh, self._keys)
+        self.feed.commit(changes, self.feed.next_version(), at)
+        if len(self.feed.versions(self._snapshots.position())) >= COMPACT_AFTER:
+            self.compact()
 
     def apply(self, commits: DataFrame) -> None:
         """Take over commits that were recorded elsewhere, with their own versions and times."""
-        version, old = self.feed.next_version(), self.read()
+        self._commit_snapshot()
+        if not self.exists():
+            self.compact()
         self.feed.append(commits)
-        rows = apply_changes(old, self.feed.read(version), self._keys)
-        self._snapshots.write(rows, position=self.feed.next_version())
+        self.compact()
+
+    def compact(self) -> None:
+        """Store the present rows as a snapshot, so that readers have no commits to apply."""
+        self._snapshots.write(self.read(), position=self.feed.next_version())
 
     def superseded(self) -> list[str]:
-        """The snapshot folders that are no longer read."""
+        """The snapshot folders that are no longer needed."""
         return self._snapshots.superseded(max_position=self.feed.next_version())
 
-    def _rows_before(self, version: int) -> DataFrame:
-        """The newest snapshot up to ``version``, plus any commits that it does not hold."""
-        stored = self._snapshots.read(max_position=version)
-        position = self._snapshots.position(max_position=version)
-        if position == version:
-            return stored
-        commits = read_changes(self.feed.read(position), position, version - 1)
-        if version == 1:
-            # The inserts of the first load are the table, so it is not stored a second time.
-            return strip_change_columns(upserts_only(commits))
-        return apply_changes(stored, commits, self._keys)
+    def _snapshot(self, version: int) -> tuple[DataFrame, int]:
+        """The newest stored rows not beyond ``version``, and the first commit that they lack."""
+        limit = min(version + 1, self.feed.next_version())
+        if limit > 0 and not self._snapshots.exists(limit):
+            # A first load is nothing but inserts, so it is not stored a second time.
+            return strip_change_columns(self.feed.read(0, 0)), 1
+        return self._snapshots.read(limit), self._snapshots.position(limit)
+
+    def _commit_snapshot(self, at: datetime | None = None) -> None:
+        """Publish the changes of a snapshot that is ahead of the feed, if there is one.
+
+        Other writes do this first, or their commit would pass for that of a stopped overwrite.
+        """
+        version = self.feed.next_version()
+        if self._snapshots.position() > version:
+            changes = capture_changes(self.read(), self._snapshots.read(), self._keys)
+            self.feed.commit(changes, version, at)

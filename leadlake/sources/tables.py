@@ -3,15 +3,16 @@
 Overwriting a Parquet folder destroys it before the new rows exist. A ``Table`` writes each new
 state to a folder of its own instead, and readers take the newest folder that Spark finished::
 
-    lead_current/000000-at-0/   _SUCCESS, part-...
-    lead_current/000001-at-7/   _SUCCESS, part-...    <- read
-    lead_current/000002-at-9/   part-...              <- stopped while writing, ignored
+    000000-full-0/   _SUCCESS, part-...    superseded
+    000001-full-7/   _SUCCESS, part-...    read
+    000002-more-8/   _SUCCESS, part-...    read: rows appended to the folder above
+    000003-full-9/   part-...              stopped while writing, ignored
 
 Each table has one writer at a time.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ from leadlake.sources.folders import Folder
 
 _FINISHED = "_SUCCESS"
 _ADOPTED = "_ADOPTED"
+# A table that grows piece by piece is written afresh once it has this many pieces.
+COMPACT_AFTER = 16
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,17 +40,18 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(schema.names).to(schema)
 
 
-class _Snapshot(NamedTuple):
+class _Piece(NamedTuple):
     number: int
+    kind: str
     position: int
 
     @property
     def name(self) -> str:
-        return f"{self.number:06d}-at-{self.position}"
+        return f"{self.number:06d}-{self.kind}-{self.position}"
 
 
 class Table:
-    """A Parquet table with a declared schema whose contents are replaced all or nothing.
+    """A Parquet table whose every write happens all or nothing.
 
     A write can record a ``position``: the first source version or micro-batch that the rows do
     not reflect yet. It is stored in the same step as the rows, so a job that adds to stored totals
@@ -59,67 +63,86 @@ class Table:
         self.schema = schema
         self._folder = Folder(spark, path)
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self._newest() is not None
+    def exists(self, max_position: int | None = None) -> bool:
+        """Whether any write, or any up to ``max_position``, has finished."""
+        return bool(self._current(max_position))
 
     def position(self, max_position: int | None = None) -> int:
         """The position recorded with the rows that ``read`` gives, 0 without any."""
-        newest = self._newest(max_position)
-        return newest.position if newest else 0
+        pieces = self._current(max_position)
+        return pieces[-1].position if pieces else 0
 
     def read(self, max_position: int | None = None) -> DataFrame:
         """The current rows, or the newest ones not beyond ``max_position``.
 
         A table with a declared schema is empty until its first write.
         """
-        snapshot = self._newest(max_position)
-        if snapshot is None:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-            return no_rows(self.spark, self.schema)
-        note = f"{snapshot.name}/{_ADOPTED}"
-        adopted = self._folder.has(note)
-        path = self._folder.read_note(note) if adopted else self._folder / snapshot.name
-        return self.spark.read.load(path, "parquet", self.schema)
+        if pieces := self._current(max_position):
+            return self.spark.read.load(list(map(self._location, pieces)), "parquet", self.schema)
+        if self.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+        return no_rows(self.spark, self.schema)
 
     def write(self, rows: DataFrame, position: int | None = None) -> None:
         """Replace the contents with ``rows``, which may be computed from the table itself."""
-        conformed = rows if self.schema is None else conform(rows, self.schema)
-        snapshot = self._next(position)
-        conformed.write.parquet(self._folder / snapshot.name)
-        self._finish(snapshot)
+        self._store(rows, self._next("full", position))
+
+    def append(
+        self,
+        rows: DataFrame,
+        position: int | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows``. Only now and then is the whole table rewritten, through ``compact``."""
+        if len(self._current()) < COMPACT_AFTER:
+            self._store(rows, self._next("more", position))
+        else:
+            stored = self.read()
+            self.write(compact(stored.unionByName(rows.select(stored.columns))), position)
 
     def adopt(self, path: str) -> None:
         """Take existing Parquet data as the contents, without copying or ever changing it."""
-        snapshot = self._next(position=None)
-        self._folder.write_note(f"{snapshot.name}/{_ADOPTED}", Folder(self.spark, path).absolute)
-        self._finish(snapshot)
+        piece = self._next("full", position=None)
+        self._folder.write_note(f"{piece.name}/{_ADOPTED}", Folder(self.spark, path).absolute)
+        self._finish(piece)
 
     def superseded(self, max_position: int | None = None) -> list[str]:
-        """The folders older than the current one, for a retention policy to expire."""
-        newest = self._newest(max_position)
-        return [self._folder / old.name for old in self._snapshots() if newest and old < newest]
-
-    def _snapshots(self) -> list[_Snapshot]:
-        matches = (re.fullmatch(r"(\d+)-at-(\d+)", name) for name in self._folder.names())
-        return sorted(_Snapshot(int(match[1]), int(match[2])) for match in matches if match)
-
-    def _newest(self, max_position: int | None = None) -> _Snapshot | None:
-        for snapshot in reversed(self._snapshots()):
-            in_range = max_position is None or snapshot.position <= max_position
-            if in_range and self._folder.has(f"{snapshot.name}/{_FINISHED}"):
-                return snapshot
-        return None
-
-    def _next(self, position: int | None) -> _Snapshot:
-        number = max((snapshot.number + 1 for snapshot in self._snapshots()), default=0)
-        return _Snapshot(number, self.position() if position is None else position)
-
-    def _finish(self, snapshot: _Snapshot) -> None:
+        """The folders older than the current rows, for a retention policy to expire."""
+        current = self._current(max_position)
+        return [self._folder / old.name for old in self._pieces() if current and old < current[0]]
+
+    def _pieces(self) -> list[_Piece]:
+        matches = (re.fullmatch(r"(\d+)-(full|more)-(\d+)", name) for name in self._folder.names())
+        return sorted(_Piece(int(found[1]), found[2], int(found[3])) for found in matches if found)
+
+    def _current(self, max_position: int | None = None) -> list[_Piece]:
+        """The newest finished full write and the finished appends after it."""
+        pieces = []
+        for piece in reversed(self._pieces()):
+            in_range = max_position is None or piece.position <= max_position
+            if in_range and self._folder.has(f"{piece.name}/{_FINISHED}"):
+                pieces.insert(0, piece)
+                if piece.kind == "full":
+                    break
+        return pieces
+
+    def _location(self, piece: _Piece) -> str:
+        note = f"{piece.name}/{_ADOPTED}"
+        return self._folder.read_note(note) if self._folder.has(note) else self._folder / piece.name
+
+    def _next(self, kind: str, position: int | None) -> _Piece:
+        number = max((piece.number + 1 for piece in self._pieces()), default=0)
+        return _Piece(number, kind, self.position() if position is None else position)
+
+    def _store(self, rows: DataFrame, piece: _Piece) -> None:
+        conformed = rows if self.schema is None else conform(rows, self.schema)
+        conformed.write.parquet(self._folder / piece.name)
+        self._finish(piece)
+
+    def _finish(self, piece: _Piece) -> None:
         """Some deployments switch off Spark's own success file."""
-        if not self._folder.has(f"{snapshot.name}/{_FINISHED}"):
-            self._folder.write_note(f"{snapshot.name}/{_FINISHED}")
+        if not self._folder.has(f"{piece.name}/{_FINISHED}"):
+            self._folder.write_note(f"{piece.name}/{_FINISHED}")
 
 
 def write_tables(contents: Mapping[Table, DataFrame]) -> None:

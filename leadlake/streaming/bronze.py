@@ -5,11 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import as_inserts
-from leadlake.operators.merge import upsert
 from leadlake.schemas import LINE_COLUMNS
 from leadlake.sources.scratch import cached
 from leadlake.sources.workbooks import data_rows, rejected_files, scan_sheets
-from leadlake.streaming.runner import for_each_batch, start_writer
+from leadlake.streaming.runner import awaits_batch, for_each_batch, start_writer
 
 
 def append_workbooks(lake: Lakehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -18,12 +17,14 @@ def append_workbooks(lake: Lakehouse, files: DataFrame, every: str | None = None
     Each micro-batch becomes the commit with its own number, so a repeated one is skipped, and the
     Silver streams can follow the table as a feed.
     """
+    rejections = lake.rejected_deliveries
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        if not awaits_batch(rejections, batch_id):
+            return
         with cached(scan_sheets(batch)) as scanned:
             lake.delivered_lines.commit(as_inserts(data_rows(scanned)), version=batch_id)
-            rejected = upsert(lake.rejected_files.read(), rejected_files(scanned), ["file_name"])
-            lake.rejected_files.write(rejected.hint("rebalance"))
+            rejections.append(rejected_files(scanned).hint("rebalance"), position=batch_id + 1)
 
     return for_each_batch(files, append, lake.stream_folder("workbooks"), every)
 

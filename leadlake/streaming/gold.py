@@ -6,46 +6,59 @@ state, where one large lead would have to fit a single task.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from leadlake.jobs.repairs import restitch_history
 from leadlake.lakehouse import Lakehouse
-from leadlake.operators.history import History, absorb_late
-from leadlake.operators.merge import merge_greatest, replace_keys, rows_with_keys
+from leadlake.operators.history import History
+from leadlake.operators.merge import replace_keys, rows_with_keys
 from leadlake.plans import gold
 from leadlake.plans.engagement import agent_workload
 from leadlake.plans.revenue import REVENUE_INPUTS, adjust_daily_revenue, daily_revenue
 from leadlake.plans.sla import sla_alerts
 from leadlake.schemas import LEAD_CURRENT, LINE_KEY
+from leadlake.sources.scratch import cached
 from leadlake.sources.tables import Table
 from leadlake.streaming.replica import Replica
 from leadlake.streaming.runner import awaits_batch, for_each_batch
 
 
-def _current_merger(
-    current: Table, folder: str, initial_lines: DataFrame
-) -> Callable[[DataFrame, int], None]:
-    """Create ``current`` if it is absent, and return the step that merges a batch into it."""
+def _follow_leads(
+    folder: str,
+    initial_lines: DataFrame,
+    silver_feed: DataFrame,
+    recompute: Callable[[DataFrame, DataFrame], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Call ``recompute`` with the leads that each batch touches and with all their lines."""
     lines = Replica(f"{folder}/lines", initial_lines.select(*gold.EVENT_INPUTS), LINE_KEY)
-    if not current.exists():
-        current.write(gold.current_leads(gold.lead_events(lines.rows())))
 
-    def merge(batch: DataFrame, _: int) -> None:
-        lines.merge(batch)
-        fresh = gold.current_leads(gold.touched_events(lines.rows(), batch))
-        current.write(replace_keys(current.read(), gold.touched_leads(batch), fresh))
+    def handle(batch: DataFrame, _: int) -> None:
+        lines.record(batch)
+        recompute(gold.touched_leads(batch), lines.rows(batch.select("InvoiceNo")))
+
+    return for_each_batch(lines.narrow(silver_feed), handle, folder, every)
+
 
-    return merge
+def _merge_current(current: Table, leads: DataFrame, lines: DataFrame) -> None:
+    current.write(replace_keys(current.read(), leads, gold.current_leads(gold.lead_events(lines))))
+
+
+def _create_current(current: Table, initial_lines: DataFrame) -> None:
+    if not current.exists():
+        current.write(gold.current_leads(gold.lead_events(initial_lines)))
 
 
 def follow_current(
     lake: Lakehouse, initial_lines: DataFrame, silver_feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the current lead table up to date, recomputing the leads that each batch touches."""
-    folder = lake.stream_folder("lead_current")
-    merge = _current_merger(lake.lead_current, folder, initial_lines)
-    return for_each_batch(silver_feed, merge, folder, every)
+    _create_current(lake.lead_current, initial_lines)
+    folder, merge = lake.stream_folder("lead_current"), partial(_merge_current, lake.lead_current)
+    return _follow_leads(folder, initial_lines, silver_feed, merge, every)
 
 
 def follow_workload(
@@ -54,15 +67,34 @@ def follow_workload(
     """Keep the leads, calls and chats per current agent and status up to date."""
     folder = lake.stream_folder("agent_workload")
     current = Table(lake.spark, f"{folder}/lead_current", LEAD_CURRENT)
-    merge = _current_merger(current, folder, initial_lines)
+    _create_current(current, initial_lines)
     if not lake.agent_workload.exists():
         lake.agent_workload.write(agent_workload(current.read()))
 
-    def summarize(batch: DataFrame, batch_id: int) -> None:
-        merge(batch, batch_id)
+    def summarize(leads: DataFrame, lines: DataFrame) -> None:
+        _merge_current(current, leads, lines)
         lake.agent_workload.write(agent_workload(current.read()))
 
-    return for_each_batch(silver_feed, summarize, folder, every)
+    return _follow_leads(folder, initial_lines, silver_feed, summarize, every)
+
+
+def follow_sla_alerts(
+    lake: Lakehouse, initial_lines: DataFrame, silver_feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep the standing SLA alerts up to date.
+
+    The table's change feed is the alert log, with one commit per batch: an insert raises an alert,
+    a delete withdraws one, and a pair of update images amends one.
+    """
+    if not lake.sla_alerts.exists():
+        lake.sla_alerts.overwrite(sla_alerts(initial_lines))
+
+    def reassess(leads: DataFrame, lines: DataFrame) -> None:
+        with cached(lines):
+            lake.sla_alerts.replace(leads, sla_alerts(lines))
+
+    folder = lake.stream_folder("sla_alerts")
+    return _follow_leads(folder, initial_lines, silver_feed, reassess, every)
 
 
 def follow_revenue(
@@ -71,7 +103,7 @@ def follow_revenue(
     """Keep daily revenue per country up to date, taking back updated and deleted lines.
 
     What is taken back is the line as it was counted, not the feed's old image, which may be
-    missing or stale. The totals are stored before the lines, since they need the lines as they were.
+    missing or stale. The totals are stored first, since they need the lines as they were.
     """
     folder, table = lake.stream_folder("daily_revenue"), lake.daily_revenue
     lines = Replica(f"{folder}/lines", initial_lines.select(*LINE_KEY, *REVENUE_INPUTS), LINE_KEY)
@@ -82,29 +114,9 @@ def follow_revenue(
         if awaits_batch(table, batch_id):
             removed, added = lines.effect(batch)
             table.write(adjust_daily_revenue(table.read(), removed, added), position=batch_id + 1)
-        lines.merge(batch)
-
-    return for_each_batch(silver_feed, adjust, folder, every)
-
-
-def follow_sla_alerts(
-    lake: Lakehouse, initial_lines: DataFrame, silver_feed: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep the standing SLA alerts up to date.
-
-    The table's change feed is the alert log: an insert raises an alert and a delete withdraws one.
-    """
-    folder, alerts = lake.stream_folder("sla_alerts"), lake.sla_alerts
-    lines = Replica(f"{folder}/lines", initial_lines.select(*gold.EVENT_INPUTS), LINE_KEY)
-    if not alerts.exists():
-        alerts.overwrite(sla_alerts(lines.rows()))
-
-    def review(batch: DataFrame, _: int) -> None:
-        lines.merge(batch)
-        touched_lines = rows_with_keys(lines.rows(), batch.select("InvoiceNo"))
-        alerts.replace(gold.touched_leads(batch), sla_alerts(touched_lines))
+        lines.record(batch)
 
-    return for_each_batch(silver_feed, review, folder, every)
+    return for_each_batch(lines.narrow(silver_feed), adjust, folder, every)
 
 
 def follow_late_lines(
@@ -112,15 +124,14 @@ def follow_late_lines(
 ) -> StreamingQuery:
     """Keep a stored history stitched while late and corrected lines come in, in any order.
 
-    The last delivery of each line is remembered, so that an earlier one cannot undo a correction.
+    Deliveries are remembered, so that an earlier one that is read later cannot undo a correction.
     """
-    folder, table = lake.stream_folder(f"late_{spec.value}"), lake.history(spec)
+    folder = lake.stream_folder(f"late_{spec.value}")
     deliveries = late_lines.select(*gold.EVENT_INPUTS, "arrived_at")
-    latest = Table(lake.spark, f"{folder}/latest_deliveries", deliveries.schema)
+    seen = Table(lake.spark, f"{folder}/deliveries", deliveries.schema)
 
     def restitch(batch: DataFrame, _: int) -> None:
-        latest.write(merge_greatest(latest.read(), batch, LINE_KEY, gold.delivery_order(spec)))
-        events = gold.history_events(rows_with_keys(latest.read(), batch.select(*LINE_KEY)), spec)
-        table.write(absorb_late(table.read(), spec, events))
+        seen.append(batch, compact=partial(gold.last_deliveries, spec=spec))
+        restitch_history(lake, rows_with_keys(seen.read(), batch.select(*LINE_KEY)), spec)
 
     return for_each_batch(deliveries, restitch, folder, every)

@@ -10,7 +10,7 @@ from leadlake.operators.changes import (
     strip_change_columns,
     upserts_only,
 )
-from leadlake.operators.merge import replace_keys, rows_with_keys
+from leadlake.operators.merge import rows_with_keys
 from leadlake.sources.tables import Table
 
 
@@ -19,7 +19,7 @@ def _live(state: DataFrame) -> DataFrame:
 
 
 class Replica:
-    """The deciding change of every key, starting from ``initial`` and holding only its columns.
+    """``initial`` rows, which are never copied, and the changes to their columns seen so far.
 
     A delete is kept with its version like any other change. Batches may therefore split a commit,
     come out of order or come twice, and the replica still ends up the same.
@@ -27,27 +27,28 @@ class Replica:
 
     def __init__(self, path: str, initial: DataFrame, keys: Sequence[str]):
         self._initial = as_initial_state(initial)
-        self._table = Table(initial.sparkSession, path, self._initial.schema.toNullable())
+        self._changes = Table(initial.sparkSession, path, self._initial.schema.toNullable())
         self._keys = keys
 
-    def rows(self) -> DataFrame:
-        """The table after the batches merged so far."""
-        return _live(self._state())
+    def narrow(self, feed: DataFrame) -> DataFrame:
+        """The columns of ``feed`` that matter here. A micro-batch can no longer be pruned."""
+        return feed.select(self._initial.columns)
+
+    def record(self, batch: DataFrame) -> None:
+        """Store the changes of ``batch``."""
+        self._changes.append(batch, compact=self._standing)
+
+    def rows(self, touched: DataFrame) -> DataFrame:
+        """The present rows that match ``touched``, which holds some or all of the key columns."""
+        return _live(self._standing(self._known(touched)))
 
     def effect(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the keys in ``batch`` as they are now, and as they will be after it."""
-        before, after = self._touched_state(batch)
-        return _live(before), _live(after)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Store the changes of ``batch``."""
-        _, after = self._touched_state(batch)
-        self._table.write(replace_keys(self._state(), batch.select(*self._keys), after))
+        before = self._standing(self._known(batch.select(*self._keys)))
+        return _live(before), _live(self._standing(before.unionByName(batch)))
 
-    def _state(self) -> DataFrame:
-        return self._table.read() if self._table.exists() else self._initial
+    def _known(self, touched: DataFrame) -> DataFrame:
+        return rows_with_keys(self._initial.unionByName(self._changes.read()), touched)
 
-    def _touched_state(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        before = rows_with_keys(self._state(), batch.select(*self._keys))
-        candidates = before.unionByName(batch.select(before.columns))
-        return before, standing_changes(candidates, self._keys)
+    def _standing(self, changes: DataFrame) -> DataFrame:
+        return standing_changes(changes, self._keys)

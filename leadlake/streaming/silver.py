@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlake.jobs.silver import merge_bronze_changes
+from leadlake.jobs.silver import book_changes, reselect_lines
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import upserts_only
-from leadlake.operators.merge import merge_greatest
+from leadlake.operators.cleaning import deduplicate
 from leadlake.plans.silver import typed_lines
 from leadlake.schemas import LINE_KEY, VERSION
 from leadlake.sources.tables import Table
@@ -23,11 +23,13 @@ def follow_upserts(
     table = lake.versioned_silver
 
     def merge(batch: DataFrame, _: int) -> None:
-        table.write(merge_greatest(table.read(), batch, LINE_KEY, ["source_version", "InvoiceDate"]))
+        touched = batch.select(*LINE_KEY)
+        arrived = typed_lines(batch, VERSION).withColumnRenamed(VERSION, "source_version")
+        rivals = table.read(touched=touched).unionByName(arrived)
+        table.replace(touched, deduplicate(rivals, LINE_KEY, ["source_version", "InvoiceDate"]))
 
-    versioned = upserts_only(bronze_feed).withColumnRenamed(VERSION, "source_version")
-    lines = typed_lines(versioned, "source_version")
-    return for_each_batch(lines, merge, lake.stream_folder("versioned_silver"), every)
+    folder = lake.stream_folder("versioned_silver")
+    return for_each_batch(upserts_only(bronze_feed), merge, folder, every)
 
 
 def follow_bronze(
@@ -38,7 +40,8 @@ def follow_bronze(
     balance = Table(lake.spark, f"{folder}/bronze_balance", lake.bronze_balance.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        unbooked = batch if awaits_batch(balance, batch_id) else batch.limit(0)
-        merge_bronze_changes(lake, balance, batch, unbooked, position=batch_id + 1)
+        if awaits_batch(balance, batch_id):
+            book_changes(balance, batch, position=batch_id + 1)
+        reselect_lines(lake, balance, batch)
 
     return for_each_batch(bronze_feed, merge, folder, every)

@@ -47,6 +47,13 @@ def cut_keys(spark):
         yield
 
 
+@pytest.fixture
+def compact_often(monkeypatch):
+    """Compact tables after every write instead of now and then."""
+    for module in ("tables", "feeds"):
+        monkeypatch.setattr(f"leadlake.sources.{module}.COMPACT_AFTER", 1)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

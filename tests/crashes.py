@@ -35,7 +35,7 @@ def crash_after(writes: int) -> Iterator[None]:
 
 
 def run_with_crashes(job: Callable[[], None], points: int) -> None:
-    """Stop ``job`` after its first write, on the next try after its second, and so on; then end it."""
+    """Stop ``job`` after one write, on the next try after two, and so on; then let it finish."""
     crashes = 0
     for writes in range(1, points + 1):
         try:

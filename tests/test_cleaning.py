@@ -30,7 +30,7 @@ def assert_parses(spark, kind, good: dict, bad: list, formats=()):
 def test_whole_numbers_drop_their_fraction(spark, ansi):
     good = {"7": 7, "+7": 7, "17.0": 17, "-2.7": -2, "5.": 5, "-.9": 0, "\t007\r\n": 7}
     good |= {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31), "0" * 50 + "1." + "9" * 50: 1}
-    bad = [".", "-", "1e3", "1,200", "1 2", "６", " 7", "7 ", "0x10", "2147483648"]
+    bad = [".", "-", "1e3", "1,200", "1 2", "６", "\u00a07", "7\u2028", "0x10", "2147483648"]
     with default_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_parses(spark, INT, good, bad)
         assert_parses(spark, LONG, {"9007199254740993.0": 2**53 + 1}, ["9223372036854775808"])
@@ -77,7 +77,7 @@ def test_typed_rows_survive_being_landed_as_text(spark, odd_dir):
 
 
 def test_names_are_normalized_alike_as_columns_and_as_values(spark):
-    names = {" Invoice No\t": "Invoice_No", "Unit  Price": "Unit__Price", " a.b\n": "a.b"}
+    names = {" Invoice No\t": "Invoice_No", "Unit  Price": "Unit__Price", "\u00a0a.b\n": "a.b"}
     assert normalize_names(spark.range(1).select(*["id"] * 3).toDF(*names)).columns == [
         *names.values()
     ]

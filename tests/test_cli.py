@@ -26,7 +26,7 @@ def test_stage_by_stage_from_workbooks(spark, lake, odd_dir, run, capsys):
     run("show", "performance")
     run("superseded")
     output = capsys.readouterr().out
-    assert "EngagementScore" in output and f"{lake.root}/gold/agent_history/000000-at-0" in output
+    assert "EngagementScore" in output and f"{lake.root}/gold/agent_history/000000-full-0" in output
 
 
 def test_the_daily_run_from_csv(spark, lake, odd_dir, run, tmp_path):

@@ -70,8 +70,8 @@ def test_wait_quantiles(spark, data_dir, cut_keys):
 
 def test_hot_keys(spark, data_dir):
     exact = """
-        SELECT name, value, count(*) FROM (UNPIVOT bronze_changes ON InvoiceNo, StockCode, CustomerID)
-        GROUP BY ALL"""
+        SELECT name, value, count(*)
+        FROM (UNPIVOT bronze_changes ON InvoiceNo, StockCode, CustomerID) GROUP BY ALL"""
     counts = {(name, value): count for name, value, count in run_sql(data_dir, exact).fetchall()}
     [(total,)] = run_sql(data_dir, "SELECT count(*) FROM bronze_changes").fetchall()
     found = {row[:2]: row[2] for row in estimates.approx_hot_keys(spark, data_dir).collect()}
@@ -82,7 +82,7 @@ def test_hot_keys(spark, data_dir):
 
 def test_hot_keys_stand_out_from_far_more_values_than_are_tracked(spark):
     rows = spark.range(1_000_000).selectExpr(
-        "CASE WHEN id % 200 = 0 THEN 'just hot' WHEN id % 256 = 1 THEN 'just not' ELSE string(id) END"
-        " AS key"
+        "CASE WHEN id % 200 = 0 THEN 'just hot' WHEN id % 256 = 1 THEN 'just not'"
+        " ELSE string(id) END AS key"
     )
     assert hot_keys(rows, ["key"]).collect() == [("key", "just hot", pytest.approx(5000, abs=1000))]

@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from leadlake.operators.changes import apply_changes
 from leadlake.schemas import DELETE, INSERT, INT, POSTIMAGE, PREIMAGE, TEXT, declare
 from leadlake.sources.exports import read_exports, write_exports
 from leadlake.sources.feeds import ChangeFeed, TrackedTable
 from leadlake.sources.scratch import scratch_folder
-from leadlake.sources.tables import Marker, Table
+from leadlake.sources.tables import COMPACT_AFTER, Marker, Table
 from tests.compare import bag
 from tests.crashes import MESSAGE, crash_after
 from tests.tables import at, frame
@@ -32,7 +33,17 @@ def test_a_table_can_be_replaced_from_itself(spark, tmp_path):
     table.write(table.read().withColumn("value", F.col("value") + 1))
     assert table.read().collect() == [("a", 2)]
     assert table.position() == 4
-    assert [Path(path).name for path in table.superseded()] == ["000000-at-4"]
+    assert [Path(path).name for path in table.superseded()] == ["000000-full-4"]
+
+
+def test_appends_write_only_their_own_rows_until_the_table_is_compacted(spark, tmp_path):
+    table, row = Table(spark, str(tmp_path), ROW), frame(spark, ROW, [("a", 1)])
+    for position in range(COMPACT_AFTER):
+        table.append(row, position)
+    assert table.read().count() == COMPACT_AFTER and table.superseded() == []
+    table.append(row, position=99, compact=lambda rows: rows.distinct())
+    assert (table.read().count(), table.position()) == (1, 99)
+    assert len(table.superseded()) == COMPACT_AFTER
 
 
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, tmp_path):
@@ -90,9 +101,23 @@ def test_a_tracked_table_records_each_write(spark, tmp_path):
     table.overwrite(frame(spark, ROW, [("a", 1), ("b", None), (None, 3)]))
     table.replace(frame(spark, "key string", [(None,), ("c",)]), frame(spark, ROW, [("c", 4)]))
     assert bag(table.read()) == bag([("a", 1), ("b", None), ("c", 4)])
-    assert bag(table.feed.read(1).drop("_commit_timestamp")) == bag(
-        [("b", 2, PREIMAGE, 1), ("b", None, POSTIMAGE, 1), (None, 3, DELETE, 2), ("c", 4, INSERT, 2)]
-    )
+    update = [("b", 2, PREIMAGE, 1), ("b", None, POSTIMAGE, 1)]
+    swap = [(None, 3, DELETE, 2), ("c", 4, INSERT, 2)]
+    assert bag(table.feed.read(1).drop("_commit_timestamp")) == bag(update + swap)
+    table.compact()
+    assert bag(table.read()) == bag([("a", 1), ("b", None), ("c", 4)])
+    assert bag(table.read(version=0)) == bag([("a", 1), ("b", 2), (None, 3)])
+
+
+def test_a_small_write_after_a_stopped_overwrite_keeps_table_and_feed_in_step(spark, tmp_path):
+    table = TrackedTable(spark, str(tmp_path), ROW, ["key"])
+    table.overwrite(frame(spark, ROW, [("a", 1)]))
+    with pytest.raises(RuntimeError, match=MESSAGE), crash_after(1):
+        table.overwrite(frame(spark, ROW, [("b", 2)]))
+    table.replace(frame(spark, "key string", [("c",)]), frame(spark, ROW, [("c", 3)]))
+    rows, feed = table.with_feed()
+    assert bag(rows) == bag([("b", 2), ("c", 3)])
+    assert bag(rows) == bag(apply_changes(rows.limit(0), feed, ["key"]))
 
 
 def test_rows_count_only_once_their_commit_is_published(spark, tmp_path):
@@ -119,8 +144,8 @@ def test_imported_commits_are_applied_even_if_the_import_stops(spark, tmp_path,
 
 def test_exports_keep_every_value(spark, tmp_path):
     texts = [None, "", " ", "NULL", "007", " a ", "a,b", '"', '""', '",', "\\", '\\"', "\\N", "#"]
-    texts += ["a\nb", "a\r\nb", "\r", '"\n"', "\t", "\x00", "﻿é😀", "first", "x" * 50_000]
-    rows = [(*pair, date(2025, 1, day)) for pair in itertools.product(texts, texts) for day in (1, 2)]
+    texts += ["a\nb", "a\r\nb", "\r", '"\n"', "\t", "\x00", "\ufeffé😀", "first", "x" * 50_000]
+    rows = list(itertools.product(texts, texts, [date(2025, 1, 1), date(2025, 1, 2)]))
     original = frame(spark, "first string, second string, export_date date", rows)
     write_exports(original, str(tmp_path / "csv"), rows_per_file=100)
     assert bag(read_exports(spark, str(tmp_path / "csv"), original.schema)) == bag(rows)

@@ -41,7 +41,7 @@ def run_roughly(spark, tmp_path):
         (gold.follow_current, "lead_current", 2, streams_sql.LIVE_LEADS),
         (gold.follow_workload, "agent_workload", 3, streams_sql.AGENT_WORKLOAD),
         (gold.follow_revenue, "daily_revenue", 2, streams_sql.DAILY_REVENUE),
-        (gold.follow_sla_alerts, "sla_alerts", 3, streams_sql.STANDING_ALERTS),
+        (gold.follow_sla_alerts, "sla_alerts", 2, streams_sql.STANDING_ALERTS),
     ],
     ids=["current", "workload", "revenue", "alerts"],
 )
@@ -59,7 +59,7 @@ def test_gold_streams(spark, lake, odd_dir, run_roughly, follow, table, writes,
     "follow, table, writes, sql",
     [
         (silver.follow_upserts, "versioned_silver", 1, silver_sql.VERSIONED_SILVER),
-        (silver.follow_bronze, "silver", 3, silver_sql.SILVER_HONOURING_DELETES),
+        (silver.follow_bronze, "silver", 2, silver_sql.SILVER_HONOURING_DELETES),
     ],
     ids=["upserts", "deletes"],
 )
@@ -121,7 +121,7 @@ def test_each_workbook_is_appended_and_reported_once(spark, lake, tmp_path):
         run_with_crashes(work_off, points=2)
     rows = lake.delivered_lines.read().select("file_name", "sheet_row")
     assert bag(rows) == bag((f"{name}.xlsx", row) for name in "ab" for row in (2, 3))
-    assert bag(lake.rejected_files.read().select("file_name", "verdict")) == bag(
+    assert bag(lake.rejected_deliveries.read().select("file_name", "verdict")) == bag(
         (f"{name}-bad.xlsx", "unreadable") for name in "ab"
     )
 
@@ -138,6 +138,19 @@ def test_a_running_stream_takes_up_new_commits(spark, lake, odd_dir):
         query.stop()
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (streams.stream_bronze_to_gold, streams_sql.LEAD_TOTALS_FROM_BRONZE),
+        (streams.stream_daily_revenue, streams_sql.DAILY_REVENUE),
+        (streams.stream_late_agent_history, streams_sql.RESTITCHED_AGENT_HISTORY),
+    ],
+    ids=["chain", "revenue", "late"],
+)
+def test_compacting_the_working_tables_changes_nothing(spark, odd_dir, compact_often, query, sql):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
 def test_totals_refuse_a_checkpoint_that_is_not_theirs(lake):
     lake.lead_sessions.write(lake.lead_sessions.read(), position=5)
     assert awaits_batch(lake.lead_sessions, 5) and not awaits_batch(lake.lead_sessions, 4)
