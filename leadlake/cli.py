@@ -189,10 +189,9 @@ def _add_streams(commands) -> None:
     distinct = add(
         "stream-distinct-lines",
         bronze_streams.drop_resends,
-        lambda lake, given: (late_lines(lake, given), given.output),
+        lambda lake, given: [late_lines(lake, given)],
     )
     distinct.add_argument("folder", help="folder in which Parquet lines with arrived_at appear")
-    distinct.add_argument("output")
 
 
 def _store(lake: Lakehouse, name: str, kind: type = object):

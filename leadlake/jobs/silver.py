@@ -43,7 +43,7 @@ def refresh_silver(lake: Lakehouse, bronze_feed: DataFrame) -> None:
 def book_changes(balance: Table, changes: DataFrame, position: int) -> None:
     """Add Bronze changes to a stored balance of raw rows."""
     keyed = require_keys(changes, "InvoiceNo")
-    balance.append(balance_entries(keyed), position, compact=net_copies)
+    balance.append(net_copies(balance_entries(keyed)), position, compact=net_copies)
 
 
 def reselect_lines(lake: Lakehouse, balance: Table, changes: DataFrame) -> None:

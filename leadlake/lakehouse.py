@@ -32,6 +32,7 @@ class Lakehouse:
             spark, f"{silver}/versioned", schemas.VERSIONED_LINE, schemas.LINE_KEY
         )
         self.bronze_balance = Table(spark, f"{silver}/bronze_balance", schemas.RAW_BALANCE)
+        self.distinct_lines = ChangeFeed(spark, f"{silver}/distinct_lines", schemas.LATE_LINE)
         self.quarantine = Table(spark, f"{silver}/quarantine")
         self.silver_marker = Marker(spark, f"{silver}/next_bronze_version")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.dates import calendar_day
 from leadlake.functions.money import total_revenue
 from leadlake.operators.cleaning import require_keys
-from leadlake.sources.scratch import cached, materialize
+from leadlake.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "leads", "revenue")
 
@@ -24,11 +24,10 @@ def customer_measures(lines: DataFrame) -> DataFrame:
     return customers.select("CustomerID", recency, "leads", "revenue")
 
 
-def customer_segments(lines: DataFrame, segments: int = 5, attempts: int = 2) -> DataFrame:
+def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """``customer_measures`` with a k-means ``segment``, numbered from 0.
 
-    The measures are heavy-tailed, so they are clustered as standardized logarithms. K-means can
-    settle on a poor split; of several seeded ``attempts`` the tightest is kept.
+    The measures are heavy-tailed, so they are clustered as standardized logarithms.
     """
     customers = materialize(customer_measures(lines), "customer-measures")
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0))) for name in _MEASURES]
@@ -40,8 +39,5 @@ def customer_segments(lines: DataFrame, segments: int = 5, attempts: int = 2) ->
         for log, (mean, deviation) in zip(logs, spreads)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    with cached(points.select("features")) as features:
-        kmeans = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01)
-        models = [kmeans.setSeed(seed).fit(features) for seed in range(attempts)]
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=seed)
+    return kmeans.fit(points.select("features")).transform(points).drop("features")

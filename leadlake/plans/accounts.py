@@ -17,9 +17,8 @@ def lead_accounts(lines: DataFrame) -> DataFrame:
     contacts = lines.select(F.col("InvoiceNo").alias("LeadID"), "CustomerID")
     leads = materialize(contacts.groupBy("LeadID").agg(F.min("CustomerID").alias("node")), "leads")
     linked = require_keys(leads, "node")
-    edges = contacts.join(linked, "LeadID").select(
-        F.col("node").alias("a"), F.col("CustomerID").alias("b")
-    )
+    links = contacts.distinct().join(linked, "LeadID")
+    edges = links.select(F.col("node").alias("a"), F.col("CustomerID").alias("b"))
     customers = materialize(connected_components(edges), "customer-groups")
 
     # A customer outside the graph shares no lead with another, and is a component alone.

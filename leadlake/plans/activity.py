@@ -50,21 +50,20 @@ def extend_sessions(
     )
 
 
-def daily_agent_activity(lines: DataFrame) -> DataFrame:
-    """Events and qualifying events per day and agent."""
-    days = lead_events(lines).groupBy(calendar_day("InvoiceDate").alias("day"), "AssignedAgent")
-    return days.agg(
+def extend_windows(windows: DataFrame, lines: DataFrame, days: int = 7) -> DataFrame:
+    """The counts per agent in ``windows`` after adding the events of ``lines``.
+
+    A window starts at every midnight and lasts ``days``. Events are counted per day first, so it is
+    those few totals that are repeated for each window, not the events.
+    """
+    midnight = calendar_day("InvoiceDate").cast("timestamp_ntz").alias("midnight")
+    events = lead_events(lines)
+    daily = events.groupBy(midnight, "AssignedAgent").agg(
         F.count("*").alias("event_count"), F.count_if(is_qualified()).alias("qualified_events")
     )
-
-
-def sliding_activity(daily: DataFrame, days: int = 7) -> DataFrame:
-    """``daily_agent_activity`` added up over windows of ``days`` that start at every midnight."""
-    window = F.window(F.col("day").cast("timestamp_ntz"), f"{days} days", "1 day")
-    counts = [F.sum(name).alias(name) for name in ("event_count", "qualified_events")]
-    windows = daily.groupBy(window, "AssignedAgent").agg(*counts)
-    return windows.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *windows.drop("window").columns,
+    slid = daily.withColumn("span", F.window("midnight", f"{days} days", "1 day")).withColumns(
+        {"window_start": F.col("span.start"), "window_end": F.col("span.end")}
     )
+    counts = [F.sum(name).alias(name) for name in ("event_count", "qualified_events")]
+    entries = windows.unionByName(slid.select(windows.columns))
+    return entries.groupBy("window_start", "window_end", "AssignedAgent").agg(*counts)

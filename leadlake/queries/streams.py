@@ -22,8 +22,7 @@ from leadlake.queries.inputs import (
     read_tables,
     scratch_lakehouse,
 )
-from leadlake.schemas import LATE_LINE, LINE
-from leadlake.sources.scratch import scratch_folder
+from leadlake.schemas import LINE
 from leadlake.sources.tables import no_rows
 from leadlake.sources.workbooks import archived_name, stream_workbooks
 from leadlake.streaming import activity, bronze, gold, silver
@@ -41,10 +40,10 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each delivered line once, dropping resends but keeping corrections."""
-    lake, output = scratch_lakehouse(spark), scratch_folder(spark, "distinct-lines")
+    lake = scratch_lakehouse(spark)
     for deliveries in publish_arrivals(read_table(spark, data_dir, "late_lines")):
-        bronze.drop_resends(lake, deliveries, output).awaitTermination()
-    return spark.read.schema(LATE_LINE).parquet(output)
+        bronze.drop_resends(lake, deliveries).awaitTermination()
+    return strip_change_columns(lake.distinct_lines.read())
 
 
 def stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

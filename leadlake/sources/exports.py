@@ -26,12 +26,10 @@ def write_exports(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) ->
     writer.partitionBy("export_date").csv(path)
 
 
-def read_exports(
-    spark: SparkSession, path: str, schema: StructType = EXPORTED_LINE, line_end: str = "\n"
-) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, schema: StructType = EXPORTED_LINE) -> DataFrame:
     """Read the exports under ``path`` by position, without inferring, trimming or filtering."""
     # Spark turns every field that equals nullValue into null, even a quoted one. A token that no
     # export contains keeps empty text and the word NULL apart from a real null.
     never_exported = uuid.uuid4().hex
-    reader = spark.read.options(**_DIALECT, lineSep=line_end, nullValue=never_exported)
+    reader = spark.read.options(**_DIALECT, nullValue=never_exported)
     return reader.csv(path, schema, multiLine=True)

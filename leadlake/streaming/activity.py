@@ -6,27 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.merge import replace_keys, rows_with_keys
 from leadlake.plans import activity
-from leadlake.plans.gold import touched_leads
+from leadlake.plans.gold import EVENT_INPUTS, touched_leads
 from leadlake.schemas import LINE_KEY, VERSION
-from leadlake.sources.scratch import cached
-from leadlake.streaming.runner import awaits_batch, for_each_batch, start_writer
+from leadlake.streaming.runner import awaits_batch, for_each_new_key
 
 
 def follow_agent_activity(
     lake: Lakehouse, silver_feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the events per agent in sliding seven-day windows up to date.
+    """Keep the events per agent in sliding seven-day windows up to date."""
+    table = lake.agent_activity
 
-    The running counts are per day, so an event updates one row of state rather than seven.
-    """
+    def count(events: DataFrame, batch_id: int) -> None:
+        if awaits_batch(table, batch_id):
+            table.write(activity.extend_windows(table.read(), events), position=batch_id + 1)
 
-    def store(days: DataFrame, _: int) -> None:
-        lake.agent_activity.write(activity.sliding_activity(days))
-
-    events = activity.dated_inserts(silver_feed).dropDuplicates([*LINE_KEY, VERSION])
-    writer = activity.daily_agent_activity(events).writeStream.outputMode("complete")
+    inserts = activity.dated_inserts(silver_feed).select(*EVENT_INPUTS, VERSION)
     folder = lake.stream_folder("agent_activity")
-    return start_writer(lake.spark, writer.foreachBatch(store), folder, every)
+    return for_each_new_key(inserts, inserts.columns, count, folder, every)
 
 
 def follow_sessions(
@@ -35,14 +32,12 @@ def follow_sessions(
     """Keep each lead's sessions up to date. A late event can extend one or join two."""
     table = lake.lead_sessions
 
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as events:
-            # The state store commits a batch only once it is read in full, even a repeated one.
-            events.count()
-            if awaits_batch(table, batch_id):
-                stored, touched = table.read(), touched_leads(events)
-                fresh = activity.extend_sessions(rows_with_keys(stored, touched), events)
-                table.write(replace_keys(stored, touched, fresh), position=batch_id + 1)
-
-    new_events = activity.dated_inserts(silver_feed).select(*LINE_KEY, "InvoiceDate").distinct()
-    return for_each_batch(new_events, extend, lake.stream_folder("lead_sessions"), every)
+    def extend(events: DataFrame, batch_id: int) -> None:
+        if awaits_batch(table, batch_id):
+            stored, touched = table.read(), touched_leads(events)
+            fresh = activity.extend_sessions(rows_with_keys(stored, touched), events)
+            table.write(replace_keys(stored, touched, fresh), position=batch_id + 1)
+
+    inserts = activity.dated_inserts(silver_feed).select(*LINE_KEY, "InvoiceDate")
+    folder = lake.stream_folder("lead_sessions")
+    return for_each_new_key(inserts, inserts.columns, extend, folder, every)

@@ -8,7 +8,7 @@ from leadlake.operators.changes import as_inserts
 from leadlake.schemas import LINE_COLUMNS
 from leadlake.sources.scratch import cached
 from leadlake.sources.workbooks import data_rows, rejected_files, scan_sheets
-from leadlake.streaming.runner import awaits_batch, for_each_batch, start_writer
+from leadlake.streaming.runner import awaits_batch, for_each_batch, for_each_new_key
 
 
 def append_workbooks(lake: Lakehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -29,13 +29,14 @@ def append_workbooks(lake: Lakehouse, files: DataFrame, every: str | None = None
     return for_each_batch(files, append, lake.stream_folder("workbooks"), every)
 
 
-def drop_resends(
-    lake: Lakehouse, deliveries: DataFrame, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Append each distinct line to the Parquet table ``output`` once, however late it is resent.
+def drop_resends(lake: Lakehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append each delivered line to ``distinct_lines`` once, however much later it is resent.
 
     A line that differs in any column is a correction and passes.
     """
-    first_deliveries = deliveries.dropDuplicates(list(LINE_COLUMNS))
-    writer = first_deliveries.writeStream.format("parquet").option("path", output)
-    return start_writer(lake.spark, writer, lake.stream_folder("distinct_lines"), every)
+
+    def append(new_lines: DataFrame, batch_id: int) -> None:
+        lake.distinct_lines.commit(as_inserts(new_lines), version=batch_id)
+
+    folder = lake.stream_folder("distinct_lines")
+    return for_each_new_key(lines, LINE_COLUMNS, append, folder, every)

@@ -129,9 +129,10 @@ def follow_late_lines(
     folder = lake.stream_folder(f"late_{spec.value}")
     deliveries = late_lines.select(*gold.EVENT_INPUTS, "arrived_at")
     seen = Table(lake.spark, f"{folder}/deliveries", deliveries.schema)
+    keep_last = partial(gold.last_deliveries, spec=spec)
 
     def restitch(batch: DataFrame, _: int) -> None:
-        seen.append(batch, compact=partial(gold.last_deliveries, spec=spec))
+        seen.append(keep_last(batch), compact=keep_last)
         restitch_history(lake, rows_with_keys(seen.read(), batch.select(*LINE_KEY)), spec)
 
     return for_each_batch(deliveries, restitch, folder, every)

@@ -35,8 +35,8 @@ class Replica:
         return feed.select(self._initial.columns)
 
     def record(self, batch: DataFrame) -> None:
-        """Store the changes of ``batch``."""
-        self._changes.append(batch, compact=self._standing)
+        """Store the deciding changes of ``batch``."""
+        self._changes.append(self._standing(batch), compact=self._standing)
 
     def rows(self, touched: DataFrame) -> DataFrame:
         """The present rows that match ``touched``, which holds some or all of the key columns."""

@@ -1,13 +1,18 @@
 """Starting streams, and making their writes happen exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from leadlake.session import default_settings
+from leadlake.functions.ordering import least_row
+from leadlake.session import default_settings, shuffle_width
+from leadlake.sources.scratch import cached
 from leadlake.sources.tables import Table
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # State that no watermark ever expires belongs on disk rather than on the executors' heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,23 +23,46 @@ _STATE_DEFAULTS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def start_writer(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+def for_each_batch(
+    stream: DataFrame, handle: BatchHandler, folder: str, every: str | None
 ) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint in ``folder``."""
+    """Call ``handle`` with each micro-batch. After a stop, the last one may come again."""
+    spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     # Spark would start one task per new file just to look up its size.
     listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
     # A query copies the session's settings when it starts, so they need not stay set.
     with default_settings(spark, _STATE_DEFAULTS | listing):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
+def for_each_new_key(
+    stream: DataFrame, keys: Sequence[str], handle: BatchHandler, folder: str, every: str | None
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch. After a stop, the last one may come again."""
-    return start_writer(stream.sparkSession, stream.writeStream.foreachBatch(handle), folder, every)
+    """Call ``handle`` with one row for each key of a micro-batch that no earlier batch had.
+
+    A stream's ``dropDuplicates`` sends every copy of a row to one task. An aggregation combines
+    them before the shuffle. It keeps the times of the first and last batch with each key, which
+    the checkpoint fixes, and a key is new as long as the two are the same.
+    """
+    carried = [name for name in stream.columns if name not in keys]
+    sightings = (
+        stream.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(least_row("_seen_at", *carried).alias("_first"), F.max("_seen_at").alias("_last"))
+        .select("*", "_first.*")
+    )
+    new_rows = sightings.where(F.col("_seen_at") == F.col("_last")).select(stream.columns)
+
+    def handle_whole(batch: DataFrame, batch_id: int) -> None:
+        # Spark 4.1 cannot cache a micro-batch that has a sort order; coalescing drops the order.
+        with cached(batch.coalesce(shuffle_width(batch.sparkSession))) as rows:
+            # The state store commits a batch only once it is read in full, even a repeated one.
+            rows.count()
+            handle(rows, batch_id)
+
+    return for_each_batch(new_rows, handle_whole, folder, every)
 
 
 def awaits_batch(table: Table, batch_id: int) -> bool:

@@ -151,6 +151,12 @@ def test_exports_keep_every_value(spark, tmp_path):
     assert bag(read_exports(spark, str(tmp_path / "csv"), original.schema)) == bag(rows)
 
 
+def test_exports_may_have_windows_line_ends(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b'first,second\r\na,b\r\n"",\r\n')
+    rows = read_exports(spark, str(tmp_path), declare(first=TEXT, second=TEXT))
+    assert rows.collect() == [("a", "b"), ("", None)]
+
+
 def test_a_cluster_needs_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

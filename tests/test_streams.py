@@ -107,6 +107,13 @@ def test_each_distinct_line_is_passed_on_once(spark, request, tables):
     assert bag(passed) <= bag(delivered)
 
 
+def test_no_line_is_passed_on_twice_or_lost_across_a_stop(spark, lake, odd_dir, run_roughly):
+    delivered = read_table(spark, odd_dir, "late_lines")
+    run_roughly(delivered, lambda stream: bronze.drop_resends(lake, stream), writes=1)
+    passed = lake.distinct_lines.read().select(*LINE_COLUMNS)
+    assert bag(passed) == bag(delivered.select(*LINE_COLUMNS).distinct())
+
+
 def test_each_workbook_is_appended_and_reported_once(spark, lake, tmp_path):
     folder = tmp_path / "deliveries"
     folder.mkdir()
