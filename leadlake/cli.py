@@ -65,10 +65,6 @@ def _bronze_feed(lake: Lakehouse, _: Arguments) -> list[DataFrame]:
     return [lake.bronze.feed.read()]
 
 
-def _silver_feed(lake: Lakehouse, _: Arguments) -> list[DataFrame]:
-    return [lake.silver.feed.read()]
-
-
 def _silver_lines(lake: Lakehouse, _: Arguments) -> list[DataFrame]:
     return [lake.silver.read()]
 
@@ -94,13 +90,35 @@ def _add_batch_jobs(commands) -> None:
     restore.add_argument("version", type=int)
 
     _add_job(commands, "build-silver", silver.build_silver, _bronze_feed)
-    _add_job(commands, "refresh-silver", silver.refresh_silver, _bronze_feed)
+    _add_job(
+        commands,
+        "refresh-silver",
+        silver.refresh_silver,
+        lambda lake, _: [
+            lake.bronze.feed.read(min(lake.silver_marker.value(), lake.bronze_balance.position()))
+        ],
+    )
     _add_job(commands, "sync-silver", silver.sync_silver)
-    _add_job(commands, "mirror-silver", silver.mirror_silver, _silver_feed)
+    _add_job(
+        commands,
+        "mirror-silver",
+        silver.mirror_silver,
+        lambda lake, _: [lake.silver.feed.read(lake.silver_mirror.position())],
+    )
 
     _add_job(commands, "build-gold", gold.build_gold, _silver_lines)
-    _add_job(commands, "merge-gold", gold.merge_gold, _silver_feed)
-    _add_job(commands, "refresh-gold", gold.refresh_gold, lambda lake, _: lake.silver.with_feed())
+    _add_job(
+        commands,
+        "merge-gold",
+        gold.merge_gold,
+        lambda lake, _: [lake.silver.feed.read(lake.gold_marker.value())],
+    )
+    _add_job(
+        commands,
+        "refresh-gold",
+        gold.refresh_gold,
+        lambda lake, _: lake.silver.with_feed(lake.gold_marker.value()),
+    )
     _add_job(commands, "flag-late-arrivals", repairs.flag_late_arrivals)
     _add_job(commands, "refine-gold", repairs.refine_gold)
     absorb = _add_job(

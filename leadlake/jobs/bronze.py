@@ -34,13 +34,17 @@ def land_exports(lake: Lakehouse, folder: str) -> None:
     lake.landed_exports.write(read_exports(lake.spark, folder))
 
 
+def last_export(lake: Lakehouse) -> date:
+    """The day of the export that Bronze was last replaced with; the earliest date without one."""
+    marker = lake.export_marker
+    return date.fromisoformat(f"{marker.value():08d}") if marker.exists() else date.min
+
+
 def load_export(lake: Lakehouse, rows: DataFrame, day: date) -> None:
-    """Replace Bronze with the full export of ``day``, unless that or a later one is loaded."""
-    day_number = int(f"{day:%Y%m%d}")
-    if day_number > lake.export_marker.value():
-        lines = as_text(normalize_names(rows), LINE_COLUMNS)
-        lake.bronze.overwrite(lines, at=datetime.combine(day, time.min))
-        lake.export_marker.advance(day_number)
+    """Replace Bronze with the full export of ``day``."""
+    lines = as_text(normalize_names(rows), LINE_COLUMNS)
+    lake.bronze.overwrite(lines, at=datetime.combine(day, time.min))
+    lake.export_marker.advance(int(f"{day:%Y%m%d}"))
 
 
 def restore_bronze(lake: Lakehouse, bronze_feed: DataFrame, version: int) -> None:

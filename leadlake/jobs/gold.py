@@ -14,7 +14,7 @@ from leadlake.jobs.progress import pending_commits
 from leadlake.jobs.reports import publish_performance
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import apply_changes, read_changes, upserts_only
-from leadlake.operators.merge import replace_keys, upsert
+from leadlake.operators.merge import measured, replace_keys, rows_with_keys, upsert
 from leadlake.plans import gold
 from leadlake.schemas import CHANGE_TYPE, COMMITTED_AT, LINE_KEY, VERSION
 from leadlake.sources.scratch import cached
@@ -45,9 +45,13 @@ def refreshed_tables(
     lake: Lakehouse, lines: DataFrame, changes: DataFrame
 ) -> Iterator[dict[Table, DataFrame]]:
     """The three lead tables with the leads of ``changes`` recomputed from ``lines``."""
-    touched = gold.touched_leads(changes)
-    with cached(gold.touched_events(lines, changes)) as events, _lead_tables(lake, events) as fresh:
-        yield {table: replace_keys(table.read(), touched, rows) for table, rows in fresh.items()}
+    narrow = lines.select(*gold.EVENT_INPUTS)
+    with (
+        measured(gold.touched_leads(changes)) as leads,
+        cached(rows_with_keys(narrow, leads, on=["InvoiceNo"])) as their_lines,
+        _lead_tables(lake, gold.lead_events(their_lines)) as fresh,
+    ):
+        yield {table: replace_keys(table.read(), leads, rows) for table, rows in fresh.items()}
 
 
 def refresh_gold(
@@ -58,7 +62,7 @@ def refresh_gold(
     ``lines`` is Silver after the last commit of ``silver_feed``. A lead that has lost all its lines
     disappears. Ranks are global, so with ``rerank`` the whole performance table is rewritten.
     """
-    pending = pending_commits(silver_feed, lake.gold_marker)
+    pending = pending_commits(silver_feed, lake.gold_marker.value())
     if pending is None:
         return
     if lake.lead_current.exists() and lake.status_history.exists() and lake.agent_history.exists():
@@ -78,13 +82,15 @@ def merge_gold(lake: Lakehouse, silver_feed: DataFrame) -> None:
     and deletes are ignored. That suits a feed that sends all of a lead's lines whenever it changes;
     for any other, use ``refresh_gold``.
     """
-    pending = pending_commits(silver_feed, lake.gold_marker)
+    pending = pending_commits(silver_feed, lake.gold_marker.value())
     if pending is None:
         return
     events = gold.lead_events(upserts_only(pending.changes))
-    with _lead_tables(lake, events, ties=[VERSION, CHANGE_TYPE]) as fresh:
+    with (
+        measured(events.select("LeadID")) as leads,
+        _lead_tables(lake, events, ties=[VERSION, CHANGE_TYPE]) as fresh,
+    ):
         current = upsert(lake.lead_current.read(), fresh.pop(lake.lead_current), ["LeadID"])
-        leads = events.select("LeadID")
         merged = {table: replace_keys(table.read(), leads, rows) for table, rows in fresh.items()}
         write_tables({lake.lead_current: current, **merged})
     lake.gold_marker.advance(pending.next_version)
@@ -98,12 +104,14 @@ def publish_lead_changes(
     ``initial_lines`` is Silver before the first commit of ``silver_feed``. A long backlog is
     worked off in passes, which bounds the work per lead. Only the list of commits is collected.
     """
-    unpublished = read_changes(silver_feed, lake.lead_changes.next_version())
+    start = lake.lead_changes.next_version()
+    unpublished = read_changes(silver_feed, start)
     commits = sorted(unpublished.groupBy(VERSION).agg(F.max(COMMITTED_AT).cast("string")).collect())
     for offset in range(0, len(commits), commits_per_pass):
         versions, times = map(list, zip(*commits[offset : offset + commits_per_pass]))
-        earlier = read_changes(silver_feed, 0, versions[0] - 1)
-        lines = apply_changes(initial_lines.select(*gold.EVENT_INPUTS), earlier, LINE_KEY)
+        lines = initial_lines.select(*gold.EVENT_INPUTS)
+        if start or offset:
+            lines = apply_changes(lines, read_changes(silver_feed, 0, versions[0] - 1), LINE_KEY)
         changes = gold.lead_changes(lines, read_changes(silver_feed, versions[0], versions[-1]))
         time_of = F.map_from_arrays(F.lit(versions).cast("array<bigint>"), F.lit(times))
         committed_at = time_of[F.col(VERSION)].cast("timestamp_ntz")

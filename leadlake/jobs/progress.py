@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from leadlake.operators.changes import next_version, read_changes
-from leadlake.sources.tables import Marker
 
 
 class Pending(NamedTuple):
@@ -15,11 +14,10 @@ class Pending(NamedTuple):
     next_version: int
 
 
-def pending_commits(feed: DataFrame, marker: Marker) -> Pending | None:
-    """The commits of ``feed`` from ``marker`` on, None if there are none.
+def pending_commits(feed: DataFrame, start: int) -> Pending | None:
+    """The commits of ``feed`` from version ``start`` on, None if there are none.
 
     Every change type counts, so a commit that only deletes moves the marker too.
     """
-    start = marker.value()
     (end,) = next_version(read_changes(feed, start), previous=start).first()
     return Pending(read_changes(feed, start, end - 1), end) if end > start else None

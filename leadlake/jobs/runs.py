@@ -1,11 +1,9 @@
 """Whole runs through Bronze, Silver and Gold. A stage that fails stops the later ones."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.jobs.bronze import ingest_workbooks, load_export
+from leadlake.jobs.bronze import ingest_workbooks, last_export, load_export
 from leadlake.jobs.gold import build_gold, refresh_gold
 from leadlake.jobs.repairs import refine_gold
 from leadlake.jobs.reports import publish_sla
@@ -14,20 +12,24 @@ from leadlake.lakehouse import Lakehouse
 from leadlake.plans.silver import silver_from_rows
 
 
-def run_day(lake: Lakehouse, export: DataFrame, day: date) -> None:
-    """Replace Bronze with one day's full export, and pass only what changed on to Silver and Gold.
-
-    Each stage has its own marker. A repeated or restarted day does just what is still missing.
-    """
-    load_export(lake, export, day)
+def catch_up(lake: Lakehouse) -> None:
+    """Pass whatever has changed in Bronze on to Silver, and from there to Gold."""
     sync_silver(lake)
-    refresh_gold(lake, *lake.silver.with_feed(), rerank=False)
+    refresh_gold(lake, *lake.silver.with_feed(lake.gold_marker.value()), rerank=False)
 
 
 def run_days(lake: Lakehouse, exports: DataFrame) -> None:
-    """Take each daily export through Bronze, Silver and Gold, oldest first."""
-    for (day,) in sorted(exports.select("export_date").distinct().collect()):
-        run_day(lake, exports.where(F.col("export_date") == day), day)
+    """Take each new daily export through Bronze, Silver and Gold, oldest first.
+
+    An export replaces Bronze, and only what changed flows on. Each stage has its own marker, so a
+    repeated or restarted run does just what is missing, and never opens an earlier export.
+    """
+    catch_up(lake)
+    export_date = F.col("export_date")
+    new_exports = exports.where(export_date > last_export(lake).isoformat())
+    for (day,) in sorted(new_exports.select(export_date).distinct().collect()):
+        load_export(lake, exports.where(export_date == day), day)
+        catch_up(lake)
 
 
 def rebuild_all(lake: Lakehouse, workbook_folder: str) -> None:

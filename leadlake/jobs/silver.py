@@ -12,7 +12,7 @@ from leadlake.operators.changes import (
     require_unambiguous,
 )
 from leadlake.operators.cleaning import require_keys
-from leadlake.operators.merge import rows_with_keys
+from leadlake.operators.merge import measured, rows_with_keys
 from leadlake.plans.silver import silver_from_balance, silver_from_feed, silver_from_rows
 from leadlake.schemas import LINE_KEY
 from leadlake.sources.tables import Table
@@ -29,7 +29,7 @@ def refresh_silver(lake: Lakehouse, bronze_feed: DataFrame) -> None:
     Earlier commits are not read again. What they left is kept as a balance of raw rows, whose
     position says how much of the feed it holds, so a repeated run counts nothing twice.
     """
-    pending = pending_commits(bronze_feed, lake.silver_marker)
+    pending = pending_commits(bronze_feed, lake.silver_marker.value())
     if pending is None:
         return
     balance = lake.bronze_balance
@@ -48,9 +48,12 @@ def book_changes(balance: Table, changes: DataFrame, position: int) -> None:
 
 def reselect_lines(lake: Lakehouse, balance: Table, changes: DataFrame) -> None:
     """Choose anew, from the balance, the Silver line of each key that ``changes`` touch."""
-    touched = changes.select(*LINE_KEY)
-    rivals = net_copies(rows_with_keys(balance.read(), touched))
-    lake.silver.replace(touched, silver_from_balance(rivals))
+    if not lake.silver.exists():
+        lake.silver.overwrite(silver_from_balance(net_copies(balance.read())))
+        return
+    with measured(changes.select(*LINE_KEY)) as touched:
+        rivals = net_copies(rows_with_keys(balance.read(), touched))
+        lake.silver.replace(touched, silver_from_balance(rivals))
 
 
 def sync_silver(lake: Lakehouse) -> None:
@@ -58,22 +61,25 @@ def sync_silver(lake: Lakehouse) -> None:
 
     The result depends on Bronze's present rows alone, not on the order in which they came.
     """
-    raw_rows, bronze_feed = lake.bronze.with_feed()
-    pending = pending_commits(bronze_feed, lake.silver_marker)
+    start = lake.silver_marker.value()
+    raw_rows, bronze_feed = lake.bronze.with_feed(start)
+    pending = pending_commits(bronze_feed, start)
     if pending is None:
         return
-    if lake.silver_marker.value() == 0:
+    if start == 0:
         lake.silver.overwrite(silver_from_rows(raw_rows))
     else:
-        touched = pending.changes.select(*LINE_KEY)
-        lake.silver.replace(touched, silver_from_rows(rows_with_keys(raw_rows, touched)))
+        with measured(pending.changes.select(*LINE_KEY)) as touched:
+            lake.silver.replace(touched, silver_from_rows(rows_with_keys(raw_rows, touched)))
     lake.silver_marker.advance(pending.next_version)
 
 
 def mirror_silver(lake: Lakehouse, silver_feed: DataFrame) -> None:
-    """Merge a Silver feed into a downstream copy of the table, creating it if absent.
+    """Merge Silver's new commits into a downstream copy of the table, creating it if absent.
 
     A feed that gives two different rows for one key, version and change type is refused.
     """
-    require_unambiguous(silver_feed, LINE_KEY)
-    lake.silver_mirror.write(apply_changes(lake.silver_mirror.read(), silver_feed, LINE_KEY))
+    mirror = lake.silver_mirror
+    if pending := pending_commits(silver_feed, mirror.position()):
+        require_unambiguous(pending.changes, LINE_KEY)
+        mirror.write(apply_changes(mirror.read(), pending.changes, LINE_KEY), pending.next_version)

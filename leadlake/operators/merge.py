@@ -5,31 +5,42 @@ broadcasts the keys when they are below its size threshold, and the stored table
 scan to write without a shuffle. Beyond it, adaptive execution splits the partition of a hot key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.sources.scratch import cached
 
-def _join_on_keys(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
-    wanted = touched.distinct().toDF(*[f"_wanted_{name}" for name in touched.columns])
-    matches = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in touched.columns]
-    return rows.join(wanted, matches, how)
 
+@contextmanager
+def measured(touched: DataFrame) -> Iterator[DataFrame]:
+    """Find the distinct keys once, so that the joins in the block are planned by their real size.
 
-def rows_with_keys(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``touched`` in all its columns, null matching null."""
-    return _join_on_keys(rows, touched, "left_semi")
+    Spark would otherwise take a few commits filtered from a feed to be as large as the whole feed.
+    """
+    with cached(touched.distinct()) as keys:
+        keys.count()
+        yield touched
+
+
+def _join_on_keys(rows: DataFrame, touched: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    wanted = touched.distinct().toDF(*[f"_wanted_{name}" for name in on])
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in on], how)
 
 
-def rows_without_keys(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows that ``rows_with_keys`` leaves out."""
-    return _join_on_keys(rows, touched, "left_anti")
+def rows_with_keys(rows: DataFrame, touched: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """The rows that equal some row of ``touched`` in all its columns, null matching null.
+
+    ``on`` names those columns in ``rows``, if they are called differently there.
+    """
+    return _join_on_keys(rows, touched, on or touched.columns, "left_semi")
 
 
 def replace_keys(stored: DataFrame, touched: DataFrame, fresh: DataFrame) -> DataFrame:
     """``stored`` with ``fresh`` in place of its ``touched`` keys; those not in ``fresh`` vanish."""
-    return rows_without_keys(stored, touched).unionByName(fresh)
+    return _join_on_keys(stored, touched, touched.columns, "left_anti").unionByName(fresh)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

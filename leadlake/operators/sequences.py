@@ -29,7 +29,6 @@ _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 16
 
-# Numbered from 1 across all keys that were cut, and 0 for the rows of every other key.
 _SLICE = "_slice"
 # Cuts travel as JSON, which keeps their types exact and becomes a constant in the plan.
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -121,12 +120,13 @@ class OrderedRows:
             combined[name] = lookup.combine(F.col(name), F.col(outside))
         edges = (
             self.sliced.where(self.is_cut)
-            .groupBy(F.col(_SLICE).alias("_cut_slice"))
-            .agg(F.any_value(self.key).alias("_cut_key"), *summaries)
+            .groupBy(F.col(_SLICE).alias("_cut_slice"), self.key.alias("_cut_key"))
+            .agg(*summaries)
             .withColumns(handed_over)
         )
-        # One row per cut, and there are no more than twice _MAX_SLICES of those.
-        joined = rows.join(F.broadcast(edges), F.col(_SLICE) == F.col("_cut_slice"), "left")
+        own_slice = [F.col(_SLICE) == F.col("_cut_slice"), self.key.eqNullSafe(F.col("_cut_key"))]
+        # There are at most two slices per cut, and at most _MAX_SLICES cuts.
+        joined = rows.join(F.broadcast(edges), own_slice, "left")
         return joined.withColumns(combined).select(rows.columns)
 
 
@@ -169,10 +169,7 @@ def _position(order: Sequence[Column]) -> Column:
 
 
 def _sample_cuts(places: DataFrame) -> tuple[list[str], list]:
-    """The sorted places where slices begin, and the keys that they fall in.
-
-    Only a key that fills more than one slice is cut: at its very start, and then evenly.
-    """
+    """Evenly spaced cuts in the keys that fill more than one slice, in order, and those keys."""
     spark = places.sparkSession
     total = places.count()
     if total <= int(spark.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS))):
@@ -186,12 +183,10 @@ def _sample_cuts(places: DataFrame) -> tuple[list[str], list]:
         same_key = place["key"].eqNullSafe(F.get(ordered, index - spacing)["key"])
         return (index > 0) & (index % spacing == 0) & same_key
 
-    inner_cuts = (
+    cuts = (
         sample.agg(F.sort_array(F.collect_list("place")).alias("ordered"))
         .select(F.explode(F.filter(ordered, ends_full_slice)).alias("cut"))
-        .select("cut.key", F.to_json(F.struct("cut.key"), _JSON), F.to_json("cut", _JSON))
+        .select(F.to_json("cut", _JSON).alias("text"), "cut.key")
+        .collect()
     )
-    by_key = {}
-    for key, key_start, cut in inner_cuts.collect():
-        by_key.setdefault(key, [key_start]).append(cut)
-    return [cut for cuts in by_key.values() for cut in cuts], list(by_key)
+    return [cut.text for cut in cuts], list(dict.fromkeys(cut.key for cut in cuts))

@@ -54,11 +54,6 @@ def touched_leads(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("InvoiceNo").alias("LeadID"))
 
 
-def touched_events(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """All events of the leads that ``changes`` touch."""
-    return lead_events(rows_with_keys(lines.select(*EVENT_INPUTS), changes.select("InvoiceNo")))
-
-
 def _fold_events(events: DataFrame, by: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
     """A lead's newest event per ``by``, carrying the calls and chats of them all."""
     newest = greatest_row("InvoiceDate", "StockCode", *ties, "Status", "AssignedAgent")

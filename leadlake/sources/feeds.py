@@ -120,10 +120,10 @@ class TrackedTable:
             return rows
         return apply_changes(rows, later, self._keys)
 
-    def with_feed(self) -> tuple[DataFrame, DataFrame]:
+    def with_feed(self, starting_version: int = 0) -> tuple[DataFrame, DataFrame]:
         """The rows and the feed as of one and the same commit, even while a writer is at work."""
         version = self.feed.next_version() - 1
-        return self.read(version), self.feed.read(0, version)
+        return self.read(version), self.feed.read(starting_version, version)
 
     def overwrite(self, rows: DataFrame, at: datetime | None = None) -> None:
         """Replace all rows, and record what differs as one commit."""

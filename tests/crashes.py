@@ -27,7 +27,7 @@ def crash_after(writes: int) -> Iterator[None]:
         return run
 
     with (
-        mock.patch.object(Table, "write", guarded(Table.write)),
+        mock.patch.object(Table, "_store", guarded(Table._store)),
         mock.patch.object(Folder, "rename", guarded(Folder.rename)),
         mock.patch.object(Marker, "advance", guarded(Marker.advance)),
     ):

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from leadlake.operators.merge import rows_with_keys
+from leadlake.operators.merge import measured, rows_with_keys
 from leadlake.plans.silver import silver_from_feed
 from leadlake.queries import lifecycle, repairs, reports, sla
-from leadlake.queries.inputs import read_table
+from leadlake.queries.inputs import read_table, read_tables
 from leadlake.session import default_settings
 
 
@@ -61,6 +61,15 @@ def test_call_lists_are_cut_short_before_the_shuffle(spark, odd_dir, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_few_keys_from_a_large_feed_leave_the_stored_table_unshuffled(spark, medium_dir, plan_of):
+    lines, feed = read_tables(spark, medium_dir, "silver_lines", "silver_changes")
+    last_commit = feed.where("_commit_version = 19").select("InvoiceNo")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert "SortMergeJoin" in plan_of(rows_with_keys(lines, last_commit))
+        with measured(last_commit) as touched:
+            assert "BroadcastHashJoin" in plan_of(rows_with_keys(lines, touched))
+
+
 def test_a_hot_key_is_split_when_the_touched_keys_are_too_many_to_broadcast(spark, plan_of):
     as_on_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

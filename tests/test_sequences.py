@@ -53,6 +53,15 @@ def test_cuts_from_another_table_give_the_same_result(spark, cut_keys):
     assert dict(linked.rows().select("id", "after.id").collect()) == expected
 
 
+def test_the_greatest_number_of_cuts_gives_the_same_result(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "1000")
+    ordered = in_order(wide.range(200_000), None, ["id"])
+    counted = ordered.with_columns(rows_before=sum_before(F.lit(1))).sliced
+    slices, wrong = counted.agg(F.max("_slice"), F.count_if(F.expr("id != rows_before"))).first()
+    assert 7_000 < slices <= 8_192 and wrong == 0
+
+
 @pytest.mark.parametrize("time", ["id", "0", "NULL"])
 def test_a_hot_key_is_cut_evenly_even_if_its_times_are_tied(spark, time):
     rows = spark.range(300_000).selectExpr(
