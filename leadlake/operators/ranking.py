@@ -26,7 +26,9 @@ def rank_by(rows: DataFrame, score: str, running_total: str | None = None) -> Da
     if running_total:
         lookups[running_total] = sum_before(F.col("_level_total"))
         results[running_total] = F.col(running_total) + F.col("_level_total")
-    highest_first = in_order(materialize(histogram, "scores"), None, [level.isNull(), -level])
+    # All scores form one sequence, which is cut into slices like any other if it is long.
+    stored = materialize(histogram.withColumn("_league", F.lit(0)), "scores")
+    highest_first = in_order(stored, "_league", [level.isNull(), -level])
     levels = highest_first.with_columns(**lookups).rows().withColumns(results)
     ranked = rows.join(levels.select(level, *results), F.col(score).eqNullSafe(level), "left")
     return ranked.drop("_level")

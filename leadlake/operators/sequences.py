@@ -131,17 +131,14 @@ class OrderedRows:
 
 
 def in_order(
-    rows: DataFrame,
-    key: str | None,
-    order: Sequence[Column | str],
-    like: DataFrame | None = None,
+    rows: DataFrame, key: str, order: Sequence[Column | str], like: DataFrame | None = None
 ) -> OrderedRows:
-    """Arrange the rows of each ``key``, or all rows if it is None, ascending with nulls first.
+    """Arrange the rows of each ``key`` in ``order``, ascending with nulls first.
 
     Finding the cuts counts and samples the rows. If they are costly to compute, pass the stored
     table that they derive from as ``like``; it needs the same key and order columns.
     """
-    group = F.lit(True) if key is None else F.col(key)
+    group = F.col(key)
     order = [F.col(term) if isinstance(term, str) else term for term in order]
     place = F.struct(group.alias("key"), _position(order).alias("position"))
     places = (rows if like is None else like).select(place.alias("place"))

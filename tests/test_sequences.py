@@ -56,7 +56,7 @@ def test_cuts_from_another_table_give_the_same_result(spark, cut_keys):
 def test_the_greatest_number_of_cuts_gives_the_same_result(spark):
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", "1000")
-    ordered = in_order(wide.range(200_000), None, ["id"])
+    ordered = in_order(wide.range(200_000).withColumn("key", F.lit("only")), "key", ["id"])
     counted = ordered.with_columns(rows_before=sum_before(F.lit(1))).sliced
     slices, wrong = counted.agg(F.max("_slice"), F.count_if(F.expr("id != rows_before"))).first()
     assert 7_000 < slices <= 8_192 and wrong == 0
