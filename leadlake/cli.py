@@ -5,268 +5,67 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import SparkSession
 
-from leadlake.jobs import bronze, gold, repairs, reports, runs, silver
+from leadlake import commands
 from leadlake.lakehouse import Lakehouse
-from leadlake.plans.gold import AGENT, STATUS
-from leadlake.queries.catalog import all_queries
-from leadlake.schemas import LATE_LINE, LINE
+from leadlake.queries.catalog import all_queries, public_functions
 from leadlake.session import build_session
-from leadlake.sources.exports import read_exports
-from leadlake.sources.tables import Table, no_rows
-from leadlake.sources.workbooks import SheetLayout, stream_workbooks
-from leadlake.streaming import activity as activity_streams
-from leadlake.streaming import bronze as bronze_streams
-from leadlake.streaming import gold as gold_streams
-from leadlake.streaming import silver as silver_streams
 
-Arguments = argparse.Namespace
-# Turns the parsed arguments into what a job takes after the lakehouse.
-Inputs = Callable[[Lakehouse, Arguments], Sequence]
+_OPTION_HELP = {
+    "start": "the first cell of the header",
+    "every": "keep running at this interval, such as '5 minutes', instead of stopping when done",
+    "files_per_batch": "the most files that one micro-batch takes",
+    "from_deliveries": "follow what stream-workbooks appends instead of Bronze's feed",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A stream is awaited, and any failure gives a non-zero exit code."""
-    arguments = build_parser().parse_args(argv)
+    arguments = vars(build_parser().parse_args(argv))
+    name, run = arguments.pop("command"), arguments.pop("run")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.getActiveSession() or build_session(f"leadlake {arguments.command}")
-    arguments.run(spark, arguments)
+    spark = SparkSession.getActiveSession() or build_session(f"leadlake {name}")
+    target = Lakehouse(spark, arguments.pop("lake")) if "lake" in arguments else spark
+    if stream := run(target, **arguments):
+        stream.awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
     """All commands with their options."""
     parser = argparse.ArgumentParser(prog="leadlake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    _add_batch_jobs(commands)
-    _add_streams(commands)
-    _add_tools(commands)
-    return parser
-
-
-def _add_job(commands, name: str, job: Callable, inputs: Inputs = lambda lake, arguments: ()):
-    """Add a command that calls ``job(lake, *inputs)``, and return its parser."""
+    choices = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, command in public_functions(commands).items():
+        summary = command.__doc__
+        choice = choices.add_parser(name.replace("_", "-"), help=summary, description=summary)
+        _declare_parameters(choice, command)
 
-    def run(spark: SparkSession, arguments: Arguments) -> None:
-        lake = Lakehouse(spark, arguments.lake)
-        started = job(lake, *inputs(lake, arguments))
-        if isinstance(started, StreamingQuery):
-            started.awaitTermination()
-
-    description = inspect.getdoc(job).replace("``", "")
-    parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    parser.add_argument("--lake", required=True, help="root folder of the lakehouse")
-    parser.set_defaults(run=run)
+    query = choices.add_parser("query", help="Run a query over a folder of input tables.")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a new Parquet folder for the result, instead of a preview")
+    query.set_defaults(run=_run_query)
     return parser
 
 
-def _bronze_feed(lake: Lakehouse, _: Arguments) -> list[DataFrame]:
-    return [lake.bronze.feed.read()]
-
-
-def _silver_lines(lake: Lakehouse, _: Arguments) -> list[DataFrame]:
-    return [lake.silver.read()]
-
-
-def _add_batch_jobs(commands) -> None:
-    ingest = _add_job(
-        commands,
-        "ingest-workbooks",
-        bronze.ingest_workbooks,
-        lambda _, given: (given.folder, SheetLayout(given.sheet, given.start)),
-    )
-    ingest.add_argument("folder", help="folder of xlsx files")
-    ingest.add_argument("--sheet", default=SheetLayout.sheet)
-    ingest.add_argument("--start", default=SheetLayout.start, help="first cell of the header")
-    land = _add_job(commands, "land-exports", bronze.land_exports, lambda _, given: [given.folder])
-    land.add_argument("folder", help="folder of export_date=yyyy-MM-dd CSV folders")
-    restore = _add_job(
-        commands,
-        "restore-bronze",
-        bronze.restore_bronze,
-        lambda lake, given: (lake.bronze.feed.read(), given.version),
-    )
-    restore.add_argument("version", type=int)
-
-    _add_job(commands, "build-silver", silver.build_silver, _bronze_feed)
-    _add_job(
-        commands,
-        "refresh-silver",
-        silver.refresh_silver,
-        lambda lake, _: [
-            lake.bronze.feed.read(min(lake.silver_marker.value(), lake.bronze_balance.position()))
-        ],
-    )
-    _add_job(commands, "sync-silver", silver.sync_silver)
-    _add_job(
-        commands,
-        "mirror-silver",
-        silver.mirror_silver,
-        lambda lake, _: [lake.silver.feed.read(lake.silver_mirror.position())],
-    )
-
-    _add_job(commands, "build-gold", gold.build_gold, _silver_lines)
-    _add_job(
-        commands,
-        "merge-gold",
-        gold.merge_gold,
-        lambda lake, _: [lake.silver.feed.read(lake.gold_marker.value())],
-    )
-    _add_job(
-        commands,
-        "refresh-gold",
-        gold.refresh_gold,
-        lambda lake, _: lake.silver.with_feed(lake.gold_marker.value()),
-    )
-    _add_job(commands, "flag-late-arrivals", repairs.flag_late_arrivals)
-    _add_job(commands, "refine-gold", repairs.refine_gold)
-    absorb = _add_job(
-        commands,
-        "absorb-late-lines",
-        repairs.absorb_late_lines,
-        lambda lake, given: [lake.spark.read.schema(LATE_LINE).parquet(given.path)],
-    )
-    absorb.add_argument("path", help="Parquet lines with arrived_at")
-
-    _add_job(commands, "publish-sla", reports.publish_sla)
-    _add_job(commands, "publish-performance", reports.publish_performance)
-    _add_job(commands, "publish-status-summary", reports.publish_status_summary)
-    _add_job(commands, "publish-revenue", reports.publish_revenue, _silver_lines)
-    _add_job(commands, "publish-daily-sketches", reports.publish_daily_sketches, _silver_lines)
-    _add_job(commands, "publish-quarantine", reports.publish_quarantine, _bronze_feed)
-    _add_job(
-        commands,
-        "publish-lead-changes",
-        gold.publish_lead_changes,
-        lambda lake, _: (no_rows(lake.spark, LINE), lake.silver.feed.read()),
-    )
-
-    daily = _add_job(
-        commands,
-        "daily",
-        runs.run_days,
-        lambda lake, given: [read_exports(lake.spark, given.folder)],
-    )
-    daily.add_argument("folder", help="folder of export_date=yyyy-MM-dd CSV folders")
-    rebuild = _add_job(commands, "rebuild", runs.rebuild_all, lambda _, given: [given.folder])
-    rebuild.add_argument("folder", help="folder of xlsx files")
-
-
-def _add_streams(commands) -> None:
-    def add(name: str, stream: Callable, inputs: Inputs) -> argparse.ArgumentParser:
-        parser = _add_job(
-            commands, name, stream, lambda lake, given: (*inputs(lake, given), given.every)
-        )
-        parser.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-        parser.add_argument("--files-per-batch", type=int)
-        return parser
-
-    def workbooks(lake: Lakehouse, given: Arguments) -> list[DataFrame]:
-        return [stream_workbooks(lake.spark, given.folder, given.files_per_batch)]
-
-    def raw_changes(lake: Lakehouse, given: Arguments) -> list[DataFrame]:
-        feed = lake.delivered_lines if given.from_deliveries else lake.bronze.feed
-        return [feed.read_stream(given.files_per_batch)]
-
-    def silver_changes(lake: Lakehouse, given: Arguments) -> list[DataFrame]:
-        return [lake.silver.feed.read_stream(given.files_per_batch)]
-
-    def silver_state(lake: Lakehouse, given: Arguments) -> list[DataFrame]:
-        return [no_rows(lake.spark, LINE), *silver_changes(lake, given)]
-
-    def late_lines(lake: Lakehouse, given: Arguments) -> DataFrame:
-        reader = lake.spark.readStream.schema(LATE_LINE)
-        if given.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", given.files_per_batch)
-        return reader.parquet(given.folder)
-
-    add("stream-workbooks", bronze_streams.append_workbooks, workbooks).add_argument("folder")
-    for parser in (
-        add("stream-silver", silver_streams.follow_bronze, raw_changes),
-        add("stream-versioned-silver", silver_streams.follow_upserts, raw_changes),
-    ):
-        parser.add_argument(
-            "--from-deliveries", action="store_true", help="follow what stream-workbooks appends"
-        )
-    add("stream-current", gold_streams.follow_current, silver_state)
-    add("stream-workload", gold_streams.follow_workload, silver_state)
-    add("stream-revenue", gold_streams.follow_revenue, silver_state)
-    add("stream-sla-alerts", gold_streams.follow_sla_alerts, silver_state)
-    add("stream-activity", activity_streams.follow_agent_activity, silver_changes)
-    add("stream-sessions", activity_streams.follow_sessions, silver_changes)
-
-    specs = {"status": STATUS, "agent": AGENT}
-    restitch = add(
-        "stream-late-lines",
-        gold_streams.follow_late_lines,
-        lambda lake, given: (late_lines(lake, given), specs[given.history]),
-    )
-    restitch.add_argument("folder", help="folder in which Parquet lines with arrived_at appear")
-    restitch.add_argument("history", choices=specs)
-    distinct = add(
-        "stream-distinct-lines",
-        bronze_streams.drop_resends,
-        lambda lake, given: [late_lines(lake, given)],
-    )
-    distinct.add_argument("folder", help="folder in which Parquet lines with arrived_at appear")
-
-
-def _store(lake: Lakehouse, name: str, kind: type = object):
-    stores = {name: store for name, store in lake.stores().items() if isinstance(store, kind)}
-    if name not in stores:
-        raise SystemExit(f"{name} is not one of: {', '.join(stores)}")
-    return stores[name]
-
-
-def _adopt(lake: Lakehouse, table: str, path: str) -> None:
-    """Make existing Parquet data the contents of a table, without copying it."""
-    _store(lake, table, Table).adopt(path)
-
-
-def _import_rows(lake: Lakehouse, layer: str, path: str) -> None:
-    """Replace a layer with existing Parquet lines, as one commit."""
-    _store(lake, layer).overwrite(lake.spark.read.parquet(path))
-
-
-def _import_feed(lake: Lakehouse, layer: str, path: str) -> None:
-    """Append the commits of an existing Parquet change feed to a layer."""
-    table = _store(lake, layer)
-    table.apply(lake.spark.read.schema(table.feed.schema).parquet(path))
-
-
-def _show(lake: Lakehouse, table: str) -> None:
-    """Print the first rows of a stored table."""
-    _store(lake, table).read().show()
-
-
-def _list_superseded(lake: Lakehouse) -> None:
-    """Print the folders of earlier table states, which a retention policy may expire."""
-    for path in lake.superseded():
-        print(path)
-
-
-def _run_query(spark: SparkSession, arguments: Arguments) -> None:
-    result = all_queries()[arguments.name](spark, arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+def _declare_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
+    parser.set_defaults(run=command)
+    parser.add_argument("--lake", required=True, help="the root folder of the lakehouse")
+    _, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        option, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+        text = _OPTION_HELP.get(parameter.name)
+        if parameter.default is parameter.empty:
+            parser.add_argument(parameter.name, type=kind)
+        elif kind is bool:
+            parser.add_argument(option, action="store_true", help=text)
+        else:
+            parser.add_argument(option, type=kind, default=parameter.default, help=text)
+
+
+def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+    result = all_queries()[name](spark, data_dir)
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
-
-
-def _add_tools(commands) -> None:
-    adopt = _add_job(commands, "adopt", _adopt, lambda _, given: (given.table, given.path))
-    adopt.add_argument("table")
-    adopt.add_argument("path")
-    for name, job in {"import-rows": _import_rows, "import-feed": _import_feed}.items():
-        importer = _add_job(commands, name, job, lambda _, given: (given.layer, given.path))
-        importer.add_argument("layer", choices=["bronze", "silver"])
-        importer.add_argument("path")
-    _add_job(commands, "show", _show, lambda _, given: [given.table]).add_argument("table")
-    _add_job(commands, "superseded", _list_superseded)
-
-    query = commands.add_parser("query", help="Run a query over a folder of input tables.")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
-    query.set_defaults(run=_run_query)

@@ -1,6 +1,6 @@
 """Building and refreshing the current lead table and both histories.
 
-The tables are written one by one and the marker last. Each write replaces whole leads with rows
+The tables are written separately and the marker last. Each write replaces whole leads with rows
 computed from Silver alone, so after a stop the same run can simply be made again.
 """
 
@@ -79,8 +79,8 @@ def merge_gold(lake: Lakehouse, silver_feed: DataFrame) -> None:
     """Merge the inserts and updates since the marker into Gold, without reading Silver itself.
 
     A lead with new events is described by those events only, in its totals and histories alike,
-    and deletes are ignored. That suits a feed that sends all of a lead's lines whenever it changes;
-    for any other, use ``refresh_gold``.
+    and deletes are ignored. That suits a single commit that resends whole leads, as
+    ``build_silver`` makes; for any other feed, use ``refresh_gold``.
     """
     pending = pending_commits(silver_feed, lake.gold_marker.value())
     if pending is None:

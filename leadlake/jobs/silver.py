@@ -19,8 +19,11 @@ from leadlake.sources.tables import Table
 
 
 def build_silver(lake: Lakehouse, bronze_feed: DataFrame) -> None:
-    """Rebuild Silver from all that Bronze ever gained. Rows deleted from Bronze stay."""
-    lake.silver.overwrite(silver_from_feed(read_changes(bronze_feed, 0)))
+    """Rebuild Silver from all that Bronze ever gained. Rows deleted from Bronze stay.
+
+    The commit resends every line, changed or not, which is what ``merge_gold`` relies on.
+    """
+    lake.silver.reload(silver_from_feed(read_changes(bronze_feed, 0)))
 
 
 def refresh_silver(lake: Lakehouse, bronze_feed: DataFrame) -> None:

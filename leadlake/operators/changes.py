@@ -72,6 +72,11 @@ def as_inserts(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CHANGE_TYPE, F.lit(INSERT))
 
 
+def as_deletes(rows: DataFrame) -> DataFrame:
+    """The changes that leave nothing of ``rows``."""
+    return rows.withColumn(CHANGE_TYPE, F.lit(DELETE))
+
+
 def as_initial_state(rows: DataFrame) -> DataFrame:
     """``rows`` as inserts with a null version, which sorts before every commit."""
     return as_inserts(rows).withColumn(VERSION, F.lit(None).cast("long"))

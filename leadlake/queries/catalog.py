@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,17 @@ from leadlake.queries import (
 _MODULES = bronze, silver, feeds, gold, repairs, lifecycle, reports, sla, estimates, streams
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions that the query modules define."""
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that ``modules`` define themselves, in the order written."""
     return {
-        name: function
-        for module in _MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return public_functions(*_MODULES)

@@ -11,6 +11,7 @@ from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import strip_change_columns
 from leadlake.sources.feeds import ChangeFeed
 from leadlake.sources.scratch import scratch_folder
+from leadlake.sources.streams import stream_files
 from leadlake.sources.workbooks import unpack_workbooks
 
 # Each is stored as <data_dir>/<name>.parquet, a file or a folder.
@@ -90,4 +91,4 @@ def publish_arrivals(late_lines: DataFrame) -> Iterator[DataFrame]:
     parts = [late_lines.where(day.between(*ends)) for ends in _instalment_ranges(late_lines, day)]
     for part in parts or [late_lines]:
         part.write.mode("append").parquet(inbox)
-        yield spark.readStream.schema(late_lines.schema).parquet(inbox)
+        yield stream_files(spark, inbox, late_lines.schema)

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a partition's changed keys fit a hash table, the stored rows need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Refreshes and micro-batches repeat their plans. With one class loader and a larger cache,
     # their generated code is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from leadlake.operators.changes import (
     apply_changes,
+    as_deletes,
     as_inserts,
     capture_changes,
     read_changes,
@@ -19,6 +20,7 @@ from leadlake.operators.changes import (
 from leadlake.operators.merge import rows_with_keys
 from leadlake.schemas import CHANGE, VERSION, declare
 from leadlake.sources.folders import Folder
+from leadlake.sources.streams import stream_files
 from leadlake.sources.tables import COMPACT_AFTER, Table, conform, no_rows
 
 
@@ -60,10 +62,10 @@ class ChangeFeed:
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The feed as a stream. Without a limit, each batch is a run of whole commits."""
         self._folder.create()
-        reader = self.spark.readStream.schema(self._stored_schema())
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self._folder.path).select(self.schema.names)
+        # A stream must be declared as Spark lays it out, with the partition column last.
+        stored = StructType(sorted(self.schema, key=lambda field: field.name == VERSION))
+        changes = stream_files(self.spark, self._folder.path, stored, files_per_batch)
+        return changes.select(self.schema.names)
 
     def commit(self, changes: DataFrame, version: int, at: datetime | None = None) -> None:
         """Publish rows with a ``_change_type`` as one commit, unless that version is out."""
@@ -84,10 +86,6 @@ class ChangeFeed:
         for version in _versions_in(draft):
             self._folder.rename(f"{name}/{VERSION}={version}", f"{VERSION}={version}")
 
-    def _stored_schema(self) -> StructType:
-        """The schema as Spark lays it out, with the partition column last."""
-        return StructType(sorted(self.schema, key=lambda field: field.name == VERSION))
-
 
 class TrackedTable:
     """A table together with the feed of its changes.
@@ -133,6 +131,14 @@ class TrackedTable:
         else:
             self.feed.commit(as_inserts(rows), 0, at)
 
+    def reload(self, rows: DataFrame, at: datetime | None = None) -> None:
+        """Replace all rows without comparing: every old row is deleted, every new one inserted."""
+        version, old = self.feed.next_version(), self.read()
+        if version > 0:
+            self._snapshots.write(rows, position=version + 1)
+            rows = self._snapshots.read()
+        self.feed.commit(as_deletes(old).unionByName(as_inserts(rows)), version, at)
+
     def replace(self, touched: DataFrame, rows: DataFrame, at: datetime | None = None) -> None:
         """Replace the rows of the keys in ``touched`` with ``rows``, storing only what differs."""
         if not self.exists():

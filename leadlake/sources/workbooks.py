@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from leadlake.schemas import LINE_COLUMNS, REJECTED_FILE
 from leadlake.sources import xlsx
 from leadlake.sources.folders import Folder
+from leadlake.sources.streams import stream_files
 
 # Executors then need no installed copy of the package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -61,11 +62,8 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def stream_workbooks(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``list_workbooks`` as a stream that picks up each new file once, however old it looks."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_deliveries(reader.option("maxFileAge", "36500d").load(folder))
+    """``list_workbooks`` as a stream that picks up each new file once."""
+    return _as_deliveries(stream_files(spark, folder, _BINARY_FILE, files_per_batch, "binaryFile"))
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:

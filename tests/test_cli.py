@@ -1,8 +1,12 @@
 """The command line, driven as a scheduler would."""
 
+import os
+import shutil
+
 import pytest
 
 from leadlake.cli import main
+from leadlake.operators.changes import apply_changes
 from leadlake.queries import gold_sql, repairs_sql, reports_sql, silver_sql, sla_sql, streams_sql
 from leadlake.queries.inputs import delivery_folder, read_table, table_path
 from leadlake.sources.exports import write_exports
@@ -42,6 +46,15 @@ def test_following_an_imported_silver_feed(lake, small_dir, run):
     run("import-feed", "silver", table_path(small_dir, "silver_changes"))
     run("stream-current", "--files-per-batch", "10")
     assert_matches_sql(lake.lead_current.read(), small_dir, streams_sql.LIVE_LEADS)
+    run("stream-revenue")
+    assert_matches_sql(lake.daily_revenue.read(), small_dir, streams_sql.DAILY_REVENUE)
+    run("stream-workload")
+    assert_matches_sql(lake.agent_workload.read(), small_dir, streams_sql.AGENT_WORKLOAD)
+    run("stream-sla-alerts")
+    assert_matches_sql(lake.sla_alerts.read(), small_dir, streams_sql.STANDING_ALERTS)
+    run("stream-activity")
+    run("stream-sessions")
+    assert not lake.agent_activity.read().isEmpty() and not lake.lead_sessions.read().isEmpty()
     run("mirror-silver")
     assert bag(lake.silver_mirror.read()) == bag(lake.silver.read())
 
@@ -70,6 +83,37 @@ def test_working_on_adopted_histories(lake, odd_dir, run):
     assert_matches_sql(lake.status_history.read(), odd_dir, repairs_sql.RESTITCHED_STATUS_HISTORY)
 
 
+def test_the_published_lead_changes_add_up_to_the_current_table(spark, lake, odd_dir, run):
+    exports = read_table(spark, odd_dir, "sheet_rows")
+    for day in ("2025-03-08", "2025-03-09"):
+        lake.bronze.overwrite(exports.where(exports.export_date == day))
+        run("sync-silver")
+        run("publish-lead-changes")
+    run("build-gold")
+    run("publish-performance")
+    current = lake.lead_current.read()
+    assert bag(apply_changes(current.limit(0), lake.lead_changes.read())) == bag(current)
+    assert lake.performance.read().count() == current.count()
+
+
+def test_late_lines_count_however_old_their_file_looks(spark, lake, odd_dir, run, tmp_path):
+    inbox, late_lines = tmp_path / "inbox", read_table(spark, odd_dir, "late_lines")
+    for name in ("status_history", "agent_history"):
+        run("adopt", name, table_path(odd_dir, name))
+
+    def work_off():
+        for stream in ("status-history", "agent-history", "distinct-lines"):
+            run(f"stream-{stream}", str(inbox))
+
+    late_lines.limit(5).write.parquet(str(inbox))
+    work_off()
+    os.utime(shutil.copy(table_path(odd_dir, "late_lines"), inbox), (86_400, 86_400))
+    work_off()
+    assert_matches_sql(lake.status_history.read(), odd_dir, repairs_sql.RESTITCHED_STATUS_HISTORY)
+    assert_matches_sql(lake.agent_history.read(), odd_dir, streams_sql.RESTITCHED_AGENT_HISTORY)
+    assert lake.distinct_lines.read().count() == late_lines.drop("arrived_at").distinct().count()
+
+
 def test_a_query_by_name(spark, odd_dir, tmp_path):
     main(["query", "revenue_trend", odd_dir, "--output", str(tmp_path / "trend")])
     trend = spark.read.parquet(str(tmp_path / "trend"))

@@ -150,6 +150,17 @@ def test_the_merge_writes_one_interval_per_event_and_survives_stops(spark, lake,
     assert_changes_nothing(lake, lambda: gold.merge_gold(lake, feed))
 
 
+def test_merging_after_each_silver_build_gives_the_totals_of_a_full_build(spark, lake, odd_dir):
+    feed = read_table(spark, odd_dir, "bronze_changes")
+    for version in (8, 15):
+        silver.build_silver(lake, read_changes(feed, 0, version))
+        gold.merge_gold(lake, lake.silver.feed.read())
+    lines_sql = f"({silver_sql.SILVER_IGNORING_DELETES})"
+    assert_matches_sql(lake.lead_current.read(), odd_dir, f"FROM {shared_sql.current(lines_sql)}")
+    assert_histories_are_of(lake, odd_dir, lines_sql)
+    assert_feed_explains_silver(lake)
+
+
 def test_lead_changes_do_not_depend_on_how_commits_are_grouped(spark, lake, odd_dir):
     lines, feed = read_tables(spark, odd_dir, "silver_lines", "silver_changes")
     gold.publish_lead_changes(lake, lines, read_changes(feed, 0, 1))
