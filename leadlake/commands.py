@@ -240,6 +240,16 @@ def show(lake: Lakehouse, table: str) -> None:
     _store(lake, table).read().show()
 
 
+def locate(lake: Lakehouse, table: str) -> None:
+    """Print the Parquet folders that hold a table now, for other tools to read."""
+    print(*_store(lake, table, Table).locations(), sep="\n")
+
+
+def compact(lake: Lakehouse, table: str) -> None:
+    """Fold the commits of bronze or silver into one Parquet folder, and print that."""
+    print(*_store(lake, table, TrackedTable).compact().locations(), sep="\n")
+
+
 def superseded(lake: Lakehouse) -> None:
     """Print the folders of earlier table states, which a retention policy may expire."""
     for path in lake.superseded():

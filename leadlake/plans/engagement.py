@@ -65,7 +65,8 @@ def call_lists(current: DataFrame, length: int = 10) -> DataFrame:
     """The ``length`` most engaged leads of each agent in each status, numbered in ``list_no``.
 
     Spark turns the filter on the row number into a per-task top list ahead of the shuffle, so an
-    agent's leads never meet in one task.
+    agent's leads never meet in one task. It does so for lengths up to its setting
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
     """
     best_first = Window.partitionBy("CurrentAgent", "CurrentStatus").orderBy(
         F.desc("EngagementScore"), F.desc_nulls_last("LastUpdatedAt"), "LeadID"

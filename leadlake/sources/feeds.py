@@ -155,13 +155,18 @@ class TrackedTable:
         """Take over commits that were recorded elsewhere, with their own versions and times."""
         self._commit_snapshot()
         if not self.exists():
+            # Starting from an empty snapshot, the first commit is applied like any other.
             self.compact()
         self.feed.append(commits)
         self.compact()
 
-    def compact(self) -> None:
-        """Store the present rows as a snapshot, so that readers have no commits to apply."""
-        self._snapshots.write(self.read(), position=self.feed.next_version())
+    def compact(self) -> Table:
+        """Store the present rows as a plain table, so that readers have no commits to apply."""
+        self._commit_snapshot()
+        version = self.feed.next_version()
+        if not self._snapshots.exists() or self._snapshots.position() < version:
+            self._snapshots.write(self.read(), position=version)
+        return self._snapshots
 
     def superseded(self) -> list[str]:
         """The snapshot folders that are no longer needed."""

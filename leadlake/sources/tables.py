@@ -72,13 +72,17 @@ class Table:
         pieces = self._current(max_position)
         return pieces[-1].position if pieces else 0
 
+    def locations(self, max_position: int | None = None) -> list[str]:
+        """The plain Parquet folders that hold the rows."""
+        return [self._location(piece) for piece in self._current(max_position)]
+
     def read(self, max_position: int | None = None) -> DataFrame:
         """The current rows, or the newest ones not beyond ``max_position``.
 
         A table with a declared schema is empty until its first write.
         """
-        if pieces := self._current(max_position):
-            return self.spark.read.load(list(map(self._location, pieces)), "parquet", self.schema)
+        if folders := self.locations(max_position):
+            return self.spark.read.load(folders, "parquet", self.schema)
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
         return no_rows(self.spark, self.schema)

@@ -4,6 +4,7 @@ A workbook cannot be split, so the work is spread by file. The format limits a s
 rows, which bounds what a task holds at a time.
 """
 
+import itertools
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ UNREADABLE = "unreadable"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN = "file_name string, verdict string, reason string, sheet_row int, cells array<string>"
+_ROWS_PER_BATCH = 10_000
 _UNPACKED_PREFIX = "delivery-"
 
 
@@ -84,7 +86,7 @@ def scan_sheets(workbooks: DataFrame, layout: SheetLayout = SheetLayout()) -> Da
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.columns):
-                yield _scan_file(name.as_py(), content.as_py(), layout)
+                yield from _scan_file(name.as_py(), content.as_py(), layout)
 
     return _spread(workbooks).mapInArrow(scan, _SCAN)
 
@@ -98,27 +100,29 @@ def _spread(workbooks: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_name")
 
 
-def _scan_file(name: str, content: bytes, layout: SheetLayout) -> pa.RecordBatch:
-    verdict, reason, rows = OK, None, {}
+def _scan_file(name: str, content: bytes, layout: SheetLayout) -> list[pa.RecordBatch]:
+    def batch(rows: dict, verdict: str = OK, reason: str | None = None) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "file_name": pa.repeat(name, len(rows)),
+                "verdict": pa.repeat(verdict, len(rows)),
+                "reason": pa.repeat(pa.scalar(reason, pa.string()), len(rows)),
+                "sheet_row": pa.array(rows.keys(), pa.int32()),
+                "cells": pa.array(rows.values(), pa.list_(pa.string())),
+            }
+        )
+
+    file_row = {None: None}
     try:
-        rows = dict(_table_rows(content, layout))
+        chunks = itertools.batched(_table_rows(content, layout), _ROWS_PER_BATCH)
+        return [batch(file_row), *[batch(dict(chunk)) for chunk in chunks]]
     except xlsx.SheetNotFound as error:
-        verdict, reason = NO_SHEET, str(error)
+        return [batch(file_row, NO_SHEET, str(error))]
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as errors of the archive, the decompressor or the XML parser.
-        verdict, reason = UNREADABLE, f"{type(error).__name__}: {error}"
-    size = len(rows) + 1
-    return pa.record_batch(
-        {
-            "file_name": pa.repeat(name, size),
-            "verdict": pa.repeat(verdict, size),
-            "reason": pa.repeat(pa.scalar(reason, pa.string()), size),
-            "sheet_row": pa.array([None, *rows], pa.int32()),
-            "cells": pa.array([None, *rows.values()], pa.list_(pa.string())),
-        }
-    )
+        return [batch(file_row, UNREADABLE, f"{type(error).__name__}: {error}")]
 
 
 def _table_rows(content: bytes, layout: SheetLayout) -> Iterator[tuple[int, list[str | None]]]:
@@ -127,12 +131,10 @@ def _table_rows(content: bytes, layout: SheetLayout) -> Iterator[tuple[int, list
     top, below_header = layout.first_row, layout.first_data_row
     declared = range(left, left + len(layout.columns))
     dated = [left + layout.columns.index(name) for name in layout.date_columns]
-    for row_no, cells in xlsx.sheet_cells(content, layout.sheet):
-        texts = {column_no: cell.text for column_no, cell in cells.items()}
+    for row_no, texts, number_columns in xlsx.sheet_rows(content, layout.sheet):
         if row_no >= below_header and not texts.keys().isdisjoint(declared):
-            for column_no in dated:
-                if column_no in cells and cells[column_no].is_number:
-                    texts[column_no] = xlsx.serial_to_text(texts[column_no])
+            for column_no in number_columns.intersection(dated):
+                texts[column_no] = xlsx.serial_to_text(texts[column_no])
             yield row_no, [texts.get(column_no) for column_no in declared]
         elif top <= row_no < below_header and texts:
             yield row_no, [texts.get(column_no) for column_no in range(left, max(texts) + 1)]

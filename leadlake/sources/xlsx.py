@@ -22,11 +22,12 @@ class SheetNotFound(Exception):
     """The workbook is sound but has no sheet of that name."""
 
 
-class Cell(NamedTuple):
-    """A cell's stored text, and whether it is a number cell."""
+class SheetRow(NamedTuple):
+    """A row's stored texts by column number, and the columns that hold number cells."""
 
-    text: str
-    is_number: bool
+    number: int
+    texts: dict[int, str]
+    number_columns: set[int]
 
 
 def column_number(address: str) -> int:
@@ -46,23 +47,24 @@ def serial_to_text(serial: str) -> str:
         return serial
 
 
-def sheet_cells(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, Cell]]]:
-    """Each row's number and its cells with a value, by column number, one row at a time."""
+def sheet_rows(content: bytes, sheet: str) -> Iterator[SheetRow]:
+    """The rows of a sheet, one at a time. Cells without a value are left out."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings_part = _locate_parts(archive, sheet)
-        strings = []
-        if strings_part:
-            strings = [_rich_text(item) for item in _elements(archive, strings_part, "si")]
+        items = _children(archive, strings_part, "{*}sst") if strings_part else []
+        strings = [_rich_text(item) for item in items]
         row_no = 0
-        for row in _elements(archive, sheet_part, "row"):
+        for row in _children(archive, sheet_part, "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
-            cells, column_no = {}, 0
-            for element in row:
-                address = element.get("r")
+            texts, numbers, column_no = {}, set(), 0
+            for cell in row:
+                address, kind = cell.get("r"), cell.get("t", "n")
                 column_no = column_number(address) if address else column_no + 1
-                if cell := _read_cell(element, strings):
-                    cells[column_no] = cell
-            yield row_no, cells
+                if (text := _cell_text(cell, kind, strings)) is not None:
+                    texts[column_no] = text
+                    if kind == "n":
+                        numbers.add(column_no)
+            yield SheetRow(row_no, texts, numbers)
 
 
 def _locate_parts(archive: zipfile.ZipFile, sheet: str) -> tuple[str, str | None]:
@@ -80,13 +82,20 @@ def _locate_parts(archive: zipfile.ZipFile, sheet: str) -> tuple[str, str | None
     raise SheetNotFound(f"no sheet is named {sheet}")
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + tag
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
+    """The children of the element at ``path``, each released once it has been read."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(16_384):
+            parser.feed(chunk)
+            if (parent := document.find(path)) is not None:
+                # The last child may still be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _rich_text(item: ElementTree.Element) -> str:
@@ -98,12 +107,10 @@ def _rich_text(item: ElementTree.Element) -> str:
     )
 
 
-def _read_cell(element: ElementTree.Element, strings: list[str]) -> Cell | None:
-    kind = element.get("t", "n")
-    for child in element:
-        if child.tag.endswith("}is"):
-            return Cell(_rich_text(child), False)
+def _cell_text(cell: ElementTree.Element, kind: str, strings: list[str]) -> str | None:
+    for child in cell:
         if child.tag.endswith("}v") and (child.text or kind == "str"):
-            text = strings[int(child.text)] if kind == "s" else child.text or ""
-            return Cell(text, kind == "n")
+            return strings[int(child.text)] if kind == "s" else child.text or ""
+        if child.tag.endswith("}is"):
+            return _rich_text(child)
     return None

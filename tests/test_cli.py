@@ -120,6 +120,18 @@ def test_a_query_by_name(spark, odd_dir, tmp_path):
     assert_matches_sql(trend, odd_dir, reports_sql.REVENUE_TREND)
 
 
+def test_other_tools_are_told_where_the_rows_are(spark, odd_dir, run, capsys):
+    run("import-rows", "silver", table_path(odd_dir, "silver_lines"))
+    run("publish-revenue")
+    run("compact", "silver")
+    run("compact", "silver")
+    run("locate", "revenue")
+    silver, again, revenue = capsys.readouterr().out.splitlines()
+    assert silver == again
+    assert_matches_sql(spark.read.parquet(silver), odd_dir, "FROM silver_lines")
+    assert_matches_sql(spark.read.parquet(revenue), odd_dir, reports_sql.REVENUE_ROLLUP)
+
+
 def test_an_unknown_table_is_named(run):
     with pytest.raises(SystemExit, match="lead_current"):
         run("show", "leeds")

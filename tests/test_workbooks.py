@@ -101,6 +101,12 @@ def test_a_table_can_start_anywhere(spark, tmp_path, header):
     assert read_workbooks(spark, str(tmp_path), layout).collect() == expected[header:]
 
 
+def test_a_long_sheet_is_read_whole(spark, tmp_path):
+    rows = [(str(number), "é" * (number % 50)) for number in range(25_000)]
+    (tmp_path / "long.xlsx").write_bytes(workbook(rows))
+    assert bag(read_workbooks(spark, str(tmp_path)).select("InvoiceNo", "StockCode")) == bag(rows)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
 def test_a_full_rebuild_equals_counting_by_hand(spark, request, cut_keys, tables):
     folder = request.getfixturevalue(tables)
