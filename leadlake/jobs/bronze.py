@@ -6,7 +6,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 
 from leadlake.lakehouse import Lakehouse
-from leadlake.operators.changes import read_changes, replay_keyless
+from leadlake.operators.changes import read_changes, replay
 from leadlake.operators.cleaning import as_text, normalize_names
 from leadlake.schemas import LINE_COLUMNS
 from leadlake.sources import workbooks
@@ -49,4 +49,4 @@ def load_export(lake: Lakehouse, rows: DataFrame, day: date) -> None:
 
 def restore_bronze(lake: Lakehouse, bronze_feed: DataFrame, version: int) -> None:
     """Write Bronze as it stood after commit ``version`` beside the live table."""
-    lake.restored_bronze.write(replay_keyless(read_changes(bronze_feed, 0, version)))
+    lake.restored_bronze.write(replay(read_changes(bronze_feed, 0, version)))

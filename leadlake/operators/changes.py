@@ -163,15 +163,28 @@ def standing_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return winners.select(*keys, "_winner.*").select(feed.columns)
 
 
+def replay(feed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The table that a keyed or a keyless feed leaves, starting from nothing."""
+    if keys:
+        return strip_change_columns(upserts_only(standing_changes(feed.drop(COMMITTED_AT), keys)))
+    return restore_copies(net_copies(balance_entries(feed)).drop(ADDED_IN))
+
+
+def preceded_by(initial: DataFrame, feed: DataFrame) -> DataFrame:
+    """``feed``, narrowed to the columns of ``initial``, with those rows as its initial state."""
+    start = as_initial_state(initial)
+    return start.unionByName(feed.select(start.columns))
+
+
 def apply_changes(target: DataFrame, feed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``target`` after the updates, inserts and deletes of a keyed or a keyless feed.
 
     Only the columns of ``target`` are carried, so narrowing it first narrows the shuffle.
     """
     if not keys:
-        return replay_keyless(as_initial_state(target).unionByName(feed.drop(COMMITTED_AT)))
-    standing = standing_changes(feed.select(*target.columns, CHANGE_TYPE, VERSION), keys)
-    return replace_keys(target, feed.select(*keys), strip_change_columns(upserts_only(standing)))
+        return replay(preceded_by(target, feed))
+    changed = replay(feed.select(*target.columns, CHANGE_TYPE, VERSION), keys)
+    return replace_keys(target, feed.select(*keys), changed)
 
 
 def squash_commits(target: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -180,9 +193,8 @@ def squash_commits(target: DataFrame, feed: DataFrame, keys: Sequence[str]) -> D
     Only the keys in the feed are compared. The commit has the feed's last version and time.
     """
     old = rows_with_keys(target, feed.select(*keys))
-    new = strip_change_columns(upserts_only(standing_changes(feed.drop(COMMITTED_AT), keys)))
     stamp = [feed.agg(F.max(name)).scalar().alias(name) for name in (VERSION, COMMITTED_AT)]
-    return capture_changes(old, new, keys).select("*", *stamp)
+    return capture_changes(old, replay(feed, keys), keys).select("*", *stamp)
 
 
 def require_unambiguous(feed: DataFrame, keys: Sequence[str]) -> None:
@@ -220,8 +232,3 @@ def net_copies(entries: DataFrame) -> DataFrame:
     columns = entries.drop(COPIES, ADDED_IN).columns
     totals = F.sum(COPIES).alias(COPIES), F.max(ADDED_IN).alias(ADDED_IN)
     return entries.groupBy(columns).agg(*totals)
-
-
-def replay_keyless(feed: DataFrame) -> DataFrame:
-    """The table that a keyless feed leaves, repeats included."""
-    return restore_copies(net_copies(balance_entries(feed)).drop(ADDED_IN))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.dates import calendar_days
 from leadlake.functions.ordering import least_row
-from leadlake.operators.changes import as_initial_state, row_columns, row_delta
+from leadlake.operators.changes import preceded_by, row_columns, row_delta
 from leadlake.operators.cleaning import require_keys
 from leadlake.operators.merge import rows_with_keys
 from leadlake.schemas import (
@@ -78,9 +78,7 @@ def misfit_changes(initial: DataFrame, feed: DataFrame, keys: Sequence[str]) ->
     ``missing_line`` removes a row that is not there, ``stale_image`` removes other values than
     those stored, and ``silent_overwrite`` adds a row without removing the stored one.
     """
-    changes = as_initial_state(rows_with_keys(initial, feed.select(*keys))).unionByName(
-        feed.drop(COMMITTED_AT)
-    )
+    changes = preceded_by(rows_with_keys(initial, feed.select(*keys)), feed)
     images = [
         F.max(F.when(F.col(CHANGE_TYPE) == kind, F.struct(*initial.columns))).alias(kind)
         for kind in (INSERT, DELETE, PREIMAGE, POSTIMAGE)

@@ -74,6 +74,18 @@ def lead_timeline(status_history: DataFrame, agent_history: DataFrame) -> DataFr
     )
 
 
+def dwell_times(timeline: DataFrame) -> DataFrame:
+    """Per agent and status in a ``lead_timeline``: the stays, and how long the ended ones were."""
+    hours = elapsed_hours("valid_from", "valid_to")
+    return timeline.groupBy("AssignedAgent", "Status").agg(
+        F.count("*").alias("stays"),
+        F.count_distinct("LeadID").alias("leads"),
+        F.count_if(F.isnull("valid_to")).alias("open_stays"),
+        F.avg(hours).alias("mean_hours"),
+        F.max(hours).alias("max_hours"),
+    )
+
+
 def attribute_late_lines(late_lines: DataFrame, agent_history: DataFrame) -> DataFrame:
     """Each late line with the assignment under which it happened."""
     lines = late_lines.select(*LINE_KEY, "InvoiceDate", "arrived_at")
@@ -143,20 +155,47 @@ def daily_status_counts(status_history: DataFrame) -> DataFrame:
     )
 
 
+def _milestones(lines: DataFrame) -> DataFrame:
+    """When each dated lead ``started`` and first ``qualified``, and its ``cohort_month``."""
+    leads = lead_events(require_keys(lines, "InvoiceDate")).groupBy("LeadID")
+    return leads.agg(
+        F.min("InvoiceDate").alias("started"),
+        F.min(F.when(is_qualified(), F.col("InvoiceDate"))).alias("qualified"),
+    ).withColumn("cohort_month", month_start("started"))
+
+
+def qualification_curve(lines: DataFrame) -> DataFrame:
+    """Per cohort of leads that start out new, the share that has qualified by each age in days.
+
+    A plain rate makes young cohorts look worse than they are. This is the Kaplan-Meier estimate, in
+    which a lead that is still new counts only up to the age that it has been observed for.
+    """
+    last_seen = lines.agg(F.max("InvoiceDate")).scalar()
+    leads = (
+        _milestones(lines)
+        .where(~F.col("qualified").eqNullSafe(F.col("started")))
+        .withColumn("observed_until", F.coalesce("qualified", last_seen))
+        .withColumn("age_days", calendar_days("started", "observed_until"))
+    )
+    ages = leads.groupBy("cohort_month", "age_days").agg(
+        F.count("*").alias("leaving"), F.count("qualified").alias("qualified")
+    )
+    # One row per cohort and day is left here, so the calendar bounds the windows.
+    cohort = Window.partitionBy("cohort_month")
+    counted = ages.withColumn("at_risk", F.sum("leaving").over(cohort.orderBy(F.desc("age_days"))))
+    stays_new = 1 - F.col("qualified") / F.col("at_risk")
+    share = 1 - F.product(stays_new).over(cohort.orderBy("age_days"))
+    return counted.select(
+        "cohort_month", "age_days", "at_risk", "qualified", share.alias("qualified_share")
+    )
+
+
 def cohort_conversion(lines: DataFrame) -> DataFrame:
     """Per month in which leads start: how many ever qualify, within a week, and the median time."""
-    milestones = (
-        lead_events(require_keys(lines, "InvoiceDate"))
-        .groupBy("LeadID")
-        .agg(
-            F.min("InvoiceDate").alias("started"),
-            F.min(F.when(is_qualified(), F.col("InvoiceDate"))).alias("qualified"),
-        )
-        .select(
-            month_start("started").alias("cohort_month"),
-            calendar_days("started", "qualified").alias("days"),
-            elapsed_hours("started", "qualified").alias("hours"),
-        )
+    milestones = _milestones(lines).select(
+        "cohort_month",
+        calendar_days("started", "qualified").alias("days"),
+        elapsed_hours("started", "qualified").alias("hours"),
     )
     leads = materialize(milestones, "cohorts")
     counts = leads.groupBy("cohort_month").agg(

@@ -26,6 +26,11 @@ def lead_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.lead_timeline(*read_tables(spark, data_dir, "status_history", "agent_history"))
 
 
+def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long leads stay with each agent in each status."""
+    return lifecycle.dwell_times(lead_timeline(spark, data_dir))
+
+
 def late_line_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each late line with the agent who held its lead when it happened."""
     late_lines, history = read_tables(spark, data_dir, "late_lines", "agent_history")
@@ -52,6 +57,11 @@ def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.cohort_conversion(read_table(spark, data_dir, "silver_lines"))
 
 
+def qualification_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each cohort's new leads that has qualified by each age, fair to young ones."""
+    return lifecycle.qualification_curve(read_table(spark, data_dir, "silver_lines"))
+
+
 def status_restatement(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 9, 1)
 ) -> DataFrame:

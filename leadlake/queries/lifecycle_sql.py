@@ -63,6 +63,13 @@ SELECT LeadID, valid_from,
 FROM changes
 """
 
+DWELL_TIMES = f"""
+SELECT AssignedAgent, Status, count(*) AS stays, count(DISTINCT LeadID) AS leads,
+    count(*) - count(valid_to) AS open_stays, avg({hours("valid_from", "valid_to")}) AS mean_hours,
+    max({hours("valid_from", "valid_to")}) AS max_hours
+FROM ({LEAD_TIMELINE}) GROUP BY ALL
+"""
+
 ATTRIBUTED_LATE_LINES = f"""
 SELECT InvoiceNo, StockCode, InvoiceDate, arrived_at, held AS AssignedAgent,
     since AS AssignmentStartDate
@@ -104,15 +111,31 @@ SELECT *, leads - lag(leads, 1, 0) OVER (PARTITION BY Status ORDER BY report_dat
 FROM counts
 """
 
-COHORT_CONVERSION = f"""
-WITH leads AS (
+_MILESTONES = """(
     SELECT min(InvoiceDate) AS started, min(InvoiceDate) FILTER (Quantity > 5) AS won
-    FROM silver_lines WHERE InvoiceDate IS NOT NULL GROUP BY InvoiceNo)
+    FROM silver_lines WHERE InvoiceDate IS NOT NULL GROUP BY InvoiceNo)"""
+
+QUALIFICATION_CURVE = f"""
+WITH leads AS (
+    SELECT CAST(date_trunc('month', started) AS DATE) AS cohort_month, won,
+        {days("started", "coalesce(won, (SELECT max(InvoiceDate) FROM silver_lines))")} AS age
+    FROM {_MILESTONES} WHERE won IS DISTINCT FROM started),
+ages AS (
+    SELECT cohort_month, age_days, count(*) FILTER (age >= age_days) AS at_risk,
+        count(won) FILTER (age = age_days) AS qualified
+    FROM (SELECT DISTINCT cohort_month, age AS age_days FROM leads) JOIN leads USING (cohort_month)
+    GROUP BY ALL)
+SELECT *, 1 - product(1 - qualified / at_risk) OVER (PARTITION BY cohort_month ORDER BY age_days)
+    AS qualified_share
+FROM ages
+"""
+
+COHORT_CONVERSION = f"""
 SELECT CAST(date_trunc('month', started) AS DATE) AS cohort_month, count(*) AS leads,
     count(won) AS qualified, count(won) / count(*) AS conversion_rate,
     count(*) FILTER ({days("started", "won")} <= 7) AS within_7_days,
     median({hours("started", "won")}) FILTER (won > started) AS median_hours
-FROM leads GROUP BY ALL
+FROM {_MILESTONES} GROUP BY ALL
 """
 
 _BEFORE_CUTOFF = "WHERE InvoiceDate < TIMESTAMP '2025-09-01'"

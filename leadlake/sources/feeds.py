@@ -13,7 +13,9 @@ from leadlake.operators.changes import (
     as_deletes,
     as_inserts,
     capture_changes,
+    preceded_by,
     read_changes,
+    replay,
     stamp_commit,
     strip_change_columns,
 )
@@ -111,12 +113,12 @@ class TrackedTable:
         """The rows after commit ``version`` or the newest; only the ``touched`` keys if given."""
         version = self.feed.next_version() - 1 if version is None else version
         rows, position = self._snapshot(version)
-        later = self.feed.read(position, version)
-        if touched is not None:
-            rows, later = rows_with_keys(rows, touched), rows_with_keys(later, touched)
         if not self.feed.versions(position, version):
-            return rows
-        return apply_changes(rows, later, self._keys)
+            return rows if touched is None else rows_with_keys(rows, touched)
+        later = self.feed.read(position, version)
+        if touched is None:
+            return apply_changes(rows, later, self._keys)
+        return replay(rows_with_keys(preceded_by(rows, later), touched), self._keys)
 
     def with_feed(self, starting_version: int = 0) -> tuple[DataFrame, DataFrame]:
         """The rows and the feed as of one and the same commit, even while a writer is at work."""

@@ -4,20 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leadlake.operators.changes import (
-    as_initial_state,
-    standing_changes,
-    strip_change_columns,
-    upserts_only,
-)
+from leadlake.operators.changes import as_initial_state, replay, standing_changes
 from leadlake.operators.merge import rows_with_keys
 from leadlake.sources.tables import Table
 
 
-def _live(state: DataFrame) -> DataFrame:
-    return strip_change_columns(upserts_only(state))
-
-
 class Replica:
     """``initial`` rows, which are never copied, and the changes to their columns seen so far.
 
@@ -40,12 +31,12 @@ class Replica:
 
     def rows(self, touched: DataFrame) -> DataFrame:
         """The present rows that match ``touched``, which holds some or all of the key columns."""
-        return _live(self._standing(self._known(touched)))
+        return replay(self._known(touched), self._keys)
 
     def effect(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the keys in ``batch`` as they are now, and as they will be after it."""
-        before = self._standing(self._known(batch.select(*self._keys)))
-        return _live(before), _live(self._standing(before.unionByName(batch)))
+        known = self._standing(self._known(batch.select(*self._keys)))
+        return replay(known, self._keys), replay(known.unionByName(batch), self._keys)
 
     def _known(self, touched: DataFrame) -> DataFrame:
         return rows_with_keys(self._initial.unionByName(self._changes.read()), touched)
