@@ -16,7 +16,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
     folder = Folder(spark, f"{shared.rstrip('/')}/leadlake-{purpose}-{uuid.uuid4().hex}")

@@ -5,7 +5,9 @@ rows, which bounds what a task holds at a time.
 """
 
 import itertools
+import re
 import sys
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -45,6 +47,13 @@ class SheetLayout:
     columns: tuple[str, ...] = LINE_COLUMNS
     date_columns: tuple[str, ...] = ("InvoiceDate",)
 
+    def __post_init__(self):
+        # Found only inside a task, such a mistake would make every file look unreadable.
+        if not re.fullmatch(r"[A-Z]{1,3}[1-9]\d*", self.start):
+            raise ValueError(f"{self.start!r} is not a cell address")
+        if unknown := set(self.date_columns) - set(self.columns):
+            raise ValueError(f"these date columns are not declared: {sorted(unknown)}")
+
     @property
     def first_row(self) -> int:
         """The number of the table's first sheet row, which is the header if there is one."""
@@ -172,7 +181,7 @@ def unpack_workbooks(workbooks: DataFrame, folder: str) -> int:
     """Restore an archive table of workbooks to a delivery folder; returns the number of files.
 
     Names are escaped and prefixed so that none can leave the folder or look hidden to Spark.
-    ``archived_name`` undoes that. A retried task writes the same bytes to the same names.
+    ``archived_name`` undoes that. Each file appears whole, even if its task runs twice at once.
     """
     target = Folder(workbooks.sparkSession, folder)
     target.create()
@@ -182,9 +191,10 @@ def unpack_workbooks(workbooks: DataFrame, folder: str) -> int:
         file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(*batch.columns):
-                path = f"{root}/{_UNPACKED_PREFIX}{quote(name.as_py(), safe='')}"
-                with file_system.open_output_stream(path, compression=None) as stream:
+                draft = f"{root}/.draft-{uuid.uuid4().hex}"
+                with file_system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
+                file_system.move(draft, f"{root}/{_UNPACKED_PREFIX}{quote(name.as_py(), safe='')}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = _spread(workbooks).mapInArrow(unpack, "files bigint")

@@ -16,6 +16,7 @@ from xml.etree import ElementTree
 
 # Day 0 of a spreadsheet's serial dates.
 _SERIAL_EPOCH = datetime(1899, 12, 30)
+_MAX_COLUMNS = 16_384
 
 
 class SheetNotFound(Exception):
@@ -35,6 +36,8 @@ def column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789").upper():
         number = number * 26 + ord(letter) - ord("A") + 1
+    if number > _MAX_COLUMNS:
+        raise ValueError(f"no sheet has a cell {address}")
     return number
 
 

@@ -49,6 +49,7 @@ FILES = {
     "renamed.xlsx": (package({"sheet1": sheet_xml([["h"], ["x"]])}), "no_sheet", None),
     "cut.xlsx": (PLAIN[:-30], "unreadable", None),
     "torn.xlsx": (package({"Sheet1": sheet_xml([["h"], ["x"]]) + "<row>"}), "unreadable", None),
+    "wide.xlsx": (package({"Sheet1": '<row><c r="ZZZZZZZ1"/></row>'}), "unreadable", None),
     "empty.xlsx": (b"", "unreadable", None),
 }
 ALL_ROWS = [(name, *row) for name, (_, _, rows) in FILES.items() for row in rows or []]
@@ -101,6 +102,12 @@ def test_a_table_can_start_anywhere(spark, tmp_path, header):
     assert read_workbooks(spark, str(tmp_path), layout).collect() == expected[header:]
 
 
+@pytest.mark.parametrize("mistake", [{"start": "A"}, {"start": "1A"}, {"columns": ("id",)}])
+def test_a_wrong_layout_is_refused_before_any_file_is_blamed(mistake):
+    with pytest.raises(ValueError):
+        SheetLayout(**mistake)
+
+
 def test_a_long_sheet_is_read_whole(spark, tmp_path):
     rows = [(str(number), "é" * (number % 50)) for number in range(25_000)]
     (tmp_path / "long.xlsx").write_bytes(workbook(rows))
