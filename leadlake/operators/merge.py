@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.functions.ordering import least_row
 from leadlake.sources.scratch import cached
 
 
@@ -56,5 +57,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 def require_unique(source: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``ValueError`` if two rows of ``source`` share a key."""
     counts = source.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    if clash := counts.where(F.col("_rows") > 1).drop("_rows").first():
+    (clash,) = counts.where(F.col("_rows") > 1).agg(least_row(*keys)).first()
+    if clash is not None:
         raise ValueError(f"several source rows compete for {clash.asDict()}")
