@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.jobs import bronze, gold, repairs, reports, runs, silver
 from leadlake.lakehouse import Lakehouse
+from leadlake.operators.merge import require_unique
 from leadlake.plans.gold import AGENT, STATUS
 from leadlake.schemas import LATE_LINE, LINE
 from leadlake.sources import workbooks
@@ -226,7 +227,10 @@ def adopt(lake: Lakehouse, table: str, path: str) -> None:
 
 def import_rows(lake: Lakehouse, table: str, path: str) -> None:
     """Replace bronze or silver with existing Parquet lines, as one commit."""
-    _store(lake, table, TrackedTable).overwrite(lake.spark.read.parquet(path))
+    target, rows = _store(lake, table, TrackedTable), lake.spark.read.parquet(path)
+    if target.keys:
+        require_unique(rows, target.keys)
+    target.overwrite(rows)
 
 
 def import_feed(lake: Lakehouse, table: str, path: str) -> None:

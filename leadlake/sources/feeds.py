@@ -103,7 +103,7 @@ class TrackedTable:
     ):
         self.feed = ChangeFeed(spark, f"{path}/changes", schema)
         self._snapshots = Table(spark, f"{path}/rows", schema)
-        self._keys = keys
+        self.keys = keys
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -117,8 +117,8 @@ class TrackedTable:
             return rows if touched is None else rows_with_keys(rows, touched)
         later = self.feed.read(position, version)
         if touched is None:
-            return apply_changes(rows, later, self._keys)
-        return replay(rows_with_keys(preceded_by(rows, later), touched), self._keys)
+            return apply_changes(rows, later, self.keys)
+        return replay(rows_with_keys(preceded_by(rows, later), touched), self.keys)
 
     def with_feed(self, starting_version: int = 0) -> tuple[DataFrame, DataFrame]:
         """The rows and the feed as of one and the same commit, even while a writer is at work."""
@@ -148,7 +148,7 @@ class TrackedTable:
             return
         self._commit_snapshot()
         fresh = conform(rows, self._snapshots.schema)
-        changes = capture_changes(self.read(touched=touched), fresh, self._keys)
+        changes = capture_changes(self.read(touched=touched), fresh, self.keys)
         self.feed.commit(changes, self.feed.next_version(), at)
         if len(self.feed.versions(self._snapshots.position())) >= COMPACT_AFTER:
             self.compact()
@@ -189,5 +189,5 @@ class TrackedTable:
         """
         version = self.feed.next_version()
         if self._snapshots.position() > version:
-            changes = capture_changes(self.read(), self._snapshots.read(), self._keys)
+            changes = capture_changes(self.read(), self._snapshots.read(), self.keys)
             self.feed.commit(changes, version, at)

@@ -14,11 +14,14 @@ from leadlake.streaming.runner import awaits_batch, for_each_new_key
 def follow_agent_activity(
     lake: Lakehouse, silver_feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the events per agent in sliding seven-day windows up to date."""
+    """Keep the events per agent in sliding seven-day windows up to date.
+
+    Each commit's insert of a line is one event, so a commit that resends lines counts them again.
+    """
     table = lake.agent_activity
 
     def count(events: DataFrame, batch_id: int) -> None:
-        if awaits_batch(table, batch_id):
+        if awaits_batch(table.position(), batch_id):
             table.write(activity.extend_windows(table.read(), events), position=batch_id + 1)
 
     inserts = activity.dated_inserts(silver_feed).select(*EVENT_INPUTS, VERSION)
@@ -33,7 +36,7 @@ def follow_sessions(
     table = lake.lead_sessions
 
     def extend(events: DataFrame, batch_id: int) -> None:
-        if awaits_batch(table, batch_id):
+        if awaits_batch(table.position(), batch_id):
             stored, touched = table.read(), touched_leads(events)
             fresh = activity.extend_sessions(rows_with_keys(stored, touched), events)
             table.write(replace_keys(stored, touched, fresh), position=batch_id + 1)

@@ -20,7 +20,7 @@ def append_workbooks(lake: Lakehouse, files: DataFrame, every: str | None = None
     rejections = lake.rejected_deliveries
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if not awaits_batch(rejections, batch_id):
+        if not awaits_batch(rejections.position(), batch_id):
             return
         with cached(scan_sheets(batch)) as scanned:
             lake.delivered_lines.commit(as_inserts(data_rows(scanned)), version=batch_id)
@@ -36,7 +36,8 @@ def drop_resends(lake: Lakehouse, lines: DataFrame, every: str | None = None) ->
     """
 
     def append(new_lines: DataFrame, batch_id: int) -> None:
-        lake.distinct_lines.commit(as_inserts(new_lines), version=batch_id)
+        if awaits_batch(lake.distinct_lines.next_version(), batch_id):
+            lake.distinct_lines.commit(as_inserts(new_lines), version=batch_id)
 
     folder = lake.stream_folder("distinct_lines")
     return for_each_new_key(lines, LINE_COLUMNS, append, folder, every)

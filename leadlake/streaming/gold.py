@@ -111,7 +111,7 @@ def follow_revenue(
         table.write(daily_revenue(initial_lines))
 
     def adjust(batch: DataFrame, batch_id: int) -> None:
-        if awaits_batch(table, batch_id):
+        if awaits_batch(table.position(), batch_id):
             removed, added = lines.effect(batch)
             table.write(adjust_daily_revenue(table.read(), removed, added), position=batch_id + 1)
         lines.record(batch)

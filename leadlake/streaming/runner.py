@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake.functions.ordering import least_row
 from leadlake.session import default_settings, shuffle_width
 from leadlake.sources.scratch import cached
-from leadlake.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -65,9 +64,8 @@ def for_each_new_key(
     return for_each_batch(new_rows, handle_whole, folder, every)
 
 
-def awaits_batch(table: Table, batch_id: int) -> bool:
-    """Whether a table that stores ``batch_id + 1`` as its position has yet to count this batch."""
-    position = table.position()
+def awaits_batch(position: int, batch_id: int) -> bool:
+    """Whether a table that has counted ``position`` batches has yet to count this one."""
     if position not in (batch_id, batch_id + 1):
         raise RuntimeError(
             f"the table has counted {position} batches, but the checkpoint is at batch {batch_id}"

@@ -40,7 +40,7 @@ def follow_bronze(
     balance = Table(lake.spark, f"{folder}/bronze_balance", lake.bronze_balance.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if awaits_batch(balance, batch_id):
+        if awaits_batch(balance.position(), batch_id):
             book_changes(balance, batch, position=batch_id + 1)
         reselect_lines(lake, balance, batch)
 

@@ -132,6 +132,12 @@ def test_other_tools_are_told_where_the_rows_are(spark, odd_dir, run, capsys):
     assert_matches_sql(spark.read.parquet(revenue), odd_dir, reports_sql.REVENUE_ROLLUP)
 
 
+def test_lines_with_repeated_keys_cannot_be_imported_as_silver(lake, odd_dir, run):
+    with pytest.raises(ValueError, match="compete"):
+        run("import-rows", "silver", table_path(odd_dir, "late_lines"))
+    assert not lake.silver.exists()
+
+
 def test_an_unknown_table_is_named(run):
     with pytest.raises(SystemExit, match="lead_current"):
         run("show", "leeds")

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leadlake.operators.changes import apply_changes
+from leadlake.operators.changes import apply_changes, as_inserts
 from leadlake.plans.gold import AGENT, STATUS
 from leadlake.queries import repairs_sql, silver_sql, streams, streams_sql
-from leadlake.queries.inputs import read_table, read_tables, table_path
+from leadlake.queries.inputs import publish_arrivals, read_table, read_tables, table_path
 from leadlake.schemas import LINE_COLUMNS
 from leadlake.sources.workbooks import stream_workbooks
 from leadlake.streaming import activity, bronze, gold, silver
@@ -158,8 +158,14 @@ def test_compacting_the_working_tables_changes_nothing(spark, odd_dir, compact_o
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 
-def test_totals_refuse_a_checkpoint_that_is_not_theirs(lake):
-    lake.lead_sessions.write(lake.lead_sessions.read(), position=5)
-    assert awaits_batch(lake.lead_sessions, 5) and not awaits_batch(lake.lead_sessions, 4)
+def test_only_the_next_batch_and_a_repeat_of_the_last_are_expected():
+    assert awaits_batch(5, batch_id=5) and not awaits_batch(5, batch_id=4)
     with pytest.raises(RuntimeError, match="checkpoint"):
-        awaits_batch(lake.lead_sessions, 0)
+        awaits_batch(5, batch_id=0)
+
+
+def test_a_stream_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, lake, odd_dir):
+    delivered = read_table(spark, odd_dir, "late_lines")
+    lake.distinct_lines.commit(as_inserts(delivered), version=4)
+    with pytest.raises(Exception, match="has counted 5 batches"):
+        bronze.drop_resends(lake, next(publish_arrivals(delivered))).awaitTermination()
