@@ -12,7 +12,7 @@ from leadlake.operators.sequences import following, in_order, previous, sum_befo
 from leadlake.plans.gold import AGENT
 from leadlake.sources.scratch import materialize
 
-_NUMBERS = ("hour", "experience", "breach_share", "usual_wait", "last_wait", "novelty")
+_NUMBERS = ("hour", "breach_share", "usual_wait", "last_wait", "novelty")
 _CATEGORIES = ("weekday",)
 
 
@@ -30,7 +30,7 @@ def event_features(agent_history: DataFrame, max_days: int = SLA_DAYS) -> DataFr
         "log_hours": F.zeroifnull(F.log1p(elapsed_hours("before.at", "at"))),
     }
     events = (
-        in_order(starts.distinct(), "LeadID", ["at"], like=starts)
+        in_order(starts.distinct(), "LeadID", ["at"], like=starts, chained=True)
         .with_columns(before=previous("at"), after=following("at"))
         .with_columns(**{name: sum_before(value) for name, value in this_wait.items()})
         .rows()
@@ -43,8 +43,6 @@ def event_features(agent_history: DataFrame, max_days: int = SLA_DAYS) -> DataFr
         (calendar_days("at", "after.at") > max_days).alias("label"),
         F.dayofweek(calendar_day("at")).alias("weekday"),
         F.hour("at").alias("hour"),
-        # Capped, because one very long lead would otherwise outgrow everything seen in training.
-        F.log1p(F.least(waits, F.lit(100))).alias("experience"),
         (breaches / (waits + 2)).alias("breach_share"),
         (log_hours / (waits + 2)).alias("usual_wait"),
         this_wait["log_hours"].alias("last_wait"),

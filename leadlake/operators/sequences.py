@@ -15,11 +15,12 @@ rows first (see ``copies``).
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from leadlake.session import shuffle_width
+from leadlake.sources.scratch import materialize
 
 # Tables with no more rows than this session setting fit any task, and are not sampled.
 UNCUT_ROWS_SETTING = "spark.leadlake.window.uncutRows"
@@ -87,8 +88,9 @@ class OrderedRows:
     sliced: DataFrame
     key: Column
     order: Sequence[Column]
-    # Selects the rows of the keys that were cut; None if there are no such keys.
-    is_cut: Column | None = None
+    # Those rows of ``sliced`` whose keys were cut; None if there are no such keys.
+    cut: DataFrame | None = None
+    stores_summaries: bool = False
 
     def with_columns(self, **columns: Lookup | Column) -> "OrderedRows":
         """Add lookups, then plain expressions, which may use those lookups."""
@@ -96,34 +98,48 @@ class OrderedRows:
         plain = {name: spec for name, spec in columns.items() if name not in lookups}
         window = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
         found = {name: lookup.over(lookup.value, window) for name, lookup in lookups.items()}
-        rows = self.sliced.withColumns(found)
-        if self.is_cut is not None:
-            rows = self._add_other_slices(rows, lookups)
-        return replace(self, sliced=rows.withColumns(plain))
+        edges = None if self.cut is None else self._edges(lookups)
+
+        def step(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumns(found)
+            if edges is not None:
+                rows = self._add_other_slices(rows, edges, lookups)
+            return rows.withColumns(plain)
+
+        return self._after(step)
 
     def where(self, condition: Column) -> "OrderedRows":
         """Keep some rows; later lookups see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return self._after(lambda rows: rows.where(condition))
 
     def rows(self) -> DataFrame:
         """The result as an ordinary DataFrame."""
         return self.sliced.drop(_SLICE)
 
-    def _add_other_slices(self, rows: DataFrame, lookups: dict[str, Lookup]) -> DataFrame:
+    def _after(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedRows":
+        cut = None if self.cut is None else step(self.cut)
+        return replace(self, sliced=step(self.sliced), cut=cut)
+
+    def _edges(self, lookups: dict[str, Lookup]) -> DataFrame:
+        """For each slice of a cut key, what the key's other slices contribute to each lookup."""
         position = _position(self.order)
         across = Window.partitionBy("_cut_key").orderBy("_cut_slice")
-        summaries, handed_over, combined = [], {}, {}
+        summaries, handed_over = [], {}
         for name, lookup in lookups.items():
             outside = f"_outside_{name}"
             summaries.append(lookup.summarize(lookup.value, position).alias(outside))
             handed_over[outside] = lookup.over(F.col(outside), across)
-            combined[name] = lookup.combine(F.col(name), F.col(outside))
-        edges = (
-            self.sliced.where(self.is_cut)
-            .groupBy(F.col(_SLICE).alias("_cut_slice"), self.key.alias("_cut_key"))
-            .agg(*summaries)
-            .withColumns(handed_over)
-        )
+        slices = self.cut.groupBy(F.col(_SLICE).alias("_cut_slice"), self.key.alias("_cut_key"))
+        edges = slices.agg(*summaries).withColumns(handed_over)
+        return materialize(edges, "slice-edges") if self.stores_summaries else edges
+
+    def _add_other_slices(
+        self, rows: DataFrame, edges: DataFrame, lookups: dict[str, Lookup]
+    ) -> DataFrame:
+        combined = {
+            name: lookup.combine(F.col(name), F.col(f"_outside_{name}"))
+            for name, lookup in lookups.items()
+        }
         own_slice = [F.col(_SLICE) == F.col("_cut_slice"), self.key.eqNullSafe(F.col("_cut_key"))]
         # There are at most two slices per cut, and at most _MAX_SLICES cuts.
         joined = rows.join(F.broadcast(edges), own_slice, "left")
@@ -131,12 +147,19 @@ class OrderedRows:
 
 
 def in_order(
-    rows: DataFrame, key: str, order: Sequence[Column | str], like: DataFrame | None = None
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    like: DataFrame | None = None,
+    chained: bool = False,
 ) -> OrderedRows:
     """Arrange the rows of each ``key`` in ``order``, ascending with nulls first.
 
     Finding the cuts counts and samples the rows. If they are costly to compute, pass the stored
     table that they derive from as ``like``; it needs the same key and order columns.
+
+    Say ``chained`` if more than one step will follow. The rows of the cut keys and each step's
+    summary are then stored, so that no step computes its input or an earlier summary again.
     """
     group = F.col(key)
     order = [F.col(term) if isinstance(term, str) else term for term in order]
@@ -158,7 +181,17 @@ def in_order(
         pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), kind, _JSON)
         reached = F.when(F.get(pivots, found) <= place, 1).otherwise(0)
         sliced = sliced.withColumn(_SLICE, 2 * found + reached)
-    return OrderedRows(sliced.withColumn(_SLICE, F.zeroifnull(found)), group, order, is_cut)
+    sliced = sliced.withColumn(_SLICE, F.zeroifnull(found))
+    if not chained:
+        return OrderedRows(sliced, group, order, sliced.where(is_cut))
+    cut = materialize(sliced.where(is_cut), "cut-keys")
+    uncut = rows.where(~is_cut.eqNullSafe(True)).withColumn(_SLICE, F.lit(0))
+    return OrderedRows(uncut.unionByName(cut), group, order, cut, chained)
+
+
+def uncut_rows(spark: SparkSession) -> int:
+    """The number of rows that are simply sorted, since dividing the work would cost more."""
+    return int(spark.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS)))
 
 
 def _position(order: Sequence[Column]) -> Column:
@@ -169,7 +202,7 @@ def _sample_cuts(places: DataFrame) -> tuple[list[str], list]:
     """Evenly spaced cuts in the keys that fill more than one slice, in order, and those keys."""
     spark = places.sparkSession
     total = places.count()
-    if total <= int(spark.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS))):
+    if total <= uncut_rows(spark):
         return [], []
     slices = min(_SLICES_PER_PARTITION * shuffle_width(spark), _MAX_SLICES)
     sample = places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)

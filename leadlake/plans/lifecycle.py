@@ -60,7 +60,7 @@ def lead_timeline(status_history: DataFrame, agent_history: DataFrame) -> DataFr
     is_first = F.isnull("old_status") & F.isnull("old_agent")
     pair_before = F.struct("old_status.Status", "old_agent.AssignedAgent")
     return (
-        in_order(moments, "LeadID", ["valid_from"], like=both)
+        in_order(moments, "LeadID", ["valid_from"], like=both, chained=True)
         .with_columns(
             old_status=last_before(F.col("new_status")),
             old_agent=last_before(F.col("new_agent")),
@@ -111,7 +111,7 @@ def agent_handoffs(agent_history: DataFrame) -> DataFrame:
     events = AGENT.dated_events(agent_history).toDF("LeadID", "since", "seq", "agent")
     agent_changes = F.isnull("before") | ~F.col("before.agent").eqNullSafe(F.col("agent"))
     handoffs = (
-        in_order(events.distinct(), "LeadID", ["since", "seq", "agent"], like=events)
+        in_order(events.distinct(), "LeadID", ["since", "seq", "agent"], like=events, chained=True)
         .with_columns(before=previous("agent"))
         .where(agent_changes)
         .with_columns(giver=previous("agent", "since"), successor=following("agent"))
