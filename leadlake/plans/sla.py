@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.dates import calendar_day, calendar_days, month_start
 from leadlake.functions.leads import NEW, SLA_DAYS
-from leadlake.functions.ordering import greatest_row
+from leadlake.functions.ordering import greatest_row, least_row
 from leadlake.operators.history import consecutive_events, newest_events, with_previous_start
 from leadlake.operators.merge import rows_with_keys
 from leadlake.operators.sequences import in_order, previous, sum_before
@@ -28,14 +28,18 @@ def sla_breaches(agent_history: DataFrame, max_days: int = SLA_DAYS) -> DataFram
 
 
 def sla_alerts(lines: DataFrame, max_days: int = SLA_DAYS) -> DataFrame:
-    """The dated Silver lines that came more than ``max_days`` after their lead's line before."""
+    """The dated Silver lines that came more than ``max_days`` after their lead's line before.
+
+    Only a lead's first line of a day can be one, so the window sees one row per day at most.
+    """
     events = AGENT.dated_events(history_events(lines, AGENT))
-    linked = in_order(events, AGENT.key, [AGENT.start, AGENT.seq]).with_columns(
-        before=previous(AGENT.start), prev_assign_date=F.col("before")[AGENT.start]
+    days = events.groupBy(AGENT.key, calendar_day(AGENT.start)).agg(
+        least_row(*AGENT.event_order).alias("first"), F.max(AGENT.start).alias("last")
     )
+    before = F.lag("last").over(Window.partitionBy(AGENT.key).orderBy("last"))
     gap = calendar_days("prev_assign_date", AGENT.start)
     return (
-        linked.rows()
+        days.select(AGENT.key, "first.*", before.alias("prev_assign_date"))
         .where(gap > max_days)
         .select(AGENT.key, AGENT.seq, AGENT.value, AGENT.start, "prev_assign_date")
         .withColumn("days_since_last_assign", gap)
