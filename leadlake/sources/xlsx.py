@@ -8,6 +8,7 @@ the package, because it is sent to the executors along with the task.
 import io
 import math
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
@@ -17,6 +18,8 @@ from xml.etree import ElementTree
 # Day 0 of a spreadsheet's serial dates.
 _SERIAL_EPOCH = datetime(1899, 12, 30)
 _MAX_COLUMNS = 16_384
+# How a workbook writes a character that XML cannot hold, as a UTF-16 code unit.
+_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 class SheetNotFound(Exception):
@@ -101,10 +104,17 @@ def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Elemen
     yield from document.iterfind(f"{path}/*")
 
 
+def _unescape(text: str | None) -> str:
+    if not text or "_x" not in text:
+        return text or ""
+    units = _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _rich_text(item: ElementTree.Element) -> str:
     """Plain text, or formatted runs joined together; pronunciation hints are left out."""
     return "".join(
-        _rich_text(child) if child.tag.endswith("}r") else child.text or ""
+        _rich_text(child) if child.tag.endswith("}r") else _unescape(child.text)
         for child in item
         if child.tag.endswith(("}t", "}r"))
     )
@@ -113,7 +123,7 @@ def _rich_text(item: ElementTree.Element) -> str:
 def _cell_text(cell: ElementTree.Element, kind: str, strings: list[str]) -> str | None:
     for child in cell:
         if child.tag.endswith("}v") and (child.text or kind == "str"):
-            return strings[int(child.text)] if kind == "s" else child.text or ""
+            return strings[int(child.text)] if kind == "s" else _unescape(child.text)
         if child.tag.endswith("}is"):
             return _rich_text(child)
     return None
