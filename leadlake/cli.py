@@ -18,6 +18,7 @@ _OPTION_HELP = {
     "files_per_batch": "the most files that one micro-batch takes",
     "from_deliveries": "follow what stream-workbooks appends instead of Bronze's feed",
 }
+_DATE_FORMAT_HELP = "a pattern, such as 'M/d/yy H:mm', for dates that are not ISO; may be repeated"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,7 +27,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, run = arguments.pop("command"), arguments.pop("run")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"leadlake {name}")
-    target = Lakehouse(spark, arguments.pop("lake")) if "lake" in arguments else spark
+    target = spark
+    if "lake" in arguments:
+        target = Lakehouse(spark, arguments.pop("lake"), arguments.pop("date_format"))
     if stream := run(target, **arguments):
         stream.awaitTermination()
 
@@ -51,6 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _declare_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(run=command)
     parser.add_argument("--lake", required=True, help="the root folder of the lakehouse")
+    parser.add_argument("--date-format", action="append", default=[], help=_DATE_FORMAT_HELP)
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
         option, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation

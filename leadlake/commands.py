@@ -4,18 +4,18 @@
 positional arguments, and the others options.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlake.jobs import bronze, gold, repairs, reports, runs, silver
+from leadlake.jobs import bronze, corrections, gold, gold_feeds, repairs, reports, runs, silver
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.merge import require_unique
 from leadlake.plans.gold import AGENT, STATUS
-from leadlake.schemas import LATE_LINE, LINE
+from leadlake.schemas import LATE_LINE
 from leadlake.sources import workbooks
-from leadlake.sources.exports import read_exports
-from leadlake.sources.feeds import TrackedTable
+from leadlake.sources.feeds import ChangeFeed, TrackedTable
 from leadlake.sources.streams import stream_files
-from leadlake.sources.tables import Table, no_rows
+from leadlake.sources.tables import Table
 from leadlake.streaming import activity as activity_streams
 from leadlake.streaming import bronze as bronze_streams
 from leadlake.streaming import gold as gold_streams
@@ -23,8 +23,8 @@ from leadlake.streaming import silver as silver_streams
 
 
 def daily(lake: Lakehouse, folder: str) -> None:
-    """Take each new CSV export through Bronze, Silver and Gold, passing on only its changes."""
-    runs.run_days(lake, read_exports(lake.spark, folder))
+    """Take each new CSV export through to current reports, passing on only its changes."""
+    runs.run_csv_days(lake, folder)
 
 
 def rebuild(lake: Lakehouse, folder: str) -> None:
@@ -77,12 +77,12 @@ def build_gold(lake: Lakehouse) -> None:
 
 def refresh_gold(lake: Lakehouse) -> None:
     """Recompute and re-rank the leads that changed, with the result of a full rebuild."""
-    gold.refresh_gold(lake, *lake.silver.with_feed(lake.gold_marker.value()))
+    gold.follow_silver(lake)
 
 
 def merge_gold(lake: Lakehouse) -> None:
     """Upsert leads from Silver's new events alone. Run it once after each build-silver."""
-    gold.merge_gold(lake, lake.silver.feed.read(lake.gold_marker.value()))
+    gold.merge_gold(lake, lake.silver.feed.read(gold.next_merge_version(lake)))
 
 
 def flag_late_arrivals(lake: Lakehouse) -> None:
@@ -132,16 +132,54 @@ def publish_quarantine(lake: Lakehouse) -> None:
 
 def publish_lead_changes(lake: Lakehouse) -> None:
     """Extend the current table's change feed by one commit per new Silver commit."""
-    start = lake.lead_changes.next_version()
-    gold.publish_lead_changes(lake, lake.silver.read(start - 1), lake.silver.feed.read(start))
+    gold_feeds.publish_lead_changes(lake, *_silver_since(lake, lake.lead_changes))
+
+
+def publish_history_changes(lake: Lakehouse) -> None:
+    """Refresh Gold, and extend the change feed of both histories."""
+    gold.follow_silver(lake, rerank=False)
+    gold_feeds.publish_history_changes(lake, *_silver_since(lake, lake.history_changes))
+
+
+def publish_performance_changes(lake: Lakehouse) -> None:
+    """Refresh and re-rank Gold, and extend the change feed of the performance table."""
+    gold.follow_silver(lake)
+    gold_feeds.publish_performance_changes(lake, *_silver_since(lake, lake.performance_changes))
+
+
+def publish_kpi_changes(lake: Lakehouse) -> None:
+    """Bring revenue and the status summary up to date, and extend the feed of the table kpis."""
+    gold.follow_silver(lake, rerank=False)
+    gold_feeds.publish_kpi_changes(lake, *_silver_since(lake, lake.kpis.feed))
+    if lake.status_summary.position() < lake.gold_marker.value():
+        reports.publish_status_summary(lake)
+
+
+def merge_leads(lake: Lakehouse) -> None:
+    """Merge the leads that differ only in case, spacing or leading zeros, in Silver and Gold."""
+    corrections.merge_split_leads(lake)
+
+
+def revert_commit(lake: Lakehouse, version: int) -> None:
+    """Undo one Silver commit with a new one; lines changed since go to revert_conflicts."""
+    corrections.revert_commit(lake, version)
+
+
+def repair_drift(lake: Lakehouse) -> None:
+    """Repair Silver and Gold from Bronze's live rows, listing the changes in drifted_leads."""
+    corrections.repair_drift(lake, lake.bronze.feed.read())
+
+
+def expire_changes(lake: Lakehouse, horizon: int) -> None:
+    """Condense Silver's feed up to a version to one change per line."""
+    lake.silver.feed.expire(horizon)
 
 
 def stream_workbooks(
     lake: Lakehouse, folder: str, every: str = "", files_per_batch: int = 0
 ) -> StreamingQuery:
     """Append each new workbook of a folder to the feed delivered_lines."""
-    files = workbooks.stream_workbooks(lake.spark, folder, files_per_batch)
-    return bronze_streams.append_workbooks(lake, files, every)
+    return bronze_streams.append_workbooks(lake, folder, every, files_per_batch)
 
 
 def stream_silver(
@@ -163,25 +201,25 @@ def stream_versioned_silver(
 def stream_current(lake: Lakehouse, every: str = "", files_per_batch: int = 0) -> StreamingQuery:
     """Keep the current lead table up to date from Silver's feed."""
     feed = lake.silver.feed.read_stream(files_per_batch)
-    return gold_streams.follow_current(lake, no_rows(lake.spark, LINE), feed, every)
+    return gold_streams.follow_current(lake, _silver_at_horizon(lake), feed, every)
 
 
 def stream_workload(lake: Lakehouse, every: str = "", files_per_batch: int = 0) -> StreamingQuery:
     """Keep the leads, calls and chats per agent and status up to date."""
     feed = lake.silver.feed.read_stream(files_per_batch)
-    return gold_streams.follow_workload(lake, no_rows(lake.spark, LINE), feed, every)
+    return gold_streams.follow_workload(lake, _silver_at_horizon(lake), feed, every)
 
 
 def stream_revenue(lake: Lakehouse, every: str = "", files_per_batch: int = 0) -> StreamingQuery:
     """Keep daily revenue per country up to date."""
     feed = lake.silver.feed.read_stream(files_per_batch)
-    return gold_streams.follow_revenue(lake, no_rows(lake.spark, LINE), feed, every)
+    return gold_streams.follow_revenue(lake, _silver_at_horizon(lake), feed, every)
 
 
 def stream_sla_alerts(lake: Lakehouse, every: str = "", files_per_batch: int = 0) -> StreamingQuery:
     """Raise SLA alerts, and withdraw those that later changes disprove."""
     feed = lake.silver.feed.read_stream(files_per_batch)
-    return gold_streams.follow_sla_alerts(lake, no_rows(lake.spark, LINE), feed, every)
+    return gold_streams.follow_sla_alerts(lake, _silver_at_horizon(lake), feed, every)
 
 
 def stream_activity(lake: Lakehouse, every: str = "", files_per_batch: int = 0) -> StreamingQuery:
@@ -246,20 +284,34 @@ def show(lake: Lakehouse, table: str) -> None:
 
 def locate(lake: Lakehouse, table: str) -> None:
     """Print the Parquet folders that hold a table now, for other tools to read."""
-    print(*_store(lake, table, Table).locations(), sep="\n")
+    stored = _store(lake, table, Table)
+    if not stored.is_plain():
+        raise SystemExit(f"{table} has patches that other tools cannot apply; use compact")
+    print(*stored.locations(), sep="\n")
 
 
 def compact(lake: Lakehouse, table: str) -> None:
-    """Fold the commits of bronze or silver into one Parquet folder, and print that."""
-    print(*_store(lake, table, TrackedTable).compact().locations(), sep="\n")
+    """Fold a table's commits or patches into plain Parquet, and print where that is."""
+    print(*_store(lake, table, Table | TrackedTable).compact().locations(), sep="\n")
 
 
 def superseded(lake: Lakehouse) -> None:
-    """Print the folders of earlier table states, which a retention policy may expire."""
+    """Print the folders of earlier table states and expired commits, which may be removed."""
     for path in lake.superseded():
         print(path)
 
 
+def _silver_since(lake: Lakehouse, feed: ChangeFeed) -> tuple[DataFrame, DataFrame]:
+    """Silver as far as ``feed`` has followed it, and its later commits."""
+    start = feed.next_version()
+    return lake.silver.read(start - 1), lake.silver.feed.read(start)
+
+
+def _silver_at_horizon(lake: Lakehouse) -> DataFrame:
+    """What a stream starts from: the lines of the expired commits, so usually none."""
+    return lake.silver.read(lake.silver.feed.horizon())
+
+
 def _store(lake: Lakehouse, table: str, kind: type = object):
     stores = {name: store for name, store in lake.stores().items() if isinstance(store, kind)}
     if table not in stores:

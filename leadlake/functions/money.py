@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from leadlake.schemas import MONEY
+
 PRICE = DecimalType(18, 4)
-MONEY = DecimalType(38, 4)
 
 
 def line_revenue() -> Column:

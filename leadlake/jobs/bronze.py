@@ -4,13 +4,15 @@ import logging
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import read_changes, replay
 from leadlake.operators.cleaning import as_text, normalize_names
-from leadlake.schemas import LINE_COLUMNS
+from leadlake.schemas import LINE_COLUMNS, RAW_LINE
 from leadlake.sources import workbooks
-from leadlake.sources.exports import read_exports
+from leadlake.sources.exports import malformed, read_exports, well_formed
+from leadlake.sources.folders import Folder
 from leadlake.sources.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -31,7 +33,30 @@ def ingest_workbooks(
 
 def land_exports(lake: Lakehouse, folder: str) -> None:
     """Store all CSV exports under ``folder`` as one table, each row with its ``export_date``."""
-    lake.landed_exports.write(read_exports(lake.spark, folder))
+    with cached(read_exports(lake.spark, folder)) as exported:
+        _report_malformed(lake, exported, folder)
+        lake.landed_exports.write(well_formed(exported))
+
+
+def load_csv_export(lake: Lakehouse, folder: str, day: date) -> None:
+    """Replace Bronze with the CSV files in ``folder``. Headers alone empty it.
+
+    A folder without even a header has not been delivered yet, and is refused.
+    """
+    files = Folder(lake.spark, folder).files()
+    if not any(file.size and not file.is_hidden for file in files):
+        raise FileNotFoundError(f"the export in {folder} has not even a header")
+    rows = read_exports(lake.spark, folder, RAW_LINE)
+    with cached(rows.withColumn("export_date", F.lit(day))) as exported:
+        _report_malformed(lake, exported, folder)
+        load_export(lake, well_formed(exported), day)
+
+
+def _report_malformed(lake: Lakehouse, exported: DataFrame, folder: str) -> None:
+    """Keep the rows with a wrong number of fields, in place of any earlier ones of their day."""
+    if count := malformed(exported).count():
+        lake.malformed_rows.upsert(malformed(exported))
+        log.warning("%d rows in %s were set aside; see the table malformed_rows", count, folder)
 
 
 def last_export(lake: Lakehouse) -> date:

@@ -1,57 +1,63 @@
 """Building and refreshing the current lead table and both histories.
 
-The tables are written separately and the marker last. Each write replaces whole leads with rows
-computed from Silver alone, so after a stop the same run can simply be made again.
+The tables are written separately and the marker last. Each write makes whole leads match what
+Silver alone gives for them, so after a stop the same run can simply be made again. A refresh reads
+only the files that can hold the changed leads, and writes only the rows that change.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadlake.jobs.progress import pending_commits
 from leadlake.jobs.reports import publish_performance
 from leadlake.lakehouse import Lakehouse
-from leadlake.operators.changes import apply_changes, read_changes, upserts_only
-from leadlake.operators.merge import measured, replace_keys, rows_with_keys, upsert
+from leadlake.operators.changes import upserts_only
+from leadlake.operators.merge import Touched, measured
 from leadlake.plans import gold
-from leadlake.schemas import CHANGE_TYPE, COMMITTED_AT, LINE_KEY, VERSION
+from leadlake.schemas import CHANGE_TYPE, VERSION
+from leadlake.session import run_together
+from leadlake.sources.histories import HistoryTable
 from leadlake.sources.scratch import cached
-from leadlake.sources.tables import Table, write_tables
+from leadlake.sources.tables import Table
 
 
 @contextmanager
-def _lead_tables(
+def both_histories(
     lake: Lakehouse, events: DataFrame, ties: Sequence[str] = ()
-) -> Iterator[dict[Table, DataFrame]]:
-    """What ``events`` alone give for the three lead tables. Both histories share one sort."""
+) -> Iterator[dict[HistoryTable, DataFrame]]:
+    """What ``events`` alone give for the two histories, which share one sort."""
     with cached(gold.event_intervals(events, ties)) as intervals:
-        yield {
-            lake.lead_current: gold.current_leads(events, ties),
-            lake.status_history: gold.lead_history(intervals, gold.STATUS),
-            lake.agent_history: gold.lead_history(intervals, gold.AGENT),
-        }
+        specs = gold.STATUS, gold.AGENT
+        yield {lake.history(spec): gold.lead_history(intervals, spec) for spec in specs}
 
 
 def build_gold(lake: Lakehouse, lines: DataFrame) -> None:
     """Rebuild the current table and both histories from all Silver ``lines``."""
-    with _lead_tables(lake, gold.lead_events(lines)) as contents:
-        write_tables(contents)
+    events = gold.lead_events(lines)
+    with both_histories(lake, events) as histories:
+        writes = [partial(table.rebuild, rows) for table, rows in histories.items()]
+        writes.append(partial(lake.lead_current.write, gold.current_leads(events)))
+        run_together(lake.spark, *writes)
 
 
-@contextmanager
-def refreshed_tables(
-    lake: Lakehouse, lines: DataFrame, changes: DataFrame
-) -> Iterator[dict[Table, DataFrame]]:
-    """The three lead tables with the leads of ``changes`` recomputed from ``lines``."""
-    narrow = lines.select(*gold.EVENT_INPUTS)
+def refresh_leads(tables: Sequence[Table], lines: DataFrame, changes: DataFrame) -> None:
+    """Recompute the leads of ``changes`` from ``lines`` in some of the three lead ``tables``."""
     with (
         measured(gold.touched_leads(changes)) as leads,
-        cached(rows_with_keys(narrow, leads, on=["InvoiceNo"])) as their_lines,
-        _lead_tables(lake, gold.lead_events(their_lines)) as fresh,
+        cached(leads.rows_of(lines.select(*gold.EVENT_INPUTS), on=["InvoiceNo"])) as their_lines,
     ):
-        yield {table: replace_keys(table.read(), leads, rows) for table, rows in fresh.items()}
+        writes = [partial(_refresh_table, table, leads, their_lines) for table in tables]
+        run_together(lines.sparkSession, *writes)
+
+
+def _refresh_table(table: Table, leads: Touched, lines: DataFrame) -> None:
+    if isinstance(table, HistoryTable):
+        table.refresh(leads, gold.history_events(lines, table.spec))
+    else:
+        table.replace(leads.keys, gold.current_leads(gold.lead_events(lines)))
 
 
 def refresh_gold(
@@ -60,59 +66,48 @@ def refresh_gold(
     """Recompute the leads that changed since the marker, with the result of a full rebuild.
 
     ``lines`` is Silver after the last commit of ``silver_feed``. A lead that has lost all its lines
-    disappears. Ranks are global, so with ``rerank`` the whole performance table is rewritten.
+    disappears. Ranks are global, so with ``rerank`` the performance table is rewritten whenever it
+    is behind, even if an earlier run has done the rest.
     """
-    pending = pending_commits(silver_feed, lake.gold_marker.value())
-    if pending is None:
-        return
-    if lake.lead_current.exists() and lake.status_history.exists() and lake.agent_history.exists():
-        with refreshed_tables(lake, lines, pending.changes) as contents:
-            write_tables(contents)
-    else:
-        build_gold(lake, lines)
-    if rerank:
-        publish_performance(lake)
-    lake.gold_marker.advance(pending.next_version)
+    reached = lake.gold_marker.value()
+    if pending := pending_commits(silver_feed, reached):
+        reached = pending.next_version
+        tables = lake.lead_current, lake.status_history, lake.agent_history
+        if all(table.exists() for table in tables):
+            refresh_leads(tables, lines, pending.changes)
+        else:
+            build_gold(lake, lines)
+    if rerank and lake.performance.position() < reached:
+        publish_performance(lake, reached)
+    if pending:
+        lake.gold_marker.advance(reached)
+
+
+def follow_silver(lake: Lakehouse, rerank: bool = True) -> None:
+    """``refresh_gold`` from the lakehouse's own Silver."""
+    refresh_gold(lake, *lake.silver.with_feed(lake.gold_marker.value()), rerank)
+
+
+def next_merge_version(lake: Lakehouse) -> int:
+    """The first Silver commit that neither a merge nor a refresh has taken in."""
+    return max(lake.merge_marker.value(), lake.gold_marker.value())
 
 
 def merge_gold(lake: Lakehouse, silver_feed: DataFrame) -> None:
-    """Merge the inserts and updates since the marker into Gold, without reading Silver itself.
+    """Merge the new inserts and updates into Gold, without reading Silver itself.
 
     A lead with new events is described by those events only, in its totals and histories alike,
     and deletes are ignored. That suits a single commit that resends whole leads, as
-    ``build_silver`` makes; for any other feed, use ``refresh_gold``.
+    ``build_silver`` makes. The merge has a marker of its own, so after any other feed
+    ``refresh_gold`` still finds these commits pending, and puts their leads right.
     """
-    pending = pending_commits(silver_feed, lake.gold_marker.value())
+    pending = pending_commits(silver_feed, next_merge_version(lake))
     if pending is None:
         return
-    events = gold.lead_events(upserts_only(pending.changes))
-    with (
-        measured(events.select("LeadID")) as leads,
-        _lead_tables(lake, events, ties=[VERSION, CHANGE_TYPE]) as fresh,
-    ):
-        current = upsert(lake.lead_current.read(), fresh.pop(lake.lead_current), ["LeadID"])
-        merged = {table: replace_keys(table.read(), leads, rows) for table, rows in fresh.items()}
-        write_tables({lake.lead_current: current, **merged})
-    lake.gold_marker.advance(pending.next_version)
-
-
-def publish_lead_changes(
-    lake: Lakehouse, initial_lines: DataFrame, silver_feed: DataFrame, commits_per_pass: int = 32
-) -> None:
-    """Extend the current table's change feed by one commit for each new Silver commit.
-
-    ``initial_lines`` is Silver before the first commit of ``silver_feed``. A long backlog is
-    worked off in passes, which bounds the work per lead. Only the list of commits is collected.
-    """
-    start = lake.lead_changes.next_version()
-    unpublished = read_changes(silver_feed, start)
-    commits = sorted(unpublished.groupBy(VERSION).agg(F.max(COMMITTED_AT).cast("string")).collect())
-    for offset in range(0, len(commits), commits_per_pass):
-        versions, times = map(list, zip(*commits[offset : offset + commits_per_pass]))
-        lines = initial_lines.select(*gold.EVENT_INPUTS)
-        if start or offset:
-            lines = apply_changes(lines, read_changes(silver_feed, 0, versions[0] - 1), LINE_KEY)
-        changes = gold.lead_changes(lines, read_changes(silver_feed, versions[0], versions[-1]))
-        time_of = F.map_from_arrays(F.lit(versions).cast("array<bigint>"), F.lit(times))
-        committed_at = time_of[F.col(VERSION)].cast("timestamp_ntz")
-        lake.lead_changes.append(changes.withColumn(COMMITTED_AT, committed_at))
+    events, ties = gold.lead_events(upserts_only(pending.changes)), [VERSION, CHANGE_TYPE]
+    with measured(events.select("LeadID")) as leads, both_histories(lake, events, ties) as fresh:
+        writes = [partial(lake.lead_current.upsert, gold.current_leads(events, ties))]
+        for table, rows in fresh.items():
+            writes.append(partial(table.replace, leads.rows_of(table.read()), rows))
+        run_together(lake.spark, *writes)
+    lake.merge_marker.advance(pending.next_version)

@@ -6,35 +6,29 @@ from pyspark.sql import DataFrame
 
 from leadlake.jobs.reports import publish_performance
 from leadlake.lakehouse import Lakehouse
-from leadlake.operators.history import History, absorb_late, mark_latest
+from leadlake.operators.history import History
 from leadlake.plans.gold import AGENT, STATUS, history_events, last_deliveries
 from leadlake.session import run_together
 from leadlake.sources.scratch import cached
 
 
-def _reflag(lake: Lakehouse, spec: History, *flags: str) -> None:
-    table = lake.history(spec)
-    table.write(mark_latest(table.read(), spec, flags))
-
-
 def flag_late_arrivals(lake: Lakehouse) -> None:
     """Move each history's last-row flag to the lead's newest row. Nothing else is changed."""
-    repairs = [partial(_reflag, lake, spec, spec.last_flag) for spec in (STATUS, AGENT)]
+    repairs = [partial(lake.history(spec).reflag, [spec.last_flag]) for spec in (STATUS, AGENT)]
     run_together(lake.spark, *repairs)
 
 
 def refine_gold(lake: Lakehouse) -> None:
     """Leave exactly one current row per lead on every flag, and publish the performance table."""
     lake.gold_marker.advance(0)
-    repairs = [partial(_reflag, lake, spec, *spec.flags) for spec in (STATUS, AGENT)]
+    repairs = [partial(lake.history(spec).reflag, spec.flags) for spec in (STATUS, AGENT)]
     run_together(lake.spark, *repairs, partial(publish_performance, lake))
 
 
 def restitch_history(lake: Lakehouse, late_lines: DataFrame, spec: History) -> None:
     """Place late and corrected lines in one stored history, repairing its ends and flags."""
-    table = lake.history(spec)
     with cached(history_events(last_deliveries(late_lines, spec), spec)) as events:
-        table.write(absorb_late(table.read(), spec, events))
+        lake.history(spec).absorb(events)
 
 
 def absorb_late_lines(lake: Lakehouse, late_lines: DataFrame) -> None:

@@ -1,4 +1,7 @@
-"""Publishing the tables that are derived afresh from a stored layer."""
+"""Publishing the tables that are derived afresh from a stored layer.
+
+The daily reports record Gold's marker as their position, which tells when they have fallen behind.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -8,26 +11,41 @@ from leadlake.plans.estimates import daily_lead_sketches
 from leadlake.plans.quality import quarantined_rows
 from leadlake.plans.revenue import revenue_rollup
 from leadlake.plans.sla import sla_breaches
+from leadlake.session import run_together
+
+
+def publish_daily_reports(lake: Lakehouse) -> None:
+    """Rewrite those of the ranks, breaches, revenue and status summary that are behind Gold."""
+    publishers = {
+        lake.performance: lambda: publish_performance(lake),
+        lake.sla: lambda: publish_sla(lake),
+        lake.revenue: lambda: publish_revenue(lake, lake.silver.read()),
+        lake.status_summary: lambda: publish_status_summary(lake),
+    }
+    reached = lake.gold_marker.value()
+    if due := [publish for table, publish in publishers.items() if table.position() < reached]:
+        run_together(lake.spark, *due)
 
 
-def publish_performance(lake: Lakehouse) -> None:
-    """Rank the stored current table by engagement."""
-    lake.performance.write(lead_performance(lake.lead_current.read()))
+def publish_performance(lake: Lakehouse, position: int | None = None) -> None:
+    """Rank the stored current table by engagement. A refresh names the marker it will store."""
+    ranked = lead_performance(lake.lead_current.read())
+    lake.performance.write(ranked, position or lake.gold_marker.value())
 
 
 def publish_sla(lake: Lakehouse) -> None:
     """Mark the breaches in the stored agent history."""
-    lake.sla.write(sla_breaches(lake.agent_history.read()))
+    lake.sla.write(sla_breaches(lake.agent_history.read()), lake.gold_marker.value())
 
 
 def publish_status_summary(lake: Lakehouse) -> None:
     """Sum up the stored current table by status."""
-    lake.status_summary.write(status_summary(lake.lead_current.read()))
+    lake.status_summary.write(status_summary(lake.lead_current.read()), lake.gold_marker.value())
 
 
 def publish_revenue(lake: Lakehouse, lines: DataFrame) -> None:
     """Roll up Silver's revenue by country, month and status."""
-    lake.revenue.write(revenue_rollup(lines))
+    lake.revenue.write(revenue_rollup(lines), lake.gold_marker.value())
 
 
 def publish_daily_sketches(lake: Lakehouse, lines: DataFrame) -> None:

@@ -1,43 +1,65 @@
-"""Whole runs through Bronze, Silver and Gold. A stage that fails stops the later ones."""
+"""Whole runs through Bronze, Silver and Gold. A stage that fails stops the later ones.
+
+A daily export replaces Bronze, and only what changed flows on. Each stage has its own marker, so a
+repeated or restarted run does just what is missing, and never opens an earlier export.
+"""
+
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.jobs.bronze import ingest_workbooks, last_export, load_export
-from leadlake.jobs.gold import build_gold, refresh_gold
+from leadlake.jobs.bronze import ingest_workbooks, last_export, load_csv_export, load_export
+from leadlake.jobs.gold import build_gold, follow_silver
 from leadlake.jobs.repairs import refine_gold
-from leadlake.jobs.reports import publish_sla
+from leadlake.jobs.reports import publish_daily_reports, publish_sla
 from leadlake.jobs.silver import sync_silver
 from leadlake.lakehouse import Lakehouse
 from leadlake.plans.silver import silver_from_rows
+from leadlake.sources.exports import export_folders
 
 
-def catch_up(lake: Lakehouse) -> None:
-    """Pass whatever has changed in Bronze on to Silver, and from there to Gold."""
+def catch_up(lake: Lakehouse, reports: bool = False) -> None:
+    """Pass whatever has changed in Bronze on to Silver, to Gold and perhaps to the ``reports``."""
     sync_silver(lake)
-    refresh_gold(lake, *lake.silver.with_feed(lake.gold_marker.value()), rerank=False)
-
+    follow_silver(lake, rerank=False)
+    if reports:
+        publish_daily_reports(lake)
 
-def run_days(lake: Lakehouse, exports: DataFrame) -> None:
-    """Take each new daily export through Bronze, Silver and Gold, oldest first.
 
-    An export replaces Bronze, and only what changed flows on. Each stage has its own marker, so a
-    repeated or restarted run does just what is missing, and never opens an earlier export.
-    """
-    catch_up(lake)
+def run_days(
+    lake: Lakehouse,
+    exports: DataFrame,
+    reports: bool = False,
+    after_day: Callable[[date], None] = lambda day: None,
+) -> None:
+    """Run each new ``export_date`` of a table, oldest first; with ``reports``, through to those."""
+    catch_up(lake, reports)
     export_date = F.col("export_date")
     new_exports = exports.where(export_date > last_export(lake).isoformat())
     for (day,) in sorted(new_exports.select(export_date).distinct().collect()):
         load_export(lake, exports.where(export_date == day), day)
-        catch_up(lake)
+        catch_up(lake, reports)
+        after_day(day)
+
+
+def run_csv_days(lake: Lakehouse, folder: str) -> None:
+    """Run each new CSV export under ``folder``, oldest first, then publish the reports once."""
+    catch_up(lake)
+    for day, export in export_folders(lake.spark, folder).items():
+        if day > last_export(lake):
+            load_csv_export(lake, export, day)
+            catch_up(lake)
+    publish_daily_reports(lake)
 
 
 def rebuild_all(lake: Lakehouse, workbook_folder: str) -> None:
     """Rebuild every layer from a folder of workbooks, through to ranks and SLA breaches."""
     ingest_workbooks(lake, workbook_folder)
-    lake.silver.overwrite(silver_from_rows(lake.bronze.read()))
+    lake.silver.overwrite(silver_from_rows(lake.bronze.read(), lake.date_formats))
     lake.silver_marker.advance(lake.bronze.feed.next_version())
     build_gold(lake, lake.silver.read())
+    lake.gold_marker.advance(lake.silver.feed.next_version())
     refine_gold(lake)
     publish_sla(lake)
-    lake.gold_marker.advance(lake.silver.feed.next_version())

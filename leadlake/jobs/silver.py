@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame
 from leadlake.jobs.progress import pending_commits
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import (
-    apply_changes,
     balance_entries,
     net_copies,
     read_changes,
     require_unambiguous,
+    standing_changes,
 )
 from leadlake.operators.cleaning import require_keys
-from leadlake.operators.merge import measured, rows_with_keys
+from leadlake.operators.merge import measured
 from leadlake.plans.silver import silver_from_balance, silver_from_feed, silver_from_rows
 from leadlake.schemas import LINE_KEY
 from leadlake.sources.tables import Table
@@ -23,7 +23,7 @@ def build_silver(lake: Lakehouse, bronze_feed: DataFrame) -> None:
 
     The commit resends every line, changed or not, which is what ``merge_gold`` relies on.
     """
-    lake.silver.reload(silver_from_feed(read_changes(bronze_feed, 0)))
+    lake.silver.reload(silver_from_feed(read_changes(bronze_feed, 0), lake.date_formats))
 
 
 def refresh_silver(lake: Lakehouse, bronze_feed: DataFrame) -> None:
@@ -52,11 +52,11 @@ def book_changes(balance: Table, changes: DataFrame, position: int) -> None:
 def reselect_lines(lake: Lakehouse, balance: Table, changes: DataFrame) -> None:
     """Choose anew, from the balance, the Silver line of each key that ``changes`` touch."""
     if not lake.silver.exists():
-        lake.silver.overwrite(silver_from_balance(net_copies(balance.read())))
+        lake.silver.overwrite(silver_from_balance(net_copies(balance.read()), lake.date_formats))
         return
     with measured(changes.select(*LINE_KEY)) as touched:
-        rivals = net_copies(rows_with_keys(balance.read(), touched))
-        lake.silver.replace(touched, silver_from_balance(rivals))
+        rivals = net_copies(touched.rows_of(balance.read()))
+        lake.silver.replace(touched, silver_from_balance(rivals, lake.date_formats))
 
 
 def sync_silver(lake: Lakehouse) -> None:
@@ -70,10 +70,11 @@ def sync_silver(lake: Lakehouse) -> None:
     if pending is None:
         return
     if start == 0:
-        lake.silver.overwrite(silver_from_rows(raw_rows))
+        lake.silver.overwrite(silver_from_rows(raw_rows, lake.date_formats))
     else:
         with measured(pending.changes.select(*LINE_KEY)) as touched:
-            lake.silver.replace(touched, silver_from_rows(rows_with_keys(raw_rows, touched)))
+            lines = silver_from_rows(touched.rows_of(raw_rows), lake.date_formats)
+            lake.silver.replace(touched, lines)
     lake.silver_marker.advance(pending.next_version)
 
 
@@ -85,4 +86,4 @@ def mirror_silver(lake: Lakehouse, silver_feed: DataFrame) -> None:
     mirror = lake.silver_mirror
     if pending := pending_commits(silver_feed, mirror.position()):
         require_unambiguous(pending.changes, LINE_KEY)
-        mirror.write(apply_changes(mirror.read(), pending.changes, LINE_KEY), pending.next_version)
+        mirror.patch(standing_changes(pending.changes, LINE_KEY), pending.next_version)

@@ -1,5 +1,7 @@
 """Where everything is stored under one root folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from leadlake import schemas
@@ -7,14 +9,19 @@ from leadlake.operators.history import History
 from leadlake.plans.gold import AGENT, STATUS
 from leadlake.sources.feeds import ChangeFeed, TrackedTable
 from leadlake.sources.folders import Folder
+from leadlake.sources.histories import HistoryTable
 from leadlake.sources.tables import Marker, Table
 
 
 class Lakehouse:
-    """The tables, feeds and markers of one deployment. It keeps no state outside ``root``."""
+    """The tables, feeds and markers of one deployment. It keeps no state outside ``root``.
+
+    ``date_formats`` are Spark patterns that every Silver job tries on a date that is not ISO.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, date_formats: Sequence[str] = ()):
         self.spark = spark
+        self.date_formats = tuple(date_formats)
         self.root = root.rstrip("/")
         bronze, silver, gold = (f"{self.root}/{layer}" for layer in ("bronze", "silver", "gold"))
 
@@ -23,24 +30,42 @@ class Lakehouse:
         self.delivered_lines = ChangeFeed(spark, f"{bronze}/delivered", schemas.DELIVERED_LINE)
         self.rejected_deliveries = Table(spark, f"{bronze}/undelivered", schemas.REJECTED_FILE)
         self.landed_exports = Table(spark, f"{bronze}/landed_exports", schemas.EXPORTED_LINE)
+        self.malformed_rows = Table(
+            spark, f"{bronze}/malformed_rows", schemas.MALFORMED_LINE, ["export_date"]
+        )
         self.restored_bronze = Table(spark, f"{bronze}/restored", schemas.RAW_LINE)
         self.export_marker = Marker(spark, f"{bronze}/last_export")
 
         self.silver = TrackedTable(spark, f"{silver}/lines", schemas.LINE, schemas.LINE_KEY)
-        self.silver_mirror = Table(spark, f"{silver}/mirror", schemas.LINE)
+        self.silver_mirror = Table(spark, f"{silver}/mirror", schemas.LINE, schemas.LINE_KEY)
         self.versioned_silver = TrackedTable(
             spark, f"{silver}/versioned", schemas.VERSIONED_LINE, schemas.LINE_KEY
         )
-        self.bronze_balance = Table(spark, f"{silver}/bronze_balance", schemas.RAW_BALANCE)
+        self.bronze_balance = Table(
+            spark, f"{silver}/bronze_balance", schemas.RAW_BALANCE, schemas.LINE_KEY
+        )
         self.distinct_lines = ChangeFeed(spark, f"{silver}/distinct_lines", schemas.LATE_LINE)
         self.quarantine = Table(spark, f"{silver}/quarantine")
+        self.lead_aliases = Table(spark, f"{silver}/aliases", schemas.LEAD_ALIAS, ["InvoiceNo"])
+        self.reverted_lines = Table(spark, f"{silver}/reverted_lines")
+        self.revert_conflicts = Table(spark, f"{silver}/revert_conflicts")
         self.silver_marker = Marker(spark, f"{silver}/next_bronze_version")
 
-        self.lead_current = Table(spark, f"{gold}/lead_current", schemas.LEAD_CURRENT)
+        self.lead_current = Table(spark, f"{gold}/lead_current", schemas.LEAD_CURRENT, ["LeadID"])
         self.lead_changes = ChangeFeed(spark, f"{gold}/lead_changes", schemas.LEAD_CURRENT)
-        self.status_history = Table(spark, f"{gold}/status_history", schemas.STATUS_HISTORY)
-        self.agent_history = Table(spark, f"{gold}/agent_history", schemas.AGENT_HISTORY)
+        self.status_history = HistoryTable(
+            spark, f"{gold}/status_history", schemas.STATUS_HISTORY, STATUS
+        )
+        self.agent_history = HistoryTable(
+            spark, f"{gold}/agent_history", schemas.AGENT_HISTORY, AGENT
+        )
+        self.history_changes = ChangeFeed(spark, f"{gold}/history_changes", schemas.HISTORY_ROW)
         self.performance = Table(spark, f"{gold}/performance")
+        self.performance_changes = ChangeFeed(
+            spark, f"{gold}/performance_changes", schemas.PERFORMANCE
+        )
+        self.kpis = TrackedTable(spark, f"{gold}/kpis", schemas.KPI, schemas.KPI_GROUP.names)
+        self.drifted_leads = Table(spark, f"{gold}/drifted_leads")
         self.sla = Table(spark, f"{gold}/sla")
         self.sla_alerts = TrackedTable(
             spark, f"{gold}/sla_alerts", schemas.SLA_ALERT, ["LeadID", "EventSeq"]
@@ -50,9 +75,12 @@ class Lakehouse:
         self.status_summary = Table(spark, f"{gold}/status_summary")
         self.agent_workload = Table(spark, f"{gold}/agent_workload")
         self.agent_activity = Table(spark, f"{gold}/agent_activity", schemas.AGENT_ACTIVITY)
-        self.lead_sessions = Table(spark, f"{gold}/lead_sessions", schemas.LEAD_SESSION)
+        self.lead_sessions = Table(
+            spark, f"{gold}/lead_sessions", schemas.LEAD_SESSION, ["LeadID"]
+        )
         self.daily_sketches = Table(spark, f"{gold}/daily_sketches")
         self.gold_marker = Marker(spark, f"{gold}/next_silver_version")
+        self.merge_marker = Marker(spark, f"{gold}/next_merged_version")
 
     def stream_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint and its working tables."""
@@ -63,13 +91,13 @@ class Lakehouse:
         kinds = Table, TrackedTable, ChangeFeed
         return {name: store for name, store in vars(self).items() if isinstance(store, kinds)}
 
-    def history(self, spec: History) -> Table:
+    def history(self, spec: History) -> HistoryTable:
         """The stored history with the layout ``spec``."""
         return {STATUS: self.status_history, AGENT: self.agent_history}[spec]
 
     def superseded(self) -> list[str]:
         """The folders of all table states that have been replaced, the streams' own included."""
-        tables = [store for store in self.stores().values() if not isinstance(store, ChangeFeed)]
+        tables = list(self.stores().values())
         for stream in Folder(self.spark, f"{self.root}/streams").names():
             folder = Folder(self.spark, self.stream_folder(stream))
             tables += [Table(self.spark, folder / name) for name in folder.names()]

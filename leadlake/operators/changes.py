@@ -27,6 +27,9 @@ from leadlake.schemas import (
 )
 
 ADDED_IN = "_added_in"
+# The version of a table's state before its first commit.
+BEFORE_COMMITS = -1
+_NEXT_VERSION = "_next_version"
 
 
 def row_columns(feed: DataFrame) -> list[str]:
@@ -121,6 +124,24 @@ def capture_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ()) ->
     return pairs.select(change_images(F.col("old"), F.col("new"))).select("row.*", CHANGE_TYPE)
 
 
+def corrections(stored: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An insert of the ``right`` row, or else a delete, for each key that is not stored so.
+
+    Keys are unique in ``right``, but ``stored`` may be dirty and hold one several times.
+    """
+    row = F.struct(*right.columns)
+    sides = stored.select(*keys, row.alias("_old")).unionByName(
+        right.select(*keys, row.alias("_new")), allowMissingColumns=True
+    )
+    old, new = F.max("_old"), F.max("_new")
+    compared = sides.groupBy(*keys).agg(
+        F.coalesce(new, old).alias("_row"),
+        F.when(new.isNull(), DELETE).otherwise(INSERT).alias(CHANGE_TYPE),
+        (old.eqNullSafe(new) & (F.count("_old") == 1)).alias("_agree"),
+    )
+    return compared.where(~F.col("_agree")).select("_row.*", CHANGE_TYPE)
+
+
 def _net_changes(signed: DataFrame) -> DataFrame:
     """Total the signed ``COPIES`` of equal rows into inserts and deletes."""
     columns = [name for name in signed.columns if name != COPIES]
@@ -187,6 +208,19 @@ def apply_changes(target: DataFrame, feed: DataFrame, keys: Sequence[str] = ())
     return replace_keys(target, feed.select(*keys), changed)
 
 
+def overlay(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` under versioned ``patches``: the newest one that names a key has all its rows.
+
+    Unlike ``apply_changes``, this can leave several rows under one key.
+    """
+    names = [f"_patched_{name}" for name in keys]
+    newest = patches.groupBy(*keys).agg(F.max(VERSION)).toDF(*names, "_newest")
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in zip(keys, names)]
+    is_older = ~F.col(VERSION).eqNullSafe(F.col("_newest"))
+    candidates = preceded_by(rows, upserts_only(patches))
+    return candidates.join(newest, [*same_key, is_older], "left_anti").select(rows.columns)
+
+
 def squash_commits(target: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One commit with the fewest changes that do to ``target`` what all of ``feed`` does.
 
@@ -218,6 +252,37 @@ def row_versions(initial: DataFrame, feed: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
+def snapshots_at(states: DataFrame, versions: Column) -> DataFrame:
+    """Each of the ``row_versions`` once for each of the ascending ``versions`` at which it holds.
+
+    The state before the first of them is included, under the version ``BEFORE_COMMITS``.
+    """
+    since = F.array_prepend(versions, BEFORE_COMMITS)
+    steps = F.zip_with(
+        since, versions, lambda own, after: F.struct(own.alias(VERSION), after.alias(_NEXT_VERSION))
+    )
+    opened, closed, at = F.col("valid_from_version"), F.col("valid_to_version"), F.col(VERSION)
+    holds = (opened.isNull() | (opened <= at)) & (closed.isNull() | (at < closed))
+    return states.select("*", F.inline(steps)).where(holds).drop(opened, closed)
+
+
+def changes_between(snapshots: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The feed of the table ``columns``, which may have been added to its ``snapshots_at``."""
+    row, of_key = F.struct(*columns), Window.partitionBy(*keys).orderBy(VERSION)
+    was_there = F.lag(_NEXT_VERSION).over(of_key) == F.col(VERSION)
+    stays = F.lead(VERSION).over(of_key).eqNullSafe(F.col(_NEXT_VERSION))
+    linked = snapshots.withColumns(
+        {"_old": F.when(was_there, F.lag(row).over(of_key)), "_gone": F.when(~stays, row)}
+    )
+    arrival = F.struct(VERSION, "_old", row.alias("_new"))
+    departure = F.struct(
+        F.col(_NEXT_VERSION).alias(VERSION), F.col("_gone").alias("_old"), F.lit(None).alias("_new")
+    )
+    steps = linked.select(F.inline(F.array(arrival, departure)))
+    changes = steps.select(VERSION, change_images(F.col("_old"), F.col("_new")))
+    return changes.where(F.col(VERSION) > BEFORE_COMMITS).select("row.*", CHANGE_TYPE, VERSION)
+
+
 def balance_entries(feed: DataFrame) -> DataFrame:
     """The changes of a keyless feed as rows with signed ``COPIES`` and the version ``ADDED_IN``."""
     added_in = F.when(adds_row(), F.col(VERSION))

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.ordering import greatest_row, nulls_last
-from leadlake.operators.cleaning import deduplicate, require_keys
+from leadlake.operators.cleaning import require_keys
 from leadlake.operators.copies import COPIES, COPY_NO, count_copies, expand_copies
-from leadlake.operators.merge import replace_keys, rows_with_keys
 from leadlake.operators.sequences import following, in_order, last_before, previous, sum_before
 
 
@@ -29,6 +28,11 @@ class History:
         """The flag that marks a key's newest row."""
         return self.flags[-1]
 
+    @property
+    def identity(self) -> tuple[str, str]:
+        """The columns that name an event."""
+        return self.key, self.seq
+
     @property
     def event_order(self) -> tuple[str, str, str]:
         """The order of events when stored ends and flags are not trusted."""
@@ -95,25 +99,6 @@ def mark_latest(history: DataFrame, spec: History, flags: Sequence[str]) -> Data
     return expand_copies(counted).withColumns(dict.fromkeys(flags, flagged)).select(history.columns)
 
 
-def absorb_late(history: DataFrame, spec: History, late: DataFrame) -> DataFrame:
-    """Place late or corrected events in a history, and restitch the keys they belong to.
-
-    ``late`` holds the key, seq, start and value of each event once. It replaces the stored event
-    with the same key and seq, or adds one. Other keys keep their rows exactly as stored.
-    """
-    identity, columns = [spec.key, spec.seq], [spec.key, *spec.event_order]
-    touched = late.select(spec.key)
-    stored = history.select(*columns, F.lit(False).alias("_is_late"))
-    arrived = late.select(*columns, F.lit(True).alias("_is_late"))
-    candidates = rows_with_keys(stored, touched).unionByName(arrived)
-    events = deduplicate(candidates, identity, ["_is_late", spec.start, spec.value])
-    ordered = in_order(events, spec.key, [spec.start, spec.seq], like=stored.unionByName(arrived))
-    linked = ordered.with_columns(_next=following(spec.start)).rows()
-    after = F.col("_next")
-    stitched = linked.select(spec.layout(F.col(spec.start), after[spec.start], after.isNull()))
-    return replace_keys(history, touched, stitched)
-
-
 def consecutive_events(history: DataFrame, spec: History) -> DataFrame:
     """Each two neighbouring dated events of a key, repeats counting once.
 
@@ -141,7 +126,7 @@ def value_runs(history: DataFrame, spec: History) -> DataFrame:
     before = F.col("_before")
     opens_run = (before.isNull() | ~before[spec.value].eqNullSafe(F.col(spec.value))).cast("long")
     numbered = (
-        in_order(count_copies(events), spec.key, spec.event_order, like=events)
+        in_order(count_copies(events), spec.key, spec.event_order, like=events, chained=True)
         .with_columns(_before=previous(spec.value), _next=following(spec.start))
         .with_columns(_opened=sum_before(opens_run), run_no=F.col("_opened") + opens_run)
         .rows()

@@ -5,8 +5,13 @@ broadcasts the keys when they are below its size threshold, and the stored table
 scan to write without a shuffle. Beyond it, adaptive execution splits the partition of a hot key.
 """
 
+import operator
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +19,55 @@ from pyspark.sql import functions as F
 from leadlake.functions.ordering import least_row
 from leadlake.sources.scratch import cached
 
+# Up to this many keys are fetched to choose their ranges. More are covered by a single range.
+_LISTED_KEYS = 1024
+_MAX_RANGES = 32
+
+
+@dataclass(frozen=True)
+class Touched:
+    """The keys that a change touches, and ranges of their first column that hold all but null.
+
+    A join tells a scan nothing. The ranges are pushed into it, so that a table which is stored in
+    key order is only read where the keys can be.
+    """
+
+    keys: DataFrame
+    ranges: Sequence[tuple[str, str]] | None = None
+
+    def near(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` is null or within the ranges."""
+        if self.ranges is None:
+            return rows
+        inside = [F.col(column).between(*ends) for ends in self.ranges]
+        return rows.where(reduce(operator.or_, inside, F.col(column).isNull()))
+
+    def rows_of(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """``rows_with_keys``, behind the filter on the ranges."""
+        return rows_with_keys(self.near(rows, (on or self.keys.columns)[0]), self.keys, on)
+
 
 @contextmanager
-def measured(touched: DataFrame) -> Iterator[DataFrame]:
+def measured(touched: DataFrame) -> Iterator[Touched]:
     """Find the distinct keys once, so that the joins in the block are planned by their real size.
 
     Spark would otherwise take a few commits filtered from a feed to be as large as the whole feed.
+    The first column of ``touched`` must be text.
     """
+    first = touched.columns[0]
     with cached(touched.distinct()) as keys:
-        keys.count()
-        yield touched
+        count, *values = keys.agg(F.count(first), F.min(first), F.max(first)).first()
+        ranges = [tuple(values)] if count else []
+        if values[0] != values[1] and count <= _LISTED_KEYS:
+            ranges = _ranges_over(sorted({row[0] for row in keys.select(first).dropna().collect()}))
+        yield Touched(touched, ranges)
+
+
+def _ranges_over(values: Sequence[str]) -> list[tuple[str, str]]:
+    """Cut ascending ``values`` into ranges, between the neighbours that have least in common."""
+    gaps = sorted(range(1, len(values)), key=lambda at: len(commonprefix(values[at - 1 : at + 1])))
+    edges = [0, *sorted(gaps[: _MAX_RANGES - 1]), len(values)]
+    return [(values[start], values[end - 1]) for start, end in pairwise(edges)]
 
 
 def _join_on_keys(rows: DataFrame, touched: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -54,6 +98,20 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return unmatched.select(target.columns).unionByName(source)
 
 
+def adjust_totals(
+    stored: DataFrame, less: DataFrame, more: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """``stored`` sums by ``keys``, minus those in ``less`` and plus those in ``more``.
+
+    The first of the other columns is a count, and a group goes when that reaches 0.
+    """
+    sums = [field for field in stored.schema if field.name not in keys]
+    taken_back = less.withColumns({field.name: -F.col(field.name) for field in sums})
+    totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in sums]
+    adjusted = stored.unionByName(taken_back).unionByName(more).groupBy(*keys).agg(*totals)
+    return adjusted.where(F.col(sums[0].name) > 0)
+
+
 def require_unique(source: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``ValueError`` if two rows of ``source`` share a key."""
     counts = source.groupBy(*keys).agg(F.count("*").alias("_rows"))

@@ -7,6 +7,7 @@ from leadlake.functions.leads import engagement_score, is_qualified
 from leadlake.functions.money import total_revenue
 from leadlake.operators.changes import apply_changes
 from leadlake.operators.cleaning import require_keys
+from leadlake.operators.merge import adjust_totals
 from leadlake.operators.ranking import rank_by
 from leadlake.plans.gold import EVENT_INPUTS, lead_events
 from leadlake.schemas import LINE_KEY
@@ -86,6 +87,12 @@ def agent_workload(current: DataFrame) -> DataFrame:
     )
 
 
+def adjust_workload(stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """An ``agent_workload`` table less the ``removed`` leads and plus the ``added`` ones."""
+    less, more = agent_workload(removed), agent_workload(added)
+    return adjust_totals(stored, less, more, ["CurrentAgent", "CurrentStatus"])
+
+
 def status_summary(current: DataFrame) -> DataFrame:
     """Leads, unassigned leads, calls and chats per current status, with its share of all leads."""
     summary = current.groupBy("CurrentStatus").agg(

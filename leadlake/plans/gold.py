@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.leads import assign_agent, classify_status
 from leadlake.functions.ordering import greatest_row
-from leadlake.operators.changes import change_images, row_versions
 from leadlake.operators.cleaning import deduplicate
 from leadlake.operators.history import History, build_intervals
-from leadlake.operators.merge import rows_with_keys
-from leadlake.schemas import CHANGE_TYPE, LINE_KEY, VERSION
+from leadlake.schemas import LINE_KEY
 
 STATUS = History(
     key="LeadID",
@@ -54,13 +52,17 @@ def touched_leads(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("InvoiceNo").alias("LeadID"))
 
 
-def _fold_events(events: DataFrame, by: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
-    """A lead's newest event per ``by``, carrying the calls and chats of them all."""
+def fold_events(
+    events: DataFrame,
+    by: Sequence[str] = (),
+    ties: Sequence[str] = (),
+    sums: Sequence[str] = ("Calls", "Chats"),
+) -> DataFrame:
+    """A lead's newest event per ``by``, carrying the ``sums`` of them all."""
     newest = greatest_row("InvoiceDate", "StockCode", *ties, "Status", "AssignedAgent")
-    folded = events.groupBy("LeadID", *by).agg(
-        newest.alias("newest"), F.sum("Calls").alias("Calls"), F.sum("Chats").alias("Chats")
-    )
-    return folded.select("LeadID", *by, "newest.*", "Calls", "Chats")
+    totals = [F.sum(name).alias(name) for name in sums]
+    folded = events.groupBy("LeadID", *by).agg(newest.alias("newest"), *totals)
+    return folded.select("LeadID", *by, "newest.*", *sums)
 
 
 def current_leads(events: DataFrame, ties: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +71,7 @@ def current_leads(events: DataFrame, ties: Sequence[str] = (), by: Sequence[str]
     Events are ordered by time, ``StockCode`` and ``ties``. A newest event without an agent leaves
     the lead unassigned.
     """
-    return _fold_events(events, by, ties).select(
+    return fold_events(events, by, ties).select(
         "LeadID",
         F.col("Status").alias("CurrentStatus"),
         F.col("AssignedAgent").alias("CurrentAgent"),
@@ -122,33 +124,3 @@ def history_events(lines: DataFrame, spec: History) -> DataFrame:
     """Lines as the key, seq, start and value of the history ``spec``."""
     start, seq = F.col("InvoiceDate").alias(spec.start), F.col("StockCode").alias(spec.seq)
     return lead_events(lines).select(spec.key, seq, start, spec.value)
-
-
-def lead_changes(initial_lines: DataFrame, feed: DataFrame) -> DataFrame:
-    """How each commit of a Silver ``feed`` changes the current table, for all commits at once.
-
-    A lead's lines that held between the same two commits are folded into one span first. What
-    follows is then bounded per lead by the number of commits, not by the number of its lines.
-    """
-    touched_lines = rows_with_keys(initial_lines.select(*EVENT_INPUTS), feed.select("InvoiceNo"))
-    states = row_versions(touched_lines, feed, LINE_KEY).fillna({"valid_from_version": -1})
-    spans = _fold_events(lead_events(states), ["valid_from_version", "valid_to_version"])
-
-    of_lead = Window.partitionBy("LeadID")
-    opened, closed = F.col("valid_from_version"), F.col("valid_to_version")
-    commits = F.array_union(*[F.collect_set(bound).over(of_lead) for bound in (opened, closed)])
-    reached = F.filter("commits", lambda at: (at >= opened) & (at <= F.coalesce(closed, at)))
-    at_commits = spans.withColumn("commits", commits).withColumn(VERSION, F.explode(reached))
-    # A span is blank at the commit that closes it, which leaves a trace of a lead that vanishes.
-    holds = ~closed.eqNullSafe(F.col(VERSION))
-    facts = ["InvoiceDate", "StockCode", "Status", "AssignedAgent", "Calls", "Chats"]
-    blanked = at_commits.withColumns({name: F.when(holds, F.col(name)) for name in facts})
-
-    leads = current_leads(blanked, by=[VERSION])
-    row = F.when(F.isnotnull("TotalCalls"), F.struct(*leads.drop(VERSION).columns))
-    steps = leads.select(
-        VERSION, row.alias("new"), F.lag(row).over(of_lead.orderBy(VERSION)).alias("old")
-    )
-    images = change_images(F.col("old"), F.col("new"))
-    changes = steps.where(F.col(VERSION) >= 0).select(VERSION, images)
-    return changes.select("row.*", CHANGE_TYPE, VERSION)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.dates import calendar_day, month_start
 from leadlake.functions.leads import is_qualified
-from leadlake.functions.money import MONEY, money_sum, total_revenue
+from leadlake.functions.money import money_sum, total_revenue
 from leadlake.operators.cleaning import require_keys
+from leadlake.operators.merge import adjust_totals
 from leadlake.operators.ranking import rank_by
 from leadlake.plans.gold import lead_events
+from leadlake.schemas import MONEY
 from leadlake.sources.scratch import materialize
 
 # The only line columns that daily revenue depends on.
@@ -50,14 +52,8 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
 
 def adjust_daily_revenue(stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """A ``daily_revenue`` table less the ``removed`` lines and plus the ``added`` ones."""
-    taken_back = daily_revenue(removed).withColumns(
-        {name: -F.col(name) for name in ("line_count", "revenue")}
-    )
-    entries = stored.unionByName(taken_back).unionByName(daily_revenue(added))
-    adjusted = entries.groupBy("Country", "report_date").agg(
-        F.sum("line_count").alias("line_count"), money_sum(F.col("revenue")).alias("revenue")
-    )
-    return adjusted.where(F.col("line_count") > 0)
+    less, more = daily_revenue(removed), daily_revenue(added)
+    return adjust_totals(stored, less, more, ["Country", "report_date"])
 
 
 def revenue_trend(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 The three builds differ only in which raw rows compete for a key and in what wins.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,29 +17,30 @@ from leadlake.schemas import LINE_COLUMNS, LINE_KEY, LINE_TYPES, VERSION
 LOCAL_DATE_FORMATS = ("M/d/yy H:mm", "dd.MM.yyyy HH:mm")
 
 
-def typed_lines(raw: DataFrame, *carried: str) -> DataFrame:
+def typed_lines(raw: DataFrame, *carried: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """The raw rows that have an ``InvoiceNo``, typed, followed by the ``carried`` columns."""
-    return coerce_types(require_keys(raw.select(*LINE_COLUMNS, *carried), "InvoiceNo"), LINE_TYPES)
+    keyed = require_keys(raw.select(*LINE_COLUMNS, *carried), "InvoiceNo")
+    return coerce_types(keyed, LINE_TYPES, date_formats)
 
 
-def _winning_lines(raw: DataFrame, *precedence: str) -> DataFrame:
-    winners = deduplicate(typed_lines(raw, *precedence), LINE_KEY, [*precedence, "InvoiceDate"])
-    return winners.select(*LINE_COLUMNS)
+def _winning_lines(raw: DataFrame, date_formats: Sequence[str], *precedence: str) -> DataFrame:
+    typed = typed_lines(raw, *precedence, date_formats=date_formats)
+    return deduplicate(typed, LINE_KEY, [*precedence, "InvoiceDate"]).select(*LINE_COLUMNS)
 
 
-def silver_from_rows(bronze: DataFrame) -> DataFrame:
+def silver_from_rows(bronze: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Silver from the rows that Bronze holds now. The latest ``InvoiceDate`` wins."""
-    return _winning_lines(bronze)
+    return _winning_lines(bronze, date_formats)
 
 
-def silver_from_feed(bronze_feed: DataFrame) -> DataFrame:
+def silver_from_feed(bronze_feed: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Silver from every row that Bronze ever gained, deleted or not. The newest commit wins."""
-    return _winning_lines(upserts_only(bronze_feed), VERSION)
+    return _winning_lines(upserts_only(bronze_feed), date_formats, VERSION)
 
 
-def silver_from_balance(balance: DataFrame) -> DataFrame:
+def silver_from_balance(balance: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Silver from the live rows of a ``net_copies`` balance. The one added last wins.
 
     Deleting a winner therefore promotes the runner-up.
     """
-    return _winning_lines(balance.where(F.col(COPIES) > 0), ADDED_IN)
+    return _winning_lines(balance.where(F.col(COPIES) > 0), date_formats, ADDED_IN)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.queries import (
     bronze,
+    corrections,
     estimates,
     feeds,
     gold,
@@ -19,7 +20,8 @@ from leadlake.queries import (
     streams,
 )
 
-_MODULES = bronze, silver, feeds, gold, repairs, lifecycle, reports, sla, estimates, streams
+_JOBS = bronze, silver, feeds, gold, repairs, corrections
+_REPORTS = lifecycle, reports, sla, estimates
 
 
 def public_functions(*modules: ModuleType) -> dict[str, Callable]:
@@ -35,4 +37,4 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable]:
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query by its name."""
-    return public_functions(*_MODULES)
+    return public_functions(*_JOBS, *_REPORTS, streams)

@@ -107,3 +107,36 @@ SELECT _commit_version, count(*) AS arrivals, avg(delay) AS mean_delay_days,
     count(*) FILTER (early) AS out_of_order
 FROM arrivals GROUP BY ALL
 """
+
+FEED_CONDENSED_TO_VERSION_12 = f"""
+SELECT * FROM silver_changes WHERE _commit_version > 12
+UNION ALL
+SELECT * REPLACE (CASE WHEN {ADDS} THEN 'insert' ELSE 'delete' END AS _change_type) FROM (
+    FROM silver_changes WHERE _commit_version <= 12
+    QUALIFY 1 = row_number() OVER (PARTITION BY InvoiceNo, StockCode ORDER BY _commit_version DESC,
+        list_position(['update_postimage', 'insert', 'delete', 'update_preimage'], _change_type)))
+"""
+
+LINE_PATHS = f"""
+WITH RECURSIVE stays AS (
+    SELECT a._change_id AS id, a._change_type AS kind, a._commit_version AS v, a.InvoiceNo,
+        a.StockCode, r._change_id AS exit_id, r._change_type AS exit_kind,
+        r._commit_version AS exit_v
+    FROM (FROM paired_changes WHERE {ADDS}) a
+    LEFT JOIN (FROM paired_changes WHERE NOT {ADDS}) r
+        ON {same_line("a", "r")} AND r._commit_version > a._commit_version
+    QUALIFY 1 = row_number() OVER (PARTITION BY id, kind ORDER BY exit_v, exit_id, exit_kind)),
+walk AS (
+    SELECT id AS insert_id, InvoiceNo AS first_invoice, StockCode AS first_code,
+        0::BIGINT AS updates, 0::BIGINT AS moves, * FROM stays WHERE kind = 'insert'
+    UNION ALL
+    SELECT insert_id, first_invoice, first_code, updates + 1,
+        moves + CAST(s.InvoiceNo <> w.InvoiceNo AS BIGINT), s.*
+    FROM walk w JOIN stays s ON s.id = w.exit_id AND s.v = w.exit_v
+    WHERE w.exit_kind = 'update_preimage' AND s.kind = 'update_postimage')
+SELECT insert_id, first_invoice, first_code, InvoiceNo AS last_invoice, StockCode AS last_code,
+    CASE exit_kind WHEN 'delete' THEN 'deleted' WHEN 'update_preimage' THEN 'lost' ELSE 'live' END
+        AS outcome,
+    updates, moves, count(DISTINCT InvoiceNo) OVER (PARTITION BY insert_id) AS leads
+FROM walk QUALIFY updates = max(updates) OVER (PARTITION BY insert_id)
+"""

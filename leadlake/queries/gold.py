@@ -1,15 +1,18 @@
 """Building, refreshing and ranking the lead tables, alone and in whole runs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.functions.money import total_revenue
 from leadlake.jobs import gold as jobs
-from leadlake.jobs.reports import publish_performance
+from leadlake.jobs import gold_feeds
+from leadlake.jobs.reports import publish_performance, publish_status_summary
 from leadlake.jobs.runs import rebuild_all, run_days
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import apply_changes
 from leadlake.operators.history import History
-from leadlake.operators.merge import upsert
 from leadlake.plans import gold
 from leadlake.queries.inputs import (
     delivery_folder,
@@ -18,7 +21,7 @@ from leadlake.queries.inputs import (
     read_tables,
     scratch_lakehouse,
 )
-from leadlake.schemas import COMMITTED_AT, LINE_KEY
+from leadlake.schemas import COMMITTED_AT, DAILY_LEAD_FIGURES, LINE_KEY
 from leadlake.sources.tables import Table
 
 
@@ -28,7 +31,7 @@ def lead_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_leads(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    table.write(upsert(table.read(), gold.current_leads(lead_events(spark, data_dir)), ["LeadID"]))
+    table.upsert(gold.current_leads(lead_events(spark, data_dir)))
     return table.read()
 
 
@@ -89,8 +92,7 @@ def gold_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, feed = read_tables(spark, data_dir, "silver_lines", "silver_changes")
     stopped = scratch_lakehouse(spark)
     jobs.build_gold(stopped, lines)
-    with jobs.refreshed_tables(stopped, _live_lines(lines, feed), feed) as contents:
-        stopped.status_history.write(contents[stopped.status_history])
+    jobs.refresh_leads([stopped.status_history], _live_lines(lines, feed), feed)
 
     lake = Lakehouse(spark, stopped.root)
     jobs.refresh_gold(lake, _live_lines(lines, feed), feed, rerank=False)
@@ -100,11 +102,44 @@ def gold_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how each Silver commit changes the current table, and return that feed."""
+    lines, feed = read_tables(spark, data_dir, "silver_lines", "silver_changes")
     lake = scratch_lakehouse(spark)
-    jobs.publish_lead_changes(lake, *read_tables(spark, data_dir, "silver_lines", "silver_changes"))
+    gold_feeds.publish_lead_changes(lake, lines, feed)
     return lake.lead_changes.read().drop(COMMITTED_AT)
 
 
+def _current_gold(spark: SparkSession, data_dir: str) -> tuple[Lakehouse, DataFrame, DataFrame]:
+    """A lakehouse whose lead tables reflect all of Silver, with Silver's first lines and feed."""
+    lines, feed = read_tables(spark, data_dir, "silver_lines", "silver_changes")
+    lake = scratch_lakehouse(spark)
+    jobs.build_gold(lake, lines)
+    jobs.refresh_gold(lake, _live_lines(lines, feed), feed, rerank=False)
+    return lake, lines, feed
+
+
+def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep both histories current, and return the intervals that each Silver commit changes."""
+    lake, lines, feed = _current_gold(spark, data_dir)
+    gold_feeds.publish_history_changes(lake, lines, feed)
+    return lake.history_changes.read().drop(COMMITTED_AT)
+
+
+def performance_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the ranks current, and return how each Silver commit changes any lead's row or rank."""
+    lake, lines, feed = _current_gold(spark, data_dir)
+    publish_performance(lake)
+    gold_feeds.publish_performance_changes(lake, lines, feed)
+    return lake.performance_changes.read().drop(COMMITTED_AT)
+
+
+def kpi_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep revenue and the status summary current, and return how each commit changes the KPIs."""
+    lake, lines, feed = _current_gold(spark, data_dir)
+    publish_status_summary(lake)
+    gold_feeds.publish_kpi_changes(lake, lines, feed)
+    return lake.kpis.feed.read().drop(COMMITTED_AT)
+
+
 def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each daily export through Bronze, Silver and Gold, and return the current table."""
     lake = scratch_lakehouse(spark)
@@ -112,13 +147,30 @@ def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.lead_current.read()
 
 
+def _ranks_and_breaches(lake: Lakehouse) -> DataFrame:
+    breaches = lake.sla.read().groupBy("LeadID").agg(F.count_if("SLA_breach").alias("sla_breaches"))
+    return lake.performance.read().join(breaches, "LeadID")
+
+
+def daily_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each daily export through to current reports, and return each day's lead figures."""
+    lake = scratch_lakehouse(spark)
+    journal = Table(spark, f"{lake.root}/journal", DAILY_LEAD_FIGURES)
+
+    def note_figures(day: date) -> None:
+        revenue = gold.lead_events(lake.silver.read()).groupBy("LeadID").agg(total_revenue())
+        figures = _ranks_and_breaches(lake).join(revenue, "LeadID")
+        journal.append(figures.withColumn("export_date", F.lit(day)))
+
+    run_days(lake, read_table(spark, data_dir, "sheet_rows"), reports=True, after_day=note_figures)
+    return journal.read()
+
+
 def full_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from the workbooks, and return each lead's rank and SLA breaches."""
     lake = scratch_lakehouse(spark)
     folder, _ = delivery_folder(spark, data_dir)
     rebuild_all(lake, folder)
-    breaches = lake.sla.read().groupBy("LeadID").agg(F.count_if("SLA_breach").alias("sla_breaches"))
-    ranks = lake.performance.read().select(
-        "LeadID", "LastUpdatedAt", "EngagementScore", "rank", "dense_rank"
+    return _ranks_and_breaches(lake).select(
+        "LeadID", "LastUpdatedAt", "EngagementScore", "rank", "dense_rank", "sla_breaches"
     )
-    return ranks.join(breaches, "LeadID")

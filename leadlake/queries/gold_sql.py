@@ -1,12 +1,17 @@
 """What the Gold queries return, in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from leadlake.queries.feeds_sql import LINE_VERSIONS
 from leadlake.queries.shared_sql import (
     ADDS,
     AGENT,
     LIVE_LINES,
+    MONTH,
+    REVENUE,
     STATUS,
     current,
+    days,
     intervals,
     performance,
     winners,
@@ -57,24 +62,90 @@ SELECT *, (SELECT coalesce(max(_commit_version) + 1, 0) FROM silver_changes) AS
 FROM {intervals(LIVE_LINES)}
 """
 
-LEAD_CHANGES = f"""
+
+def _feed_of(table: Callable[[str], str], *keys: str) -> str:
+    """How each Silver commit ``v`` changes the ``table`` of some lines."""
+    same = " AND ".join(f"n.{key} IS NOT DISTINCT FROM o.{key}" for key in (*keys, "v"))
+    return f"""
 WITH states AS ({LINE_VERSIONS}),
 commits AS (SELECT DISTINCT _commit_version AS v FROM silver_changes),
 lines_after AS (FROM states JOIN commits
     ON coalesce(valid_from_version, -1) <= v AND v < coalesce(valid_to_version, v + 1)),
 lines_before AS (FROM states JOIN commits
     ON coalesce(valid_from_version, -1) < v AND v <= coalesce(valid_to_version, v)),
-new AS {current("lines_after", by=", v")},
-old AS {current("lines_before", by=", v")}
-SELECT * EXCLUDE (v), CASE WHEN EXISTS (FROM old WHERE LeadID = n.LeadID AND v = n.v)
+new AS {table("lines_after")},
+old AS {table("lines_before")}
+SELECT * EXCLUDE (v), CASE WHEN EXISTS (FROM old o WHERE {same})
     THEN 'update_postimage' ELSE 'insert' END AS _change_type, v AS _commit_version
 FROM (FROM new EXCEPT FROM old) n
 UNION ALL
-SELECT * EXCLUDE (v), CASE WHEN EXISTS (FROM new WHERE LeadID = o.LeadID AND v = o.v)
+SELECT * EXCLUDE (v), CASE WHEN EXISTS (FROM new n WHERE {same})
     THEN 'update_preimage' ELSE 'delete' END, v
 FROM (FROM old EXCEPT FROM new) o
 """
 
+
+def _leads_by_commit(lines: str) -> str:
+    return current(lines, by=", v")
+
+
+def _histories_by_commit(lines: str) -> str:
+    return f"""(
+    SELECT history, InvoiceNo AS LeadID, StockCode AS EventSeq,
+        CASE history WHEN 'status' THEN {STATUS} ELSE {AGENT} END AS tracked_value,
+        InvoiceDate AS start_date, lead(InvoiceDate) OVER onward AS end_date,
+        lead(InvoiceDate) OVER onward IS NULL AS is_last, v
+    FROM (SELECT *, unnest(['status', 'agent']) AS history FROM {lines})
+    WINDOW onward AS (PARTITION BY history, InvoiceNo, v
+        ORDER BY InvoiceDate NULLS FIRST, StockCode NULLS FIRST))"""
+
+
+def _ranks_by_commit(lines: str) -> str:
+    return f"""(
+    SELECT *, TotalCalls + TotalChats AS EngagementScore,
+        CAST(rank() OVER best AS INTEGER) AS rank,
+        CAST(dense_rank() OVER best AS INTEGER) AS dense_rank
+    FROM {_leads_by_commit(lines)} WINDOW best AS (PARTITION BY v ORDER BY TotalCalls DESC))"""
+
+
+def _kpis_by_commit(lines: str) -> str:
+    lead_status = f"""first({STATUS}) OVER (
+        PARTITION BY InvoiceNo, v ORDER BY InvoiceDate DESC, StockCode DESC)"""
+    groups = {
+        "status": f"Country, {MONTH}, {STATUS}",
+        "month": f"Country, {MONTH}, NULL",
+        "country": "Country, NULL, NULL",
+        "total": "NULL, NULL, NULL",
+        "lead_status": f"NULL, NULL, {lead_status}",
+    }
+    grouped = " UNION ALL ".join(
+        f"SELECT '{grain}', {group}, InvoiceNo, Quantity, UnitPrice, v FROM {lines}"
+        for grain, group in groups.items()
+    )
+    return f"""(
+    SELECT grain, Country, month_start, Status, count(*) AS line_count,
+        count(DISTINCT InvoiceNo) AS leads, {REVENUE} AS revenue, v
+    FROM ({grouped}) grouped(grain, Country, month_start, Status) GROUP BY ALL)"""
+
+
+LEAD_CHANGES = _feed_of(_leads_by_commit, "LeadID")
+HISTORY_CHANGES = _feed_of(_histories_by_commit, "history", "LeadID", "EventSeq")
+PERFORMANCE_CHANGES = _feed_of(_ranks_by_commit, "LeadID")
+KPI_CHANGES = _feed_of(_kpis_by_commit, "grain", "Country", "month_start", "Status")
+
+DAILY_LEAD_FIGURES = f"""
+WITH lines AS (
+    SELECT *, lag(InvoiceDate) OVER onward AS earlier, row_number() OVER onward AS place
+    FROM {winners("sheet_rows", by=", export_date")}
+    WINDOW onward AS (PARTITION BY export_date, InvoiceNo
+        ORDER BY InvoiceDate NULLS FIRST, StockCode NULLS FIRST))
+SELECT export_date, InvoiceNo AS LeadID, arg_max({STATUS}, place) AS CurrentStatus,
+    2 * count(*) AS EngagementScore,
+    CAST(rank() OVER (PARTITION BY export_date ORDER BY count(*) DESC) AS INTEGER) AS rank,
+    count(*) FILTER ({days("earlier", "InvoiceDate")} > 2) AS sla_breaches, {REVENUE} AS revenue
+FROM lines GROUP BY export_date, InvoiceNo
+"""
+
 _LATEST_EXPORT = "(FROM sheet_rows WHERE export_date = (SELECT max(export_date) FROM sheet_rows))"
 
 LEADS_OF_LATEST_EXPORT = f"SELECT * FROM {current(winners(_LATEST_EXPORT))}"

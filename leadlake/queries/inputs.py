@@ -25,6 +25,7 @@ TABLES = {
     "status_history": schemas.STATUS_HISTORY,
     "agent_history": schemas.AGENT_HISTORY,
     "late_lines": schemas.LATE_LINE,
+    "paired_changes": schemas.PAIRED_CHANGE,
 }
 
 # Incremental jobs and streams get their input in this many consecutive parts.

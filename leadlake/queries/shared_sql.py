@@ -54,23 +54,28 @@ def typed(source: str, time: str = ISO_TIME) -> str:
     ) FROM {source})"""
 
 
-def winners(source: str, version: str = "NULL") -> str:
-    """The winning typed line of each key in the raw ``source``."""
+def winners(source: str, version: str = "NULL", by: str = "") -> str:
+    """The winning typed line of each key in the raw ``source``. ``by`` starts with a comma."""
     return f"""(SELECT * FROM {typed(source)} WHERE InvoiceNo IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY InvoiceNo, StockCode ORDER BY {version} DESC,
+    QUALIFY 1 = row_number() OVER (PARTITION BY InvoiceNo, StockCode {by} ORDER BY {version} DESC,
         InvoiceDate DESC, Description DESC, Quantity DESC, UnitPrice DESC, CustomerID DESC,
         Country DESC))"""
 
 
-LIVE_LINES = f"""(
+def lines_after(changes: str) -> str:
+    """The stored Silver lines after the keyed feed ``changes``."""
+    return f"""(
     SELECT * FROM silver_lines s
-    WHERE NOT EXISTS (SELECT 1 FROM silver_changes c WHERE {same_line("s", "c")})
+    WHERE NOT EXISTS (SELECT 1 FROM {changes} c WHERE {same_line("s", "c")})
     UNION ALL
-    SELECT {LINE} FROM silver_changes
+    SELECT {LINE} FROM {changes}
     QUALIFY {ADDS} AND 1 = row_number() OVER (PARTITION BY InvoiceNo, StockCode
         ORDER BY _commit_version DESC, _change_type = 'update_postimage' DESC, {ADDS} DESC))"""
 
 
+LIVE_LINES = lines_after("silver_changes")
+
+
 def current(lines: str, ties: str = "", by: str = "") -> str:
     """The current table of ``lines``. ``ties`` and ``by`` are lists that start with a comma."""
     return f"""(

@@ -7,7 +7,6 @@ stops, so every later instalment is also a restart from the checkpoint.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.lakehouse import Lakehouse
@@ -24,7 +23,7 @@ from leadlake.queries.inputs import (
 )
 from leadlake.schemas import LINE
 from leadlake.sources.tables import no_rows
-from leadlake.sources.workbooks import archived_name, stream_workbooks
+from leadlake.sources.workbooks import with_archived_names
 from leadlake.streaming import activity, bronze, gold, silver
 
 
@@ -32,10 +31,10 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the workbooks to Bronze a few files at a time, and return the table."""
     lake = scratch_lakehouse(spark)
     folder, file_count = delivery_folder(spark, data_dir)
-    files = stream_workbooks(spark, folder, files_per_batch=file_count // INSTALMENTS + 1)
-    bronze.append_workbooks(lake, files).awaitTermination()
+    batch_size = file_count // INSTALMENTS + 1
+    bronze.append_workbooks(lake, folder, files_per_batch=batch_size).awaitTermination()
     lines = strip_change_columns(lake.delivered_lines.read())
-    return lines.withColumn("file_name", archived_name(F.col("file_name")))
+    return with_archived_names(lines, read_table(spark, data_dir, "workbooks"))
 
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -18,6 +19,7 @@ TEXT = StringType()
 FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
+MONEY = DecimalType(38, 4)
 # Every time is UTC and stored without a zone, so no result depends on the session's time zone.
 TIME = TimestampNTZType()
 
@@ -47,6 +49,8 @@ CHANGE_TYPE = "_change_type"
 VERSION = "_commit_version"
 COMMITTED_AT = "_commit_timestamp"
 CHANGE = declare(**{CHANGE_TYPE: TEXT, VERSION: LONG, COMMITTED_AT: TIME})
+# Some feeds number their changes. The two images of an update then share their number.
+CHANGE_ID = "_change_id"
 
 INSERT = "insert"
 DELETE = "delete"
@@ -57,7 +61,10 @@ WORKBOOK = declare(file_name=TEXT, delivered_at=TIME, content=BinaryType())
 DELIVERED_LINE = declare(declare(file_name=TEXT, sheet_row=INT), RAW_LINE)
 REJECTED_FILE = declare(file_name=TEXT, verdict=TEXT, reason=TEXT)
 EXPORTED_LINE = declare(RAW_LINE, export_date=DateType())
+MALFORMED_RECORD = "malformed_record"
+MALFORMED_LINE = declare(EXPORTED_LINE, **{MALFORMED_RECORD: TEXT})
 LATE_LINE = declare(LINE, arrived_at=TIME)
+PAIRED_CHANGE = declare(LINE, CHANGE, **{CHANGE_ID: LONG})
 VERSIONED_LINE = declare(LINE, source_version=LONG)
 RAW_BALANCE = declare(RAW_LINE, _copies=LONG, _added_in=LONG)
 
@@ -86,6 +93,28 @@ AGENT_HISTORY = declare(
     IsLastAssignedAgent=FLAG,
     EventSeq=TEXT,
 )
+HISTORY_ROW = declare(
+    history=TEXT,
+    LeadID=TEXT,
+    EventSeq=TEXT,
+    tracked_value=TEXT,
+    start_date=TIME,
+    end_date=TIME,
+    is_last=FLAG,
+)
+LEAD_ALIAS = declare(InvoiceNo=TEXT, LeadID=TEXT, dropped_lines=LONG)
+PERFORMANCE = declare(LEAD_CURRENT, EngagementScore=LONG, rank=INT, dense_rank=INT)
+DAILY_LEAD_FIGURES = declare(
+    export_date=DateType(),
+    LeadID=TEXT,
+    CurrentStatus=TEXT,
+    EngagementScore=LONG,
+    rank=INT,
+    sla_breaches=LONG,
+    revenue=MONEY,
+)
+KPI_GROUP = declare(grain=TEXT, Country=TEXT, month_start=DateType(), Status=TEXT)
+KPI = declare(KPI_GROUP, line_count=LONG, leads=LONG, revenue=MONEY)
 SLA_ALERT = declare(
     LeadID=TEXT,
     EventSeq=TEXT,

@@ -1,20 +1,32 @@
 """Daily CSV exports, one ``export_date=yyyy-MM-dd`` folder each, read and written losslessly."""
 
+import re
 import uuid
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlake.schemas import EXPORTED_LINE
+from leadlake.schemas import EXPORTED_LINE, MALFORMED_RECORD, TEXT, declare
+from leadlake.sources.folders import Folder
 
+_DAY_PREFIX = "export_date="
 # RFC 4180 quoting. An unquoted empty field is null and a quoted one is empty text.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default for this is U+0000, which would then be lost from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_HEADER_BYTES = 4096
 
 
 def write_exports(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -26,10 +38,59 @@ def write_exports(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) ->
     writer.partitionBy("export_date").csv(path)
 
 
+def export_folders(spark: SparkSession, path: str) -> dict[date, str]:
+    """The folder of each export under ``path``, oldest first, whether or not it has rows."""
+    root = Folder(spark, path)
+    names = [name for name in root.names() if name.startswith(_DAY_PREFIX)]
+    if not names:
+        raise FileNotFoundError(f"{path} has no folder named {_DAY_PREFIX}yyyy-MM-dd")
+    return {date.fromisoformat(name.removeprefix(_DAY_PREFIX)): root / name for name in names}
+
+
 def read_exports(spark: SparkSession, path: str, schema: StructType = EXPORTED_LINE) -> DataFrame:
-    """Read the exports under ``path`` by position, without inferring, trimming or filtering."""
+    """Read the exports under ``path`` by position, without inferring, trimming or filtering.
+
+    A further column, ``malformed_record``, holds the whole text of a row that has too many or too
+    few fields. It is null for the others.
+    """
     # Spark turns every field that equals nullValue into null, even a quoted one. A token that no
     # export contains keeps empty text and the word NULL apart from a real null.
-    never_exported = uuid.uuid4().hex
-    reader = spark.read.options(**_DIALECT, nullValue=never_exported)
-    return reader.csv(path, schema, multiLine=True)
+    options = {"nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": MALFORMED_RECORD}
+    declared = declare(schema, **{MALFORMED_RECORD: TEXT})
+    last = [name for name in schema.names if name != "export_date"][-1]
+
+    def read(line_end: str, files: list[str] | None = None) -> DataFrame:
+        # Told of a line end of two characters, the parser would also change it inside quotes.
+        reader = spark.read.options(**_DIALECT, **options, lineSep=line_end[-1])
+        rows = reader.csv(path, declared, multiLine=True)
+        if files:
+            rows = rows.where(F.regexp_replace("_metadata.file_path", ":/+", ":/").isin(files))
+        if line_end == "\r\n":
+            ended = F.when(F.col(last) != "\r", F.regexp_replace(last, r"\r\z", ""))
+            rows = rows.withColumn(last, ended).where(~F.col(MALFORMED_RECORD).eqNullSafe("\r"))
+        return rows.select(declared.names)
+
+    uris, by_line_end = read("\n").inputFiles(), defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for uri, line_end in zip(uris, pool.map(partial(_line_end, spark), uris)):
+            by_line_end[line_end].append(re.sub(":/+", ":/", uri))
+    if len(by_line_end) > 1:
+        return reduce(DataFrame.union, [read(*each) for each in by_line_end.items()])
+    return read(next(iter(by_line_end), "\n"))
+
+
+def well_formed(exported: DataFrame) -> DataFrame:
+    """The rows of ``read_exports`` that have the declared fields."""
+    return exported.where(F.isnull(MALFORMED_RECORD)).drop(MALFORMED_RECORD)
+
+
+def malformed(exported: DataFrame) -> DataFrame:
+    """The other rows. Their values may have shifted, so only the record can be trusted."""
+    return exported.where(F.isnotnull(MALFORMED_RECORD))
+
+
+def _line_end(spark: SparkSession, uri: str) -> str:
+    """What ends the header of a file."""
+    folder, _, name = unquote(uri).rpartition("/")
+    start = Folder(spark, folder).read_start(name, _HEADER_BYTES)
+    return found[0].decode() if (found := re.search(rb"\r\n?|\n", start)) else "\n"

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlake.operators.changes import (
+    adds_row,
     apply_changes,
     as_deletes,
     as_inserts,
@@ -17,13 +19,15 @@ from leadlake.operators.changes import (
     read_changes,
     replay,
     stamp_commit,
+    standing_changes,
     strip_change_columns,
 )
-from leadlake.operators.merge import rows_with_keys
-from leadlake.schemas import CHANGE, VERSION, declare
+from leadlake.operators.merge import Touched
+from leadlake.schemas import CHANGE, CHANGE_TYPE, COMMITTED_AT, DELETE, INSERT, VERSION, declare
 from leadlake.sources.folders import Folder
+from leadlake.sources.layout import needs_compaction, write_in_key_order
 from leadlake.sources.streams import stream_files
-from leadlake.sources.tables import COMPACT_AFTER, Table, conform, no_rows
+from leadlake.sources.tables import Table, conform, no_rows
 
 
 def _versions_in(folder: Folder) -> list[int]:
@@ -38,31 +42,47 @@ class ChangeFeed:
     whole commits, in order. A published commit never changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, row_schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, row_schema: StructType, keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.schema = declare(row_schema, CHANGE)
+        self.keys = keys
         self._folder = Folder(spark, path)
+        self._condensed = Table(spark, self._folder / "_condensed", self.schema, keys)
 
     def versions(self, starting_version: int = 0, ending_version: int | None = None) -> list[int]:
-        """The published versions in a range that includes both its ends."""
-        since = [version for version in _versions_in(self._folder) if version >= starting_version]
+        """The published, unexpired versions in a range that includes both its ends."""
+        start = max(starting_version, self.horizon() + 1)
+        since = [version for version in _versions_in(self._folder) if version >= start]
         return [version for version in since if ending_version is None or version <= ending_version]
 
+    def locations(self, starting_version: int = 0, ending_version: int | None = None) -> list[str]:
+        """The folders of those ``versions``."""
+        versions = self.versions(starting_version, ending_version)
+        return [self._folder / f"{VERSION}={version}" for version in versions]
+
+    def horizon(self) -> int:
+        """The highest expired version, -1 if there is none."""
+        return self._condensed.position() - 1
+
     def next_version(self) -> int:
         """The highest published version plus 1, 0 for an empty feed."""
-        return max(self.versions(), default=-1) + 1
+        return max(_versions_in(self._folder) or [self.horizon()]) + 1
 
     def read(self, starting_version: int = 0, ending_version: int | None = None) -> DataFrame:
         """The changes of a range of commits. The folders of the others are not even listed."""
-        versions = self.versions(starting_version, ending_version)
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
-        commits = reader.parquet(*[self._folder / f"{VERSION}={version}" for version in versions])
-        return commits.select(self.schema.names)
+        if folders := self.locations(starting_version, ending_version):
+            reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
+            changes = reader.parquet(*folders).select(self.schema.names)
+        else:
+            changes = no_rows(self.spark, self.schema)
+        if starting_version > self.horizon():
+            return changes
+        return read_changes(self._condensed.read(), starting_version, ending_version).union(changes)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The feed as a stream. Without a limit, each batch is a run of whole commits."""
+        """The feed after its horizon. Without a limit, each batch is a run of whole commits."""
         self._folder.create()
         # A stream must be declared as Spark lays it out, with the partition column last.
         stored = StructType(sorted(self.schema, key=lambda field: field.name == VERSION))
@@ -70,24 +90,59 @@ class ChangeFeed:
         return changes.select(self.schema.names)
 
     def commit(self, changes: DataFrame, version: int, at: datetime | None = None) -> None:
-        """Publish rows with a ``_change_type`` as one commit, unless that version is out."""
+        """Publish rows with a ``_change_type`` as one commit.
+
+        A version that is out already may only come again with the same changes, and is skipped.
+        """
+        stamped = conform(stamp_commit(changes, version, at or datetime.now(UTC)), self.schema)
         if version < self.next_version():
+            self._require_replay(stamped, [version])
             return
         draft = f".draft-{uuid.uuid4().hex}"
-        stamped = stamp_commit(changes, version, at or datetime.now(UTC))
-        conform(stamped, self.schema).drop(VERSION).write.parquet(self._folder / draft)
+        write_in_key_order(stamped.drop(VERSION), self._folder / draft, self.keys)
         self._folder.rename(draft, f"{VERSION}={version}")
 
     def append(self, commits: DataFrame) -> None:
-        """Publish rows that carry all change columns. Versions already out are skipped."""
-        name = f".draft-{uuid.uuid4().hex}"
+        """Publish rows that carry all change columns, with the same rule as ``commit``."""
+        name, commits = f".draft-{uuid.uuid4().hex}", conform(commits, self.schema)
         draft = Folder(self.spark, self._folder / name)
         draft.create_temporary()
-        unpublished = read_changes(conform(commits, self.schema), self.next_version())
-        unpublished.write.mode("append").partitionBy(VERSION).parquet(draft.path)
-        for version in _versions_in(draft):
+        commits.write.mode("append").partitionBy(VERSION).parquet(draft.path)
+        versions, start = _versions_in(draft), self.next_version()
+        if len(versions) < sum(child.startswith(VERSION) for child in draft.names()):
+            raise ValueError("some changes have a null or negative version")
+        if published := [version for version in versions if version < start]:
+            self._require_replay(read_changes(commits, 0, start - 1), published)
+        for version in versions[len(published) :]:
             self._folder.rename(f"{name}/{VERSION}={version}", f"{VERSION}={version}")
 
+    def expire(self, horizon: int) -> None:
+        """Condense the commits up to ``horizon`` to one insert or delete per key.
+
+        Each keeps its version, so a consumer that applies the feed by key still catches up from
+        any marker. Readers switch over in one step; the old commits are then ``superseded``.
+        """
+        if not self.keys:
+            raise ValueError("only the feed of a keyed table can be condensed")
+        horizon = min(horizon, self.next_version() - 1)
+        if horizon > self.horizon():
+            last = standing_changes(self.read(0, horizon), self.keys)
+            outcome = F.when(adds_row(), INSERT).otherwise(DELETE)
+            self._condensed.write(last.withColumn(CHANGE_TYPE, outcome), position=horizon + 1)
+
+    def superseded(self) -> list[str]:
+        """The folders that ``expire`` has made needless, oldest first."""
+        horizon = self.horizon()
+        expired = [version for version in _versions_in(self._folder) if version <= horizon]
+        folders = [self._folder / f"{VERSION}={version}" for version in expired]
+        return self._condensed.superseded() + folders
+
+    def _require_replay(self, offered: DataFrame, versions: Sequence[int]) -> None:
+        stored = self.read(versions[0], versions[-1]).where(F.col(VERSION).isin(versions))
+        clashes = capture_changes(stored.drop(COMMITTED_AT), offered.drop(COMMITTED_AT))
+        if (version := clashes.agg(F.min(VERSION)).first()[0]) is not None:
+            raise ValueError(f"{self._folder.path} is past version {version}, with other changes")
+
 
 class TrackedTable:
     """A table together with the feed of its changes.
@@ -101,24 +156,26 @@ class TrackedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()
     ):
-        self.feed = ChangeFeed(spark, f"{path}/changes", schema)
-        self._snapshots = Table(spark, f"{path}/rows", schema)
+        self.feed = ChangeFeed(spark, f"{path}/changes", schema, keys)
+        self._snapshots = Table(spark, f"{path}/rows", schema, keys)
         self.keys = keys
 
     def exists(self) -> bool:
-        """Whether any write has been committed."""
-        return self.feed.next_version() > 0
+        """Whether the table has a commit, or a state before its first."""
+        return self.feed.next_version() > 0 or self._snapshots.exists(max_position=0)
 
-    def read(self, version: int | None = None, touched: DataFrame | None = None) -> DataFrame:
+    def read(self, version: int | None = None, touched: Touched | None = None) -> DataFrame:
         """The rows after commit ``version`` or the newest; only the ``touched`` keys if given."""
         version = self.feed.next_version() - 1 if version is None else version
+        if 0 <= version < self.feed.horizon():
+            raise ValueError(f"version {version} has expired")
         rows, position = self._snapshot(version)
-        if not self.feed.versions(position, version):
-            return rows if touched is None else rows_with_keys(rows, touched)
+        if position > version:
+            return rows if touched is None else touched.rows_of(rows)
         later = self.feed.read(position, version)
         if touched is None:
             return apply_changes(rows, later, self.keys)
-        return replay(rows_with_keys(preceded_by(rows, later), touched), self.keys)
+        return replay(touched.rows_of(preceded_by(rows, later)), self.keys)
 
     def with_feed(self, starting_version: int = 0) -> tuple[DataFrame, DataFrame]:
         """The rows and the feed as of one and the same commit, even while a writer is at work."""
@@ -141,24 +198,33 @@ class TrackedTable:
             rows = self._snapshots.read()
         self.feed.commit(as_deletes(old).unionByName(as_inserts(rows)), version, at)
 
-    def replace(self, touched: DataFrame, rows: DataFrame, at: datetime | None = None) -> None:
-        """Replace the rows of the keys in ``touched`` with ``rows``, storing only what differs."""
+    def replace(self, touched: Touched, rows: DataFrame, at: datetime | None = None) -> None:
+        """Replace the rows of the ``touched`` keys with ``rows``, storing only what differs."""
         if not self.exists():
             self.overwrite(rows, at)
             return
         self._commit_snapshot()
         fresh = conform(rows, self._snapshots.schema)
-        changes = capture_changes(self.read(touched=touched), fresh, self.keys)
+        self.commit(capture_changes(self.read(touched=touched), fresh, self.keys), at)
+
+    def commit(self, changes: DataFrame, at: datetime | None = None) -> None:
+        """Change the rows by one new commit of ``changes``."""
+        self._commit_snapshot()
         self.feed.commit(changes, self.feed.next_version(), at)
-        if len(self.feed.versions(self._snapshots.position())) >= COMPACT_AFTER:
+        later = self.feed.locations(self._snapshots.position())
+        if needs_compaction(self.feed.spark, self._snapshots.locations() + later):
             self.compact()
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Take ``rows`` as the state before the first commit, unless the table has one."""
+        if not self.exists():
+            self._snapshots.write(rows, position=0)
+
     def apply(self, commits: DataFrame) -> None:
         """Take over commits that were recorded elsewhere, with their own versions and times."""
         self._commit_snapshot()
-        if not self.exists():
-            # Starting from an empty snapshot, the first commit is applied like any other.
-            self.compact()
+        # Starting from an empty snapshot, the first commit is applied like any other.
+        self.start_from(no_rows(self.feed.spark, self._snapshots.schema))
         self.feed.append(commits)
         self.compact()
 
@@ -171,13 +237,13 @@ class TrackedTable:
         return self._snapshots
 
     def superseded(self) -> list[str]:
-        """The snapshot folders that are no longer needed."""
-        return self._snapshots.superseded(max_position=self.feed.next_version())
+        """The folders of snapshots and commits that are no longer needed."""
+        return self._snapshots.superseded(self.feed.next_version()) + self.feed.superseded()
 
     def _snapshot(self, version: int) -> tuple[DataFrame, int]:
         """The newest stored rows not beyond ``version``, and the first commit that they lack."""
         limit = min(version + 1, self.feed.next_version())
-        if limit > 0 and not self._snapshots.exists(limit):
+        if limit > 0 and not self._snapshots.exists(limit) and self.feed.horizon() < 0:
             # A first load is nothing but inserts, so it is not stored a second time.
             return strip_change_columns(self.feed.read(0, 0)), 1
         return self._snapshots.read(limit), self._snapshots.position(limit)

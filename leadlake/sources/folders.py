@@ -1,10 +1,24 @@
 """Folders on any file system that the Spark session can reach: HDFS, an object store or a disk."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file's name, its size in bytes and when it was written, in milliseconds since 1970."""
+
+    name: str
+    size: int
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's scans pass over the file because of its name."""
+        return self.name.startswith(("_", "."))
+
+
 class Folder:
     """A folder that need not exist yet. Only names and tiny notes pass through here, never rows."""
 
@@ -42,6 +56,18 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def files(self) -> list[StoredFile]:
+        """The files directly inside the folder, including those that Spark's scans pass over."""
+        return [
+            StoredFile(status.getPath().getName(), status.getLen(), status.getModificationTime())
+            for status in self._fs.listStatus(self._root)
+            if status.isFile()
+        ]
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the relative path ``name`` exists."""
         return self._fs.exists(self._child(name))
@@ -73,6 +99,17 @@ class Folder:
         finally:
             stream.close()
 
+    def read_start(self, name: str, size: int) -> bytes:
+        """Up to ``size`` bytes from the start of a file, decompressed as Spark would."""
+        codecs = self._spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._fs.getConf()).getCodec(self._child(name))
+        stream = self._fs.open(self._child(name))
+        try:
+            stream = stream if codec is None else codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a child a name that is still free."""
         if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):

@@ -8,25 +8,26 @@ state to a folder of its own instead, and readers take the newest folder that Sp
     000002-more-8/   _SUCCESS, part-...    read: rows appended to the folder above
     000003-full-9/   part-...              stopped while writing, ignored
 
-Each table has one writer at a time.
+A keyed table can take ``patch`` folders instead of appended ones. These hold the new rows of some
+keys, so a small change costs a small write. Each table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlake.session import run_together
+from leadlake.operators.changes import as_deletes, as_inserts, overlay, upserts_only
+from leadlake.schemas import CHANGE_TYPE, LONG, TEXT, VERSION, declare
 from leadlake.sources.folders import Folder
+from leadlake.sources.layout import needs_compaction, write_in_key_order
 
 _FINISHED = "_SUCCESS"
 _ADOPTED = "_ADOPTED"
-# A table that grows piece by piece is written afresh once it has this many pieces.
-COMPACT_AFTER = 16
+_PIECE_NAME = re.compile(r"(\d+)-(full|more|patch)-(\d+)")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -55,12 +56,19 @@ class Table:
 
     A write can record a ``position``: the first source version or micro-batch that the rows do
     not reflect yet. It is stored in the same step as the rows, so a job that adds to stored totals
-    can tell after a restart whether it has already done so.
+    can tell after a restart whether it has already done so. Rows are stored in ``keys`` order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        keys: Sequence[str] = (),
+    ):
         self.spark = spark
         self.schema = schema
+        self.keys = keys
         self._folder = Folder(spark, path)
 
     def exists(self, max_position: int | None = None) -> bool:
@@ -72,8 +80,12 @@ class Table:
         pieces = self._current(max_position)
         return pieces[-1].position if pieces else 0
 
+    def revision(self) -> int:
+        """A number that grows with every finished write, 0 before the first."""
+        return max((piece.number + 1 for piece in self._current()), default=0)
+
     def locations(self, max_position: int | None = None) -> list[str]:
-        """The plain Parquet folders that hold the rows."""
+        """The Parquet folders that make up the table."""
         return [self._location(piece) for piece in self._current(max_position)]
 
     def read(self, max_position: int | None = None) -> DataFrame:
@@ -81,11 +93,16 @@ class Table:
 
         A table with a declared schema is empty until its first write.
         """
-        if folders := self.locations(max_position):
-            return self.spark.read.load(folders, "parquet", self.schema)
-        if self.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        return no_rows(self.spark, self.schema)
+        if not (pieces := self._current(max_position)):
+            if self.schema is None:
+                raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+            return no_rows(self.spark, self.schema)
+        plain = [self._location(piece) for piece in pieces if piece.kind != "patch"]
+        rows = self.spark.read.load(plain, "parquet", self.schema)
+        if patches := [self._folder / piece.name for piece in pieces if piece.kind == "patch"]:
+            changes = self.spark.read.load(patches, "parquet", self._patch_schema())
+            return overlay(rows, changes, self.keys)
+        return rows
 
     def write(self, rows: DataFrame, position: int | None = None) -> None:
         """Replace the contents with ``rows``, which may be computed from the table itself."""
@@ -98,12 +115,41 @@ class Table:
         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Add ``rows``. Only now and then is the whole table rewritten, through ``compact``."""
-        if len(self._current()) < COMPACT_AFTER:
+        if not needs_compaction(self.spark, self.locations()):
             self._store(rows, self._next("more", position))
         else:
             stored = self.read()
             self.write(compact(stored.unionByName(rows.select(stored.columns))), position)
 
+    def patch(self, changes: DataFrame, position: int | None = None) -> None:
+        """Give each key that ``changes`` name just the rows that they add; others stay unread."""
+        if not self.exists():
+            self.write(upserts_only(changes), position)
+            return
+        piece = self._next("patch", position)
+        self._store(changes.withColumn(VERSION, F.lit(piece.number)), piece)
+        if needs_compaction(self.spark, self.locations()):
+            self.compact()
+
+    def upsert(self, rows: DataFrame, position: int | None = None) -> None:
+        """A type 1 merge: ``rows`` replace all that is stored under their keys, or are inserted."""
+        self.patch(as_inserts(rows), position)
+
+    def replace(self, old: DataFrame, new: DataFrame, position: int | None = None) -> None:
+        """Remove the keys of ``old`` and put in the rows ``new``, as one patch."""
+        removed = as_deletes(old.select(*self.keys).distinct())
+        self.patch(as_inserts(new).unionByName(removed, allowMissingColumns=True), position)
+
+    def is_plain(self) -> bool:
+        """Whether any tool can read the rows from ``locations``, as there are no patches."""
+        return all(piece.kind != "patch" for piece in self._current())
+
+    def compact(self) -> "Table":
+        """Fold the patches, if there are any, into one plain folder."""
+        if not self.is_plain():
+            self.write(self.read())
+        return self
+
     def adopt(self, path: str) -> None:
         """Take existing Parquet data as the contents, without copying or ever changing it."""
         piece = self._next("full", position=None)
@@ -116,11 +162,11 @@ class Table:
         return [self._folder / old.name for old in self._pieces() if current and old < current[0]]
 
     def _pieces(self) -> list[_Piece]:
-        matches = (re.fullmatch(r"(\d+)-(full|more)-(\d+)", name) for name in self._folder.names())
+        matches = (_PIECE_NAME.fullmatch(name) for name in self._folder.names())
         return sorted(_Piece(int(found[1]), found[2], int(found[3])) for found in matches if found)
 
     def _current(self, max_position: int | None = None) -> list[_Piece]:
-        """The newest finished full write and the finished appends after it."""
+        """The newest finished full write and the finished pieces after it."""
         pieces = []
         for piece in reversed(self._pieces()):
             in_range = max_position is None or piece.position <= max_position
@@ -130,6 +176,9 @@ class Table:
                     break
         return pieces
 
+    def _patch_schema(self) -> StructType:
+        return declare(self.schema, **{CHANGE_TYPE: TEXT, VERSION: LONG})
+
     def _location(self, piece: _Piece) -> str:
         note = f"{piece.name}/{_ADOPTED}"
         return self._folder.read_note(note) if self._folder.has(note) else self._folder / piece.name
@@ -139,8 +188,9 @@ class Table:
         return _Piece(number, kind, self.position() if position is None else position)
 
     def _store(self, rows: DataFrame, piece: _Piece) -> None:
-        conformed = rows if self.schema is None else conform(rows, self.schema)
-        conformed.write.parquet(self._folder / piece.name)
+        schema = self._patch_schema() if piece.kind == "patch" else self.schema
+        conformed = rows if schema is None else conform(rows, schema)
+        write_in_key_order(conformed, self._folder / piece.name, self.keys)
         self._finish(piece)
 
     def _finish(self, piece: _Piece) -> None:
@@ -149,12 +199,6 @@ class Table:
             self._folder.write_note(f"{piece.name}/{_FINISHED}")
 
 
-def write_tables(contents: Mapping[Table, DataFrame]) -> None:
-    """Write independent tables side by side."""
-    writes = [partial(table.write, rows) for table, rows in contents.items()]
-    run_together(next(iter(contents)).spark, *writes)
-
-
 class Marker:
     """How far a job has come: a number that only grows, 0 until it is first stored.
 

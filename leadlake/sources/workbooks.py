@@ -5,12 +5,13 @@ rows, which bounds what a task holds at a time.
 """
 
 import itertools
+import json
 import re
 import sys
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.fs
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leadlake.schemas import LINE_COLUMNS, REJECTED_FILE
 from leadlake.sources import xlsx
-from leadlake.sources.folders import Folder
+from leadlake.sources.folders import Folder, StoredFile
 from leadlake.sources.streams import stream_files
 
 # Executors then need no installed copy of the package.
@@ -34,7 +35,9 @@ UNREADABLE = "unreadable"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN = "file_name string, verdict string, reason string, sheet_row int, cells array<string>"
 _ROWS_PER_BATCH = 10_000
-_UNPACKED_PREFIX = "delivery-"
+_STORED_FILE = "name string, size bigint, modified bigint"
+# Other hidden files, such as checksums and unfinished uploads, are no deliveries.
+_EXTENSIONS = (".xlsx", ".xlsm", ".xls")
 
 
 @dataclass(frozen=True)
@@ -67,14 +70,67 @@ class SheetLayout:
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a delivery folder as ``file_name``, ``delivered_at`` and ``content``."""
-    return _as_deliveries(spark.read.format("binaryFile").load(folder))
+    files, source = _as_deliveries(spark.read.load(folder, "binaryFile")), Folder(spark, folder)
+    if overlooked := _overlooked(source):
+        return files.union(_fetch(spark.createDataFrame(overlooked, _STORED_FILE), source))
+    return files
 
 
 def stream_workbooks(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, notices: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``list_workbooks`` as a stream that picks up each new file once."""
-    return _as_deliveries(stream_files(spark, folder, _BINARY_FILE, files_per_batch, "binaryFile"))
+    """``list_workbooks`` as a stream that picks up each new file once.
+
+    A file that Spark overlooks joins the stream through the note that ``post_notices`` leaves for
+    it in the folder ``notices``. That is done now, and should be repeated while the stream runs.
+    """
+    post_notices(spark, folder, notices)
+    files = stream_files(spark, folder, _BINARY_FILE, files_per_batch, "binaryFile")
+    noticed = stream_files(spark, notices, _STORED_FILE, files_per_batch, "json")
+    return _as_deliveries(files).union(_fetch(noticed, Folder(spark, folder)))
+
+
+def post_notices(spark: SparkSession, folder: str, notices: str) -> None:
+    """Leave one note for each overlooked file, and a second if an empty one has been filled."""
+    board = Folder(spark, notices)
+    board.create()
+    for file in _overlooked(Folder(spark, folder)):
+        name = f"{sha256(file.name.encode()).hexdigest()}-{'full' if file.size else 'empty'}"
+        if not board.has(name):
+            draft = f".draft-{uuid.uuid4().hex}"
+            board.write_note(draft, json.dumps(file._asdict()))
+            board.rename(draft, name)
+
+
+def _overlooked(folder: Folder) -> list[StoredFile]:
+    """The deliveries that Spark's scan passes over: empty files, and names that look hidden."""
+    return [
+        file
+        for file in folder.files()
+        if (file.name.lower().endswith(_EXTENSIONS) if file.is_hidden else not file.size)
+    ]
+
+
+def _fetch(files: DataFrame, folder: Folder) -> DataFrame:
+    """Read the named ``files`` of ``folder`` on the executors, as deliveries."""
+    uri = folder.uri
+
+    def read(name: str) -> bytes:
+        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        with file_system.open_input_file(f"{root}/{name}") as stream:
+            return stream.read()
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                content = read(file["name"]) if file["size"] else b""
+                yield pa.RecordBatch.from_pylist([{**file, "content": content}])
+
+    return files.mapInArrow(fetch, f"{_STORED_FILE}, content binary").select(
+        F.col("name").alias("file_name"),
+        F.timestamp_millis("modified").alias("delivered_at"),
+        "content",
+    )
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
@@ -180,8 +236,8 @@ def read_workbooks(
 def unpack_workbooks(workbooks: DataFrame, folder: str) -> int:
     """Restore an archive table of workbooks to a delivery folder; returns the number of files.
 
-    Names are escaped and prefixed so that none can leave the folder or look hidden to Spark.
-    ``archived_name`` undoes that. Each file appears whole, even if its task runs twice at once.
+    An archived name may be anything, so a file is stored under its digest and a harmless excerpt.
+    ``with_archived_names`` undoes that. Each file appears whole, even if its task runs twice.
     """
     target = Folder(workbooks.sparkSession, folder)
     target.create()
@@ -194,13 +250,20 @@ def unpack_workbooks(workbooks: DataFrame, folder: str) -> int:
                 draft = f"{root}/.draft-{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(draft, f"{root}/{_UNPACKED_PREFIX}{quote(name.as_py(), safe='')}")
+                file_system.move(draft, f"{root}/{name.as_py()}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = _spread(workbooks).mapInArrow(unpack, "files bigint")
+    renamed = workbooks.withColumn("file_name", _unpacked_name())
+    written = _spread(renamed).mapInArrow(unpack, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def archived_name(file_name: Column) -> Column:
-    """The name that a file written by ``unpack_workbooks`` has in the archive table."""
-    return F.url_decode(F.substr(file_name, F.lit(len(_UNPACKED_PREFIX) + 1)))
+def with_archived_names(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """``rows`` read from unpacked ``workbooks``, with each ``file_name`` as it is archived."""
+    names = workbooks.select("file_name", _unpacked_name().alias("_unpacked"))
+    return rows.withColumnRenamed("file_name", "_unpacked").join(names, "_unpacked")[rows.columns]
+
+
+def _unpacked_name() -> Column:
+    excerpt = F.regexp_replace(F.right("file_name", F.lit(64)), "[^A-Za-z0-9.]", "-")
+    return F.concat_ws("-", F.sha2("file_name", 256), excerpt)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.lakehouse import Lakehouse
-from leadlake.operators.merge import replace_keys, rows_with_keys
+from leadlake.operators.merge import measured
 from leadlake.plans import activity
 from leadlake.plans.gold import EVENT_INPUTS, touched_leads
 from leadlake.schemas import LINE_KEY, VERSION
@@ -37,9 +37,9 @@ def follow_sessions(
 
     def extend(events: DataFrame, batch_id: int) -> None:
         if awaits_batch(table.position(), batch_id):
-            stored, touched = table.read(), touched_leads(events)
-            fresh = activity.extend_sessions(rows_with_keys(stored, touched), events)
-            table.write(replace_keys(stored, touched, fresh), position=batch_id + 1)
+            with measured(touched_leads(events)) as touched:
+                fresh = activity.extend_sessions(touched.rows_of(table.read()), events)
+                table.upsert(fresh, position=batch_id + 1)
 
     inserts = activity.dated_inserts(silver_feed).select(*LINE_KEY, "InvoiceDate")
     folder = lake.stream_folder("lead_sessions")

@@ -1,5 +1,8 @@
 """Streams that take in deliveries."""
 
+import time
+from threading import Thread
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,17 +10,29 @@ from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import as_inserts
 from leadlake.schemas import LINE_COLUMNS
 from leadlake.sources.scratch import cached
-from leadlake.sources.workbooks import data_rows, rejected_files, scan_sheets
+from leadlake.sources.workbooks import (
+    data_rows,
+    post_notices,
+    rejected_files,
+    scan_sheets,
+    stream_workbooks,
+)
 from leadlake.streaming.runner import awaits_batch, for_each_batch, for_each_new_key
 
+# How often a running stream looks for the files that Spark's own listing passes over.
+NOTICE_SECONDS = 60
+
 
-def append_workbooks(lake: Lakehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
+def append_workbooks(
+    lake: Lakehouse, inbox: str, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Append the rows of each new workbook to ``delivered_lines``, and list the unusable files.
 
     Each micro-batch becomes the commit with its own number, so a repeated one is skipped, and the
     Silver streams can follow the table as a feed.
     """
-    rejections = lake.rejected_deliveries
+    rejections, folder = lake.rejected_deliveries, lake.stream_folder("workbooks")
+    notices = f"{folder}/notices"
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if not awaits_batch(rejections.position(), batch_id):
@@ -26,7 +41,16 @@ def append_workbooks(lake: Lakehouse, files: DataFrame, every: str | None = None
             lake.delivered_lines.commit(as_inserts(data_rows(scanned)), version=batch_id)
             rejections.append(rejected_files(scanned).hint("rebalance"), position=batch_id + 1)
 
-    return for_each_batch(files, append, lake.stream_folder("workbooks"), every)
+    def keep_noticing() -> None:
+        while stream.isActive:
+            post_notices(lake.spark, inbox, notices)
+            time.sleep(NOTICE_SECONDS)
+
+    files = stream_workbooks(lake.spark, inbox, notices, files_per_batch)
+    stream = for_each_batch(files, append, folder, every)
+    if every:
+        Thread(target=keep_noticing, daemon=True).start()
+    return stream
 
 
 def drop_resends(lake: Lakehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake.jobs.repairs import restitch_history
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.history import History
-from leadlake.operators.merge import replace_keys, rows_with_keys
+from leadlake.operators.merge import Touched, measured
 from leadlake.plans import gold
-from leadlake.plans.engagement import agent_workload
+from leadlake.plans.engagement import adjust_workload, agent_workload
 from leadlake.plans.revenue import REVENUE_INPUTS, adjust_daily_revenue, daily_revenue
 from leadlake.plans.sla import sla_alerts
 from leadlake.schemas import LEAD_CURRENT, LINE_KEY
@@ -30,52 +30,62 @@ def _follow_leads(
     folder: str,
     initial_lines: DataFrame,
     silver_feed: DataFrame,
-    recompute: Callable[[DataFrame, DataFrame], None],
+    recompute: Callable[[Touched, DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Call ``recompute`` with the leads that each batch touches and with all their lines."""
+    """Call ``recompute`` with the leads that a batch touches, all their lines and its number."""
     lines = Replica(f"{folder}/lines", initial_lines.select(*gold.EVENT_INPUTS), LINE_KEY)
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         lines.record(batch)
-        recompute(gold.touched_leads(batch), lines.rows(batch.select("InvoiceNo")))
+        with measured(batch.select("InvoiceNo")) as invoices:
+            leads = Touched(gold.touched_leads(batch), invoices.ranges)
+            recompute(leads, lines.rows(invoices), batch_id)
 
     return for_each_batch(lines.narrow(silver_feed), handle, folder, every)
 
 
-def _merge_current(current: Table, leads: DataFrame, lines: DataFrame) -> None:
-    current.write(replace_keys(current.read(), leads, gold.current_leads(gold.lead_events(lines))))
-
-
-def _create_current(current: Table, initial_lines: DataFrame) -> None:
-    if not current.exists():
-        current.write(gold.current_leads(gold.lead_events(initial_lines)))
+def _leads_of(lines: DataFrame) -> DataFrame:
+    return gold.current_leads(gold.lead_events(lines))
 
 
 def follow_current(
     lake: Lakehouse, initial_lines: DataFrame, silver_feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the current lead table up to date, recomputing the leads that each batch touches."""
-    _create_current(lake.lead_current, initial_lines)
-    folder, merge = lake.stream_folder("lead_current"), partial(_merge_current, lake.lead_current)
+    """Keep the current lead table up to date, writing only the leads that each batch touches."""
+    if not lake.lead_current.exists():
+        lake.lead_current.write(_leads_of(initial_lines))
+
+    def merge(leads: Touched, lines: DataFrame, _: int) -> None:
+        lake.lead_current.replace(leads.keys, _leads_of(lines))
+
+    folder = lake.stream_folder("lead_current")
     return _follow_leads(folder, initial_lines, silver_feed, merge, every)
 
 
 def follow_workload(
     lake: Lakehouse, initial_lines: DataFrame, silver_feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the leads, calls and chats per current agent and status up to date."""
-    folder = lake.stream_folder("agent_workload")
-    current = Table(lake.spark, f"{folder}/lead_current", LEAD_CURRENT)
-    _create_current(current, initial_lines)
-    if not lake.agent_workload.exists():
-        lake.agent_workload.write(agent_workload(current.read()))
+    """Keep the leads, calls and chats per current agent and status up to date.
+
+    The touched leads are taken back as they were counted and added as they are now. The totals are
+    stored first, since they need the leads as they were.
+    """
+    folder, table = lake.stream_folder("agent_workload"), lake.agent_workload
+    counted = Table(lake.spark, f"{folder}/lead_current", LEAD_CURRENT, ["LeadID"])
+    if not counted.exists():
+        counted.write(_leads_of(initial_lines))
+    if not table.exists():
+        table.write(agent_workload(counted.read()))
 
-    def summarize(leads: DataFrame, lines: DataFrame) -> None:
-        _merge_current(current, leads, lines)
-        lake.agent_workload.write(agent_workload(current.read()))
+    def adjust(leads: Touched, lines: DataFrame, batch_id: int) -> None:
+        with cached(_leads_of(lines)) as fresh:
+            if awaits_batch(table.position(), batch_id):
+                totals = adjust_workload(table.read(), leads.rows_of(counted.read()), fresh)
+                table.write(totals, position=batch_id + 1)
+            counted.replace(leads.keys, fresh)
 
-    return _follow_leads(folder, initial_lines, silver_feed, summarize, every)
+    return _follow_leads(folder, initial_lines, silver_feed, adjust, every)
 
 
 def follow_sla_alerts(
@@ -89,9 +99,8 @@ def follow_sla_alerts(
     if not lake.sla_alerts.exists():
         lake.sla_alerts.overwrite(sla_alerts(initial_lines))
 
-    def reassess(leads: DataFrame, lines: DataFrame) -> None:
-        with cached(lines):
-            lake.sla_alerts.replace(leads, sla_alerts(lines))
+    def reassess(leads: Touched, lines: DataFrame, _: int) -> None:
+        lake.sla_alerts.replace(leads, sla_alerts(lines))
 
     folder = lake.stream_folder("sla_alerts")
     return _follow_leads(folder, initial_lines, silver_feed, reassess, every)
@@ -112,8 +121,9 @@ def follow_revenue(
 
     def adjust(batch: DataFrame, batch_id: int) -> None:
         if awaits_batch(table.position(), batch_id):
-            removed, added = lines.effect(batch)
-            table.write(adjust_daily_revenue(table.read(), removed, added), position=batch_id + 1)
+            with measured(batch.select(*LINE_KEY)) as touched:
+                totals = adjust_daily_revenue(table.read(), *lines.effect(batch, touched))
+                table.write(totals, position=batch_id + 1)
         lines.record(batch)
 
     return for_each_batch(lines.narrow(silver_feed), adjust, folder, every)
@@ -128,11 +138,12 @@ def follow_late_lines(
     """
     folder = lake.stream_folder(f"late_{spec.value}")
     deliveries = late_lines.select(*gold.EVENT_INPUTS, "arrived_at")
-    seen = Table(lake.spark, f"{folder}/deliveries", deliveries.schema)
+    seen = Table(lake.spark, f"{folder}/deliveries", deliveries.schema, LINE_KEY)
     keep_last = partial(gold.last_deliveries, spec=spec)
 
     def restitch(batch: DataFrame, _: int) -> None:
         seen.append(keep_last(batch), compact=keep_last)
-        restitch_history(lake, rows_with_keys(seen.read(), batch.select(*LINE_KEY)), spec)
+        with measured(batch.select(*LINE_KEY)) as touched:
+            restitch_history(lake, touched.rows_of(seen.read()), spec)
 
     return for_each_batch(deliveries, restitch, folder, every)

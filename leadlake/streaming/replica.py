@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from leadlake.operators.changes import as_initial_state, replay, standing_changes
-from leadlake.operators.merge import rows_with_keys
+from leadlake.operators.merge import Touched
 from leadlake.sources.tables import Table
 
 
@@ -18,7 +18,7 @@ class Replica:
 
     def __init__(self, path: str, initial: DataFrame, keys: Sequence[str]):
         self._initial = as_initial_state(initial)
-        self._changes = Table(initial.sparkSession, path, self._initial.schema.toNullable())
+        self._changes = Table(initial.sparkSession, path, self._initial.schema.toNullable(), keys)
         self._keys = keys
 
     def narrow(self, feed: DataFrame) -> DataFrame:
@@ -29,17 +29,17 @@ class Replica:
         """Store the deciding changes of ``batch``."""
         self._changes.append(self._standing(batch), compact=self._standing)
 
-    def rows(self, touched: DataFrame) -> DataFrame:
+    def rows(self, touched: Touched) -> DataFrame:
         """The present rows that match ``touched``, which holds some or all of the key columns."""
         return replay(self._known(touched), self._keys)
 
-    def effect(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the keys in ``batch`` as they are now, and as they will be after it."""
-        known = self._standing(self._known(batch.select(*self._keys)))
+    def effect(self, batch: DataFrame, touched: Touched) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys that ``batch`` has ``touched``: now, and after the batch."""
+        known = self._standing(self._known(touched))
         return replay(known, self._keys), replay(known.unionByName(batch), self._keys)
 
-    def _known(self, touched: DataFrame) -> DataFrame:
-        return rows_with_keys(self._initial.unionByName(self._changes.read()), touched)
+    def _known(self, touched: Touched) -> DataFrame:
+        return touched.rows_of(self._initial.unionByName(self._changes.read()))
 
     def _standing(self, changes: DataFrame) -> DataFrame:
         return standing_changes(changes, self._keys)

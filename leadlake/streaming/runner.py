@@ -42,17 +42,20 @@ def for_each_new_key(
     """Call ``handle`` with one row for each key of a micro-batch that no earlier batch had.
 
     A stream's ``dropDuplicates`` sends every copy of a row to one task. An aggregation combines
-    them before the shuffle. It keeps the times of the first and last batch with each key, which
-    the checkpoint fixes, and a key is new as long as the two are the same.
+    them before the shuffle. Each batch draws one random tag, and the state keeps the least and the
+    greatest tag seen with each key. A key is new as long as the two are the same.
     """
     carried = [name for name in stream.columns if name not in keys]
+    # A subquery runs once per batch. Unlike ``uuid``, this call has no seed that could repeat.
+    random_id = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    batch_tag = stream.sparkSession.range(1, numPartitions=1).select(F.xxhash64(random_id)).scalar()
     sightings = (
-        stream.withColumn("_seen_at", F.current_timestamp())
+        stream.withColumn("_tag", batch_tag)
         .groupBy(*keys)
-        .agg(least_row("_seen_at", *carried).alias("_first"), F.max("_seen_at").alias("_last"))
-        .select("*", "_first.*")
+        .agg(least_row("_tag", *carried).alias("_least"), F.max("_tag").alias("_greatest"))
+        .select("*", "_least.*")
     )
-    new_rows = sightings.where(F.col("_seen_at") == F.col("_last")).select(stream.columns)
+    new_rows = sightings.where(F.col("_tag") == F.col("_greatest")).select(stream.columns)
 
     def handle_whole(batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 cannot cache a micro-batch that has a sort order; coalescing drops the order.

@@ -7,6 +7,7 @@ from leadlake.jobs.silver import book_changes, reselect_lines
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.changes import upserts_only
 from leadlake.operators.cleaning import deduplicate
+from leadlake.operators.merge import measured
 from leadlake.plans.silver import typed_lines
 from leadlake.schemas import LINE_KEY, VERSION
 from leadlake.sources.tables import Table
@@ -23,10 +24,11 @@ def follow_upserts(
     table = lake.versioned_silver
 
     def merge(batch: DataFrame, _: int) -> None:
-        touched = batch.select(*LINE_KEY)
-        arrived = typed_lines(batch, VERSION).withColumnRenamed(VERSION, "source_version")
-        rivals = table.read(touched=touched).unionByName(arrived)
-        table.replace(touched, deduplicate(rivals, LINE_KEY, ["source_version", "InvoiceDate"]))
+        typed = typed_lines(batch, VERSION, date_formats=lake.date_formats)
+        arrived = typed.withColumnRenamed(VERSION, "source_version")
+        with measured(batch.select(*LINE_KEY)) as touched:
+            rivals = table.read(touched=touched).unionByName(arrived)
+            table.replace(touched, deduplicate(rivals, LINE_KEY, ["source_version", "InvoiceDate"]))
 
     folder = lake.stream_folder("versioned_silver")
     return for_each_batch(upserts_only(bronze_feed), merge, folder, every)
@@ -37,7 +39,7 @@ def follow_bronze(
 ) -> StreamingQuery:
     """Keep Silver and its change feed up to date from all of Bronze's changes, deletes too."""
     folder = lake.stream_folder("silver")
-    balance = Table(lake.spark, f"{folder}/bronze_balance", lake.bronze_balance.schema)
+    balance = Table(lake.spark, f"{folder}/bronze_balance", lake.bronze_balance.schema, LINE_KEY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if awaits_batch(balance.position(), batch_id):

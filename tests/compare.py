@@ -8,8 +8,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from leadlake.queries.inputs import TABLES, table_path
-
 _SPARK_TYPE_OF = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -21,9 +19,8 @@ def bag(rows: DataFrame | Iterable) -> Counter:
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run ``sql`` in an in-process DuckDB that sees the input tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        if Path(path := table_path(data_dir, name)).exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
     return connection.execute(sql)
 
 

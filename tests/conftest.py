@@ -3,6 +3,7 @@ import time
 
 import pytest
 
+from leadlake.cli import main
 from leadlake.lakehouse import Lakehouse
 from leadlake.operators.sequences import UNCUT_ROWS_SETTING
 from leadlake.session import build_session, default_settings
@@ -41,6 +42,12 @@ def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def run(lake):
+    """Runs a command on the lakehouse, as a scheduler would."""
+    return lambda command, *arguments: main([command, "--lake", lake.root, *map(str, arguments)])
+
+
 @pytest.fixture
 def cut_keys(spark):
     """Treat even tiny tables like large ones, so that their longest keys are cut into slices."""
@@ -51,18 +58,23 @@ def cut_keys(spark):
 @pytest.fixture
 def compact_often(monkeypatch):
     """Compact tables after every write instead of now and then."""
-    for module in ("tables", "feeds"):
-        monkeypatch.setattr(f"leadlake.sources.{module}.COMPACT_AFTER", 1)
+    monkeypatch.setattr("leadlake.sources.layout.COMPACT_AFTER", 1)
+
+
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -120,6 +120,7 @@ _RAW_VALUES = [
 ]
 _VERSIONS = [0, 1, 2, 4, 8, 10, 11, 15]
 _CHANGE_TYPES = [INSERT, INSERT, DELETE, PREIMAGE, POSTIMAGE]
+_CHANGES_OF_ONE_ID = [[INSERT]] * 3 + [[DELETE], [PREIMAGE]] + [[PREIMAGE, POSTIMAGE]] * 9
 _AGENTS = [None, "Agent-0", "Agent-1", "Agent--1"]
 _STATUSES = ["NEW", "QUALIFIED"]
 _FLAGS = [False, False, True]
@@ -170,4 +171,11 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             rows(120, [*_LEADS[:-4], "J"], _AGENTS, _TIMES[:11], _TIMES, _FLAGS, _CODES[:6])
         ),
         "late_lines": [(*line, draw.choice(arrivals)) for line in repeated(late)],
+        "paired_changes": repeated(
+            [
+                (*draw.choice(typed[:30]), kind, number // 12, arrivals[0], number)
+                for number in range(300)
+                for kind in draw.choice(_CHANGES_OF_ONE_ID)
+            ]
+        ),
     }

@@ -6,18 +6,17 @@ import shutil
 import pytest
 
 from leadlake.cli import main
-from leadlake.operators.changes import apply_changes
+from leadlake.operators.changes import apply_changes, replay
+from leadlake.plans.engagement import lead_performance, status_summary
+from leadlake.plans.gold_feeds import kpi_totals
+from leadlake.plans.revenue import revenue_rollup
+from leadlake.plans.sla import sla_breaches
 from leadlake.queries import gold_sql, repairs_sql, reports_sql, silver_sql, sla_sql, streams_sql
 from leadlake.queries.inputs import delivery_folder, read_table, table_path
 from leadlake.sources.exports import write_exports
 from tests.compare import assert_matches_sql, bag
 
 
-@pytest.fixture
-def run(lake):
-    return lambda command, *arguments: main([command, "--lake", lake.root, *arguments])
-
-
 def test_stage_by_stage_from_workbooks(spark, lake, odd_dir, run, capsys):
     run("ingest-workbooks", delivery_folder(spark, odd_dir)[0])
     for command in ("build-silver", "merge-gold", "flag-late-arrivals", "refine-gold"):
@@ -37,6 +36,15 @@ def test_the_daily_run_from_csv(spark, lake, odd_dir, run, tmp_path):
     write_exports(read_table(spark, odd_dir, "sheet_rows"), str(tmp_path / "csv"))
     run("daily", str(tmp_path / "csv"))
     assert_matches_sql(lake.lead_current.read(), odd_dir, gold_sql.LEADS_OF_LATEST_EXPORT)
+    current, lines = lake.lead_current.read(), lake.silver.read()
+    assert bag(lake.performance.read()) == bag(lead_performance(current))
+    assert bag(lake.status_summary.read()) == bag(status_summary(current))
+    assert bag(lake.revenue.read()) == bag(revenue_rollup(lines))
+    assert bag(lake.sla.read()) == bag(sla_breaches(lake.agent_history.read()))
+    for name in ("kpi", "performance"):
+        run(f"publish-{name}-changes")
+    assert bag(lake.kpis.read()) == bag(kpi_totals(lines))
+    assert bag(replay(lake.performance_changes.read())) == bag(lake.performance.read())
     run("restore-bronze", "0")
     assert lake.restored_bronze.read().count() == 120
 

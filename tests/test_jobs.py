@@ -1,41 +1,19 @@
 """What the batch jobs store, and that stops and repeats do not change it."""
 
 from datetime import date
-from pathlib import Path
+from operator import attrgetter
 
 import pytest
 from pyspark.sql import functions as F
 
-from leadlake.jobs import bronze, gold, repairs, runs, silver
+from leadlake.jobs import bronze, gold, gold_feeds, repairs, runs, silver
 from leadlake.operators.changes import apply_changes, read_changes
-from leadlake.plans.feed_audits import misfit_changes
-from leadlake.plans.gold import side_by_side
 from leadlake.queries import gold_sql, repairs_sql, shared_sql, silver_sql, streams_sql
 from leadlake.queries.inputs import delivery_folder, read_table, read_tables, table_path
 from leadlake.schemas import COMMITTED_AT, LINE_KEY, VERSION
 from tests.compare import assert_matches_sql, bag
 from tests.crashes import MESSAGE, crash_after, run_with_crashes
-
-
-def stored_files(lake):
-    return sorted(Path(lake.root).rglob("*"))
-
-
-def assert_changes_nothing(lake, job):
-    before = stored_files(lake)
-    job()
-    assert stored_files(lake) == before
-
-
-def assert_feed_explains_silver(lake):
-    lines, feed = lake.silver.with_feed()
-    assert bag(apply_changes(lines.limit(0), feed, LINE_KEY)) == bag(lines)
-    assert misfit_changes(lines.limit(0), feed, LINE_KEY).collect() == []
-
-
-def assert_histories_are_of(lake, data_dir, lines_sql):
-    both = side_by_side(lake.status_history.read(), lake.agent_history.read())
-    assert_matches_sql(both, data_dir, f"FROM {shared_sql.intervals(lines_sql)}")
+from tests.lakes import assert_changes_nothing, assert_feed_explains_silver, assert_histories_are_of
 
 
 def adopt(lake, data_dir, *names):
@@ -79,6 +57,15 @@ def test_the_daily_run_survives_stops_and_repeats(spark, lake, odd_dir):
     assert_changes_nothing(lake, lambda: runs.run_days(lake, exports))
 
 
+def test_a_restart_publishes_the_reports_that_a_stop_left_stale(spark, lake, odd_dir):
+    export = read_table(spark, odd_dir, "sheet_rows").where("export_date = '2025-03-08'")
+    runs.run_days(lake, export)
+    run_with_crashes(lambda: runs.run_days(lake, export, reports=True), points=1)
+    for report in (lake.performance, lake.sla, lake.revenue, lake.status_summary):
+        assert report.position() == lake.gold_marker.value() == 1
+    assert_changes_nothing(lake, lambda: runs.run_days(lake, export, reports=True))
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, lake, odd_dir):
     with pytest.raises(RuntimeError, match=MESSAGE), crash_after(1):
         runs.run_days(lake, read_table(spark, odd_dir, "sheet_rows"))
@@ -146,7 +133,7 @@ def test_the_merge_writes_one_interval_per_event_and_survives_stops(spark, lake,
     statuses = lake.status_history.read()
     assert_matches_sql(statuses.select(statuses.columns[:4]), odd_dir, intervals)
     assert lake.agent_history.read().count() == statuses.count()
-    assert lake.gold_marker.value() == 16
+    assert lake.merge_marker.value() == 16
     assert_changes_nothing(lake, lambda: gold.merge_gold(lake, feed))
 
 
@@ -161,15 +148,28 @@ def test_merging_after_each_silver_build_gives_the_totals_of_a_full_build(spark,
     assert_feed_explains_silver(lake)
 
 
-def test_lead_changes_do_not_depend_on_how_commits_are_grouped(spark, lake, odd_dir):
+@pytest.mark.parametrize(
+    "publish, feed_of, sql",
+    [
+        (gold_feeds.publish_lead_changes, "lead_changes", gold_sql.LEAD_CHANGES),
+        (gold_feeds.publish_history_changes, "history_changes", gold_sql.HISTORY_CHANGES),
+        (gold_feeds.publish_kpi_changes, "kpis.feed", gold_sql.KPI_CHANGES),
+    ],
+    ids=["leads", "histories", "kpis"],
+)
+def test_gold_feeds_do_not_depend_on_stops_or_on_how_commits_are_grouped(
+    spark, lake, odd_dir, monkeypatch, publish, feed_of, sql
+):
+    monkeypatch.setattr(gold_feeds, "COMMITS_PER_PASS", 3)
     lines, feed = read_tables(spark, odd_dir, "silver_lines", "silver_changes")
-    gold.publish_lead_changes(lake, lines, read_changes(feed, 0, 1))
-    run_with_crashes(lambda: gold.publish_lead_changes(lake, lines, feed, 3), points=1)
-    published = lake.lead_changes.read()
-    assert_matches_sql(published.drop(COMMITTED_AT), odd_dir, gold_sql.LEAD_CHANGES)
+    publish(lake, lines, read_changes(feed, 0, 1))
+    run_with_crashes(lambda: publish(lake, lines, feed), points=1)
+    published = attrgetter(feed_of)(lake).read()
+    assert_matches_sql(published.drop(COMMITTED_AT), odd_dir, sql)
     assert set(bag(published.select(VERSION, COMMITTED_AT))) == set(
         bag(feed.select(VERSION, COMMITTED_AT))
     )
+    assert_changes_nothing(lake, lambda: publish(lake, lines, feed))
 
 
 def test_refining_repairs_all_flags_and_never_moves_a_marker_back(lake, odd_dir):

@@ -1,14 +1,16 @@
 """The properties of the physical plans that matter on a large cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from leadlake.operators.merge import measured, rows_with_keys
 from leadlake.plans.silver import silver_from_feed
-from leadlake.queries import lifecycle, repairs, reports, sla
+from leadlake.queries import gold, lifecycle, repairs, reports, sla
 from leadlake.queries.inputs import read_table, read_tables
 from leadlake.session import default_settings
+from leadlake.sources import tables
 
 
 @pytest.fixture
@@ -43,6 +45,32 @@ def test_no_window_spans_a_whole_key(spark, odd_dir, cut_keys, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        gold.scd2_status_history,
+        gold.scd2_agent_history,
+        repairs.late_arrival_restitch,
+        sla.sla_breach_job,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_no_window_of_a_job_spans_a_whole_key(spark, odd_dir, cut_keys, plan_of, query):
+    with mock.patch.object(tables, "write_in_key_order", wraps=tables.write_in_key_order) as write:
+        query(spark, odd_dir)
+    plan = "".join(plan_of(call.args[0]) for call in write.call_args_list)
+    windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", plan)
+    # A window over a lead's days is bounded by the calendar.
+    assert windows and all(re.search("_slice#|_day#", window) for window in windows)
+
+
+@pytest.mark.parametrize("query", [lifecycle.status_spells, lifecycle.agent_handoffs])
+def test_chained_lookups_read_a_cut_input_once(spark, odd_dir, cut_keys, plan_of, query):
+    plan = plan_of(query(spark, odd_dir))
+    assert plan.count("_history.parquet") == plan.count("cut-keys") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(LeadID#\d+, _slice", plan)) == 1
+
+
 def test_chained_lookups_share_one_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(lifecycle.agent_handoffs(spark, odd_dir))
     assert len(re.findall(r"Exchange hashpartitioning\(LeadID#\d+, (?:0, )?\d+\)", plan)) == 1
@@ -67,7 +95,7 @@ def test_a_few_keys_from_a_large_feed_leave_the_stored_table_unshuffled(spark, m
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         assert "SortMergeJoin" in plan_of(rows_with_keys(lines, last_commit))
         with measured(last_commit) as touched:
-            assert "BroadcastHashJoin" in plan_of(rows_with_keys(lines, touched))
+            assert "BroadcastHashJoin" in plan_of(touched.rows_of(lines))
 
 
 def test_a_hot_key_is_split_when_the_touched_keys_are_too_many_to_broadcast(spark, plan_of):

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlake.operators.changes import apply_changes
+from leadlake.operators.merge import Touched
 from leadlake.schemas import DELETE, INSERT, INT, POSTIMAGE, PREIMAGE, TEXT, declare
-from leadlake.sources.exports import read_exports, write_exports
+from leadlake.session import default_settings
+from leadlake.sources import layout
+from leadlake.sources.exports import malformed, read_exports, well_formed, write_exports
 from leadlake.sources.feeds import ChangeFeed, TrackedTable
 from leadlake.sources.scratch import scratch_folder
-from leadlake.sources.tables import COMPACT_AFTER, Marker, Table
+from leadlake.sources.tables import Marker, Table
 from tests.compare import bag
 from tests.crashes import MESSAGE, crash_after
 from tests.tables import at, frame
@@ -21,6 +24,10 @@ from tests.tables import at, frame
 ROW = declare(key=TEXT, value=INT)
 
 
+def keys_of(spark, *keys):
+    return frame(spark, "key string", [(key,) for key in keys])
+
+
 def failing(rows):
     """Rows whose computation breaks down partway, as if the cluster had gone."""
     return rows.repartition(3).where(F.assert_true(F.col("key") != "b", MESSAGE).isNull())
@@ -36,14 +43,30 @@ def test_a_table_can_be_replaced_from_itself(spark, tmp_path):
     assert [Path(path).name for path in table.superseded()] == ["000000-full-4"]
 
 
-def test_appends_write_only_their_own_rows_until_the_table_is_compacted(spark, tmp_path):
+def test_appends_write_only_their_own_rows_until_they_are_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "COMPACT_AFTER", 4)
     table, row = Table(spark, str(tmp_path), ROW), frame(spark, ROW, [("a", 1)])
-    for position in range(COMPACT_AFTER):
+    for position in range(4):
         table.append(row, position)
-    assert table.read().count() == COMPACT_AFTER and table.superseded() == []
+    assert table.read().count() == 4 and table.superseded() == []
     table.append(row, position=99, compact=lambda rows: rows.distinct())
     assert (table.read().count(), table.position()) == (1, 99)
-    assert len(table.superseded()) == COMPACT_AFTER
+    assert len(table.superseded()) == 4
+
+
+def test_patches_replace_keys_until_they_are_a_large_share_of_the_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ROW, ["key"])
+    many = spark.range(20_000).selectExpr("string(id) AS key", "int(id) + 10 AS value")
+    table.write(many)
+    with default_settings(spark, {layout.SMALL_BYTES_SETTING: "0"}):
+        table.upsert(frame(spark, ROW, [("1", 1), (None, 1), (None, 2), ("new", 1)]))
+        table.replace(keys_of(spark, "2", "new"), frame(spark, ROW, [("1", 2)]), position=7)
+        assert bag(table.read().where("value < 13")) == bag(
+            [("0", 10), ("1", 2), (None, 1), (None, 2)]
+        )
+        assert not table.is_plain() and table.superseded() == []
+        table.upsert(many)
+    assert table.is_plain() and (table.read().count(), table.position()) == (20_002, 7)
 
 
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, tmp_path):
@@ -95,11 +118,43 @@ def test_a_feed_skips_published_commits_and_opens_only_the_versions_asked_for(sp
     assert feed.read(11).collect() == []
 
 
+def test_a_feed_refuses_other_changes_under_a_version_that_has_passed(spark, tmp_path):
+    feed, time = ChangeFeed(spark, str(tmp_path), ROW), at("2025-01-01")
+    feed.append(frame(spark, feed.schema, [("a", 1, INSERT, 2, time)]))
+    for version, complaint in ((2, "past version 2"), (1, "past version 1"), (None, "null")):
+        offered = [("b", 1, INSERT, version, time), ("c", 1, INSERT, 3, time)]
+        with pytest.raises(ValueError, match=complaint):
+            feed.append(frame(spark, feed.schema, offered))
+    with pytest.raises(ValueError, match="past version 2"):
+        feed.commit(frame(spark, feed.schema, offered), 2)
+    assert feed.versions() == [2]
+
+
+def test_a_table_and_its_consumers_do_without_the_expired_commits(spark, tmp_path):
+    table = TrackedTable(spark, str(tmp_path), ROW, ["key"])
+    states = [[], [("a", 1), ("b", 1)], [("a", 2), ("c", 1)], [("a", 3), ("c", 1)], [("a", 3)]]
+    for state in states[1:]:
+        table.replace(Touched(keys_of(spark, *"abc")), frame(spark, ROW, state))
+    for horizon in (1, 2, 2):
+        table.feed.expire(horizon)
+    assert len(table.superseded()) == 4
+    for path in (file for old in table.superseded() for file in Path(old).glob("*.parquet")):
+        path.write_text("damaged for the test")
+    condensed = [("a", 3, INSERT, 2), ("b", 1, DELETE, 1), ("c", 1, INSERT, 1)]
+    assert bag(table.feed.read(0, 2).drop("_commit_timestamp")) == bag(condensed)
+    for marker, state in enumerate(states):
+        caught_up = apply_changes(frame(spark, ROW, state), table.feed.read(marker), ["key"])
+        assert caught_up.collect() == states[-1]
+    assert table.read().collect() == states[-1] and table.feed.next_version() == 4
+    with pytest.raises(ValueError, match="expired"):
+        table.read(version=1)
+
+
 def test_a_tracked_table_records_each_write(spark, tmp_path):
     table = TrackedTable(spark, str(tmp_path), ROW, ["key"])
     table.overwrite(frame(spark, ROW, [("a", 1), ("b", 2), (None, 3)]))
     table.overwrite(frame(spark, ROW, [("a", 1), ("b", None), (None, 3)]))
-    table.replace(frame(spark, "key string", [(None,), ("c",)]), frame(spark, ROW, [("c", 4)]))
+    table.replace(Touched(keys_of(spark, None, "c")), frame(spark, ROW, [("c", 4)]))
     assert bag(table.read()) == bag([("a", 1), ("b", None), ("c", 4)])
     update = [("b", 2, PREIMAGE, 1), ("b", None, POSTIMAGE, 1)]
     swap = [(None, 3, DELETE, 2), ("c", 4, INSERT, 2)]
@@ -114,7 +169,7 @@ def test_a_small_write_after_a_stopped_overwrite_keeps_table_and_feed_in_step(sp
     table.overwrite(frame(spark, ROW, [("a", 1)]))
     with pytest.raises(RuntimeError, match=MESSAGE), crash_after(1):
         table.overwrite(frame(spark, ROW, [("b", 2)]))
-    table.replace(frame(spark, "key string", [("c",)]), frame(spark, ROW, [("c", 3)]))
+    table.replace(Touched(keys_of(spark, "c")), frame(spark, ROW, [("c", 3)]))
     rows, feed = table.with_feed()
     assert bag(rows) == bag([("b", 2), ("c", 3)])
     assert bag(rows) == bag(apply_changes(rows.limit(0), feed, ["key"]))
@@ -145,16 +200,23 @@ def test_imported_commits_are_applied_even_if_the_import_stops(spark, tmp_path,
 def test_exports_keep_every_value(spark, tmp_path):
     texts = [None, "", " ", "NULL", "007", " a ", "a,b", '"', '""', '",', "\\", '\\"', "\\N", "#"]
     texts += ["a\nb", "a\r\nb", "\r", '"\n"', "\t", "\x00", "\ufeffé😀", "first", "x" * 50_000]
+    texts += ["\n\x00", '\x00"', '"\x00\x00,']
     rows = list(itertools.product(texts, texts, [date(2025, 1, 1), date(2025, 1, 2)]))
     original = frame(spark, "first string, second string, export_date date", rows)
     write_exports(original, str(tmp_path / "csv"), rows_per_file=100)
-    assert bag(read_exports(spark, str(tmp_path / "csv"), original.schema)) == bag(rows)
+    landed = well_formed(read_exports(spark, str(tmp_path / "csv"), original.schema))
+    assert bag(landed) == bag(rows)
 
 
-def test_exports_may_have_windows_line_ends(spark, tmp_path):
-    (tmp_path / "export.csv").write_bytes(b'first,second\r\na,b\r\n"",\r\n')
+def test_each_export_file_may_have_its_own_line_ends(spark, tmp_path):
+    lines = ["first,second", "a,b", '"",', '"x\r\ny","x\r\ny"', '"x\ny",""', "1,2,3", "4", ""]
+    for name, line_end in (("unix", "\n"), ("win dows", "\r\n"), ("mac", "\r")):
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join(lines).encode())
     rows = read_exports(spark, str(tmp_path), declare(first=TEXT, second=TEXT))
-    assert rows.collect() == [("a", "b"), ("", None)]
+    values = [("a", "b"), ("", None), ("x\r\ny", "x\r\ny"), ("x\ny", "")]
+    assert bag(well_formed(rows)) == bag(values * 3)
+    records = [row.malformed_record.strip() for row in malformed(rows).collect()]
+    assert sorted(records) == ["1,2,3"] * 3 + ["4"] * 3
 
 
 def test_a_cluster_needs_a_shared_scratch_folder():

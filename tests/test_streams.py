@@ -8,7 +8,6 @@ from leadlake.plans.gold import AGENT, STATUS
 from leadlake.queries import repairs_sql, silver_sql, streams, streams_sql
 from leadlake.queries.inputs import publish_arrivals, read_table, read_tables, table_path
 from leadlake.schemas import LINE_COLUMNS
-from leadlake.sources.workbooks import stream_workbooks
 from leadlake.streaming import activity, bronze, gold, silver
 from leadlake.streaming.runner import awaits_batch
 from tests.compare import assert_matches_sql, bag
@@ -119,17 +118,16 @@ def test_each_workbook_is_appended_and_reported_once(spark, lake, tmp_path):
     folder.mkdir()
 
     def work_off():
-        files = stream_workbooks(spark, str(folder), files_per_batch=2)
-        bronze.append_workbooks(lake, files).awaitTermination()
+        bronze.append_workbooks(lake, str(folder), files_per_batch=2).awaitTermination()
 
-    for name in "ab":
+    for name in "a_":
         (folder / f"{name}.xlsx").write_bytes(workbook([["1"], ["1"]]))
         (folder / f"{name}-bad.xlsx").write_text("made up for the test, and no workbook")
         run_with_crashes(work_off, points=2)
     rows = lake.delivered_lines.read().select("file_name", "sheet_row")
-    assert bag(rows) == bag((f"{name}.xlsx", row) for name in "ab" for row in (2, 3))
+    assert bag(rows) == bag((f"{name}.xlsx", row) for name in "a_" for row in (2, 3))
     assert bag(lake.rejected_deliveries.read().select("file_name", "verdict")) == bag(
-        (f"{name}-bad.xlsx", "unreadable") for name in "ab"
+        (f"{name}-bad.xlsx", "unreadable") for name in "a_"
     )
 
 

@@ -31,20 +31,21 @@ PLAIN_ROWS = [
     (6, "C1", None, None, "45931.5", "45931.5", None, None, None),
     (7, "C1", None, None, None, "1e+20", None, None, None),
 ]
-# Not the first sheet, with shared and formatted text, a formula, and cells without addresses.
+# A second sheet, with shared, formatted and escaped text, a formula and cells without addresses.
 ELABORATE = package(
     {
         "Notes": sheet_xml([["skip"], ["me"]]),
         "Sheet1": '<row/><row><c t="s"><v>1</v></c><c t="s"><v>0</v></c><c s="3"/>'
-        '<c t="str"><f>A2</f><v>made</v></c><c r="H2"><v>1</v></c></row>',
+        '<c t="str"><f>A2</f><v>ma_x0009_de</v></c><c r="H2"><v>1</v></c></row>',
     },
-    "<si><t/></si><si><r><t>bo</t></r><r><rPr/><t>ld</t></r><rPh><t>hint</t></rPh></si>",
+    "<si><t/></si><si><r><t>bo</t></r><r><rPr/><t>ld_x000D__xD83D__xde00__x005F_x0041_</t></r>"
+    "<rPh><t>hint</t></rPh></si>",
 )
-ELABORATE_ROWS = [(2, "bold", "", None, "made", None, None, None, "1")]
+ELABORATE_ROWS = [(2, "bold\r😀_x0041_", "", None, "ma\tde", None, None, None, "1")]
 FILES = {
     "a b+%20.xlsx": (PLAIN, "ok", PLAIN_ROWS),
     "../_copy:é.gz": (PLAIN, "ok", PLAIN_ROWS),
-    "elaborate.xlsx": (ELABORATE, "ok", ELABORATE_ROWS),
+    f"{'請求書' * 28}.xlsx": (ELABORATE, "ok", ELABORATE_ROWS),
     "bare.xlsx": (package({"Sheet1": ""}), "ok", []),
     "renamed.xlsx": (package({"sheet1": sheet_xml([["h"], ["x"]])}), "no_sheet", None),
     "cut.xlsx": (PLAIN[:-30], "unreadable", None),
