@@ -7,6 +7,8 @@ merged up a tree of many tasks. Markup that declares a menu, an advert or the li
 """
 
 from dataclasses import dataclass
+from itertools import chain
+from math import prod
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,9 +33,9 @@ FAN_IN = 256
 # A text is part of the template if this many different pages all have it in the same slot.
 _MIN_TEMPLATE_PAGES = 3
 _MAX_LINK_SHARE = 2 / 3
-# A block with a headline, or marked as the article, counts this many times its text.
-_MARKED_BONUS = 8
-_MARKS = frozenset({"article", "main", "h1"})
+# A block that holds one of these marks counts so many times its text, when blocks are compared.
+_BONUSES = {"main": 8, "article": 3, "h1": 3}
+_MARKS = frozenset(_BONUSES)
 _BOXES = frozenset({"div", "section", "ul", "ol"})
 
 
@@ -110,6 +112,8 @@ def _empty_furniture(element: Element, suspects: list[tuple]) -> tuple[int, froz
     """Measure the unlinked text and the marks below ``element``, and note both for suspects."""
     if element.is_furniture:
         element.children.clear()
+    elif element.tag in ("article", "main"):
+        element.children = list(chain.from_iterable(map(_header_to_headline, element.children)))
     size, marks = 0, _MARKS & {element.tag}
     for child in element.children:
         if isinstance(child, Text):
@@ -122,6 +126,13 @@ def _empty_furniture(element: Element, suspects: list[tuple]) -> tuple[int, froz
     return size, marks
 
 
+def _header_to_headline(block: Element | Text) -> list[Element | Text]:
+    """Of an article's own header, only the headline belongs to it. Other blocks stay."""
+    if isinstance(block, Text) or "header" not in block.label.split():
+        return [block]
+    return [child for child in block.children if isinstance(child, Element) and child.tag == "h1"]
+
+
 @dataclass(slots=True)
 class _Region:
     """A token that the page has text in, with the characters that the site has there per page."""
@@ -131,8 +142,9 @@ class _Region:
     children: list["_Region"]
     size: float
     linked: float
-    # The characters that are neither links nor template.
+    # The characters that are neither links nor template, with and without the headline.
     prose: float
+    body: float
     marks: frozenset[str]
 
     @property
@@ -153,16 +165,18 @@ def _region(token: Token) -> _Region | None:
     if token.texts:
         size, linked = token.size / token.pages, token.linked / token.pages
         fixed = token.constant is not None and token.pages > _MIN_TEMPLATE_PAGES
-        return _Region(token, SLOT, [], size, linked, 0 if fixed else size - linked, frozenset())
+        prose = 0 if fixed else size - linked
+        return _Region(token, SLOT, [], size, linked, prose, prose, frozenset())
     children = [region for child in members(token.children) if (region := _region(child))]
     if not children:
         return None
     tag = token.label.partition(" ")[0]
-    region = _Region(token, tag, children, 0, 0, 0, frozenset())
+    region = _Region(token, tag, children, 0, 0, 0, 0, frozenset())
     for child in children:
         region.size += child.size
         region.linked += child.linked
         region.prose += child.prose
+        region.body += 0 if tag == "h1" else child.body
         region.marks |= child.marks
     if region.prose and tag in _MARKS:
         region.marks |= {tag}
@@ -171,7 +185,7 @@ def _region(token: Token) -> _Region | None:
 
 def _article(region: _Region) -> list[_Region]:
     """Narrow down to the block with most of the prose, for as long as no sibling continues it."""
-    best = max(region.children, key=lambda each: each.prose * (_MARKED_BONUS if each.marks else 1))
+    best = max(region.children, key=lambda each: each.body * prod(map(_BONUSES.get, each.marks)))
     siblings = [each for each in region.children if each is not best and each.prose]
     if (
         region.tag == "article"

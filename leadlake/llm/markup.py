@@ -29,7 +29,8 @@ _FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies reply search share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# The open elements that a start tag ends, besides a paragraph or heading.
+# Any block ends an open paragraph or heading. These also end the open items of their list or table.
+_ENDED_BY_ANY = _HEADINGS | {"p"}
 _ENDED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -38,7 +39,6 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"tr", "td", "th"},
 }
-_ENDED_BY_ANY = _HEADINGS | {"p"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = PROSE.union(_LAYOUT)
 
@@ -125,14 +125,21 @@ class _TreeBuilder:
                 parent.in_link |= tag == "a" and "href" in attributes.lower()
                 return
         self.end_text()
-        ended = _ENDED_BY_ANY.union(_ENDED_BY.get(tag, ())) if tag in _BLOCKS else ()
-        while self.open[-1].tag in ended:
-            self.open.pop()
+        self._imply_ends(tag)
         if len(self.open) < MAX_DEPTH and not attributes.endswith("/"):
             element.in_link = self.open[-1].in_link
             self.open[-1].children.append(element)
             self.open.append(element)
 
+    def _imply_ends(self, tag: str) -> None:
+        if tag in _BLOCKS and self.open[-1].tag in _ENDED_BY_ANY:
+            self.open.pop()
+        for depth in range(len(self.open) - 1, 0, -1) if tag in _ENDED_BY else ():
+            if self.open[depth].tag in ("ul", "ol", "dl", "table"):
+                return
+            if self.open[depth].tag in _ENDED_BY[tag]:
+                del self.open[depth:]
+
     def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_text()
