@@ -10,26 +10,98 @@ And the trees are cut off at ``depth`` words: a longer repeat shows as cut-off n
 positions, which are joined again.
 """
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlake.llm.arrays import as_lists, owners_of, ranges, run_offsets, scramble
+from leadlake.llm.arrays import (
+    as_lists,
+    flat_bytes,
+    owners_of,
+    ranges,
+    run_offsets,
+    scramble,
+    text_slices,
+)
 from leadlake.llm.frames import store
 from leadlake.llm.frequencies import map_with_frequencies
 from leadlake.llm.words import Bags, Words, bags_of, split_words
 from leadlake.session import shuffle_width
 
-# The least and the most suffixes that a task is given at a time, on average.
-GROUP_SUFFIXES = (4_000, 80_000)
+# The least and the most suffixes that may share a prefix. A task takes a few prefixes' worth.
+PREFIX_SUFFIXES = (1_000, 20_000)
 _PREFIXES_PER_GROUP = 4
+# A huge corpus raises that limit, so that no more prefixes of one length than this can exceed it.
+_MAX_CROWDED = 1 << 21
 # A row of the table of passages stands for at most this many consecutive suffixes.
 _PASSAGE_SUFFIXES = 256
-_PASSAGE = "doc_id bigint, start bigint, suffixes bigint, words array<string>"
+_SLICE_BYTES = 2 << 20
+_PASSAGE = "doc_id bigint, start bigint, suffixes bigint, text string"
+_ROUTED = """
+    doc_id bigint, text binary,
+    suffixes array<struct<group bigint, start bigint, from bigint, to bigint>>
+"""
 _REPEAT = "doc_id bigint, start bigint, end bigint, source_id bigint, source_start bigint"
 
 
+@dataclass(frozen=True)
+class _Crowded:
+    """The hashed prefixes of one length that too many suffixes share, and who has each first."""
+
+    words: int
+    prefixes: pa.Array
+    counts: np.ndarray
+    first_ids: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Suffixes:
+    """The suffixes of some ``passages``: each one's passage, and its first among their words."""
+
+    passages: pa.RecordBatch
+    words: Words
+    owners: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["_Suffixes"]:
+        for batch in batches:
+            for part in text_slices(batch["text"], _SLICE_BYTES):
+                words, counts = split_words(batch["text"][part]), batch["suffixes"][part].to_numpy()
+                yield cls(batch[part], words, owners_of(counts), ranges(words.offsets[:-1], counts))
+
+    def column(self, name: str) -> np.ndarray:
+        return self.passages[name].to_numpy()[self.owners]
+
+    def starts(self) -> np.ndarray:
+        """Where each suffix starts in its document, in words."""
+        return self.column("start") + self.firsts - self.words.offsets[self.owners]
+
+    def byte_spans(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each suffix's first ``depth`` words start and end in its passage, in bytes."""
+        bounds = self.words.offsets
+        spaced = flat_bytes(self.words.values)[1] + np.arange(bounds[-1] + 1)
+        ends = np.minimum(self.firsts + depth, bounds[self.owners + 1])
+        base = spaced[bounds[self.owners]]
+        return spaced[self.firsts] - base, spaced[ends] - base - 1
+
+    def prefixes(self, words: int, chosen: np.ndarray) -> np.ndarray:
+        return self.words.shingle_hashes(words)[self.firsts[chosen]].view(np.int64)
+
+    def descend(self, levels: Sequence[_Crowded]) -> tuple[np.ndarray, np.ndarray]:
+        """Each suffix's shortest prefix that is not crowded, and the suffixes that have none."""
+        prefixes, crowded = np.zeros(len(self.firsts), np.int64), np.arange(len(self.firsts))
+        for level in levels:
+            prefixes[crowded] = self.prefixes(level.words, crowded)
+            crowded = crowded[np.asarray(pc.is_in(prefixes[crowded], level.prefixes))]
+        return prefixes, crowded
+
+
 def maximal_repeats(docs: DataFrame, originals: DataFrame, min_words: int, depth: int) -> DataFrame:
     """The passages of ``min_words`` or more that a document shares with one of a smaller id.
 
@@ -41,16 +113,12 @@ def maximal_repeats(docs: DataFrame, originals: DataFrame, min_words: int, depth
         raise ValueError("min_words must be positive and no greater than depth")
     passages = store(_sift(docs, originals, min_words, depth), "passages")
     total = passages.agg(F.sum("suffixes")).first()[0] or 0
-    skipped = F.explode(F.sequence(F.lit(0), F.col("suffixes").cast("int") - 1))
-    suffixes = passages.withColumn("skipped", skipped).select(
-        "doc_id",
-        (F.col("start") + F.col("skipped")).alias("start"),
-        F.concat_ws(" ", F.slice("words", F.col("skipped") + 1, depth)).alias("suffix"),
-    )
-    size = int(np.clip(total // shuffle_width(docs.sparkSession), *GROUP_SUFFIXES))
-    parts = split_by_prefix(suffixes, size // _PREFIXES_PER_GROUP, min_words)
-    group = F.pmod(F.xxhash64("prefix", "salt"), F.lit(total // size + 1)).alias("group")
-    groups = parts.select(group, *suffixes.columns).groupBy("group")
+    tasks = shuffle_width(docs.sparkSession)
+    limit = int(np.clip(total // (tasks * _PREFIXES_PER_GROUP), *PREFIX_SUFFIXES))
+    limit = max(limit, total // _MAX_CROWDED)
+    levels = _crowded_prefixes(passages, limit, min_words)
+    suffixes = _route(passages, levels, limit, total // (limit * _PREFIXES_PER_GROUP) + 1, depth)
+    groups = suffixes.repartitionById(tasks, "group").groupBy("group")
     return _join_up(groups.applyInArrow(lambda rows: _deepest_nodes(rows, min_words), _REPEAT))
 
 
@@ -79,42 +147,79 @@ def _sift(docs: DataFrame, originals: DataFrame, min_words: int, depth: int) ->
         runs = run_offsets(gaps + owners + starts // _PASSAGE_SUFFIXES)
         first, owner, suffixes = starts[runs[:-1]], owners[runs[:-1]], np.diff(runs)
         lengths = np.minimum(suffixes + depth - 1, words.offsets[owner + 1] - first)
+        spanned = as_lists(words.values.take(ranges(first, lengths)), lengths)
         return pa.table(
             {
                 "doc_id": ids[owner],
                 "start": first - words.offsets[owner],
                 "suffixes": suffixes,
-                "words": as_lists(words.values.take(ranges(first, lengths)), lengths),
+                "text": pc.binary_join(spanned, " "),
             }
         )
 
     return map_with_frequencies(docs, originals, anchors, passages, _PASSAGE)
 
 
-def split_by_prefix(suffixes: DataFrame, limit: int, max_words: int) -> DataFrame:
-    """Give each suffix a ``prefix`` and a ``salt`` that about ``limit`` suffixes share at most.
+def _crowded_prefixes(passages: DataFrame, limit: int, max_words: int) -> list[_Crowded]:
+    """Count the prefixes of one word, then of twice as many below the crowded ones, and so on."""
+
+    def count(words: int, shorter: list[_Crowded]) -> _Crowded:
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for suffixes in _Suffixes.read(batches):
+                _, below = suffixes.descend(shorter)
+                own = [suffixes.prefixes(words, below), suffixes.column("doc_id")[below]]
+                groups = pa.table(own, ["prefix", "id"]).group_by("prefix", use_threads=False)
+                yield from groups.aggregate([("id", "count"), ("id", "min")]).to_batches()
+
+        tallies = passages.mapInArrow(tally, "prefix bigint, id_count bigint, id_min bigint")
+        totals = tallies.groupBy("prefix").agg(F.sum("id_count").alias("count"), F.min("id_min"))
+        prefixes, counts, first_ids = totals.where(F.col("count") > limit).toArrow().columns
+        return _Crowded(words, prefixes.combine_chunks(), counts.to_numpy(), first_ids.to_numpy())
+
+    levels = [count(1, [])]
+    while len(levels[-1].prefixes) and levels[-1].words < max_words:
+        levels.append(count(min(2 * levels[-1].words, max_words), levels))
+    return levels
+
+
+def _route(
+    passages: DataFrame, levels: Sequence[_Crowded], limit: int, groups: int, depth: int
+) -> DataFrame:
+    """Each suffix, cut off at ``depth`` words, with the ``group`` that its prefix falls to."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for suffixes in _Suffixes.read(batches):
+            sent, group = _choose_groups(suffixes, levels, limit, groups)
+            places = [each[sent] for each in (suffixes.starts(), *suffixes.byte_spans(depth))]
+            rows = pa.StructArray.from_arrays([group, *places], ["group", "start", "from", "to"])
+            lists = as_lists(rows, np.bincount(suffixes.owners[sent]))
+            ids, texts = suffixes.passages["doc_id"], suffixes.passages["text"].cast(pa.binary())
+            yield pa.record_batch({"doc_id": ids, "text": texts, "suffixes": lists})
+
+    routed = passages.mapInArrow(route, _ROUTED).select("doc_id", "text", F.inline("suffixes"))
+    suffix = F.substr("text", F.col("from") + 1, F.col("to") - F.col("from")).cast("string")
+    return routed.select(F.col("group").cast("int"), "doc_id", "start", suffix.alias("suffix"))
+
+
+def _choose_groups(
+    suffixes: _Suffixes, levels: Sequence[_Crowded], limit: int, groups: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which suffix goes to which group.
 
-    Crowded prefixes double in length, up to ``max_words``. One that is still crowded then is itself
-    a repeat. Its suffixes are dealt out by salt, and each share gets a copy of the earliest one.
+    A prefix that is still crowded at its full length is itself a repeat. Its suffixes are dealt
+    out to several groups, and its earliest one goes to them all.
     """
-    leaf = F.struct(*suffixes.columns)
-    rows = suffixes.withColumns({"prefix": F.lit(""), "shares": F.lit(1)})
-    for words in sorted({min(1 << bit, max_words) for bit in range(max_words.bit_length() + 1)}):
-        crowded = F.col("shares").isNotNull()
-        longer = F.when(crowded, F.substring_index("suffix", " ", words))
-        rows = rows.withColumn("prefix", F.coalesce(longer, "prefix"))
-        sizes = [F.ceil(F.count("*") / limit).alias("shares")]
-        if words == max_words:
-            sizes.append(F.min(leaf).alias("earliest"))
-        counted = rows.where(crowded).groupBy("prefix").agg(*sizes)
-        still_crowded = store(counted.where(F.col("shares") > 1), "crowded-prefixes")
-        if still_crowded.isEmpty():
-            return rows.select(*suffixes.columns, "prefix", F.lit(0).alias("salt"))
-        rows = rows.drop("shares").join(still_crowded.select("prefix", "shares"), "prefix", "left")
-    salt = F.zeroifnull(F.pmod(F.xxhash64("doc_id", "start"), "shares"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    seeds = still_crowded.select("earliest.*", "prefix", every_salt.alias("salt"))
-    return rows.select(*suffixes.columns, "prefix", salt.alias("salt")).unionByName(seeds)
+    longest, ids = levels[-1], suffixes.column("doc_id")
+    prefixes, crowded = suffixes.descend(levels)
+    nodes = pc.index_in(prefixes[crowded], longest.prefixes).to_numpy()
+    shares = np.minimum(-(-longest.counts[nodes] // limit), groups)
+    in_first_doc = np.flatnonzero(ids[crowded] == longest.first_ids[nodes])
+    earliest = in_first_doc[np.unique(nodes[in_first_doc], return_index=True)[1]]
+    salts, copies = np.zeros_like(ids), np.ones_like(ids)
+    draws = scramble((ids + suffixes.starts())[crowded].view(np.uint64))
+    salts[crowded] = draws.view(np.int64) % shares
+    salts[crowded[earliest]], copies[crowded[earliest]] = 0, shares[earliest]
+    return owners_of(copies), ranges(prefixes % groups + salts, copies) % groups
 
 
 def _deepest_nodes(suffixes: pa.Table, min_words: int) -> pa.Table:

@@ -1,6 +1,7 @@
 """Words and shingles of a batch of texts."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,12 @@ class Words:
     values: pa.Array
     counts: np.ndarray
 
-    @property
+    @cached_property
     def offsets(self) -> np.ndarray:
         """Where each text's words start, and where the last text's end."""
         return offsets_of(self.counts)
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
         data, offsets = flat_bytes(self.values)
@@ -54,7 +56,7 @@ class Words:
 
     def shingle_hashes(self, width: int) -> np.ndarray:
         """For each word, a hash of the ``width`` words from there, or of all that its text has."""
-        hashes, ends = self.hashes(), self.offsets[1:][self.counts > 0]
+        hashes, ends = self.hashes, self.offsets[1:][self.counts > 0]
         shingles = hashes
         for _ in range(width - 1):
             shingles = np.roll(shingles, -1) * ODD
