@@ -37,6 +37,17 @@ def with_derived(
     return rows.withColumn(name, value).withColumns(derive(F.col(name))).drop(name)
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add to each row the aggregates ``totals`` of its ``key``, without gathering any key's rows.
+
+    Adaptive execution splits a hot key only if both sides of a join are shuffled for it. Joining
+    on a copy of the key keeps Spark from reusing the aggregation's partitioning instead.
+    """
+    copy = spare_name(rows)
+    groups = rows.groupBy(key).agg(F.first(key).alias(copy), *totals).drop(key)
+    return rows.join(groups, F.col(key) == F.col(copy)).drop(copy)
+
+
 def join_facts(
     docs: DataFrame, facts: DataFrame, how: str = "left", also_on: tuple[str, ...] = ()
 ) -> tuple[DataFrame, str]:

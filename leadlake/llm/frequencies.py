@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm.arrays import as_binaries, flat_bytes, integers_at, run_offsets
-from leadlake.llm.frames import row_key, store
+from leadlake.llm.frames import row_key, store, with_group_totals
 from leadlake.llm.words import Bags, Words, split_words
 
 BLOCK_BYTES = 6 << 20
@@ -45,8 +45,8 @@ def find_originals(docs: DataFrame) -> DataFrame:
         .agg(F.min("summary").alias("summary"), F.count("*").alias("rows"))
         .select("doc_id", "summary.*", "rows")
     )
-    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("original_id"))
-    return store(texts.join(firsts, "digest").drop("digest"), "originals")
+    linked = with_group_totals(texts, "digest", F.min("doc_id").alias("original_id"))
+    return store(linked.drop("digest"), "originals")
 
 
 def map_with_frequencies(
