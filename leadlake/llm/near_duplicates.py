@@ -15,19 +15,14 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from leadlake.llm.arrays import offsets_of, owners_of, ranges
-from leadlake.llm.frames import join_facts, store
+from leadlake.llm.frames import join_facts, store, with_group_totals
 from leadlake.llm.frequencies import find_originals, map_with_frequencies
-from leadlake.llm.weighted_minhash import (
-    band_keys,
-    sample_seeds,
-    weighted_jaccard,
-    weighted_samples,
-)
+from leadlake.llm.weighted_minhash import band_keys, common_weight, sample_seeds, weighted_samples
 from leadlake.llm.words import Bags, Words, bags_of
 from leadlake.operators.components import connected_components
 
@@ -40,7 +35,7 @@ _VECTOR = pa.schema(
         "shingles": pa.binary(),
         "weights": pa.binary(),
         "weight": pa.float64(),
-        "reach": pa.float64(),
+        "shared": pa.float64(),
         "buckets": pa.list_(pa.int64()),
     }
 )
@@ -76,7 +71,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     with the least ``row_key`` is compared.
     """
     originals = find_originals(docs)
-    classes = _link_buckets(store(_vectors(docs, originals, likeness), "vectors"), likeness)
+    vectors = store(_vectors(docs, originals, likeness), "vectors")
+    classes = _link_buckets(vectors, likeness.threshold - _ROUNDING)
     labelled = originals.join(classes, F.col("original_id") == F.col("node"), "left")
     class_id = F.coalesce("component", "original_id").alias("class_id")
     return labelled.select(*originals.columns, class_id)
@@ -100,8 +96,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _vectors(docs: DataFrame, originals: DataFrame, likeness: Likeness) -> DataFrame:
     """The weighted shingles and the buckets of each distinct text that can have a near duplicate.
 
-    Two texts can only overlap in shingles that are not unique. So a text that keeps too much of its
-    weight to itself matches nothing, and ``reach`` is the most that a text which matches can weigh.
+    Two texts can only overlap in shingles that are not unique, so a text that keeps too much of its
+    weight to itself matches nothing and need not be sampled.
     """
     corpus = originals.where(F.col("doc_id") == F.col("original_id")).count()
     seeds = sample_seeds(likeness.bands * likeness.band_samples, likeness.seed)
@@ -124,26 +120,17 @@ def _vectors(docs: DataFrame, originals: DataFrame, likeness: Likeness) -> DataF
             own = slice(offsets[text], offsets[text + 1])
             shingles = bags.keys[bags.ranks[own]]
             buckets = band_keys(weighted_samples(shingles, weights[own], seeds), likeness.bands)
-            reach = shared[text] * (1 + 1 / threshold) - total[text]
             vector = shingles.tobytes(), weights[own].tobytes()
-            rows.append((ids[text], *vector, total[text], reach, buckets))
+            rows.append((ids[text], *vector, total[text], shared[text], buckets))
         return pa.Table.from_struct_array(pa.array(rows, pa.struct(_VECTOR)))
 
     return map_with_frequencies(docs, originals, shingle, weigh, from_arrow_schema(_VECTOR))
 
 
-def _link_buckets(vectors: DataFrame, likeness: Likeness) -> DataFrame:
+def _link_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``component``, the least id among the texts that links connect it with."""
-    member = F.struct("doc_id", "weight", "reach").alias("member")
-    members = vectors.select(F.explode("buckets").alias("bucket"), member)
-    # The text with the least of its own is the likeliest source of the others.
-    hub = F.max_by("member", F.struct(F.col("member.reach") / F.col("member.weight"), "member"))
-    hubs = members.groupBy("bucket").agg(hub.alias("pivot"), F.count("*").alias("members"))
-    spokes = members.join(hubs.where(F.col("members") > 1), "bucket")
-    spokes = store(spokes.where(F.col("member") != F.col("pivot")), "spokes")
-    classes = _classes(_verify(spokes, vectors, likeness))
-
-    members = spokes.where(F.col("members") > 2)
+    members, compared = _compare_with_hubs(vectors)
+    classes = _classes(_links(compared, threshold))
     for pass_no in count(1):
         unsettled = _unsettled(members, classes, _PIVOT_GROWTH**pass_no)
         if unsettled.isEmpty():
@@ -151,13 +138,44 @@ def _link_buckets(vectors: DataFrame, likeness: Likeness) -> DataFrame:
         pivots = unsettled.where("is_pivot").select(
             "bucket", F.col("member").alias("pivot"), F.col("class").alias("pivot_class")
         )
-        pairs = unsettled.join(pivots, "bucket").where(F.col("class") != F.col("pivot_class"))
-        links = _verify(pairs, vectors, likeness)
+        apart = unsettled.join(pivots, "bucket").where(F.col("class") != F.col("pivot_class"))
+        ids = F.col("member.doc_id"), F.col("pivot.doc_id")
+        pairs = apart.where(_may_match(F.col("member"), F.col("pivot"), threshold)).select(
+            F.greatest(*ids).alias("a"), F.least(*ids).alias("b")
+        )
+        links = _links(_compare(pairs, vectors), threshold)
         if not links.isEmpty():
             classes = _classes(links.unionAll(classes))
         members = unsettled.where(~F.col("is_pivot") & ~F.col("is_last_pass"))
 
 
+def _compare_with_hubs(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``member`` of each ``bucket`` besides its hub, and their comparisons with the hubs.
+
+    The hub is the text with the least of its own, as the likeliest source of the others. A member
+    carries the weight that it has ``in_hub``, and the rest that it shares with any text at all.
+    """
+    texts = vectors.select(F.explode("buckets").alias("bucket"), "doc_id", "weight", "shared")
+    hub = F.max_by("doc_id", F.struct(F.col("shared") / F.col("weight"), "doc_id"))
+    sized = with_group_totals(texts, "bucket", hub.alias("b"), F.count("*").alias("members"))
+    spokes = store(sized.withColumnRenamed("doc_id", "a").where("a != b"), "spokes")
+    compared = _compare(spokes, vectors)
+    member = F.struct(
+        F.col("a").alias("doc_id"),
+        "weight",
+        F.col("overlap").alias("in_hub"),
+        (F.col("shared") - F.col("overlap")).alias("elsewhere"),
+    )
+    in_company = spokes.where(F.col("members") > 2).join(compared, ["a", "b"])
+    return in_company.select("bucket", member.alias("member")), compared
+
+
+def _may_match(one: Column, other: Column, threshold: float) -> Column:
+    """Two members share no more than either has in their hub, plus what either has elsewhere."""
+    overlap = sum(F.least(one[part], other[part]) for part in ("in_hub", "elsewhere"))
+    return overlap >= threshold * (one["weight"] + other["weight"] - overlap)
+
+
 def _unsettled(members: DataFrame, classes: DataFrame, pivots: int) -> DataFrame:
     """The members of the buckets that may still hold a link between two classes.
 
@@ -168,63 +186,44 @@ def _unsettled(members: DataFrame, classes: DataFrame, pivots: int) -> DataFrame
     labelled = members.join(classes, doc_id == F.col("node"), "left").select(
         "bucket", "member", F.coalesce("component", doc_id).alias("class")
     )
-    buckets = (
-        labelled.groupBy("bucket", "class")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("member.weight").alias("lightest"),
-            F.max("member.reach").alias("farthest"),
-        )
-        .groupBy("bucket")
-        .agg(
-            F.max_by("class", F.struct("size", "class")).alias("largest"),
-            (F.sum("size") - F.max("size")).alias("outsiders"),
-            F.min("lightest").alias("lightest"),
-            F.max("farthest").alias("farthest"),
-        )
-        .where(F.col("outsiders") > 0)
+    by_bucket = labelled.groupBy("bucket", "class").count().groupBy("bucket")
+    buckets = by_bucket.agg(
+        F.max_by("class", F.struct("count", "class")).alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
     )
     drawn = F.pmod(F.xxhash64(doc_id, F.lit(pivots)), "outsiders") < pivots
-    in_range = (F.col("member.reach") >= F.col("lightest")) & (
-        F.col("member.weight") <= F.col("farthest")
-    )
-    marked = (
-        labelled.join(buckets, "bucket")
-        .where(in_range)
-        .select(
-            *labelled.columns,
-            ((F.col("class") != F.col("largest")) & drawn).alias("is_pivot"),
-            (F.col("outsiders") <= pivots).alias("is_last_pass"),
-        )
+    marked = labelled.join(store(buckets.where("outsiders > 0"), "mixed-buckets"), "bucket").select(
+        *labelled.columns,
+        ((F.col("class") != F.col("largest")) & drawn).alias("is_pivot"),
+        (F.col("outsiders") <= pivots).alias("is_last_pass"),
     )
     return store(marked, "unsettled")
 
 
-def _verify(pairs: DataFrame, vectors: DataFrame, likeness: Likeness) -> DataFrame:
-    """The links (``a``, ``b``) among the pairs of a ``member`` and a ``pivot``, each tried once."""
+def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The exact weight of the ``overlap`` and of the ``union`` of each distinct ``a`` and ``b``."""
 
     @F.arrow_udf("double")
-    def similarity(*columns: pa.Array) -> pa.Array:
+    def overlap(*columns: pa.Array) -> pa.Array:
         kinds = (np.uint64, np.float32) * 2
         rows = ([value.as_buffer() for value in row] for row in zip(*columns))
-        return pa.array([weighted_jaccard(*map(np.frombuffer, row, kinds)) for row in rows], "f8")
-
-    member, pivot = F.col("member"), F.col("pivot")
-    ids = member["doc_id"], pivot["doc_id"]
-    tried = (
-        pairs.where((member["weight"] <= pivot["reach"]) & (pivot["weight"] <= member["reach"]))
-        .select(F.greatest(*ids).alias("a"), F.least(*ids).alias("b"))
-        .distinct()
-    )
+        return pa.array([common_weight(*map(np.frombuffer, row, kinds)) for row in rows], "f8")
+
+    pairs = pairs.select("a", "b").distinct()
     for end in ("a", "b"):
-        named = vectors.select("doc_id", "shingles", "weights")
-        tried = tried.join(named.toDF(end, f"{end}_shingles", f"{end}_weights"), end)
-    found = similarity("a_shingles", "a_weights", "b_shingles", "b_weights")
-    return store(tried.where(found >= likeness.threshold - _ROUNDING).select("a", "b"), "links")
+        vector = F.struct("shingles", "weights", "weight").alias(f"of_{end}")
+        pairs = pairs.join(vectors.select(F.col("doc_id").alias(end), vector), end)
+    common = overlap("of_a.shingles", "of_a.weights", "of_b.shingles", "of_b.weights")
+    union = F.col("of_a.weight") + F.col("of_b.weight") - common
+    return store(pairs.select("a", "b", common.alias("overlap"), union.alias("union")), "compared")
+
+
+def _links(compared: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose weighted Jaccard similarity reaches ``threshold``."""
+    return compared.where(F.col("overlap") >= threshold * F.col("union")).select("a", "b")
 
 
 def _classes(links: DataFrame) -> DataFrame:
-    components = connected_components(links)
-    least = components.groupBy("component").agg(F.min("node").alias("least"))
-    named = components.join(least, "component").select("node", F.col("least").alias("component"))
-    return store(named, "classes")
+    least = F.min("node").alias("least")
+    named = with_group_totals(connected_components(links), "component", least)
+    return store(named.select("node", F.col("least").alias("component")), "classes")

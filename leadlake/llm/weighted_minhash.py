@@ -43,13 +43,12 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
     return placed.reshape(bands, -1).sum(axis=1).view(np.int64)
 
 
-def weighted_jaccard(
+def common_weight(
     left: np.ndarray, left_weights: np.ndarray, right: np.ndarray, right_weights: np.ndarray
 ) -> float:
-    """The sum of the smaller weights over that of the larger, for two sorted, non-empty sets."""
+    """The sum of the smaller weight of each shingle, for two sorted, non-empty sets."""
     nearest = np.minimum(np.searchsorted(right, left), len(right) - 1)
-    both = np.minimum(left_weights, right_weights[nearest])[right[nearest] == left].sum(dtype=float)
-    return both / (left_weights.sum(dtype=float) + right_weights.sum(dtype=float) - both)
+    return np.minimum(left_weights, right_weights[nearest])[right[nearest] == left].sum(dtype=float)
 
 
 def _uniforms(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
