@@ -40,11 +40,12 @@ def test_the_manifest_describes_every_document(spark, small_dir, sample):
     assert bag(manifest) == bag((key, len(x) + 1, zlib.crc32(x)) for key, x in encoded.items())
 
 
-def test_the_secret_report_lists_the_rules_findings(spark, small_dir, sample):
-    rows = queries.secret_report(spark, small_dir).collect()
-    assert len(rows) == len(sample) and sum(row.n_assign for row in rows) > 0
+def test_the_secret_report_lists_the_rules_findings(spark, medium_dir):
+    texts = dict(row[:2] for row in queries.read_table(spark, medium_dir, "documents").collect())
+    rows = queries.secret_report(spark, medium_dir).collect()
+    assert len(rows) == len(texts) and sum(row.n_assign for row in rows) > 0
     for row in rows:
-        spans = [":".join(map(str, span)) for span in plain.rule_spans(sample[row.doc_id].text)]
+        spans = [":".join(map(str, span)) for span in plain.rule_spans(texts[row.doc_id])]
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
         assert set(spans) <= set(row.spans.split(","))
 
