@@ -151,7 +151,7 @@ def publish_kpi_changes(lake: Lakehouse) -> None:
     """Bring revenue and the status summary up to date, and extend the feed of the table kpis."""
     gold.follow_silver(lake, rerank=False)
     gold_feeds.publish_kpi_changes(lake, *_silver_since(lake, lake.kpis.feed))
-    if lake.status_summary.position() < lake.gold_marker.value():
+    if lake.status_summary.is_behind(lake.gold_marker.value()):
         reports.publish_status_summary(lake)
 
 

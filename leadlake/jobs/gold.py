@@ -5,7 +5,7 @@ Silver alone gives for them, so after a stop the same run can simply be made aga
 only the files that can hold the changed leads, and writes only the rows that change.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -43,13 +43,16 @@ def build_gold(lake: Lakehouse, lines: DataFrame) -> None:
         run_together(lake.spark, *writes)
 
 
-def refresh_leads(tables: Sequence[Table], lines: DataFrame, changes: DataFrame) -> None:
-    """Recompute the leads of ``changes`` from ``lines`` in some of the three lead ``tables``."""
+def refresh_leads(
+    tables: Sequence[Table], lines_of: Callable[[Touched], DataFrame], changes: DataFrame
+) -> None:
+    """Recompute the leads of ``changes`` from their lines, in some of the three lead ``tables``."""
     with (
-        measured(gold.touched_leads(changes)) as leads,
-        cached(leads.rows_of(lines.select(*gold.EVENT_INPUTS), on=["InvoiceNo"])) as their_lines,
+        measured(changes.select("InvoiceNo")) as invoices,
+        cached(lines_of(invoices).select(*gold.EVENT_INPUTS)) as lines,
     ):
-        writes = [partial(_refresh_table, table, leads, their_lines) for table in tables]
+        leads = invoices.named("LeadID")
+        writes = [partial(_refresh_table, table, leads, lines) for table in tables]
         run_together(lines.sparkSession, *writes)
 
 
@@ -61,20 +64,24 @@ def _refresh_table(table: Table, leads: Touched, lines: DataFrame) -> None:
 
 
 def refresh_gold(
-    lake: Lakehouse, lines: DataFrame, silver_feed: DataFrame, rerank: bool = True
+    lake: Lakehouse,
+    lines: DataFrame,
+    silver_feed: DataFrame,
+    rerank: bool = True,
+    lines_of: Callable[[Touched], DataFrame] | None = None,
 ) -> None:
     """Recompute the leads that changed since the marker, with the result of a full rebuild.
 
-    ``lines`` is Silver after the last commit of ``silver_feed``. A lead that has lost all its lines
-    disappears. Ranks are global, so with ``rerank`` the performance table is rewritten whenever it
-    is behind, even if an earlier run has done the rest.
+    ``lines`` is Silver after the last commit of ``silver_feed``, and ``lines_of`` may offer a
+    cheaper way to some invoices' lines. A lead that has lost all its lines disappears. Ranks are
+    global, so with ``rerank`` the performance table is rewritten whenever it is behind.
     """
     reached = lake.gold_marker.value()
     if pending := pending_commits(silver_feed, reached):
         reached = pending.next_version
         tables = lake.lead_current, lake.status_history, lake.agent_history
         if all(table.exists() for table in tables):
-            refresh_leads(tables, lines, pending.changes)
+            refresh_leads(tables, lines_of or (lambda some: some.rows_of(lines)), pending.changes)
         else:
             build_gold(lake, lines)
     if rerank and lake.performance.position() < reached:
@@ -84,8 +91,10 @@ def refresh_gold(
 
 
 def follow_silver(lake: Lakehouse, rerank: bool = True) -> None:
-    """``refresh_gold`` from the lakehouse's own Silver."""
-    refresh_gold(lake, *lake.silver.with_feed(lake.gold_marker.value()), rerank)
+    """``refresh_gold`` from the lakehouse's own Silver, as of one and the same commit."""
+    silver, version = lake.silver, lake.silver.feed.next_version() - 1
+    feed = silver.feed.read(lake.gold_marker.value(), version)
+    refresh_gold(lake, silver.read(version), feed, rerank, partial(silver.read, version))
 
 
 def next_merge_version(lake: Lakehouse) -> int:
@@ -108,6 +117,6 @@ def merge_gold(lake: Lakehouse, silver_feed: DataFrame) -> None:
     with measured(events.select("LeadID")) as leads, both_histories(lake, events, ties) as fresh:
         writes = [partial(lake.lead_current.upsert, gold.current_leads(events, ties))]
         for table, rows in fresh.items():
-            writes.append(partial(table.replace, leads.rows_of(table.read()), rows))
+            writes.append(partial(table.replace, table.read(touched=leads), rows))
         run_together(lake.spark, *writes)
     lake.merge_marker.advance(pending.next_version)

@@ -48,7 +48,7 @@ def publish_kpi_changes(lake: Lakehouse, initial_lines: DataFrame, silver_feed:
 
     _extend(kpis.feed, derive, initial_lines, silver_feed)
     totals = kpis.compact()
-    if not lake.revenue.exists() or lake.revenue.position() < totals.position():
+    if lake.revenue.is_behind(totals.position()):
         by_lines = totals.read().where(F.col("grain") != gold_feeds.LEAD_STATUS)
         lake.revenue.write(by_lines, totals.position())
 

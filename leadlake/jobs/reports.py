@@ -23,7 +23,8 @@ def publish_daily_reports(lake: Lakehouse) -> None:
         lake.status_summary: lambda: publish_status_summary(lake),
     }
     reached = lake.gold_marker.value()
-    if due := [publish for table, publish in publishers.items() if table.position() < reached]:
+    due = [publish for table, publish in publishers.items() if table.is_behind(reached)]
+    if due and lake.silver.exists():
         run_together(lake.spark, *due)
 
 

@@ -55,7 +55,7 @@ def reselect_lines(lake: Lakehouse, balance: Table, changes: DataFrame) -> None:
         lake.silver.overwrite(silver_from_balance(net_copies(balance.read()), lake.date_formats))
         return
     with measured(changes.select(*LINE_KEY)) as touched:
-        rivals = net_copies(touched.rows_of(balance.read()))
+        rivals = net_copies(balance.read(touched=touched))
         lake.silver.replace(touched, silver_from_balance(rivals, lake.date_formats))
 
 

@@ -26,7 +26,7 @@ _MAX_RANGES = 32
 
 @dataclass(frozen=True)
 class Touched:
-    """The keys that a change touches, and ranges of their first column that hold all but null.
+    """The distinct keys of a change, and ranges of their first column that hold all but null.
 
     A join tells a scan nothing. The ranges are pushed into it, so that a table which is stored in
     key order is only read where the keys can be.
@@ -35,16 +35,21 @@ class Touched:
     keys: DataFrame
     ranges: Sequence[tuple[str, str]] | None = None
 
-    def near(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` is null or within the ranges."""
+    def named(self, *columns: str) -> "Touched":
+        """The same keys, for a table that calls them ``columns``."""
+        return Touched(self.keys.toDF(*columns), self.ranges)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The rows whose first key column is null or within the ranges."""
         if self.ranges is None:
             return rows
-        inside = [F.col(column).between(*ends) for ends in self.ranges]
-        return rows.where(reduce(operator.or_, inside, F.col(column).isNull()))
+        first = F.col(self.keys.columns[0])
+        inside = [first.between(*ends) for ends in self.ranges]
+        return rows.where(reduce(operator.or_, inside, first.isNull()))
 
-    def rows_of(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def rows_of(self, rows: DataFrame) -> DataFrame:
         """``rows_with_keys``, behind the filter on the ranges."""
-        return rows_with_keys(self.near(rows, (on or self.keys.columns)[0]), self.keys, on)
+        return _join_on_keys(self.near(rows), self.keys, "left_semi")
 
 
 @contextmanager
@@ -60,7 +65,7 @@ def measured(touched: DataFrame) -> Iterator[Touched]:
         ranges = [tuple(values)] if count else []
         if values[0] != values[1] and count <= _LISTED_KEYS:
             ranges = _ranges_over(sorted({row[0] for row in keys.select(first).dropna().collect()}))
-        yield Touched(touched, ranges)
+        yield Touched(keys, ranges)
 
 
 def _ranges_over(values: Sequence[str]) -> list[tuple[str, str]]:
@@ -70,22 +75,20 @@ def _ranges_over(values: Sequence[str]) -> list[tuple[str, str]]:
     return [(values[start], values[end - 1]) for start, end in pairwise(edges)]
 
 
-def _join_on_keys(rows: DataFrame, touched: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    wanted = touched.distinct().toDF(*[f"_wanted_{name}" for name in on])
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in on], how)
-
+def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
+    same_key = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return rows.join(wanted, same_key, how)
 
-def rows_with_keys(rows: DataFrame, touched: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """The rows that equal some row of ``touched`` in all its columns, null matching null.
 
-    ``on`` names those columns in ``rows``, if they are called differently there.
-    """
-    return _join_on_keys(rows, touched, on or touched.columns, "left_semi")
+def rows_with_keys(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``touched`` in all its columns, null matching null."""
+    return _join_on_keys(rows, touched.distinct(), "left_semi")
 
 
 def replace_keys(stored: DataFrame, touched: DataFrame, fresh: DataFrame) -> DataFrame:
     """``stored`` with ``fresh`` in place of its ``touched`` keys; those not in ``fresh`` vanish."""
-    return _join_on_keys(stored, touched, touched.columns, "left_anti").unionByName(fresh)
+    return _join_on_keys(stored, touched.distinct(), "left_anti").unionByName(fresh)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,6 +19,9 @@ from leadlake.operators.merge import replace_keys
 from leadlake.operators.sequences import following, in_order, uncut_rows
 from leadlake.sources.scratch import cached
 
+# Marks the stored rows of keys that are not known to hold each event once and in order.
+DOUBTED = "_doubted"
+
 
 @contextmanager
 def restitch(
@@ -26,14 +29,12 @@ def restitch(
     events: DataFrame,
     spec: History,
     flag_last_only: bool = False,
-    doubted: Column | bool = False,
     like: DataFrame | None = None,
 ) -> Iterator[DataFrame]:
     """The patch that turns some keys' ``stored`` rows into the intervals of all their ``events``.
 
     Every row without an end is flagged, or else only a key's last. The sums cannot see the order
-    of tied events, so stored rows that may have it wrong must be selected by ``doubted``. ``like``
-    is as for ``in_order``.
+    of tied events, so ``DOUBTED`` rows are always sorted. ``like`` is as for ``in_order``.
     """
     like = events if like is None else like
 
@@ -52,23 +53,20 @@ def restitch(
     on_day = [F.col(spec.key).eqNullSafe(F.col("_key")), day.eqNullSafe(F.col("_day"))]
     goes_on = F.isnotnull("_next") & calendar_day(f"_next.{spec.start}").eqNullSafe(day)
     end = F.when(goes_on, next_start).otherwise(F.col("_next_day_start"))
-    with cached(_unsettled_days(stored, events, spec, F.lit(doubted))) as days:
+    with cached(_unsettled_days(stored, events, spec)) as days:
         days.count()
         yield patch(*[rows.join(days, on_day) for rows in (stored, events, like)], end)
 
 
 def absorb_late(
-    stored: DataFrame, spec: History, late: DataFrame, stitched: DataFrame
+    stored: DataFrame, spec: History, late: DataFrame
 ) -> AbstractContextManager[DataFrame]:
     """The patch that places late or corrected events among the ``stored`` rows of their keys.
 
     ``late`` holds the key, seq, start and value of each event once. It replaces the stored event
-    with the same key and seq, or adds one. The keys in ``stitched`` are known to hold each event
-    once and in order. Any other may be dirty, and is repaired as a whole.
+    with the same key and seq, or adds one. A ``DOUBTED`` key is repaired as a whole.
     """
-    columns = [spec.key, *spec.event_order]
-    known = stitched.distinct().withColumn("_stitched", F.lit(True))
-    stored, doubted = stored.join(known, spec.key, "left"), F.isnull("_stitched")
+    columns, doubted = [spec.key, *spec.event_order], F.col(DOUBTED)
     rivals = stored.where(doubted).select(*columns, F.lit(False).alias("_is_late"))
     rivals = rivals.unionByName(late.select(*columns, F.lit(True).alias("_is_late")))
     winners = deduplicate(rivals, spec.identity, ["_is_late", spec.start, spec.value])
@@ -76,7 +74,7 @@ def absorb_late(
         stored.where(~doubted).select(columns), late.select(*spec.identity), winners.select(columns)
     )
     like = stored.select(columns).unionByName(late.select(columns))
-    return restitch(stored, events, spec, flag_last_only=True, doubted=doubted, like=like)
+    return restitch(stored, events, spec, flag_last_only=True, like=like)
 
 
 def _checksum(*columns: Column | str) -> Column:
@@ -84,16 +82,14 @@ def _checksum(*columns: Column | str) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
 
 
-def _unsettled_days(
-    stored: DataFrame, events: DataFrame, spec: History, doubted: Column
-) -> DataFrame:
+def _unsettled_days(stored: DataFrame, events: DataFrame, spec: History) -> DataFrame:
     """``_key``, ``_day`` and ``_next_day_start`` where the stored rows may not fit the events.
 
     A day is settled if it stores just its events, with sound ends and flags, and if its ends are
     its starts without the first and with the first of the next day.
     """
     event, start, end = _checksum(*spec.event_order), F.col(spec.start), F.col(spec.end)
-    is_unsound = doubted | start.isNull() | (end < start)
+    is_unsound = F.col(DOUBTED) | start.isNull() | (end < start)
     for flag in spec.flags:
         is_unsound |= ~F.col(flag).eqNullSafe(end.isNull())
     place = F.col(spec.key).alias("_key"), calendar_day(spec.start).alias("_day")

@@ -92,10 +92,11 @@ def gold_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, feed = read_tables(spark, data_dir, "silver_lines", "silver_changes")
     stopped = scratch_lakehouse(spark)
     jobs.build_gold(stopped, lines)
-    jobs.refresh_leads([stopped.status_history], _live_lines(lines, feed), feed)
+    live = _live_lines(lines, feed)
+    jobs.refresh_leads([stopped.status_history], lambda touched: touched.rows_of(live), feed)
 
     lake = Lakehouse(spark, stopped.root)
-    jobs.refresh_gold(lake, _live_lines(lines, feed), feed, rerank=False)
+    jobs.refresh_gold(lake, live, feed, rerank=False)
     both = gold.side_by_side(lake.status_history.read(), lake.agent_history.read())
     return both.withColumn("next_version", F.lit(lake.gold_marker.value()).cast("long"))
 

@@ -175,6 +175,9 @@ class TrackedTable:
         later = self.feed.read(position, version)
         if touched is None:
             return apply_changes(rows, later, self.keys)
+        if len(touched.keys.columns) < len(self.keys):
+            # Part of a key may select very many rows, and the unchanged ones need no shuffle.
+            return touched.rows_of(apply_changes(rows, touched.near(later), self.keys))
         return replay(touched.rows_of(preceded_by(rows, later)), self.keys)
 
     def with_feed(self, starting_version: int = 0) -> tuple[DataFrame, DataFrame]:

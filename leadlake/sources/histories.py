@@ -4,12 +4,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlake.operators.history import History, mark_latest
 from leadlake.operators.merge import Touched, measured
-from leadlake.operators.restitching import absorb_late, restitch
-from leadlake.sources.tables import Marker, Table, no_rows
+from leadlake.operators.restitching import DOUBTED, absorb_late, restitch
+from leadlake.sources.tables import Marker, Table
 
 
 class HistoryTable(Table):
@@ -33,38 +34,38 @@ class HistoryTable(Table):
 
     def refresh(self, touched: Touched, events: DataFrame) -> None:
         """Give the ``touched`` keys the history of ``events``, which are all that they have."""
-        with self._vouched(), restitch(touched.rows_of(self.read()), events, self.spec) as changes:
+        with self._stitching(touched) as stored, restitch(stored, events, self.spec) as changes:
             self.patch(changes)
 
     def absorb(self, late: DataFrame) -> None:
         """Place late and corrected events. A key that may be dirty is repaired once, in full."""
-        with self._vouched() as all_known, measured(late.select(self.spec.key)) as touched:
-            some_known = self._stitched.position() == self.revision()
-            if all_known:
-                known = touched.keys
-            elif some_known:
-                known = touched.rows_of(self._stitched.read())
-            else:
-                known = no_rows(self.spark, self._stitched.schema)
-            with absorb_late(touched.rows_of(self.read()), self.spec, late, known) as changes:
-                self.patch(changes)
-            if not all_known:
-                record = self._stitched.append if some_known else self._stitched.write
-                record(touched.keys.distinct(), self.revision())
+        with (
+            measured(late.select(self.spec.key)) as touched,
+            self._stitching(touched) as stored,
+            absorb_late(stored, self.spec, late) as changes,
+        ):
+            self.patch(changes)
 
     def reflag(self, flags: Sequence[str]) -> None:
         """Set ``flags`` on each key's last row and clear them on the others."""
-        with self._vouched():
-            self.write(mark_latest(self.read(), self.spec, flags))
+        store = self.rebuild if self._all_stitched.value() == self.revision() else self.write
+        store(mark_latest(self.read(), self.spec, flags))
 
     def superseded(self, max_position: int | None = None) -> list[str]:
         """As for any table, with the earlier lists of stitched keys."""
         return super().superseded(max_position) + self._stitched.superseded()
 
     @contextmanager
-    def _vouched(self) -> Iterator[bool]:
-        """Whether all keys are stitched. If so, they still are after the writes in the block."""
-        all_stitched = self._all_stitched.value() == self.revision()
-        yield all_stitched
-        if all_stitched:
+    def _stitching(self, touched: Touched) -> Iterator[DataFrame]:
+        """The rows of the ``touched`` keys, marked if ``DOUBTED``. The block must stitch them."""
+        stored, revision = self.read(touched=touched), self.revision()
+        if self._all_stitched.value() == revision:
+            yield stored.withColumn(DOUBTED, F.lit(False))
             self._all_stitched.advance(self.revision())
+        elif self._stitched.position() == revision:
+            known = self._stitched.read(touched=touched).withColumn(DOUBTED, F.lit(False))
+            yield stored.join(known.distinct(), self.spec.key, "left").fillna({DOUBTED: True})
+            self._stitched.append(touched.keys, self.revision(), compact=DataFrame.distinct)
+        else:
+            yield stored.withColumn(DOUBTED, F.lit(True))
+            self._stitched.write(touched.keys, self.revision())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlake.operators.changes import as_deletes, as_inserts, overlay, upserts_only
+from leadlake.operators.merge import Touched
 from leadlake.schemas import CHANGE_TYPE, LONG, TEXT, VERSION, declare
 from leadlake.sources.folders import Folder
 from leadlake.sources.layout import needs_compaction, write_in_key_order
@@ -70,6 +71,7 @@ class Table:
         self.schema = schema
         self.keys = keys
         self._folder = Folder(spark, path)
+        self._finished: set[_Piece] = set()
 
     def exists(self, max_position: int | None = None) -> bool:
         """Whether any write, or any up to ``max_position``, has finished."""
@@ -80,6 +82,10 @@ class Table:
         pieces = self._current(max_position)
         return pieces[-1].position if pieces else 0
 
+    def is_behind(self, position: int) -> bool:
+        """Whether the table has yet to be written at ``position`` or beyond."""
+        return not self.exists() or self.position() < position
+
     def revision(self) -> int:
         """A number that grows with every finished write, 0 before the first."""
         return max((piece.number + 1 for piece in self._current()), default=0)
@@ -88,8 +94,8 @@ class Table:
         """The Parquet folders that make up the table."""
         return [self._location(piece) for piece in self._current(max_position)]
 
-    def read(self, max_position: int | None = None) -> DataFrame:
-        """The current rows, or the newest ones not beyond ``max_position``.
+    def read(self, max_position: int | None = None, touched: Touched | None = None) -> DataFrame:
+        """The current rows, or the newest not beyond ``max_position``; only ``touched`` if given.
 
         A table with a declared schema is empty until its first write.
         """
@@ -101,8 +107,8 @@ class Table:
         rows = self.spark.read.load(plain, "parquet", self.schema)
         if patches := [self._folder / piece.name for piece in pieces if piece.kind == "patch"]:
             changes = self.spark.read.load(patches, "parquet", self._patch_schema())
-            return overlay(rows, changes, self.keys)
-        return rows
+            rows = overlay(rows, touched.near(changes) if touched else changes, self.keys)
+        return touched.rows_of(rows) if touched else rows
 
     def write(self, rows: DataFrame, position: int | None = None) -> None:
         """Replace the contents with ``rows``, which may be computed from the table itself."""
@@ -137,7 +143,7 @@ class Table:
 
     def replace(self, old: DataFrame, new: DataFrame, position: int | None = None) -> None:
         """Remove the keys of ``old`` and put in the rows ``new``, as one patch."""
-        removed = as_deletes(old.select(*self.keys).distinct())
+        removed = as_deletes(old.select(*self.keys))
         self.patch(as_inserts(new).unionByName(removed, allowMissingColumns=True), position)
 
     def is_plain(self) -> bool:
@@ -170,12 +176,18 @@ class Table:
         pieces = []
         for piece in reversed(self._pieces()):
             in_range = max_position is None or piece.position <= max_position
-            if in_range and self._folder.has(f"{piece.name}/{_FINISHED}"):
+            if in_range and self._is_finished(piece):
                 pieces.insert(0, piece)
                 if piece.kind == "full":
                     break
         return pieces
 
+    def _is_finished(self, piece: _Piece) -> bool:
+        """A finished piece stays so, which saves asking the file system again."""
+        if piece not in self._finished and self._folder.has(f"{piece.name}/{_FINISHED}"):
+            self._finished.add(piece)
+        return piece in self._finished
+
     def _patch_schema(self) -> StructType:
         return declare(self.schema, **{CHANGE_TYPE: TEXT, VERSION: LONG})
 
@@ -195,7 +207,7 @@ class Table:
 
     def _finish(self, piece: _Piece) -> None:
         """Some deployments switch off Spark's own success file."""
-        if not self._folder.has(f"{piece.name}/{_FINISHED}"):
+        if not self._is_finished(piece):
             self._folder.write_note(f"{piece.name}/{_FINISHED}")
 
 

@@ -38,7 +38,7 @@ def follow_sessions(
     def extend(events: DataFrame, batch_id: int) -> None:
         if awaits_batch(table.position(), batch_id):
             with measured(touched_leads(events)) as touched:
-                fresh = activity.extend_sessions(touched.rows_of(table.read()), events)
+                fresh = activity.extend_sessions(table.read(touched=touched), events)
                 table.upsert(fresh, position=batch_id + 1)
 
     inserts = activity.dated_inserts(silver_feed).select(*LINE_KEY, "InvoiceDate")

@@ -39,8 +39,7 @@ def _follow_leads(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines.record(batch)
         with measured(batch.select("InvoiceNo")) as invoices:
-            leads = Touched(gold.touched_leads(batch), invoices.ranges)
-            recompute(leads, lines.rows(invoices), batch_id)
+            recompute(invoices.named("LeadID"), lines.rows(invoices), batch_id)
 
     return for_each_batch(lines.narrow(silver_feed), handle, folder, every)
 
@@ -81,7 +80,7 @@ def follow_workload(
     def adjust(leads: Touched, lines: DataFrame, batch_id: int) -> None:
         with cached(_leads_of(lines)) as fresh:
             if awaits_batch(table.position(), batch_id):
-                totals = adjust_workload(table.read(), leads.rows_of(counted.read()), fresh)
+                totals = adjust_workload(table.read(), counted.read(touched=leads), fresh)
                 table.write(totals, position=batch_id + 1)
             counted.replace(leads.keys, fresh)
 
@@ -144,6 +143,6 @@ def follow_late_lines(
     def restitch(batch: DataFrame, _: int) -> None:
         seen.append(keep_last(batch), compact=keep_last)
         with measured(batch.select(*LINE_KEY)) as touched:
-            restitch_history(lake, touched.rows_of(seen.read()), spec)
+            restitch_history(lake, seen.read(touched=touched), spec)
 
     return for_each_batch(deliveries, restitch, folder, every)
