@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from leadlake.llm.arrays import as_binaries, flat_bytes, integers_at, run_offsets
 from leadlake.llm.frames import row_key, store, with_group_totals
 from leadlake.llm.words import Bags, Words, split_words
+from leadlake.session import shuffle_width
 
 BLOCK_BYTES = 6 << 20
 _ROW_OVERHEAD = 64
 # A hash's high bits choose its bucket and only this many low bytes travel. With a million hashes
 # to a bucket, four in a billion are taken for another, which can only raise their count.
 _SENT_BYTES = 6
+# Counts are exact up to 16 million, and unlike a 32-bit integer cannot overflow beyond.
+_COUNT = np.float32
 
 
 def find_originals(docs: DataFrame) -> DataFrame:
@@ -74,18 +77,19 @@ def map_with_frequencies(
                 "block": pa.repeat(key[0], len(offsets) - 1),
                 "bucket": buckets[offsets[:-1]],
                 "hashes": as_binaries(low_bytes, offsets),
-                "counts": as_binaries(np.bincount(bags.ranks).astype(np.float32), offsets),
+                "counts": as_binaries(np.bincount(bags.ranks).astype(_COUNT), offsets),
             }
         )
 
     def use(block: pa.Table, replies: pa.Table) -> pa.Table:
         ids, words = _admitted_texts(block)
         totals, _ = flat_bytes(replies.sort_by("bucket")["counts"])
-        return compute(ids, words, shingle(words), totals.view(np.float32))
+        return compute(ids, words, shingle(words), totals.view(_COUNT))
 
     blocks = _deal(docs, originals, count).groupBy("block")
     packets = blocks.applyInArrow(ask, "block int, bucket int, hashes binary, counts binary")
-    replies = packets.groupBy("bucket").applyInArrow(_reply, "block int, bucket int, counts binary")
+    buckets = packets.repartitionById(shuffle_width(docs.sparkSession), "bucket").groupBy("bucket")
+    replies = buckets.applyInArrow(_reply, "block int, bucket int, counts binary")
     return blocks.cogroup(replies.groupBy("block")).applyInArrow(use, schema)
 
 
@@ -117,6 +121,6 @@ def _reply(packets: pa.Table) -> pa.Table:
     counts, offsets = flat_bytes(packets["counts"])
     hashes = integers_at(sent, 8)[::_SENT_BYTES] << 8 * (8 - _SENT_BYTES)
     _, ranks = np.unique(hashes, return_inverse=True)
-    totals = np.bincount(ranks, counts.view(np.float32)).astype(np.float32)
+    totals = np.bincount(ranks, counts.view(_COUNT)).astype(_COUNT)
     replies = as_binaries(totals[ranks], offsets // totals.itemsize)
     return packets.select(["block", "bucket"]).append_column("counts", replies)
