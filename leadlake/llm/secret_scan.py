@@ -7,18 +7,19 @@ finds the same kinds of credential where they stand without a keyword.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm.arrays import flat_bytes, integers_at, text_slices, text_udf
 from leadlake.llm.automata import Automaton, learn_automaton
+from leadlake.llm.frames import store
 
 
 class Rule(NamedTuple):
@@ -101,20 +102,18 @@ def learn_formats(examples: DataFrame, max_examples: int = 1000) -> dict[str, Au
     ``MAX_EXAMPLE_LENGTH``. More than ``MAX_LABELS`` labels are refused.
     """
     usable = F.col("label").isNotNull() & F.length("credential").between(1, MAX_EXAMPLE_LENGTH)
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("credential"), "credential")
-    sample = (
-        examples.where(usable)
-        .select("label", "credential")
-        .distinct()
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= max_examples)
-    )
-    by_label = defaultdict(list)
-    for row in sample.take(MAX_LABELS * max_examples + 1):
-        by_label[row.label].append(row.credential)
-    if len(by_label) > MAX_LABELS:
+    distinct = store(examples.where(usable).select("label", "credential").distinct(), "credentials")
+    counts = dict(distinct.groupBy("label").count().take(MAX_LABELS + 1))
+    if len(counts) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} labels")
-    return {label: learn_automaton(by_label[label]) for label in sorted(by_label)}
+    # Each task draws its share of about twice the sample, so no label is gathered in one task.
+    count_of = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+    draw = F.pmod(F.xxhash64("credential"), count_of.cast("map<string, bigint>")[F.col("label")])
+    drawn = distinct.select("label", draw, "credential").where(draw < 2 * max_examples).collect()
+    return {
+        label: learn_automaton(row.credential for row in islice(rows, max_examples))
+        for label, rows in groupby(sorted(drawn), lambda row: row.label)
+    }
 
 
 def _rule_matches(texts: pa.Array) -> list[list[tuple[str, re.Match]]]:
