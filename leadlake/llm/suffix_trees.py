@@ -12,11 +12,13 @@ positions, which are joined again.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from leadlake.llm.arrays import (
@@ -38,6 +40,10 @@ PREFIX_SUFFIXES = (1_000, 20_000)
 _PREFIXES_PER_GROUP = 4
 # A huge corpus raises that limit, so that no more prefixes of one length than this can exceed it.
 _MAX_CROWDED = 1 << 21
+# Suffixes overlap, so they can be many times the corpus. The groups are built in waves whose
+# shuffle is no larger than this many corpora, and is freed before the next.
+_WAVE_CORPORA = 2
+MIN_WAVE_BYTES = 256 << 20
 # A row of the table of passages stands for at most this many consecutive suffixes.
 _PASSAGE_SUFFIXES = 256
 _SLICE_BYTES = 2 << 20
@@ -102,6 +108,35 @@ class _Suffixes:
         return prefixes, crowded
 
 
+@dataclass(frozen=True)
+class _Partition:
+    """The prefixes that at most ``limit`` suffixes share, packed by hash into ``groups``."""
+
+    levels: Sequence[_Crowded]
+    limit: int
+    groups: int
+
+    def assign(self, suffixes: _Suffixes, wanted: range) -> tuple[np.ndarray, np.ndarray]:
+        """Which suffix goes to which of the ``wanted`` groups.
+
+        A prefix that is still crowded at its full length is itself a repeat. Its suffixes are
+        dealt out to several groups, and its earliest one goes to them all.
+        """
+        longest, ids = self.levels[-1], suffixes.column("doc_id")
+        prefixes, crowded = suffixes.descend(self.levels)
+        nodes = pc.index_in(prefixes[crowded], longest.prefixes).to_numpy()
+        shares = np.minimum(-(-longest.counts[nodes] // self.limit), self.groups)
+        in_first_doc = np.flatnonzero(ids[crowded] == longest.first_ids[nodes])
+        earliest = in_first_doc[np.unique(nodes[in_first_doc], return_index=True)[1]]
+        salts, copies = np.zeros_like(ids), np.ones_like(ids)
+        draws = scramble((ids + suffixes.starts())[crowded].view(np.uint64))
+        salts[crowded] = draws.view(np.int64) % shares
+        salts[crowded[earliest]], copies[crowded[earliest]] = 0, shares[earliest]
+        groups = ranges(prefixes % self.groups + salts, copies) % self.groups
+        is_wanted = (groups >= wanted.start) & (groups < wanted.stop)
+        return owners_of(copies)[is_wanted], groups[is_wanted]
+
+
 def maximal_repeats(docs: DataFrame, originals: DataFrame, min_words: int, depth: int) -> DataFrame:
     """The passages of ``min_words`` or more that a document shares with one of a smaller id.
 
@@ -112,14 +147,26 @@ def maximal_repeats(docs: DataFrame, originals: DataFrame, min_words: int, depth
     if not 0 < min_words <= depth:
         raise ValueError("min_words must be positive and no greater than depth")
     passages = store(_sift(docs, originals, min_words, depth), "passages")
-    total = passages.agg(F.sum("suffixes")).first()[0] or 0
+    total, passage_bytes = _totals(passages, F.col("suffixes"), F.octet_length("text"))
     tasks = shuffle_width(docs.sparkSession)
     limit = int(np.clip(total // (tasks * _PREFIXES_PER_GROUP), *PREFIX_SUFFIXES))
     limit = max(limit, total // _MAX_CROWDED)
-    levels = _crowded_prefixes(passages, limit, min_words)
-    suffixes = _route(passages, levels, limit, total // (limit * _PREFIXES_PER_GROUP) + 1, depth)
-    groups = suffixes.repartitionById(tasks, "group").groupBy("group")
-    return _join_up(groups.applyInArrow(lambda rows: _deepest_nodes(rows, min_words), _REPEAT))
+    groups = total // (limit * _PREFIXES_PER_GROUP) + 1
+    partition = _Partition(_crowded_prefixes(passages, limit, min_words), limit, groups)
+
+    (corpus_bytes,) = _totals(originals, F.col("bytes"))
+    waves = passage_bytes * depth // max(_WAVE_CORPORA * corpus_bytes, MIN_WAVE_BYTES) + 1
+    repeats = []
+    for wave in pairwise(groups * number // waves for number in range(waves + 1)):
+        suffixes = _route(passages, partition, range(*wave), depth)
+        subtrees = suffixes.repartitionById(tasks, "group").groupBy("group")
+        nodes = subtrees.applyInArrow(lambda rows: _deepest_nodes(rows, min_words), _REPEAT)
+        repeats.append(store(nodes, "repeats"))
+    return _join_up(reduce(DataFrame.union, repeats))
+
+
+def _totals(rows: DataFrame, *values: Column) -> Row:
+    return rows.agg(*[F.zeroifnull(F.sum(value)) for value in values]).first()
 
 
 def _sift(docs: DataFrame, originals: DataFrame, min_words: int, depth: int) -> DataFrame:
@@ -182,18 +229,16 @@ def _crowded_prefixes(passages: DataFrame, limit: int, max_words: int) -> list[_
     return levels
 
 
-def _route(
-    passages: DataFrame, levels: Sequence[_Crowded], limit: int, groups: int, depth: int
-) -> DataFrame:
-    """Each suffix, cut off at ``depth`` words, with the ``group`` that its prefix falls to."""
+def _route(passages: DataFrame, partition: _Partition, wave: range, depth: int) -> DataFrame:
+    """The suffixes of each ``group`` in ``wave``, cut off at ``depth`` words."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in _Suffixes.read(batches):
-            sent, group = _choose_groups(suffixes, levels, limit, groups)
+            ids, texts = suffixes.passages["doc_id"], suffixes.passages["text"].cast(pa.binary())
+            sent, group = partition.assign(suffixes, wave)
             places = [each[sent] for each in (suffixes.starts(), *suffixes.byte_spans(depth))]
             rows = pa.StructArray.from_arrays([group, *places], ["group", "start", "from", "to"])
-            lists = as_lists(rows, np.bincount(suffixes.owners[sent]))
-            ids, texts = suffixes.passages["doc_id"], suffixes.passages["text"].cast(pa.binary())
+            lists = as_lists(rows, np.bincount(suffixes.owners[sent], minlength=len(ids)))
             yield pa.record_batch({"doc_id": ids, "text": texts, "suffixes": lists})
 
     routed = passages.mapInArrow(route, _ROUTED).select("doc_id", "text", F.inline("suffixes"))
@@ -201,27 +246,6 @@ def _route(
     return routed.select(F.col("group").cast("int"), "doc_id", "start", suffix.alias("suffix"))
 
 
-def _choose_groups(
-    suffixes: _Suffixes, levels: Sequence[_Crowded], limit: int, groups: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which suffix goes to which group.
-
-    A prefix that is still crowded at its full length is itself a repeat. Its suffixes are dealt
-    out to several groups, and its earliest one goes to them all.
-    """
-    longest, ids = levels[-1], suffixes.column("doc_id")
-    prefixes, crowded = suffixes.descend(levels)
-    nodes = pc.index_in(prefixes[crowded], longest.prefixes).to_numpy()
-    shares = np.minimum(-(-longest.counts[nodes] // limit), groups)
-    in_first_doc = np.flatnonzero(ids[crowded] == longest.first_ids[nodes])
-    earliest = in_first_doc[np.unique(nodes[in_first_doc], return_index=True)[1]]
-    salts, copies = np.zeros_like(ids), np.ones_like(ids)
-    draws = scramble((ids + suffixes.starts())[crowded].view(np.uint64))
-    salts[crowded] = draws.view(np.int64) % shares
-    salts[crowded[earliest]], copies[crowded[earliest]] = 0, shares[earliest]
-    return owners_of(copies), ranges(prefixes % groups + salts, copies) % groups
-
-
 def _deepest_nodes(suffixes: pa.Table, min_words: int) -> pa.Table:
     """For each leaf, the deepest node above it that also has a leaf of an earlier document.
 

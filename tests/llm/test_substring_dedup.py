@@ -44,9 +44,10 @@ def test_odd_texts(spark):
     assert_equals_brute_force(spark, texts, 13)
 
 
-def test_many_blocks_and_crowded_prefixes(spark, monkeypatch):
+def test_many_blocks_waves_and_crowded_prefixes(spark, monkeypatch):
     monkeypatch.setattr(frequencies, "BLOCK_BYTES", 4_000)
     monkeypatch.setattr(suffix_trees, "PREFIX_SUFFIXES", (25, 25))
+    monkeypatch.setattr(suffix_trees, "MIN_WAVE_BYTES", 1)
     draw = random.Random(0)
     hot = ["", "", prose(0, 8), "ha " * 30]
     texts = {no: f"{prose(no, draw.randrange(30), 6)} {draw.choice(hot)}" for no in range(150)}
