@@ -9,6 +9,7 @@ A bucket is never expanded into all its pairs. Its members are compared with one
 only across classes, until every pair in it has been compared, joined by other links or ruled out.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -28,6 +29,8 @@ from leadlake.operators.components import connected_components
 
 # Each pass over the unsettled buckets takes this many times more pivots than the one before.
 _PIVOT_GROWTH = 32
+# A task holds about this many links in memory.
+TASK_LINKS = 1_000_000
 _ROUNDING = 1e-6
 _VECTOR = pa.schema(
     {
@@ -147,6 +150,8 @@ def _link_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
         if not links.isEmpty():
             classes = _classes(links.unionAll(classes))
         members = unsettled.where(~F.col("is_pivot") & ~F.col("is_last_pass"))
+        if members.isEmpty():
+            return classes
 
 
 def _compare_with_hubs(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -224,6 +229,23 @@ def _links(compared: DataFrame, threshold: float) -> DataFrame:
 
 
 def _classes(links: DataFrame) -> DataFrame:
+    """Each task contracts its share of the links to stars, and several tasks' stars are joined."""
+    tasks = links.count() // TASK_LINKS + 1
+    stars = store(links.repartition(tasks).mapInArrow(_stars, "a bigint, b bigint"), "stars")
+    if tasks == 1:
+        return stars.toDF("node", "component")
     least = F.min("node").alias("least")
-    named = with_group_totals(connected_components(links), "component", least)
+    named = with_group_totals(connected_components(stars), "component", least)
     return store(named.select("node", F.col("least").alias("component")), "classes")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each end of some links to the least id that they connect it with."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    ids = np.unique(ends)
+    ends, roots = np.searchsorted(ids, ends), np.arange(len(ids))
+    while np.not_equal(*roots[ends]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"a": ids, "b": ids[roots]})

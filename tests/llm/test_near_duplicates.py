@@ -43,8 +43,10 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(spread):
     assert agreement == pytest.approx(exact, abs=0.025)
 
 
-def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("task_links", [20, near_duplicates.TASK_LINKS])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, task_links):
     monkeypatch.setattr(frequencies, "BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(near_duplicates, "TASK_LINKS", task_links)
     texts = {no: edited(made_up_words(no % 6, 150), no % 7, no) for no in range(90)}
     chain = made_up_words(50, 200)
     texts |= {100 + step: " ".join(chain[8 * step : 8 * step + 120]) for step in range(10)}
