@@ -37,6 +37,8 @@ _MAX_LINK_SHARE = 2 / 3
 _BONUSES = {"main": 8, "article": 3, "h1": 3}
 _MARKS = frozenset(_BONUSES)
 _BOXES = frozenset({"div", "section", "ul", "ol"})
+# Furniture with these names often marks its own items as articles.
+_ITEM_LISTS = frozenset("comment comments disqus related replies reply sponsored".split())
 
 
 def host_of(url: Column | str) -> Column:
@@ -103,11 +105,25 @@ def _read(html: str) -> tuple[Token, list[str]]:
     root, texts, suspects = parse_page(html), [], []
     total, _ = _empty_furniture(root, suspects)
     for element, size, marks in suspects:
-        if not (marks & {"main", "h1"} and 2 * size > total):
+        if not (2 * size > total and _wraps_article(element, marks, root)):
             element.children.clear()
     return page_wrapper(root, texts), texts
 
 
+def _wraps_article(suspect: Element, marks: frozenset[str], root: Element) -> bool:
+    """Whether a block that is named like furniture is really laid around the article."""
+    if marks != {"article"}:
+        return bool(marks)
+    return _ITEM_LISTS.isdisjoint(suspect.label.split()) and not _has_trusted_mark(root)
+
+
+def _has_trusted_mark(block: Element | Text) -> bool:
+    """Whether ``block`` has a mark outside all suspects."""
+    if isinstance(block, Text) or block.is_suspect:
+        return False
+    return block.tag in _MARKS or any(map(_has_trusted_mark, block.children))
+
+
 def _empty_furniture(element: Element, suspects: list[tuple]) -> tuple[int, frozenset[str]]:
     """Measure the unlinked text and the marks below ``element``, and note both for suspects."""
     if element.is_furniture:

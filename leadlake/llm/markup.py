@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-# Deeper elements are read as if they were not nested, which keeps their text.
+# Deeper elements are read as if they were not nested, which keeps their text. Furniture may go one
+# level further, so that it can still be left out.
 MAX_DEPTH = 60
 
 # Elements that hold running text, and elements that arrange other blocks.
@@ -44,17 +45,24 @@ _BLOCKS = PROSE.union(_LAYOUT)
 
 _TOKEN = re.compile(
     r"""<(?:
-        !--(?:-?>|.*?(?:-->|\Z))
-      | (script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*/>).*?(?:</\1[^>]*>|\Z)
+        !--(?:-?>|.*?(?:--!?>|\Z))
+      | (script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*[\s"']/>)
+        .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
       | [!?/][^>]*+(?:>|\Z)
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A slash at the end of an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A class such as has-sidebar or tag-social describes an element without saying what it is.
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
+# A class such as has-sidebar or comments-open describes an element without saying what it is.
+_DESCRIPTIVE = re.compile(
+    r"(?<!\S)(?:(?:has|is|no|with|tag|category)[-_]\S*|\S+-(?:open|closed|enabled|disabled))(?!\S)"
+)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -100,6 +108,8 @@ class _TreeBuilder:
         self._pieces, self._linked = [], 0
 
     def add_text(self, raw: str) -> None:
+        if "&#" in raw:
+            raw = _DECIMAL_REFERENCE.sub(r"&#\1", raw)
         if raw:
             self._pieces.append(unescape(raw))
             if self.open[-1].in_link:
@@ -126,7 +136,11 @@ class _TreeBuilder:
                 return
         self.end_text()
         self._imply_ends(tag)
-        if len(self.open) < MAX_DEPTH and not attributes.endswith("/"):
+        if (self.open[-1].label, tag) == ("tr header", "th"):
+            # This row names the columns of a table; it is not the site's header.
+            self.open[-1].is_suspect = False
+        deepest = MAX_DEPTH + (element.is_furniture or element.is_suspect)
+        if len(self.open) < deepest and not _SELF_CLOSING.search(attributes):
             element.in_link = self.open[-1].in_link
             self.open[-1].children.append(element)
             self.open.append(element)

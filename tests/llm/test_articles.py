@@ -104,6 +104,36 @@ def test_odd_pages(spark):
     assert_clashing_columns_kept(found)
 
 
+def texts_of(spark, pages):
+    table = frame(spark, PAGE, [(no, f"//{no}.example", html) for no, html in enumerate(pages)])
+    return dict(extract_articles(table).select("html", "text").collect())
+
+
+def test_markup_ends_where_a_browser_ends_it(spark):
+    expected = {
+        "a &#" + "9" * 5000 + "; &#" + "0" * 5000 + "66; &#1114109;": "a \ufffd B \U0010fffd",
+        "<article><script src=/x/>code</script>Body": "Body",
+        "<article><script src='x'/><aside />Body": "Body",
+        "<article><script>'</scripts>' code</script >Body": "Body",
+        "<article>Body<div class=ad data-target=/x/>Buy</div>": "Body",
+        "<article><!-- note --!>Body": "Body",
+        "<div>" * 100 + "<nav>Menu</nav><div class=ad>Buy</div>Body<footer>Legal</footer>": "Body",
+    }
+    assert texts_of(spark, expected) == expected
+
+
+def test_a_name_like_furniture_does_not_hide_the_article(spark):
+    article, sidebar = "<article>The body</article>", "<div class=sidebar>Also</div>"
+    expected = {
+        f"<div class=content-sidebar-wrap>{article}{sidebar}</div>": "The body",
+        f"<article class='post comments-open'>The body</article>{sidebar}": "The body",
+        "<article><table><tr class=header><th>Year<tr><td>1999</table>": "Year 1999",
+        f"{article}<div class=sidebar><article>A much longer teaser</article></div>": "The body",
+        "<div id=comments><article>Only a comment</article></div>": "",
+    }
+    assert texts_of(spark, expected) == expected
+
+
 def test_an_empty_table(spark):
     assert extract_articles(frame(spark, PAGE, [])).collect() == []
 
