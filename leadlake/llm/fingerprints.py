@@ -5,11 +5,15 @@ metagenomes with FracMinHash" (2022). Unlike a sketch of fixed size, this one gr
 and a shingle is kept in every text or in none. So a paragraph can be found inside a book, and the
 sketch of a collection is the union of its members' sketches.
 
+A short or repetitive text may have no hash in that fraction. It keeps its least one instead, as a
+single MinHash sample, so that such texts do not all look alike.
+
 Everything here is a column expression; nothing is shuffled.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,45 +22,54 @@ from leadlake.llm.words import ODD, bags_of
 
 # About three words. Bytes rather than words also serve scripts that are written without spaces.
 SHINGLE_BYTES = 16
+SCALE = 32
 _MAX_HASH = (1 << 63) - 1
 
 
-def sketch(text: Column | str, scale: int = 32) -> Column:
+def sketch(text: Column | str, scale: int = SCALE) -> Column:
     """The distinct shingle hashes of ``text`` in the lowest 1/``scale`` of their range, ascending.
 
-    Equal texts have equal sketches. Null, and a text shorter than a shingle, give an empty one.
-    There is no upper limit: a sketch has about one hash for every ``scale`` bytes of new text.
+    Equal texts have equal sketches. Only a null or empty text gives an empty one: the least hash is
+    always kept, and a text shorter than a shingle is one shingle. There is no upper limit: a sketch
+    has about one hash for every ``scale`` bytes of new text.
     """
     if scale < 1:
         raise ValueError("the scale must be at least 1")
 
     def compute(texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
+        filled = np.flatnonzero(pc.binary_length(texts))
+        data, offsets = flat_bytes(pc.ascii_rpad(texts.take(filled), SHINGLE_BYTES, "\0"))
         halves = integers_at(data, 8) * ODD
         hashes = scramble((halves[:-8] ^ halves[:-8] >> 32) * ODD + halves[8:]) >> 1
+        # What runs over the end of a text is no shingle, and is put beyond all hashes.
+        hashes.put(offsets[1:, None] - np.arange(1, SHINGLE_BYTES), _MAX_HASH + 1, "clip")
+        least = np.minimum.reduceat(hashes, offsets[:-1])
         starts = np.flatnonzero(hashes <= _MAX_HASH // scale)
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        inside = starts + SHINGLE_BYTES <= offsets[owners + 1]
-        bags = bags_of(hashes[starts[inside]], owners[inside])
+        owners = filled[np.searchsorted(offsets, starts, "right") - 1]
+        bags = bags_of(np.append(hashes[starts], least), np.append(owners, filled))
         kept = bags.keys[bags.ranks].astype(np.int64)
         return as_lists(kept, np.bincount(bags.owners, minlength=len(texts)))
 
     return text_udf(compute, "array<bigint>")(text)
 
 
-def merge(*sketches: Column | str) -> Column:
-    """The sketch of all the shingles behind ``sketches``, which must be of one scale."""
-    return F.sort_array(F.array_distinct(F.concat(*sketches)))
+def merge(*sketches: Column | str, scale: int = SCALE) -> Column:
+    """The sketch of all the shingles behind ``sketches``, which must be of ``scale`` or finer."""
+    return coarsen(F.sort_array(F.array_distinct(F.concat(*sketches))), scale)
 
 
 def coarsen(finer: Column | str, scale: int) -> Column:
     """The sketch at a greater ``scale``, without the text; this makes two scales comparable."""
-    return F.filter(finer, lambda value: value <= _MAX_HASH // scale)
+    return F.filter(finer, lambda value, place: (value <= _MAX_HASH // scale) | (place == 0))
+
 
+def containment(part: Column | str, whole: Column | str, scale: int = SCALE) -> Column:
+    """The estimated share of ``part``'s shingles that ``whole`` has, judged at ``scale``.
 
-def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of ``part``'s shingles that ``whole`` has; null if ``part`` is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    It is null if ``part`` has no hash that ``whole`` would have had to keep.
+    """
+    sampled = F.filter(part, lambda value: value <= _MAX_HASH // scale)
+    return F.try_divide(F.size(F.array_intersect(sampled, whole)), F.size(sampled))
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:

@@ -10,7 +10,8 @@ from tests.tables import frame
 
 
 def shingles(text):
-    return set(plain.windows((text or "").encode(), 16))
+    data = (text or "").encode()
+    return set(plain.windows(data, min(16, len(data)))) if data else set()
 
 
 def of_pair(spark, left, right, *columns, scale=32):
@@ -47,11 +48,26 @@ def test_resemblance_estimates_the_jaccard_similarity(spark):
 
 def test_sketches_merge_and_coarsen_without_their_texts(spark):
     text = prose(1, 3000)
-    merged = coarsen(merge("left", "right"), 32)
+    merged = coarsen(merge("left", "right", scale=4), 32)
     from_halves = of_pair(spark, text[:9015], text[9000:], merged, scale=4).first()[0]
     assert from_halves == of_pair(spark, text, None, "left").first()[0] != []
 
 
+def test_short_and_repetitive_texts_do_not_look_alike(spark):
+    texts = {no: prose(no, 1 + no % 4) * (1 + no % 3 * 99) for no in range(300)}
+    docs = documents(spark, texts).select("doc_id", as_text(sketch("text")))
+    sketches = dict(docs.collect())
+    assert len(set(sketches.values()) - {""}) == len(set(texts.values()))
+    assert of_pair(spark, texts[0], None, as_text("left")).first()[0] == sketches[0]
+    assert of_pair(spark, "yes", "no", resemblance("left", "right")).first()[0] == 0
+
+
+def test_a_least_hash_that_only_stands_in_neither_merges_nor_measures_containment(spark):
+    book = prose(1, 3000)
+    columns = F.size("left"), containment("left", "right"), merge("left", "right") == F.col("right")
+    assert of_pair(spark, book[:17], book, *columns).first() == (1, None, True)
+
+
 def test_empty_sketches_and_tables(spark):
     columns = containment("left", "right"), resemblance("left", "right"), as_text("left")
     assert of_pair(spark, None, "", *columns).first() == (None, 1, "")
