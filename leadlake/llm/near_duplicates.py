@@ -7,16 +7,17 @@ component of those links.
 
 A bucket is never expanded into all its pairs. Its members are compared with one hub, and after that
 only across classes, until every pair in it has been compared, joined by other links or ruled out.
+Large classes that share a bucket are ruled out as wholes, one after the other.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, permutations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +30,10 @@ from leadlake.operators.components import connected_components
 
 # Each pass over the unsettled buckets takes this many times more pivots than the one before.
 _PIVOT_GROWTH = 32
+# A bucket with more members than this outside its largest class is peeled before the next pass,
+# for as long as a step removes this share of the members.
+_CROWD = 1024
+_MIN_PEELED = 1 / 16
 # A task holds about this many links in memory.
 TASK_LINKS = 1_000_000
 _ROUNDING = 1e-6
@@ -132,7 +137,8 @@ def _vectors(docs: DataFrame, originals: DataFrame, likeness: Likeness) -> DataF
 
 def _link_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``component``, the least id among the texts that links connect it with."""
-    members, compared = _compare_with_hubs(vectors)
+    texts = vectors.select(F.explode("buckets").alias("bucket"), "doc_id", "weight", "shared")
+    members, compared = _compare_with_hubs(texts, vectors)
     classes = _classes(_links(compared, threshold))
     for pass_no in count(1):
         unsettled = _unsettled(members, classes, _PIVOT_GROWTH**pass_no)
@@ -146,28 +152,78 @@ def _link_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
         pairs = apart.where(_may_match(F.col("member"), F.col("pivot"), threshold)).select(
             F.greatest(*ids).alias("a"), F.least(*ids).alias("b")
         )
-        links = _links(_compare(pairs, vectors), threshold)
-        if not links.isEmpty():
-            classes = _classes(links.unionAll(classes))
+        classes = _extended(classes, _links(_compare(pairs, vectors), threshold))
         members = unsettled.where(~F.col("is_pivot") & ~F.col("is_last_pass"))
-        if members.isEmpty():
+        most_outsiders = members.agg(F.max("outsiders")).first()[0]
+        if not most_outsiders:
             return classes
+        if most_outsiders > _CROWD:
+            is_crowded = F.col("outsiders") > _CROWD
+            left, classes = _peel(members.where(is_crowded), classes, vectors, threshold)
+            members = left.unionAll(members.where(~is_crowded))
+
 
+def _peel(
+    members: DataFrame, classes: DataFrame, vectors: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The ``members`` that may match another class, and ``classes`` with the links found meanwhile.
+
+    A hub tells its own class from all others, but not those from each other. So each step takes a
+    hub from the largest class left, which costs one comparison per member instead of per pair.
+    """
+    size = members.count()
+    while True:
+        texts = members.select("bucket", "member.*", "in_largest")
+        members, compared = _compare_with_hubs(texts, vectors, "in_largest")
+        classes = _extended(classes, _links(compared, threshold))
+        labelled = store(_labelled(members, classes), "crowded")
+        members = _unsettled(_within_reach(labelled, threshold), classes, pivots=0)
+        before, size = size, members.count()
+        if not _CROWD < size <= (1 - _MIN_PEELED) * before:
+            return members, classes
+
+
+def _within_reach(labelled: DataFrame, threshold: float) -> DataFrame:
+    """Each ``member`` of a ``bucket`` that the best of the other classes there might still match.
+
+    Two members share no more than one has ``in_hub`` plus what the other has ``elsewhere``. That
+    is enough only if two margins, one of each member, add up to 0 or more.
+    """
 
-def _compare_with_hubs(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def margin(part: str) -> Column:
+        return (1 + threshold) * F.col("member")[part] - threshold * F.col("member.weight")
+
+    # Spark applies the limit on this place before the shuffle too, so no bucket is gathered.
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("margin"), "class"))
+    leaders = F.sort_array(F.collect_list(F.struct("margin", "class")), asc=False).alias("leaders")
+    first, second = F.get("leaders", 0), F.get("leaders", 1)
+    best_rival = F.when(first["class"] == F.col("class"), second).otherwise(first)
+    kept = labelled
+    for own, other in permutations(("in_hub", "elsewhere")):
+        by_class = labelled.groupBy("bucket", "class").agg(F.max(margin(other)).alias("margin"))
+        best_two = by_class.withColumn("place", place).where("place <= 2")
+        rivals = store(best_two.groupBy("bucket").agg(leaders), "rivals")
+        reaches = margin(own) + best_rival["margin"] >= 0
+        kept = kept.join(rivals, "bucket").where(reaches).drop("leaders")
+    return kept.drop("class")
+
+
+def _compare_with_hubs(
+    texts: DataFrame, vectors: DataFrame, *preferred: str
+) -> tuple[DataFrame, DataFrame]:
     """Each ``member`` of each ``bucket`` besides its hub, and their comparisons with the hubs.
 
-    The hub is the text with the least of its own, as the likeliest source of the others. A member
-    carries the weight that it has ``in_hub``, and the rest that it shares with any text at all.
+    The hub is the ``preferred`` text with the least of its own, as the likeliest source of the
+    others. A member carries its weight ``in_hub``, and the rest that it shares with any text.
     """
-    texts = vectors.select(F.explode("buckets").alias("bucket"), "doc_id", "weight", "shared")
-    hub = F.max_by("doc_id", F.struct(F.col("shared") / F.col("weight"), "doc_id"))
+    hub = F.max_by("doc_id", F.struct(*preferred, F.col("shared") / F.col("weight"), "doc_id"))
     sized = with_group_totals(texts, "bucket", hub.alias("b"), F.count("*").alias("members"))
     spokes = store(sized.withColumnRenamed("doc_id", "a").where("a != b"), "spokes")
     compared = _compare(spokes, vectors)
     member = F.struct(
         F.col("a").alias("doc_id"),
         "weight",
+        "shared",
         F.col("overlap").alias("in_hub"),
         (F.col("shared") - F.col("overlap")).alias("elsewhere"),
     )
@@ -181,25 +237,33 @@ def _may_match(one: Column, other: Column, threshold: float) -> Column:
     return overlap >= threshold * (one["weight"] + other["weight"] - overlap)
 
 
+def _labelled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each ``member`` of each ``bucket`` with its ``class`` so far."""
+    doc_id = F.col("member.doc_id")
+    return members.join(classes, doc_id == F.col("node"), "left").select(
+        "bucket", "member", F.coalesce("component", doc_id).alias("class")
+    )
+
+
 def _unsettled(members: DataFrame, classes: DataFrame, pivots: int) -> DataFrame:
     """The members of the buckets that may still hold a link between two classes.
 
     Such a link has an end outside the bucket's largest class, so only those members need to be
     pivots. About ``pivots`` of them are marked, or all if they are no more.
     """
-    doc_id = F.col("member.doc_id")
-    labelled = members.join(classes, doc_id == F.col("node"), "left").select(
-        "bucket", "member", F.coalesce("component", doc_id).alias("class")
-    )
+    labelled = _labelled(members, classes)
     by_bucket = labelled.groupBy("bucket", "class").count().groupBy("bucket")
     buckets = by_bucket.agg(
         F.max_by("class", F.struct("count", "class")).alias("largest"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    drawn = F.pmod(F.xxhash64(doc_id, F.lit(pivots)), "outsiders") < pivots
+    drawn = F.pmod(F.xxhash64("member.doc_id", F.lit(pivots)), "outsiders") < pivots
+    in_largest = F.col("class") == F.col("largest")
     marked = labelled.join(store(buckets.where("outsiders > 0"), "mixed-buckets"), "bucket").select(
         *labelled.columns,
-        ((F.col("class") != F.col("largest")) & drawn).alias("is_pivot"),
+        "outsiders",
+        in_largest.alias("in_largest"),
+        (~in_largest & drawn).alias("is_pivot"),
         (F.col("outsiders") <= pivots).alias("is_last_pass"),
     )
     return store(marked, "unsettled")
@@ -228,6 +292,11 @@ def _links(compared: DataFrame, threshold: float) -> DataFrame:
     return compared.where(F.col("overlap") >= threshold * F.col("union")).select("a", "b")
 
 
+def _extended(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after some further ``links``."""
+    return classes if links.isEmpty() else _classes(links.unionAll(classes))
+
+
 def _classes(links: DataFrame) -> DataFrame:
     """Each task contracts its share of the links to stars, and several tasks' stars are joined."""
     tasks = links.count() // TASK_LINKS + 1

@@ -1,6 +1,7 @@
 """Weighted sampling against its theory, and classes against comparing all pairs."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -64,6 +65,30 @@ def test_links_are_found_in_a_bucket_whose_hub_matches_none_of_them(spark, monke
     assert classes_of(spark, texts) == {no: no % 8 for no in texts}
 
 
+@pytest.fixture
+def one_crowded_bucket(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda samples, bands: [0])
+    monkeypatch.setattr(near_duplicates, "_PIVOT_GROWTH", 4)
+    monkeypatch.setattr(near_duplicates, "_CROWD", 25)
+
+
+def test_large_classes_in_one_bucket_are_not_compared_pair_by_pair(spark, one_crowded_bucket):
+    texts = {no: f"{prose(9, 170)} {prose(no % 3, 20)} own{no}" for no in range(1500)}
+    with mock.patch.object(near_duplicates, "_links", wraps=near_duplicates._links) as links:
+        assert classes_of(spark, texts) == {no: no % 3 for no in texts}
+    assert sum(call.args[0].count() for call in links.call_args_list) < 10 * len(texts)
+
+
+def test_peeling_a_bucket_loses_no_link(spark, one_crowded_bucket):
+    chain = made_up_words(50, 400)
+    texts = {no: f"{prose(1, 100)} own{no}" for no in range(40)} | {40: prose(1, 100)}
+    texts |= {-step: " ".join(chain[8 * step : 8 * step + 120]) for step in range(1, 31)}
+    with mock.patch.object(near_duplicates, "_peel", wraps=near_duplicates._peel) as peel:
+        found = classes_of(spark, texts)
+    assert peel.called and set(found.values()) == {0, -30}
+    assert found == plain.duplicate_classes(texts)
+
+
 def test_boilerplate_weighs_little(spark):
     texts = {no: f"{prose(0, 200)} {prose(no, 12)}" for no in range(1, 60)}
     assert classes_of(spark, texts) == {no: no for no in texts}
