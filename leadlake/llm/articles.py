@@ -39,6 +39,9 @@ _MARKS = frozenset(_BONUSES)
 _BOXES = frozenset({"div", "section", "ul", "ol"})
 # Furniture with these names often marks its own items as articles.
 _ITEM_LISTS = frozenset("comment comments disqus related replies reply sponsored".split())
+# A form or a "content" block that holds one of these parts of a site is laid around the page.
+_FRAMES = frozenset({"form", "content"})
+_LANDMARKS = frozenset("aside footer header menu nav navbar navigation sidebar".split())
 
 
 def host_of(url: Column | str) -> Column:
@@ -112,9 +115,20 @@ def _read(html: str) -> tuple[Token, list[str]]:
 
 def _wraps_article(suspect: Element, marks: frozenset[str], root: Element) -> bool:
     """Whether a block that is named like furniture is really laid around the article."""
-    if marks != {"article"}:
-        return bool(marks)
-    return _ITEM_LISTS.isdisjoint(suspect.label.split()) and not _has_trusted_mark(root)
+    if marks - {"article"}:
+        return True
+    names = suspect.label.split()
+    if not _ITEM_LISTS.isdisjoint(names) or _has_trusted_mark(root):
+        return False
+    return bool(marks) or (not _FRAMES.isdisjoint(names) and _holds_landmark(suspect))
+
+
+def _holds_landmark(element: Element) -> bool:
+    return any(
+        not _LANDMARKS.isdisjoint(child.label.split()) or _holds_landmark(child)
+        for child in element.children
+        if isinstance(child, Element)
+    )
 
 
 def _has_trusted_mark(block: Element | Text) -> bool:

@@ -130,6 +130,11 @@ def test_a_name_like_furniture_does_not_hide_the_article(spark):
         "<article><table><tr class=header><th>Year<tr><td>1999</table>": "Year 1999",
         f"{article}<div class=sidebar><article>A much longer teaser</article></div>": "The body",
         "<div id=comments><article>Only a comment</article></div>": "",
+        "<form><nav>Menu</nav><div><p>The body</div><footer>Legal</footer></form>": "The body",
+        f"<div class=content-sidebar-wrap><div><p>The body</div>{sidebar}</div>": "The body",
+        "<form><p>Please sign in<input></form>": "",
+        "<div class=comment-content><p>Only a comment<footer>By me</footer></div>": "",
+        f"{article}<form><header>Write to us</header><p>A much longer prompt</form>": "The body",
     }
     assert texts_of(spark, expected) == expected
 
