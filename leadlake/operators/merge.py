@@ -6,10 +6,10 @@ scan to write without a shuffle. Beyond it, adaptive execution splits the partit
 """
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cache, reduce
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -17,11 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.ordering import least_row
+from leadlake.sources.layout import is_large
 from leadlake.sources.scratch import cached
 
-# Up to this many keys are fetched to choose their ranges. More are covered by a single range.
-_LISTED_KEYS = 1024
+# More keys than this are likely to lie all over a small table, so it is simply scanned.
+_FEW_KEYS = 1024
 _MAX_RANGES = 32
+# The ranges are made of at most this many groups of keys. Each pass groups the keys by a prefix
+# that is so many characters longer.
+_MAX_GROUPS = 8192
+_PREFIX_STEP = 2
+
+_Range = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -29,22 +36,23 @@ class Touched:
     """The distinct keys of a change, and ranges of their first column that hold all but null.
 
     A join tells a scan nothing. The ranges are pushed into it, so that a table which is stored in
-    key order is only read where the keys can be.
+    key order is only read where the keys can be. They are worked out when first needed.
     """
 
     keys: DataFrame
-    ranges: Sequence[tuple[str, str]] | None = None
+    ranges: Callable[[], Sequence[_Range]] | None = None
+    are_few: bool = True
 
     def named(self, *columns: str) -> "Touched":
         """The same keys, for a table that calls them ``columns``."""
-        return Touched(self.keys.toDF(*columns), self.ranges)
+        return replace(self, keys=self.keys.toDF(*columns))
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The rows whose first key column is null or within the ranges."""
-        if self.ranges is None:
+        """``rows`` without many of those that cannot have one of the keys."""
+        if self.ranges is None or not (self.are_few or is_large(rows)):
             return rows
         first = F.col(self.keys.columns[0])
-        inside = [first.between(*ends) for ends in self.ranges]
+        inside = [first.between(*ends) for ends in self.ranges()]
         return rows.where(reduce(operator.or_, inside, first.isNull()))
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
@@ -59,20 +67,35 @@ def measured(touched: DataFrame) -> Iterator[Touched]:
     Spark would otherwise take a few commits filtered from a feed to be as large as the whole feed.
     The first column of ``touched`` must be text.
     """
-    first = touched.columns[0]
     with cached(touched.distinct()) as keys:
-        count, *values = keys.agg(F.count(first), F.min(first), F.max(first)).first()
-        ranges = [tuple(values)] if count else []
-        if values[0] != values[1] and count <= _LISTED_KEYS:
-            ranges = _ranges_over(sorted({row[0] for row in keys.select(first).dropna().collect()}))
-        yield Touched(keys, ranges)
-
-
-def _ranges_over(values: Sequence[str]) -> list[tuple[str, str]]:
-    """Cut ascending ``values`` into ranges, between the neighbours that have least in common."""
-    gaps = sorted(range(1, len(values)), key=lambda at: len(commonprefix(values[at - 1 : at + 1])))
-    edges = [0, *sorted(gaps[: _MAX_RANGES - 1]), len(values)]
-    return [(values[start], values[end - 1]) for start, end in pairwise(edges)]
+        ranges = cache(lambda: _ranges_over(_prefix_groups(keys)))
+        yield Touched(keys, ranges, keys.count() <= _FEW_KEYS)
+
+
+def _prefix_groups(keys: DataFrame) -> list[_Range]:
+    """The least and greatest key with each prefix, at a length that shows the gaps between them."""
+    key, groups, length = F.col(keys.columns[0]), [], 0
+    while len(groups) <= _MAX_RANGES:
+        by_prefix = keys.where(key.isNotNull()).groupBy(F.substring(key, 1, length))
+        finer = by_prefix.agg(F.min(key), F.max(key)).take(_MAX_GROUPS + 1)
+        if len(finer) > _MAX_GROUPS:
+            break
+        groups = sorted((low, high) for _, low, high in finer)
+        shared = [len(commonprefix([low, high])) for low, high in groups if low != high]
+        if not shared:
+            break
+        length = min(shared) + _PREFIX_STEP
+    return groups
+
+
+def _ranges_over(groups: Sequence[_Range]) -> list[_Range]:
+    """Join ascending ``groups`` into ranges, but for the neighbours that have least in common."""
+    if len(groups) <= _MAX_RANGES:
+        return list(groups)
+    common = [len(commonprefix([below[1], above[0]])) for below, above in pairwise(groups)]
+    gaps = sorted(range(1, len(groups)), key=lambda at: common[at - 1])
+    edges = [0, *sorted(gaps[: _MAX_RANGES - 1]), len(groups)]
+    return [(groups[start][0], groups[end - 1][1]) for start, end in pairwise(edges)]
 
 
 def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

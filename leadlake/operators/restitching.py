@@ -16,7 +16,13 @@ from leadlake.operators.changes import corrections
 from leadlake.operators.cleaning import deduplicate
 from leadlake.operators.history import History
 from leadlake.operators.merge import replace_keys
-from leadlake.operators.sequences import following, in_order, uncut_rows
+from leadlake.operators.sequences import (
+    OrderedRows,
+    following,
+    in_order,
+    in_order_uncut,
+    uncut_rows,
+)
 from leadlake.sources.scratch import cached
 
 # Marks the stored rows of keys that are not known to hold each event once and in order.
@@ -37,9 +43,9 @@ def restitch(
     of tied events, so ``DOUBTED`` rows are always sorted. ``like`` is as for ``in_order``.
     """
     like = events if like is None else like
+    order = [F.col(spec.start), F.col(spec.seq)]
 
-    def patch(stored: DataFrame, events: DataFrame, like: DataFrame, end: Column) -> DataFrame:
-        ordered = in_order(events, spec.key, [spec.start, spec.seq], like)
+    def patch(stored: DataFrame, ordered: OrderedRows, end: Column) -> DataFrame:
         linked = ordered.with_columns(_next=following(spec.start)).rows()
         is_current = end.isNull() & (F.isnull("_next") | (not flag_last_only))
         intervals = linked.select(spec.layout(F.col(spec.start), end, is_current))
@@ -47,7 +53,7 @@ def restitch(
 
     next_start = F.col("_next")[spec.start]
     if like.count() <= uncut_rows(events.sparkSession):
-        yield patch(stored, events, like, next_start)
+        yield patch(stored, in_order_uncut(events, spec.key, order), next_start)
         return
     day = calendar_day(spec.start)
     on_day = [F.col(spec.key).eqNullSafe(F.col("_key")), day.eqNullSafe(F.col("_day"))]
@@ -55,7 +61,8 @@ def restitch(
     end = F.when(goes_on, next_start).otherwise(F.col("_next_day_start"))
     with cached(_unsettled_days(stored, events, spec)) as days:
         days.count()
-        yield patch(*[rows.join(days, on_day) for rows in (stored, events, like)], end)
+        stored, events, like = (rows.join(days, on_day) for rows in (stored, events, like))
+        yield patch(stored, in_order(events, spec.key, order, like), end)
 
 
 def absorb_late(

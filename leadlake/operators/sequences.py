@@ -167,7 +167,7 @@ def in_order(
     places = (rows if like is None else like).select(place.alias("place"))
     cuts, cut_keys = _sample_cuts(places)
     if not cuts:
-        return OrderedRows(rows.withColumn(_SLICE, F.lit(0)), group, order)
+        return in_order_uncut(rows, key, order)
     is_cut = group.isin([value for value in cut_keys if value is not None])
     if None in cut_keys:
         is_cut |= group.isNull()
@@ -189,6 +189,11 @@ def in_order(
     return OrderedRows(uncut.unionByName(cut), group, order, cut, chained)
 
 
+def in_order_uncut(rows: DataFrame, key: str, order: Sequence[Column]) -> OrderedRows:
+    """``in_order`` without a count or a sample, for keys that are known to fit a task."""
+    return OrderedRows(rows.withColumn(_SLICE, F.lit(0)), F.col(key), order)
+
+
 def uncut_rows(spark: SparkSession) -> int:
     """The number of rows that are simply sorted, since dividing the work would cost more."""
     return int(spark.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlake.sources.folders import Folder
 
-# Less data than this session setting is worth neither a shuffle into ranges nor a compaction.
+# Less data than this session setting is not worth sorting into ranges, pruning or compacting.
 SMALL_BYTES_SETTING = "spark.leadlake.table.smallBytes"
 _SMALL_BYTES = 32 << 20
 # A table is written afresh when its later pieces reach this share of the first, or this number.
@@ -22,13 +22,18 @@ def write_in_key_order(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     if not keys:
         rows.write.parquet(path)
         return
-    if _input_bytes(rows) > _small_bytes(rows.sparkSession):
+    if is_large(rows):
         # The last term lets even the copies of a single key spread over many files.
         rows = rows.repartitionByRange(*keys, F.spark_partition_id())
     in_order = rows.sortWithinPartitions(*keys)
     in_order.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether some table behind ``rows`` is large enough for its layout to matter."""
+    return _input_bytes(rows) > _small_bytes(rows.sparkSession)
+
+
 def needs_compaction(spark: SparkSession, pieces: Sequence[str]) -> bool:
     """Whether the folders ``pieces``, a table and what came after it, should become one."""
     if not 1 < len(pieces) < COMPACT_AFTER:

@@ -137,3 +137,26 @@ def test_a_few_leads_are_read_without_the_rest(spark, lake, lines, tmp_path):
             scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
             assert "GreaterThanOrEqual(InvoiceNo,119000)" in scan.metadata().apply("PushedFilters")
             assert scan.metrics().apply("numOutputRows").value() < LINES / 10
+
+
+def test_many_new_leads_and_a_few_old_ones_are_covered_tightly(spark):
+    invoices = spark.range(200_000).selectExpr("concat('INV-', 500000 + id) AS InvoiceNo", "id")
+    changed = invoices.where("id >= 195000 OR id % 17000 = 3").select("InvoiceNo")
+    with default_settings(spark, {SMALL_BYTES_SETTING: "0"}), measured(changed) as leads:
+        assert leads.rows_of(invoices).count() == leads.near(invoices).count() == 5012
+        assert len(leads.ranges()) <= 32
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        [],
+        [None, "", " ", "a", "ab", "abc", "\uffff", "😀", "😀a", "x" * 999, "x" * 999 + "y"],
+        [chr(0x4E00 + number) for number in range(9000)],
+    ],
+    ids=["none", "odd", "too many prefixes"],
+)
+def test_the_ranges_cover_every_key(spark, names):
+    keys = frame(spark, "InvoiceNo string", [(name,) for name in names])
+    with default_settings(spark, {SMALL_BYTES_SETTING: "-1"}), measured(keys) as leads:
+        assert leads.near(keys).count() == len(names) and len(leads.ranges()) <= 32
