@@ -4,6 +4,9 @@ One page cannot show which of its texts belong to the site's template. All pages
 wrapper's fixed slots are boilerplate, and the article is where its variable slots hold the most
 running text. Only the pages' skeletons are shuffled to infer the wrappers, and a large host's are
 merged up a tree of many tasks. Markup that declares a menu, an advert or the like is believed too.
+
+A wrapper grows with the layouts of its host. A large one is split, and each page is joined with
+the pieces that it can match.
 """
 
 from dataclasses import dataclass
@@ -19,17 +22,23 @@ from leadlake.llm.frames import spare_name, store
 from leadlake.llm.markup import PROSE, Element, Text, parse_page
 from leadlake.llm.wrappers import (
     SLOT,
+    TOKEN_PATTERN,
     Token,
+    assemble,
     dump,
     generalize,
     kind_of,
     load,
     members,
     page_wrapper,
+    paths,
+    split,
 )
 
 # One task merges about this many wrappers into one.
 FAN_IN = 256
+# A wrapper with more tokens than this reaches its pages in pieces.
+MAX_TOKENS = 1000
 # A text is part of the template if this many different pages all have it in the same slot.
 _MIN_TEMPLATE_PAGES = 3
 _MAX_LINK_SHARE = 2 / 3
@@ -90,9 +99,51 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     without a host or a wrapper is judged on its own. Repeated rows stay, with equal texts.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    by_host = {"host": host_of("url")}
+    is_large = F.regexp_count("wrapper", F.lit(TOKEN_PATTERN)) > MAX_TOKENS
+    small, large = wrappers.where(~is_large), wrappers.where(is_large)
+    if large.isEmpty():
+        return _with_text(pages, wrappers, by_host)
+
+    host = spare_name(pages)
+    hosts = store(large.select(F.col("host").alias(host)), "large-hosts")
+    of_small, of_large = (
+        pages.join(hosts, host_of("url") == F.col(host), how) for how in ("left_anti", "left_semi")
+    )
+    by_page = {**by_host, "page": F.sha2("html", 256)}
+    fitted = _fit_wrappers(of_large, large, by_page)
+    return _with_text(of_small, small, by_host).union(_with_text(of_large, fitted, by_page))
+
+
+def _fit_wrappers(pages: DataFrame, wrappers: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Each page's ``keys``, with all of its host's ``wrapper`` that the page can match."""
+
+    @F.arrow_udf("array<struct<path bigint, piece string>>")
+    def in_pieces(stored: pa.Array) -> pa.Array:
+        found = [list(split(load(each.as_py())).items()) for each in stored]
+        return pa.array(found, pa.list_(pa.struct({"path": pa.int64(), "piece": pa.utf8()})))
+
+    def list_paths(html: pa.Array) -> pa.Array:
+        found = [sorted(set(paths(_read(page)[0]))) for page in html.to_pylist()]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    @F.arrow_udf("string")
+    def assembled(groups: pa.Array) -> pa.Array:
+        return pa.array([dump(assemble(group.as_py())) for group in groups], pa.utf8())
+
+    pieces = store(wrappers.select("host", F.inline(in_pieces("wrapper"))), "wrapper-pieces")
+    path = F.explode(text_udf(list_paths, "array<bigint>")("html")).alias("path")
+    wanted = pages.select(*[value.alias(key) for key, value in keys.items()], path)
+    gathered = F.collect_set("piece").alias("wrapper")
+    fitted = wanted.join(pieces, ["host", "path"]).groupBy(*keys).agg(gathered)
+    return store(fitted.withColumn("wrapper", assembled("wrapper")), "page-wrappers")
+
+
+def _with_text(pages: DataFrame, wrappers: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """``pages`` with their ``text``, each read through the wrapper that has the same ``keys``."""
     site = spare_name(pages)
-    sites = wrappers.select(F.struct("host", "wrapper").alias(site))
-    joined = pages.join(sites, host_of("url") == F.col(site)["host"], "left")
+    sites = wrappers.select(F.struct(*keys, "wrapper").alias(site))
+    joined = pages.join(sites, [value == F.col(site)[key] for key, value in keys.items()], "left")
 
     def extract(html: pa.Array, stored: pa.Array) -> pa.Array:
         loaded = {text: [load(text)] for text in stored.drop_null().unique().to_pylist()}

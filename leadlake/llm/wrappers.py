@@ -9,7 +9,7 @@ wrapper, which tells the slot of each of its texts.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, groupby
 from typing import NamedTuple
@@ -19,7 +19,10 @@ from leadlake.llm.markup import PROSE, Element, Text
 
 SLOT = "#text"
 REPEAT = "+"
-MAX_TOKENS = 1000
+# Matches once for each token of a dumped wrapper.
+TOKEN_PATTERN = r'\["'
+# With a number, this stands for the members of a wide group that were filed as branches.
+_BRANCHES = "#branches"
 # A longer row of siblings is taken for one repeated group, which bounds the cost of aligning.
 _MAX_SIBLINGS = 32
 _MAX_SQUARE = 4
@@ -81,31 +84,67 @@ def kind_of(token: Token) -> str | tuple:
 
 
 def dump(wrapper: Token) -> str:
-    """A wrapper as JSON, without the page's texts and with about ``MAX_TOKENS`` tokens at most.
+    """A whole wrapper as JSON, without the page's texts."""
+    return json.dumps(_plain(wrapper), separators=",:")
 
-    The tokens that the fewest pages have give way. That loses evidence but never text: a page's
-    tokens that a wrapper lacks are added again when the page is matched.
+
+def load(text: str) -> Token:
+    """The inverse of ``dump``."""
+    return _token(*json.loads(text))
+
+
+def paths(token: Token, above: int = 0) -> Iterator[int]:
+    """For ``token`` and all in it, a hash of the labels from the root. Only equal paths match."""
+    yield (own := _path(token, above))
+    for child in members(token.children):
+        yield from paths(child, own)
+
+
+def split(wrapper: Token) -> dict[int, str]:
+    """A wrapper in pieces by path: its trunk, and as branches the members of its wide groups.
+
+    Every token is in one piece, with what all pages of the site had in it. So the pieces at a
+    page's ``paths`` hold each token that the page can match, whichever layouts share that token.
     """
-    tokens = [wrapper]
-    for token in tokens:
-        tokens += token.children
-    tokens.sort(key=lambda token: -token.pages)
-    dropped = set(map(id, tokens[MAX_TOKENS:]))
+    pieces, marks = defaultdict(list), []
 
-    def plain(token: Token) -> list:
-        children = [plain(child) for child in token.children if id(child) not in dropped]
-        return [token.label, children, *token[2:-1]]
+    def trim(token: Token, above: int) -> Token:
+        own = _path(token, above)
+        children = tuple(trim(child, own) for child in token.children)
+        if token.label == REPEAT and len(children) > _MAX_SIBLINGS:
+            marks.append(f"{_BRANCHES} {len(marks)}")
+            for place, child in enumerate(children):
+                pieces[_path(child, own)].append((marks[-1], place, _plain(child)))
+            children = (Token(marks[-1]),)
+        return token._replace(children=children)
 
-    return json.dumps(plain(wrapper), separators=",:")
+    pieces[_path(wrapper, 0)].append(("", 0, _plain(trim(wrapper, 0))))
+    return {path: json.dumps(piece, separators=",:") for path, piece in pieces.items()}
 
 
-def load(text: str) -> Token:
-    """The inverse of ``dump``."""
+def assemble(pieces: Iterable[str]) -> Token:
+    """The trunk among some ``pieces`` of a split wrapper, with their branches back in place."""
+    by_mark = defaultdict(list)
+    for mark, _, plain in sorted(chain.from_iterable(map(json.loads, pieces))):
+        by_mark[mark].append(_token(*plain))
 
-    def token(label: str, children: list, *facts) -> Token:
-        return Token(label, tuple(token(*child) for child in children), *facts)
+    def graft(token: Token) -> Token:
+        row = (each for child in token.children for each in (*by_mark.get(child.label, ()), child))
+        return token._replace(children=tuple(map(graft, row)))
 
-    return token(*json.loads(text))
+    return graft(by_mark[""][0])
+
+
+def _plain(token: Token) -> list:
+    return [token.label, list(map(_plain, token.children)), *token[2:-1]]
+
+
+def _token(label: str, children: list, *facts) -> Token:
+    return Token(label, tuple(_token(*child) for child in children), *facts)
+
+
+def _path(token: Token, above: int) -> int:
+    return above if token.label == REPEAT else crc32(f"/{token.label}".encode(), above)
 
 
 def _shape(token: Token) -> frozenset[str]:
@@ -135,10 +174,25 @@ def _merge(tokens: Sequence[Token], count: Callable) -> Token:
     else:
         half = len(tokens) // 2
         left, right = _merge(tokens[:half], count), _merge(tokens[half:], count)
-        children = _fold(_align(left.children, right.children, count))
+        children = _merge_rows(left.children, right.children, count)
     return Token(labels[0], tuple(children), any(optional), count(pages))
 
 
+def _merge_rows(left: Sequence[Token], right: Sequence[Token], count: Callable) -> list[Token]:
+    """One row for two. Wide rows match by kind in any order, so both sides' pages are counted."""
+    if not (_is_wide(left) or _is_wide(right)):
+        row = _align(left, right, count)
+        if len(row) <= _MAX_SIBLINGS:
+            return _fold(row)
+    nothing = Token(REPEAT, optional=True, pages=0)
+    return [_repeat([_repeat(side, max) if side else nothing for side in (left, right)], count)]
+
+
+def _is_wide(row: Sequence[Token]) -> bool:
+    tokens = members(row)
+    return len(tokens) > _MAX_SIBLINGS or any(each.label.startswith(_BRANCHES) for each in tokens)
+
+
 def _align(left: Sequence[Token], right: Sequence[Token], count: Callable) -> list[Token]:
     """The best order-preserving match of two rows. What only one of them has becomes optional."""
     best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from leadlake.llm import articles
 from leadlake.llm.articles import extract_articles, infer_wrappers
 from leadlake.llm.markup import parse_page
-from leadlake.llm.wrappers import dump, generalize, load, page_wrapper
+from leadlake.llm.wrappers import assemble, dump, generalize, load, page_wrapper, paths, split
 from tests.compare import bag
 from tests.llm.corpus import assert_clashing_columns_kept, prose, with_clashing_columns
 from tests.tables import frame
@@ -147,4 +147,41 @@ def test_an_empty_table(spark):
 def test_a_wrapper_stays_small_however_much_the_pages_differ(pages):
     names = ("".join(random.Random(no).choices("bcdfg", k=9)) for no in range(pages))
     wrappers = [page_wrapper(parse_page(f"<div class={name}>x</div>"), []) for name in names]
-    assert len(dump(generalize(wrappers))) < 60_000
+    pieces = split(load(dump(generalize(wrappers))))
+    for page in wrappers:
+        own = assemble(pieces[path] for path in pieces.keys() & paths(page))
+        assert len(dump(own)) < 60_000
+        assert set(paths(page)) <= set(paths(own))
+
+
+def layout_name(number):
+    return "".join("bcdfghjklm"[int(digit)] for digit in f"{number:04}")
+
+
+def wrong_articles(spark, pages):
+    table = frame(spark, PAGE, [(0, url, html) for url, (html, _) in pages.items()])
+    found = extract_articles(with_clashing_columns(table)).collect()
+    assert sorted(row.url for row in found) == sorted(pages)
+    assert_clashing_columns_kept(found)
+    return [row.url for row in found if row.text != pages[row.url][1]]
+
+
+def test_every_layout_of_a_varied_host_keeps_its_template(spark):
+    pages = {f"//plain.example/{no}": page_of("obscure", no) for no in range(30)}
+    for no in range(600):
+        name, story, terms = layout_name(no % 200), prose(no, 20), prose(1000 + no % 200, 60)
+        html = f"<div class=s{name}><p>{story}</div><div class=t{name}><p>{terms}</div>"
+        pages[f"//varied.example/{no}"] = html, story
+    pages["//varied.example/copy"] = pages["//varied.example/0"]
+    pages["//varied.example/missing"] = None, ""
+    assert len(wrong_articles(spark, pages)) == 0
+
+
+def test_pages_with_layouts_of_their_own_share_template_text(spark):
+    pages = {}
+    for no in range(600):
+        story, terms = prose(no, 20), prose(1000 + no % 150, 60)
+        blocks = {f"s{layout_name(no)}": story, f"t{layout_name(no % 150)}": terms}
+        html = "".join(f"<div class={name}><p>{text}</div>" for name, text in blocks.items())
+        pages[f"//varied.example/{no}"] = f"<div>{html}</div>", story
+    assert len(wrong_articles(spark, pages)) == 0
