@@ -48,11 +48,10 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 shards of near-equal bytes, with its size and checksum."""
     docs = read_table(spark, data_dir, "documents")
-    measured = docs.withColumns({"size": stored_size("text"), "text_crc32": F.crc32("text")})
-    return assign_shards(measured, SHARDS).select(
+    return assign_shards(docs, SHARDS).select(
         "doc_id",
-        "size",
-        F.zeroifnull("text_crc32").alias("text_crc32"),
+        stored_size("text").alias("size"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -40,6 +40,19 @@ def test_the_manifest_describes_every_document(spark, small_dir, sample):
     assert bag(manifest) == bag((key, len(x) + 1, zlib.crc32(x)) for key, x in encoded.items())
 
 
+def test_the_manifest_measures_the_texts_that_arrive_in_the_shards(spark, tmp_path, monkeypatch):
+    sent = [(doc_id, "sent", None, None, None) for doc_id in (1, 2)]
+    frame(spark, queries.TABLES["documents"], sent).write.parquet(f"{tmp_path}/documents.parquet")
+    # The damage to these texts is made up for the test.
+    damaged = [(1, "arrived", 0, 0), (2, None, 0, 1)]
+    sharded = frame(spark, "doc_id bigint, text string, shard int, slot bigint", damaged)
+    monkeypatch.setattr(
+        queries, "assign_shards", lambda docs, _: docs.drop("text").join(sharded, "doc_id")
+    )
+    manifest = queries.shard_manifest(spark, str(tmp_path)).select("doc_id", "size", "text_crc32")
+    assert bag(manifest) == bag([(1, 8, zlib.crc32(b"arrived")), (2, 1, 0)])
+
+
 def test_the_secret_report_lists_the_rules_findings(spark, medium_dir):
     texts = dict(row[:2] for row in queries.read_table(spark, medium_dir, "documents").collect())
     rows = queries.secret_report(spark, medium_dir).collect()
