@@ -12,7 +12,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from leadlake.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
+    run_offsets,
     slices_of,
     text_slices,
 )
@@ -34,7 +35,7 @@ from leadlake.llm.frames import row_key, store
 from leadlake.llm.words import Words, split_words
 
 SEGMENT_BYTES = 4 << 20
-# Phrases are sent to the segments in blocks of this size, one scan of the index for each.
+# Phrases are paired with the segments in blocks of this size, one scan of the index for each.
 PHRASE_BLOCK_BYTES = 16 << 20
 _CANDIDATES_AT_ONCE = 1 << 19
 
@@ -46,6 +47,9 @@ _SEGMENT = """
     documents array<struct<doc_id bigint, row_key bigint, n_words bigint>>,
     terms string, counts binary, positions binary
 """
+# ``phrases`` lie end to end, by their ``lengths`` in words, and ``offsets`` (64-bit) part them.
+# ``codes`` number their words in the ``vocabulary``, which is joined by spaces.
+_BLOCK = "phrases binary, offsets binary, lengths binary, codes binary, vocabulary string"
 _MATCH = "doc_id bigint, row_key bigint, phrase string, start bigint, end bigint"
 # Segments are large rows, so the writer must check the size of a row group after each.
 _PARQUET = {
@@ -97,9 +101,16 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     distinct = store(phrases.select("phrase").dropna().distinct(), "phrases")
     total = distinct.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
     count = total // PHRASE_BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("phrase"), F.lit(count))
-    blocks = (distinct.where(block == number).toArrow()["phrase"] for number in range(count))
-    return reduce(DataFrame.unionAll, (_search_block(index, each, slop) for each in blocks))
+    packed = distinct.repartition(count).mapInArrow(_pack, _BLOCK)
+    # Each block is packed once, and a task fetches the one that it needs from the executors.
+    blocks = packed.withColumn("block", F.spark_partition_id()).repartitionById(count, "block")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_struct_array():
+                yield from _search_segment(pair, *_unpack(pair), slop)
+
+    return index.crossJoin(blocks.hint("shuffle_replicate_nl")).mapInArrow(scan, _MATCH)
 
 
 def _split(texts: pa.Array) -> Words:
@@ -147,24 +158,36 @@ class _Postings:
         return self.entries[np.searchsorted(self.entries, terms << 32 | earliest)] - (terms << 32)
 
 
-def _search_block(index: DataFrame, phrases: pa.ChunkedArray, slop: int) -> DataFrame:
-    phrases = phrases.combine_chunks()
-    words = _split(phrases)
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All phrases of a task as one block, unless none of them has a word."""
+    phrases = pa.chunked_array([batch["phrase"].cast(pa.utf8()) for batch in batches], pa.utf8())
+    if not len(phrases) or not (lengths := _split(phrases).counts).any():
+        return
+    phrases = phrases.take(np.argsort(lengths)[np.count_nonzero(lengths == 0) :])
+    words, (data, offsets) = _split(phrases), flat_bytes(phrases)
     encoded = words.values.dictionary_encode()
-    # The phrases of each length, with a matrix of their words' numbers in the block's vocabulary.
-    by_length = []
-    for length in np.unique(words.counts[words.counts > 0]):
-        rows = np.flatnonzero(words.counts == length)
-        codes = encoded.indices.to_numpy()[words.offsets[rows, None] + np.arange(length)]
-        by_length.append((phrases.take(rows), codes))
-    block = index.sparkSession.sparkContext.broadcast((encoded.dictionary, by_length))
+    vocabulary = as_lists(encoded.dictionary, [len(encoded.dictionary)])
+    yield pa.record_batch(
+        {
+            "phrases": [data.tobytes()],
+            "offsets": [offsets.astype("<i8").tobytes()],
+            "lengths": [words.counts.astype("<u4").tobytes()],
+            "codes": [encoded.indices.to_numpy().astype("<u4").tobytes()],
+            "vocabulary": pc.binary_join(vocabulary, " "),
+        }
+    )
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for segment in batch.to_struct_array():
-                yield from _search_segment(segment, *block.value, slop)
 
-    return index.mapInArrow(scan, _MATCH)
+def _unpack(block: pa.StructScalar) -> tuple[pa.Array, list[tuple]]:
+    """A block's vocabulary, and its phrases of each length with a matrix of their words' codes."""
+    types = {"phrases": "u1", "offsets": "<i8", "lengths": "<u4", "codes": "<u4"}
+    data, offsets, lengths, codes = (np.frombuffer(block[k].as_buffer(), types[k]) for k in types)
+    phrases, firsts = as_binaries(data, offsets).view(pa.utf8()), offsets_of(lengths)
+    by_length = [
+        (phrases[low:high], codes[firsts[low] : firsts[high]].reshape(high - low, -1))
+        for low, high in pairwise(run_offsets(lengths))
+    ]
+    return split_words(pa.repeat(block["vocabulary"], 1)).values, by_length
 
 
 def _search_segment(

@@ -39,6 +39,20 @@ def test_phrase_and_proximity_search_over_many_segments(spark, tmp_path, monkeyp
     )
 
 
+def test_phrases_stay_on_the_executors(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(inverted_index, "PHRASE_BLOCK_BYTES", 200)
+    texts = {no: prose(no, 5) for no in range(30)}
+    index = build_index(documents(spark, texts), str(tmp_path / "index"))
+    asked = frame(spark, "phrase string", [(text,) for text in texts.values()])
+    for owner, method in ((type(asked), "toArrow"), (type(spark.sparkContext), "broadcast")):
+        monkeypatch.setattr(owner, method, lambda *_: pytest.fail("the phrases were gathered"))
+    matches = search(index, asked)
+    assert bag(matches.select("doc_id", "phrase")) == bag(texts.items())
+    matches.explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and "Union" not in plan
+
+
 def test_odd_documents_and_items(spark):
     long, short = prose(1, 30), "Étoile 😀 B_c"
     items = [(2, long), (2, long), (10, prose(1, 10)), (3, short), (4, None), (5, "--")]
