@@ -10,7 +10,7 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 # The alphabets that random parts of credentials are drawn from, narrowest first.
@@ -48,6 +48,8 @@ class Automaton:
     # For each state and character: the states that can follow, each with its probability.
     steps: list[dict[str, list[tuple[int, float]]]]
     ends: list[float]
+    # Loops also accept scraps of a credential, so a scan starts at this length.
+    min_length: int = 1
 
     def log_likelihood(self, text: str) -> float:
         """The log2 probability of the likeliest way to produce ``text``; ``-inf`` if none."""
@@ -61,6 +63,33 @@ class Automaton:
                 return -math.inf
         return max(so_far + self.ends[state] for state, so_far in reached.items())
 
+    def stretches(
+        self, text: str, starts: Mapping[int, float], ends: Mapping[int, float]
+    ) -> Iterator[tuple[float, int, int]]:
+        """The score, start and end of the best stretch of ``text`` to each of ``ends``.
+
+        A stretch has ``min_length`` or more characters. Its score is its log likelihood plus the
+        values of its start and end. One pass serves all ``starts``.
+        """
+        # By state and by length so far, which is only told apart below ``min_length``.
+        reached = {}
+        for position, character in enumerate(text):
+            if position in starts and position + self.min_length <= len(text):
+                reached[0, 0] = starts[position], position
+            previous, reached = reached, {}
+            for (state, length), (so_far, start) in previous.items():
+                for following, step in self.steps[state].get(character, ()):
+                    key, way = (following, min(length + 1, self.min_length)), (so_far + step, start)
+                    reached[key] = max(reached.get(key, way), way)
+            if (end := position + 1) in ends:
+                complete = [
+                    (so_far + self.ends[state] + ends[end], start, end)
+                    for (state, length), (so_far, start) in reached.items()
+                    if length == self.min_length
+                ]
+                if complete:
+                    yield max(complete)
+
 
 def learn_automaton(examples: Iterable[str], significance: float = 0.05) -> Automaton:
     """Generalize ``examples``. A lower ``significance`` merges more states, so it accepts more."""

@@ -74,6 +74,29 @@ def test_formats_find_credentials_that_stand_without_a_keyword(spark):
     assert learned == [(100, 2, 34, "assign"), (101, 0, 27, "guid")]
 
 
+def learned_in(spark, texts, examples):
+    labelled = frame(spark, "label string, credential string", examples)
+    rows = find_secrets(documents(spark, dict(enumerate(texts))), labelled).collect()
+    return [row.text[f.start : f.end] for row in rows for f in row.secrets if f.kind == LEARNED]
+
+
+def test_short_credentials_are_found_without_a_keyword(spark):
+    pins = [f"QX-{random.Random(seed).randrange(10**4, 10**5)}" for seed in range(61)]
+    codes = [f"ZZ_{number}" for number in range(10, 71)]
+    texts = [f"{ORDINARY * 20} token={pin}" for pin in pins[1:]]
+    texts.append(f"Use {pins[0]} or {codes[0]}. {ORDINARY}")
+    assert learned_in(spark, texts, [("code", code) for code in codes[1:]]) == [pins[0], codes[0]]
+
+
+def test_credentials_are_found_inside_paths(spark):
+    keys = [made_up("vendor", seed) for seed in range(62)]
+    slashed = [f"{made_up('hex', seed)}/{made_up('guid', seed)}" for seed in range(61)]
+    examples = [("vendor", key) for key in keys[2:]] + [("slashed", key) for key in slashed[1:]]
+    texts = [ORDINARY * 500, f"é host.example/v1/{keys[0]}/to/{keys[1]}.json"]
+    texts.append(f"host/v1/{slashed[0]}/show")
+    assert learned_in(spark, texts, examples) == [keys[0], keys[1], slashed[0]]
+
+
 def test_no_secrets_and_no_rows(spark):
     assert find_secrets(documents(spark, {1: ORDINARY})).first().secrets == []
     assert find_secrets(documents(spark, {})).collect() == []
