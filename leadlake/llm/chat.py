@@ -14,6 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlake.llm.frames import store
+
 # The kinds of event. The first opens a message, and the others change the turn's latest one.
 MESSAGE = "message"
 DELTA = "delta"
@@ -89,9 +91,9 @@ def fold_events(events: DataFrame) -> DataFrame:
 def render_chats(messages: DataFrame, learn_to_stop: bool = False) -> DataFrame:
     """``conv_id``, ``part``, ``n_messages``, ``text`` and ``loss_spans`` for folded ``messages``.
 
-    A conversation is its parts in order; all but the longest have one, and each starts with
-    ``BEGIN``. The spans hold the ``start`` and exclusive ``end``, in code points of the part, of
-    every assistant text. With ``learn_to_stop`` they take in the marker that ends it.
+    A conversation is its parts in order; all but the longest have one, and only the first starts
+    with ``BEGIN``. The spans hold the ``start`` and exclusive ``end``, in code points of the part,
+    of every assistant text. With ``learn_to_stop`` they take in the marker that ends it.
     """
     role, body = F.col("role"), F.col("body")
     before_name, before_text, after_text = map(F.lit, OTHER_MARKERS)
@@ -102,9 +104,10 @@ def render_chats(messages: DataFrame, learn_to_stop: bool = False) -> DataFrame:
 
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "message_no")
     placed = (
-        messages.withColumn("body", escape("text"))
+        _with_begin(messages)
+        .withColumn("body", escape("text"))
         .withColumn("rendered", F.concat(opening, body, closing))
-        .withColumn("end", len(BEGIN) + F.sum(F.length("rendered")).over(in_order))
+        .withColumn("end", F.length("begin") + F.sum(F.length("rendered")).over(in_order))
     )
     body_end = F.col("end") - F.length(closing)
     loss_end = F.col("end") if learn_to_stop else body_end
@@ -112,11 +115,29 @@ def render_chats(messages: DataFrame, learn_to_stop: bool = False) -> DataFrame:
     turns = F.sort_array(F.collect_list(F.struct("end", "rendered")))
     return placed.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_messages"),
-        F.concat_ws("", F.lit(BEGIN), turns["rendered"]).alias("text"),
+        F.concat_ws("", F.first("begin"), turns["rendered"]).alias("text"),
         F.sort_array(F.collect_list(F.when(role == ASSISTANT, span))).alias("loss_spans"),
     )
 
 
+def _with_begin(messages: DataFrame) -> DataFrame:
+    """``messages`` with their part's ``begin``: ``BEGIN`` in a conversation's first, else empty.
+
+    That is part 0, unless the early turns are missing or deleted. Only the conversations that have
+    a later part are looked through for that.
+    """
+    part, same = F.col("part"), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    long_id, first = F.col("conv_id").alias("long_id"), F.lit(0)
+    messages = messages.select("conv_id", "part", "turn", "message_no", "role", "text")
+    long = store(messages.where(part > 0).select(long_id).distinct(), "long-chats")
+    if not long.isEmpty():
+        firsts = messages.join(long, same, "semi").groupBy(long_id).agg(F.min(part).alias("first"))
+        late = store(firsts.where(F.col("first") > 0), "late-starts")
+        if not late.isEmpty():
+            messages, first = messages.join(late, same, "left"), F.zeroifnull("first")
+    return messages.withColumn("begin", F.when(part == first, BEGIN).otherwise(""))
+
+
 def escape(text: Column | str) -> Column:
     """``text`` without any control string of the template. Other text is left as it is."""
     return F.regexp_replace(text, _ESCAPABLE, r"$1\\$2")

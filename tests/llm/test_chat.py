@@ -70,6 +70,18 @@ def test_any_text_comes_back_and_a_long_conversation_is_split(spark):
     assert max(part.n_messages for part in parts) == TURNS_PER_PART
 
 
+def test_the_joined_parts_begin_once_wherever_the_turns_start(spark):
+    turns = {1: (0, 300, 600), 2: (300, 600), 3: (0, 300, 600), 4: (7,), None: (900, 2000)}
+    events = [(key, no, no, MESSAGE, "assistant", str(no)) for key in turns for no in turns[key]]
+    events.append((3, 0, 601, DELETE, None, None))
+    parts = rendered(spark, events).orderBy("part").collect()
+    for key, kept in (turns | {3: (300, 600)}).items():
+        own = [part for part in parts if part.conv_id == key]
+        whole = "<s>" + "".join(f"[ASSISTANT]{no}</s>" for no in kept)
+        assert "".join(part.text for part in own) == whole
+        assert [text for part in own for text in under_loss(part)] == list(map(str, kept))
+
+
 def test_nulls_and_ties(spark):
     events = [(None, 0, None, MESSAGE, "user", text) for text in "bab"]
     events += [(None, None, None, MESSAGE, None, None), (None, 1, 5, DELTA, "assistant", "orphan")]
