@@ -36,6 +36,7 @@ _ORDERS = (2, 3, 4)
 _HASH_BITS = 18
 _SPAN_BYTES = 64
 _EM_STEPS = 10
+_PENALTY = 2.0
 # This share of each language's probability is spread evenly, so an unseen n-gram favours none.
 _SMOOTHING = 0.01
 # No language is taken to be less likely for a span than this, relative to the likeliest.
@@ -71,14 +72,18 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, max_languages: int = 4, penalty: float = 2.0
+    docs: DataFrame,
+    model: LanguageModel,
+    max_languages: int = MAX_LANGUAGES,
+    penalty: float = _PENALTY,
 ) -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_mixture``, from the whole text alone.
 
     The mixture maps each chosen language to its share of the text, and ``lang_pred`` has the
     greatest; a tie goes to the first by name. A further language must raise the log likelihood by
     ``penalty`` times the logarithm of the text's length. The score, from 0 to 1, is the expected
-    share of the text in ``lang_pred``, so mixed and doubtful texts both score low.
+    share of the text in ``lang_pred``, so mixed and doubtful texts both score low. By default a
+    mixture may hold all of the model's languages.
 
     A text that is null or has no letter is ``UNDETERMINED`` with a score of 0, and so is every text
     if the model has no language. Text in an unlearned language gets the nearest learned one.
@@ -90,11 +95,12 @@ def identify_languages(
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that are mostly in one learned language, unchanged.
 
+    The score is that of ``identify_languages``, from the same choice of languages.
     A model without languages cannot judge that, so it only rejects the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(_verdict(docs, model, 1, 0.0)["lang_score"] >= min_score)
+    return docs.where(_verdict(docs, model, MAX_LANGUAGES, _PENALTY)["lang_score"] >= min_score)
 
 
 def _verdict(docs: DataFrame, model: LanguageModel, max_languages: int, penalty: float) -> Column:
@@ -168,6 +174,11 @@ class _Spans:
         relative = (np.array(sums, float) - np.max(sums, axis=0)) / sum(_ORDERS)
         return cls(counts, lengths, np.exp(np.maximum(relative, _LOG_FLOOR)))
 
+    def only(self, texts: np.ndarray) -> "_Spans":
+        """The spans of the texts with these numbers."""
+        own = ranges(offsets_of(self.counts)[texts], self.counts[texts])
+        return _Spans(self.counts[texts], self.lengths[own], self.likelihoods.take(own, axis=1))
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """Sum values of spans by text."""
         return np.add.reduceat(values, offsets_of(self.counts)[:-1], axis=-1)
@@ -190,10 +201,16 @@ def _fit_mixtures(spans: _Spans, max_languages: int, penalty: float) -> tuple[np
     free = spans.refit(np.ones((languages, len(spans.counts))))
     places = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
     cost = penalty * np.log(spans.total(spans.lengths))
-    best, best_fit = free, -np.inf
+    best, best_fit = free.copy(), np.full(len(cost), -np.inf)
     for size in range(1, min(max_languages, languages) + 1):
-        proportions = spans.refit(free * (places < size), _EM_STEPS if size > 1 else 1)
-        fit = spans.total(np.log(spans.joint(proportions).sum(axis=0))) - size * cost
-        best, best_fit = np.where(fit > best_fit, proportions, best), np.maximum(fit, best_fit)
+        # No likelihood is above 1, so a text is settled once the penalty alone outweighs its fit.
+        texts = np.flatnonzero(best_fit < -size * cost)
+        if not len(texts):
+            break
+        own, admitted = spans.only(texts), (free * (places < size))[:, texts]
+        proportions = own.refit(admitted, _EM_STEPS if size > 1 else 1)
+        fit = own.total(np.log(own.joint(proportions).sum(axis=0))) - size * cost[texts]
+        better = fit > best_fit[texts]
+        best[:, texts[better]], best_fit[texts[better]] = proportions[:, better], fit[better]
     # One imagined span, shared by all languages, keeps a very short text from looking certain.
     return best, spans.refit(free * spans.counts + 1 / languages, 1)

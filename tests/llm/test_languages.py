@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from leadlake.llm import languages
 from leadlake.llm.languages import identify_languages, keep_identified, train_languages
 from tests.compare import bag
 from tests.llm.corpus import assert_clashing_columns_kept, documents, with_clashing_columns
@@ -56,6 +57,27 @@ def test_only_texts_with_a_main_language_are_kept(spark, model):
     assert bag(keep_identified(docs, model)) == bag(kept)
 
 
+def test_a_mixture_holds_as_many_languages_as_the_text(spark):
+    def written_in(letters, seed):
+        return "".join(random.Random(seed).choices(f"{letters} ", k=3000))
+
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu"]
+    model = train_languages(frame(spark, LABELLED, [(a, written_in(a, 0)) for a in alphabets]))
+    texts = {size: " ".join(written_in(a, 1) for a in alphabets[:size]) for size in range(1, 8)}
+    for row in identify_languages(documents(spark, texts).coalesce(1), model).collect():
+        shares = dict.fromkeys(alphabets[: row.doc_id], 1 / row.doc_id)
+        assert row.lang_mixture == pytest.approx(shares, abs=0.02)
+
+
+def test_the_filter_chooses_languages_as_identification_does(spark, model, monkeypatch):
+    verdict, asked = languages._verdict, []
+    monkeypatch.setattr(languages, "_verdict", lambda *own: asked.append(own[2:]) or verdict(*own))
+    docs = documents(spark, {1: f"{text_in('ka', 700)} {text_in('sz', 300)}"})
+    score = identify_languages(docs, model).first().lang_score
+    assert keep_identified(docs, model, score).count() == 1
+    assert asked[0] == asked[1]
+
+
 def test_without_labels_or_documents(spark, model):
     ignorant, docs = train_languages(frame(spark, LABELLED, [])), documents(spark, {1: "a", 2: "1"})
     assert [row.lang_pred for row in identify_languages(docs, ignorant).collect()] == ["und"] * 2
