@@ -7,7 +7,8 @@ component of those links.
 
 A bucket is never expanded into all its pairs. Its members are compared with one hub, and after that
 only across classes, until every pair in it has been compared, joined by other links or ruled out.
-Large classes that share a bucket are ruled out as wholes, one after the other.
+Large classes that share a bucket are ruled out as wholes, one after the other. What remains is
+compared in tiles of many texts against many, so no row and no copy of a vector is made per pair.
 """
 
 from collections.abc import Iterator
@@ -21,12 +22,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from leadlake.llm.arrays import offsets_of, owners_of, ranges
+from leadlake.llm.arrays import flat_bytes, offsets_of, owners_of, ranges
 from leadlake.llm.frames import join_facts, store, with_group_totals
 from leadlake.llm.frequencies import find_originals, map_with_frequencies
-from leadlake.llm.weighted_minhash import band_keys, common_weight, sample_seeds, weighted_samples
+from leadlake.llm.weighted_minhash import (
+    band_keys,
+    common_weight,
+    overlap_bounds,
+    sample_seeds,
+    weighted_samples,
+)
 from leadlake.llm.words import Bags, Words, bags_of
 from leadlake.operators.components import connected_components
+from leadlake.session import shuffle_width
 
 # Each pass over the unsettled buckets takes this many times more pivots than the one before.
 _PIVOT_GROWTH = 32
@@ -36,7 +44,13 @@ _CROWD = 1024
 _MIN_PEELED = 1 / 16
 # A task holds about this many links in memory.
 TASK_LINKS = 1_000_000
+# A side of a tile holds about this much weight, of which a shingle has 1 or more, or so many texts.
+_TILE_WEIGHT = 3_000_000
+_TILE_TEXTS = 1500
 _ROUNDING = 1e-6
+_COMPARED = pa.schema(
+    {"a": pa.int64(), "b": pa.int64(), "overlap": pa.float64(), "union": pa.float64()}
+)
 _VECTOR = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -144,15 +158,8 @@ def _link_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
         unsettled = _unsettled(members, classes, _PIVOT_GROWTH**pass_no)
         if unsettled.isEmpty():
             return classes
-        pivots = unsettled.where("is_pivot").select(
-            "bucket", F.col("member").alias("pivot"), F.col("class").alias("pivot_class")
-        )
-        apart = unsettled.join(pivots, "bucket").where(F.col("class") != F.col("pivot_class"))
-        ids = F.col("member.doc_id"), F.col("pivot.doc_id")
-        pairs = apart.where(_may_match(F.col("member"), F.col("pivot"), threshold)).select(
-            F.greatest(*ids).alias("a"), F.least(*ids).alias("b")
-        )
-        classes = _extended(classes, _links(_compare(pairs, vectors), threshold))
+        compared = _compare_with_pivots(unsettled, vectors, threshold)
+        classes = _extended(classes, _links(compared, threshold))
         members = unsettled.where(~F.col("is_pivot") & ~F.col("is_last_pass"))
         most_outsiders = members.agg(F.max("outsiders")).first()[0]
         if not most_outsiders:
@@ -222,6 +229,7 @@ def _compare_with_hubs(
     compared = _compare(spokes, vectors)
     member = F.struct(
         F.col("a").alias("doc_id"),
+        F.col("b").alias("hub"),
         "weight",
         "shared",
         F.col("overlap").alias("in_hub"),
@@ -231,10 +239,77 @@ def _compare_with_hubs(
     return in_company.select("bucket", member.alias("member")), compared
 
 
-def _may_match(one: Column, other: Column, threshold: float) -> Column:
-    """Two members share no more than either has in their hub, plus what either has elsewhere."""
-    overlap = sum(F.least(one[part], other[part]) for part in ("in_hub", "elsewhere"))
-    return overlap >= threshold * (one["weight"] + other["weight"] - overlap)
+def _compare_with_pivots(unsettled: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Enough comparisons to link each pivot with every class that it matches in its buckets.
+
+    Buckets with the same hub hold much the same texts, so they are taken together. Their pivots
+    are dealt into rows and all their members into columns, and a task takes one tile at a time.
+    """
+    texts = unsettled.groupBy("member.hub", "member.doc_id", "member.weight", "class").agg(
+        F.bool_or("is_pivot").alias("is_pivot")
+    )
+    load = F.greatest(F.col("weight") / _TILE_WEIGHT, F.lit(1 / _TILE_TEXTS)).cast("decimal(20, 9)")
+    loads = F.when(F.col("is_pivot"), load), load
+    rows, columns = (F.ceil(F.sum(side)).cast("long") for side in loads)
+    sized = with_group_totals(texts, "hub", rows.alias("rows"), columns.alias("columns"))
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), side) for side in ("rows", "columns"))
+
+    def seat(row: Column, column: Column, asks: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
+
+    def numbers(side: str) -> Column:
+        return F.sequence(F.lit(0), F.col(side) - 1)
+
+    as_member = F.transform(numbers("rows"), lambda row: seat(row, own_column, False))
+    as_pivot = F.transform(numbers("columns"), lambda column: seat(own_row, column, True))
+    seats = F.when(F.col("is_pivot"), F.concat(as_member, as_pivot)).otherwise(as_member)
+    placed = store(sized.where("rows > 0").drop("weight"), "tiled")
+    seated = placed.join(vectors, "doc_id").select(
+        "hub", "doc_id", "class", "shingles", "weights", "weight", "buckets", F.inline(seats)
+    )
+    tile = "hub", "row", "column"
+    # Near copies compress so well that Spark would otherwise merge all tiles into a few tasks.
+    tiles = seated.repartition(shuffle_width(vectors.sparkSession), *tile).groupBy(*tile)
+
+    def compare(texts: pa.Table) -> pa.Table:
+        found = list(_compare_tile(texts, threshold))
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(_COMPARED)))
+
+    return store(tiles.applyInArrow(compare, from_arrow_schema(_COMPARED)), "compared")
+
+
+def _compare_tile(texts: pa.Table, threshold: float) -> Iterator[tuple]:
+    """Compare each text that ``asks`` with those that share a bucket and are not yet linked to it.
+
+    All pairs are bounded at once, and only those that may reach ``threshold`` are weighed exactly.
+    """
+    split = pc.sum(texts["asks"]).as_py()
+    if not 0 < split < len(texts):
+        return
+    texts = texts.sort_by([("asks", "descending"), ("doc_id", "ascending")])
+    ids, totals, classes = (texts[name].to_numpy() for name in ("doc_id", "weight", "class"))
+    buckets = pc.list_flatten(texts["buckets"]).to_numpy().reshape(len(texts), -1)
+    data, offsets = flat_bytes(texts["shingles"])
+    shingles, weights = data.view(np.uint64), flat_bytes(texts["weights"])[0].view(np.float32)
+    offsets = offsets // shingles.itemsize
+
+    def vector(text: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(offsets[text], offsets[text + 1])
+        return shingles[own], weights[own]
+
+    bounds = overlap_bounds(shingles, weights, owners_of(np.diff(offsets)), split)
+    may_match = bounds >= threshold * (totals[:split, None] + totals[split:] - bounds)
+    for pivot in np.flatnonzero(may_match.any(axis=1)):
+        others = split + np.flatnonzero(may_match[pivot] & (classes[split:] != classes[pivot]))
+        others = others[(buckets[others] == buckets[pivot]).any(axis=1)]
+        while len(others):
+            other, others = others[0], others[1:]
+            overlap = common_weight(*vector(pivot), *vector(other))
+            union = totals[pivot] + totals[other] - overlap
+            yield ids[pivot], ids[other], overlap, union
+            if overlap >= threshold * union:
+                classes = np.where(classes == classes[other], classes[pivot], classes)
+                others = others[classes[others] != classes[pivot]]
 
 
 def _labelled(members: DataFrame, classes: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ numbers of a shingle are derived from its hash, so no table over the vocabulary
 
 import numpy as np
 
-from leadlake.llm.arrays import scramble
+from leadlake.llm.arrays import offsets_of, ranges, scramble, slices_of
 from leadlake.llm.words import ODD
 
 # The arrays for this many shingles and all samples fit a processor's cache.
 _SHINGLES_AT_ONCE = 128
+# A shingle that more than this share of all pairs have in common is cheaper as a matrix column.
+_DENSE_SHARE = 1 / 256
+_CELLS_AT_ONCE = 1 << 20
 
 
 def sample_seeds(count: int, seed: int) -> np.ndarray:
@@ -51,6 +54,41 @@ def common_weight(
     return np.minimum(left_weights, right_weights[nearest])[right[nearest] == left].sum(dtype=float)
 
 
+def overlap_bounds(
+    shingles: np.ndarray, weights: np.ndarray, owners: np.ndarray, split: int
+) -> np.ndarray:
+    """At least the ``common_weight`` of each set before number ``split`` with each later one.
+
+    The sets lie end to end, numbered by ``owners``. A common shingle counts with the geometric mean
+    of its two weights, which makes the sum a matrix product, and exact where the weights agree.
+    """
+    sets, is_left = owners[-1] + 1, owners < split
+    bounds = np.zeros((split, sets - split))
+    distinct, ranks = np.unique(shingles, return_inverse=True)
+    lefts = np.bincount(ranks[is_left], minlength=len(distinct))
+    rights = np.bincount(ranks[~is_left], minlength=len(distinct))
+    is_dense, roots = lefts * rights > _DENSE_SHARE * bounds.size, np.sqrt(weights)
+
+    dense = np.flatnonzero(is_dense[ranks])
+    columns, width = (np.cumsum(is_dense) - 1)[ranks[dense]], np.count_nonzero(is_dense)
+    step = _CELLS_AT_ONCE // sets + 1
+    for first in range(0, width, step):
+        inside = (first <= columns) & (columns < first + step)
+        matrix = np.zeros((sets, min(step, width - first)))
+        matrix[owners[dense[inside]], columns[inside] - first] = roots[dense[inside]]
+        bounds += matrix[:split] @ matrix[split:].T
+
+    is_sparse = ~is_dense & (lefts * rights > 0)
+    left, right = (np.flatnonzero(is_sparse[ranks] & side) for side in (is_left, ~is_left))
+    right, starts = right[np.argsort(ranks[right])], offsets_of(rights * is_sparse)
+    for part in slices_of(rights[ranks[left]], _CELLS_AT_ONCE):
+        common = ranks[left[part]]
+        one = np.repeat(left[part], rights[common])
+        other = right[ranges(starts[common], rights[common])]
+        np.add.at(bounds, (owners[one], owners[other] - split), roots[one] * roots[other])
+    return bounds * (1 + 8 * np.finfo(np.float32).eps)
+
+
 def _uniforms(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """A number strictly between 0 and 1 for each seed and shingle, by MurmurHash3's multipliers."""
     state = (shingles.astype(np.uint32) ^ seeds) * np.uint32(0x85EBCA6B)

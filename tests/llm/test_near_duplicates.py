@@ -6,7 +6,8 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from leadlake.llm import frequencies, near_duplicates
+from leadlake.llm import frequencies, near_duplicates, weighted_minhash
+from leadlake.llm.arrays import owners_of
 from leadlake.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from leadlake.llm.weighted_minhash import common_weight, sample_seeds, weighted_samples
 from tests.compare import bag
@@ -89,6 +90,29 @@ def test_peeling_a_bucket_loses_no_link(spark, one_crowded_bucket):
     assert found == plain.duplicate_classes(texts)
 
 
+def test_variants_near_the_threshold_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda samples, bands: [0])
+    monkeypatch.setattr(near_duplicates, "_TILE_TEXTS", 70, raising=False)
+    texts = {no: edited(made_up_words(1, 60), 1 + no % 3, no) for no in range(400)}
+    texts |= {-no: f"{texts[no]} more" for no in range(1, 60)}
+    with mock.patch.object(near_duplicates, "_links", wraps=near_duplicates._links) as links:
+        assert classes_of(spark, texts) == plain.duplicate_classes(texts)
+    assert sum(call.args[0].count() for call in links.call_args_list) < 3 * len(texts)
+
+
+def test_overlap_bounds_are_never_too_low_and_tight_for_equal_weights(monkeypatch):
+    monkeypatch.setattr(weighted_minhash, "_CELLS_AT_ONCE", 200)
+    draw = np.random.default_rng(2)
+    sets = [np.unique(draw.zipf(1.3, 60)).astype(np.uint64) for _ in range(90)]
+    owners = owners_of([len(each) for each in sets])
+    for spread in (0, 1):
+        weights = [draw.lognormal(1, spread, len(each)).astype(np.float32) for each in sets]
+        vectors = list(zip(sets, weights))
+        exact = np.array([[common_weight(*a, *b) for b in vectors[40:]] for a in vectors[:40]])
+        bounds = weighted_minhash.overlap_bounds(np.hstack(sets), np.hstack(weights), owners, 40)
+        assert (bounds >= exact).all() and (spread or bounds == pytest.approx(exact, rel=1e-5))
+
+
 def test_boilerplate_weighs_little(spark):
     texts = {no: f"{prose(0, 200)} {prose(no, 12)}" for no in range(1, 60)}
     assert classes_of(spark, texts) == {no: no for no in texts}
