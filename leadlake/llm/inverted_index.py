@@ -5,12 +5,16 @@ it needs no shuffle, the commonest word has no longer a list than one segment al
 match is found inside one segment. A search starts from the list of a phrase's rarest word in that
 segment, and intersects it with the other lists, each moved back by its word's offset.
 
+Trying every phrase in every segment would cost the product of their numbers. Exact phrases are
+therefore sieved: a segment gets only their hashes, and searches for those that its own words can
+spell. The matches are then joined with the phrases by their words, so no collision can add one.
+
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,14 +34,19 @@ from leadlake.llm.arrays import (
     run_offsets,
     slices_of,
     text_slices,
+    text_udf,
 )
 from leadlake.llm.frames import row_key, store
-from leadlake.llm.words import Words, split_words
+from leadlake.llm.words import ODD, Words, split_words
 
 SEGMENT_BYTES = 4 << 20
-# Phrases are paired with the segments in blocks of this size, one scan of the index for each.
+# Phrases or their hashes go to the segments in blocks of this size, one scan of the index for each.
 PHRASE_BLOCK_BYTES = 16 << 20
 _CANDIDATES_AT_ONCE = 1 << 19
+_HASH_BYTES = 8
+_ODD_INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
+# ``monotonically_increasing_id`` gives a task's first row a multiple of this.
+_TASK_IDS = 1 << 33
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 _FOLDED_BYTES = re.sub(f"[{_SEPARATORS}]".encode(), b" ", bytes(range(256)).lower())
@@ -50,6 +59,8 @@ _SEGMENT = """
 # ``phrases`` lie end to end, by their ``lengths`` in words, and ``offsets`` (64-bit) part them.
 # ``codes`` number their words in the ``vocabulary``, which is joined by spaces.
 _BLOCK = "phrases binary, offsets binary, lengths binary, codes binary, vocabulary string"
+# The sorted ``hashes`` of some phrases and their distinct ``lengths`` in words, both 64-bit.
+_SIEVE = "hashes binary, lengths binary"
 _MATCH = "doc_id bigint, row_key bigint, phrase string, start bigint, end bigint"
 # Segments are large rows, so the writer must check the size of a row group after each.
 _PARQUET = {
@@ -99,18 +110,44 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     count once, and one that is null or has no words matches nothing.
     """
     distinct = store(phrases.select("phrase").dropna().distinct(), "phrases")
-    total = distinct.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
-    count = total // PHRASE_BLOCK_BYTES + 1
-    packed = distinct.repartition(count).mapInArrow(_pack, _BLOCK)
+    if slop:
+        total = distinct.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
+        count = total // PHRASE_BLOCK_BYTES + 1
+        blocks = distinct.repartition(count).mapInArrow(_pack, _BLOCK)
+        return _scan(index, blocks, count, _known_phrases, slop)
+    count = distinct.count() * _HASH_BYTES // PHRASE_BLOCK_BYTES + 1
+    sieves = distinct.repartition(count).mapInArrow(_pack_sieve, _SIEVE)
+    matches = _scan(index, sieves, count, _sieved_phrases, slop)
+    spelled = distinct.withColumn("words", text_udf(_spelled, "string")("phrase"))
+    found = matches.withColumnRenamed("phrase", "words").join(spelled.hint("merge"), "words")
+    return found.select(matches.columns)
+
+
+def _scan(
+    index: DataFrame, blocks: DataFrame, count: int, unpack: Callable, slop: int
+) -> DataFrame:
+    """Search all segments for each of ``count`` blocks, which ``unpack`` turns into a chooser."""
     # Each block is packed once, and a task fetches the one that it needs from the executors.
-    blocks = packed.withColumn("block", F.spark_partition_id()).repartitionById(count, "block")
+    numbered = blocks.select(F.struct("*").alias("block"), F.spark_partition_id().alias("number"))
+    pairs = index.crossJoin(numbered.repartitionById(count, "number").hint("shuffle_replicate_nl"))
+    once = F.when(F.monotonically_increasing_id() % _TASK_IDS == 0, F.col("block"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        choosers = {}
         for batch in batches:
             for pair in batch.to_struct_array():
-                yield from _search_segment(pair, *_unpack(pair), slop)
+                number = pair["number"].as_py()
+                if pair["block"].is_valid:
+                    choosers[number] = unpack(pair["block"])
+                yield from _search_segment(pair, choosers[number], slop)
+
+    return pairs.withColumn("block", once).mapInArrow(scan, _MATCH)
+
 
-    return index.crossJoin(blocks.hint("shuffle_replicate_nl")).mapInArrow(scan, _MATCH)
+def _spelled(phrases: pa.Array) -> pa.Array:
+    """The words of each phrase, joined by spaces."""
+    words = _split(phrases)
+    return pc.binary_join(as_lists(words.values, words.counts), " ")
 
 
 def _split(texts: pa.Array) -> Words:
@@ -153,11 +190,79 @@ class _Postings:
         """The lists of ``terms`` end to end."""
         return self.entries[ranges(self.offsets[terms], self.counts[terms])] & 0xFFFFFFFF
 
+    def sequence(self) -> np.ndarray:
+        """The term at each position."""
+        entries = self.entries[:-1]
+        terms = np.empty(len(entries), np.int64)
+        terms[entries & 0xFFFFFFFF] = entries >> 32
+        return terms
+
     def next_position(self, terms: np.ndarray, earliest: np.ndarray) -> np.ndarray:
         """Each term's first position from ``earliest`` on; beyond any segment if there is none."""
         return self.entries[np.searchsorted(self.entries, terms << 32 | earliest)] - (terms << 32)
 
 
+# From a segment's terms and lists to the phrases worth a search there, with a matrix of their terms.
+_Chooser = Callable[[Words, _Postings], Iterator[tuple[pa.Array, np.ndarray]]]
+
+
+def _span_hasher(words: np.ndarray) -> Callable[..., np.ndarray]:
+    """Hashes spans of hashed ``words`` by their starts and ends, at the same cost for any length."""
+    powers, inverses = (np.cumprod(np.full(len(words) + 1, base)) for base in (ODD, _ODD_INVERSE))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[1:], out=sums[1:])
+    return lambda starts, ends: (sums[ends] - sums[starts]) * inverses[starts]
+
+
+def _pack_sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of all phrases of a task as one block, unless none of them has a word."""
+    hashes, lengths = [], set()
+    for batch in batches:
+        words = _split(batch["phrase"])
+        if words.counts.any():
+            hashes.append(_span_hasher(words.hashes)(words.offsets[:-1], words.offsets[1:]))
+            lengths.update(np.unique(words.counts[words.counts > 0]))
+    if lengths:
+        yield pa.record_batch(
+            {
+                "hashes": [np.sort(np.concatenate(hashes)).astype("<u8").tobytes()],
+                "lengths": [np.array(sorted(lengths), "<i8").tobytes()],
+            }
+        )
+
+
+def _sieved_phrases(block: pa.StructScalar) -> _Chooser:
+    """Chooses the runs of a segment's words that have one of the hashes in ``block``."""
+    hashes = np.frombuffer(block["hashes"].as_py(), "<u8")
+    lengths = np.frombuffer(block["lengths"].as_py(), "<i8")
+    # A sparse table of the leading bits spares most runs the binary search.
+    bits = len(hashes).bit_length() + 4
+    is_taken = np.zeros(1 << bits, bool)
+    is_taken[hashes >> 64 - bits] = True
+
+    def choose(terms: Words, postings: _Postings) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        if len(sequence := postings.sequence()) < lengths[0]:
+            return
+        hash_of = _span_hasher(terms.hashes[sequence])
+        for length in lengths[lengths <= len(sequence)]:
+            runs = hash_of(slice(None, -length), slice(length, None))
+            starts = np.flatnonzero(is_taken[runs >> 64 - bits])
+            nearest = hashes.take(np.searchsorted(hashes, runs[starts]), mode="clip")
+            if len(starts := starts[nearest == runs[starts]]):
+                rows = _distinct_runs(sequence, starts, length)
+                words = as_lists(terms.values.take(rows.ravel()), np.full(len(rows), length))
+                yield pc.binary_join(words, " "), rows
+
+    return choose
+
+
+def _distinct_runs(sequence: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """One row for each different run of ``length`` terms that begins at one of ``starts``."""
+    parts = slices_of(np.full(len(starts), length), _CANDIDATES_AT_ONCE)
+    runs = [np.unique(sequence[starts[part, None] + np.arange(length)], axis=0) for part in parts]
+    return np.unique(np.concatenate(runs), axis=0)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All phrases of a task as one block, unless none of them has a word."""
     phrases = pa.chunked_array([batch["phrase"].cast(pa.utf8()) for batch in batches], pa.utf8())
@@ -178,8 +283,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _unpack(block: pa.StructScalar) -> tuple[pa.Array, list[tuple]]:
-    """A block's vocabulary, and its phrases of each length with a matrix of their words' codes."""
+def _known_phrases(block: pa.StructScalar) -> _Chooser:
+    """Chooses the phrases of ``block`` whose words all occur in a segment."""
     types = {"phrases": "u1", "offsets": "<i8", "lengths": "<u4", "codes": "<u4"}
     data, offsets, lengths, codes = (np.frombuffer(block[k].as_buffer(), types[k]) for k in types)
     phrases, firsts = as_binaries(data, offsets).view(pa.utf8()), offsets_of(lengths)
@@ -187,19 +292,23 @@ def _unpack(block: pa.StructScalar) -> tuple[pa.Array, list[tuple]]:
         (phrases[low:high], codes[firsts[low] : firsts[high]].reshape(high - low, -1))
         for low, high in pairwise(run_offsets(lengths))
     ]
-    return split_words(pa.repeat(block["vocabulary"], 1)).values, by_length
+    vocabulary = split_words(pa.repeat(block["vocabulary"], 1)).values
+
+    def choose(terms: Words, _: _Postings) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        term_of = pc.index_in(vocabulary, terms.values).fill_null(-1).to_numpy().astype(np.int64)
+        for phrases, codes in by_length:
+            possible = np.flatnonzero((term_of[codes] >= 0).all(axis=1))
+            yield phrases.take(possible), term_of[codes[possible]]
+
+    return choose
 
 
 def _search_segment(
-    segment: pa.StructScalar, vocabulary: pa.Array, by_length: list[tuple], slop: int
+    segment: pa.StructScalar, choose: _Chooser, slop: int
 ) -> Iterator[pa.RecordBatch]:
     postings, documents = _Postings.of(segment), segment["documents"].values
     first_words = offsets_of(documents.field("n_words").to_numpy())
-    own_terms = split_words(pa.repeat(segment["terms"], 1)).values
-    term_of = pc.index_in(vocabulary, own_terms).fill_null(-1).to_numpy().astype(np.int64)
-    for phrases, codes in by_length:
-        possible = np.flatnonzero((term_of[codes] >= 0).all(axis=1))
-        terms = term_of[codes[possible]]
+    for phrases, terms in choose(split_words(pa.repeat(segment["terms"], 1)), postings):
         candidates = postings.counts[terms].min(axis=1) * (slop + 1)
         for part in slices_of(candidates, _CANDIDATES_AT_ONCE):
             phrase, start, end = _occurrences(postings, terms[part], slop)
@@ -207,7 +316,7 @@ def _search_segment(
             matches = {
                 "doc_id": documents.field("doc_id").take(owner),
                 "row_key": documents.field("row_key").take(owner),
-                "phrase": phrases.take(possible[part][phrase]),
+                "phrase": phrases[part].take(phrase),
                 "start": start - first_words[owner],
                 "end": end - first_words[owner],
             }

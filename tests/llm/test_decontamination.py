@@ -1,10 +1,12 @@
 """The positional index and the benchmark report, against scanning every position."""
 
+import pyarrow as pa
 import pytest
 
 from leadlake.llm import inverted_index
 from leadlake.llm.decontamination import contamination, drop_contaminated
 from leadlake.llm.inverted_index import build_index, search
+from leadlake.llm.words import split_words
 from tests.compare import bag
 from tests.llm import plain
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
@@ -53,6 +55,27 @@ def test_phrases_stay_on_the_executors(spark, tmp_path, monkeypatch, capsys):
     assert "Broadcast" not in plan and "Union" not in plan
 
 
+def test_a_segment_is_searched_only_for_the_phrases_that_it_can_spell():
+    text = prose(1, 300, vocabulary=9)
+    held = " ".join(text.split()[7:17])
+    phrases = [held, *(prose(no, 10, vocabulary=9) for no in range(2, 2000))]
+    rows = pa.record_batch({"doc_id": [1], "row_key": [1], "text": [text]})
+    segment = inverted_index._invert(rows).to_struct_array()[0]
+    (sieve,) = inverted_index._pack_sieve([pa.record_batch({"phrase": phrases})])
+    choose = inverted_index._sieved_phrases(sieve.to_struct_array()[0])
+    terms = split_words(pa.repeat(segment["terms"], 1))
+    chosen = choose(terms, inverted_index._Postings.of(segment))
+    assert [found.to_pylist() for found, _ in chosen] == [[held]]
+
+
+def test_colliding_hashes_add_no_match(spark, tmp_path, monkeypatch):
+    (wide,) = inverted_index._pack_sieve([pa.record_batch({"phrase": ["a b", "b c", "c d"]})])
+    monkeypatch.setattr(inverted_index, "_pack_sieve", lambda batches: (wide for _ in batches))
+    index = build_index(documents(spark, {1: "a b c d"}), str(tmp_path / "index"))
+    asked = frame(spark, "phrase string", [("b c",), ("B, c!",)])
+    assert bag(search(index, asked).select("phrase", "start")) == bag([("b c", 1), ("B, c!", 1)])
+
+
 def test_odd_documents_and_items(spark):
     long, short = prose(1, 30), "Étoile 😀 B_c"
     items = [(2, long), (2, long), (10, prose(1, 10)), (3, short), (4, None), (5, "--")]
