@@ -20,7 +20,7 @@ from leadlake.operators.changes import (
     snapshots_at,
 )
 from leadlake.operators.merge import rows_with_keys
-from leadlake.operators.sequences import following, in_order
+from leadlake.operators.sequences import in_order, last_before
 from leadlake.plans.engagement import with_engagement
 from leadlake.plans.gold import EVENT_INPUTS, current_leads, fold_events, lead_events
 from leadlake.plans.revenue import revenue_rollup
@@ -34,6 +34,7 @@ from leadlake.schemas import (
     PERFORMANCE,
     VERSION,
 )
+from leadlake.session import shuffle_width
 from leadlake.sources.scratch import materialize
 
 # The grain of the KPIs that group whole leads by their current status.
@@ -41,6 +42,9 @@ LEAD_STATUS = "lead_status"
 # The other grains, each with its number of grouped columns.
 _LINE_GRAINS = {"total": 0, "country": 1, "month": 2, "status": 3}
 _SPAN = ("valid_from_version", "valid_to_version")
+# A task sorts about this many events of the histories.
+TASK_EVENTS = 1_000_000
+_TRACKED = {"status": "Status", "agent": "AssignedAgent"}
 
 
 def lead_changes(lines: DataFrame, feed: DataFrame) -> DataFrame:
@@ -50,24 +54,70 @@ def lead_changes(lines: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def history_changes(lines: DataFrame, feed: DataFrame) -> DataFrame:
-    """The changes of both histories, including those of the rows whose end has moved."""
+    """The changes of both histories, including those of the rows whose end has moved.
+
+    One sort shows which event came before each event, and which does after the commit. Only where
+    the two differ has an interval changed, so the unchanged ones are never built or compared.
+    """
     commits = feed.groupBy(F.col("InvoiceNo").alias("LeadID")).agg(_versions().alias("commits"))
     states = _event_states(lines, feed).select(
         "LeadID",
         F.col("StockCode").alias("EventSeq"),
         F.col("InvoiceDate").alias("start_date"),
-        F.create_map(F.lit("status"), "Status", F.lit("agent"), "AssignedAgent").alias("values"),
+        *_TRACKED.values(),
         *_SPAN,
     )
-    stored = materialize(states.join(commits, "LeadID"), "event-states")
-    events = snapshots_at(stored, F.col("commits")).drop("commits")
-    ordered = in_order(events, "LeadID", [VERSION, "start_date", "EventSeq"])
-    end = F.when(F.col("after")[VERSION] == F.col(VERSION), F.col("after.start_date"))
-    intervals = ordered.with_columns(
-        after=following(VERSION, "start_date"), end_date=end, is_last=end.isNull()
+    # A closing row after each lead's events stands for the open end of its last interval.
+    closers = commits.withColumns({"is_closer": F.lit(True), _SPAN[0]: F.lit(BEFORE_COMMITS)})
+    rows = states.join(commits, "LeadID").unionByName(closers, allowMissingColumns=True)
+    (opened, closed), version = map(F.col, _SPAN), F.col(VERSION)
+    reached = F.filter("commits", lambda at: (at >= opened) & (at <= F.coalesce(closed, at)))
+    stored = materialize(rows.withColumn("commits", reached), "event-states")
+    total = stored.agg(F.sum(F.size("commits"))).first()[0] or 0
+    tasks = max(total // TASK_EVENTS + 1, min(shuffle_width(feed.sparkSession), total // 10_000))
+
+    holds = {"held": opened < version, "holds": ~closed.eqNullSafe(version)}
+    events = stored.withColumn(VERSION, F.explode("commits")).withColumns(holds)
+    event = F.struct(VERSION, "EventSeq", "start_date", *_TRACKED.values())
+    ordered = in_order(events, "LeadID", [VERSION, "is_closer", "start_date", "EventSeq"])
+    linked = ordered.spread(tasks).with_columns(
+        old=last_before(F.when(F.col("held"), event)), new=last_before(F.when(F.col("holds"), event))
+    )
+
+    def ended(side: str, is_there: str) -> Column:
+        return F.when(F.col(is_there) & (F.col(side)[VERSION] == version), F.col(side))
+
+    old, new = ended("old", "held"), ended("new", "holds")
+    moved = linked.rows().where(~old.eqNullSafe(new))
+    sides = F.posexplode(F.array(old, new)).alias("is_new", "event")
+    ends = moved.select("LeadID", F.col("start_date").alias("end_date"), sides)
+    return _interval_changes(ends.where(F.isnotnull("event")).select("*", "event.*"))
+
+
+def _interval_changes(intervals: DataFrame) -> DataFrame:
+    """The feed of both histories, from the old and the new ``intervals`` that may differ."""
+    facts = F.struct("start_date", "end_date", *_TRACKED.values())
+    pairs = intervals.groupBy("LeadID", "EventSeq", VERSION).agg(
+        F.max(F.when(F.col("is_new") == 0, facts)).alias("old"),
+        F.max(F.when(F.col("is_new") == 1, facts)).alias("new"),
     )
-    both = intervals.rows().select("*", F.explode("values").alias("history", "tracked_value"))
-    return changes_between(both, ["history", "LeadID", "EventSeq"], HISTORY_ROW.names)
+
+    def row(side: str, history: str) -> Column:
+        interval = F.col(side)
+        values = {
+            "history": F.lit(history),
+            "tracked_value": interval[_TRACKED[history]],
+            "start_date": interval["start_date"],
+            "end_date": interval["end_date"],
+            "is_last": interval["end_date"].isNull(),
+        }
+        columns = [values.get(name, F.col(name)).alias(name) for name in HISTORY_ROW.names]
+        return F.when(interval.isNotNull(), F.struct(*columns)).alias(side)
+
+    both = F.array(*[F.struct(row("old", name), row("new", name)) for name in _TRACKED])
+    images = change_images(F.col("old"), F.col("new"))
+    changes = pairs.select(VERSION, F.inline(both)).select(VERSION, images)
+    return changes.where(F.col(VERSION) > BEFORE_COMMITS).select("row.*", CHANGE_TYPE, VERSION)
 
 
 def performance_changes(lines: DataFrame, feed: DataFrame) -> DataFrame:
