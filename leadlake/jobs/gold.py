@@ -2,11 +2,12 @@
 
 The tables are written separately and the marker last. Each write makes whole leads match what
 Silver alone gives for them, so after a stop the same run can simply be made again. A refresh reads
-only the files that can hold the changed leads, and writes only the rows that change.
+only the files that can hold the changed leads, and writes only the rows that change. After a bulky
+change it is cheaper to write a history afresh, copying the rows of the other leads.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ def build_gold(lake: Lakehouse, lines: DataFrame) -> None:
     """Rebuild the current table and both histories from all Silver ``lines``."""
     events = gold.lead_events(lines)
     with both_histories(lake, events) as histories:
-        writes = [partial(table.rebuild, rows) for table, rows in histories.items()]
+        writes = [partial(table.rebuild, rows, ranged=True) for table, rows in histories.items()]
         writes.append(partial(lake.lead_current.write, gold.current_leads(events)))
         run_together(lake.spark, *writes)
 
@@ -50,10 +51,17 @@ def refresh_leads(
     with (
         measured(changes.select("InvoiceNo")) as invoices,
         cached(lines_of(invoices).select(*gold.EVENT_INPUTS)) as lines,
+        ExitStack() as stack,
     ):
-        leads = invoices.named("LeadID")
-        writes = [partial(_refresh_table, table, leads, lines) for table in tables]
-        run_together(lines.sparkSession, *writes)
+        leads, size = invoices.named("LeadID"), changes.count()
+        writes = {table: partial(_refresh_table, table, leads, lines) for table in tables}
+        histories = [table for table in tables if isinstance(table, HistoryTable)]
+        if rewritten := [table for table in histories if table.is_bulky(size)]:
+            intervals = stack.enter_context(cached(gold.event_intervals(gold.lead_events(lines))))
+            for table in rewritten:
+                fresh = gold.lead_history(intervals, table.spec)
+                writes[table] = partial(table.rewrite, leads, fresh)
+        run_together(lines.sparkSession, *writes.values())
 
 
 def _refresh_table(table: Table, leads: Touched, lines: DataFrame) -> None:

@@ -51,3 +51,8 @@ def test_the_history_feed_sorts_once_in_tasks_of_bounded_size(
     assert events.rdd.getNumPartitions() > events.count() / 50 > 1
     windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", plan_of(changes, capsys))
     assert windows and all("_slice#" in window for window in windows)
+
+
+def test_a_bulky_refresh_rewrites_the_histories(spark, odd_dir, bulky):
+    result = gold.gold_incremental(spark, odd_dir)
+    assert_matches_sql(result, odd_dir, gold_sql.REFRESHED_PERFORMANCE)
