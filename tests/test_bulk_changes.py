@@ -56,3 +56,8 @@ def test_the_history_feed_sorts_once_in_tasks_of_bounded_size(
 def test_a_bulky_refresh_rewrites_the_histories(spark, odd_dir, bulky):
     result = gold.gold_incremental(spark, odd_dir)
     assert_matches_sql(result, odd_dir, gold_sql.REFRESHED_PERFORMANCE)
+
+
+def test_a_bulky_refresh_can_be_restarted(spark, odd_dir, bulky):
+    result = gold.gold_restart_recovery(spark, odd_dir)
+    assert_matches_sql(result, odd_dir, gold_sql.REFRESHED_HISTORIES)
