@@ -61,3 +61,8 @@ def test_a_bulky_refresh_rewrites_the_histories(spark, odd_dir, bulky):
 def test_a_bulky_refresh_can_be_restarted(spark, odd_dir, bulky):
     result = gold.gold_restart_recovery(spark, odd_dir)
     assert_matches_sql(result, odd_dir, gold_sql.REFRESHED_HISTORIES)
+
+
+def test_the_performance_feed_follows_a_bulky_refresh(spark, odd_dir, bulky):
+    result = gold.performance_change_feed(spark, odd_dir)
+    assert_matches_sql(result, odd_dir, gold_sql.PERFORMANCE_CHANGES)
