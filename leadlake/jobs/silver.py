@@ -55,8 +55,9 @@ def reselect_lines(lake: Lakehouse, balance: Table, changes: DataFrame) -> None:
         lake.silver.overwrite(silver_from_balance(net_copies(balance.read()), lake.date_formats))
         return
     with measured(changes.select(*LINE_KEY)) as touched:
-        rivals = net_copies(balance.read(touched=touched))
-        lake.silver.replace(touched, silver_from_balance(rivals, lake.date_formats))
+        rivals = net_copies(balance.read(touched=touched), joined_on=LINE_KEY)
+        lines = silver_from_balance(rivals, lake.date_formats, joined_on=LINE_KEY)
+        lake.silver.replace(touched, lines)
 
 
 def sync_silver(lake: Lakehouse) -> None:

@@ -23,9 +23,12 @@ def typed_lines(raw: DataFrame, *carried: str, date_formats: Sequence[str] = ())
     return coerce_types(keyed, LINE_TYPES, date_formats)
 
 
-def _winning_lines(raw: DataFrame, date_formats: Sequence[str], *precedence: str) -> DataFrame:
+def _winning_lines(
+    raw: DataFrame, date_formats: Sequence[str], *precedence: str, joined_on: Sequence[str] = ()
+) -> DataFrame:
     typed = typed_lines(raw, *precedence, date_formats=date_formats)
-    return deduplicate(typed, LINE_KEY, [*precedence, "InvoiceDate"]).select(*LINE_COLUMNS)
+    winners = deduplicate(typed, LINE_KEY, [*precedence, "InvoiceDate"], joined_on)
+    return winners.select(*LINE_COLUMNS)
 
 
 def silver_from_rows(bronze: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
@@ -38,9 +41,12 @@ def silver_from_feed(bronze_feed: DataFrame, date_formats: Sequence[str] = ()) -
     return _winning_lines(upserts_only(bronze_feed), date_formats, VERSION)
 
 
-def silver_from_balance(balance: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+def silver_from_balance(
+    balance: DataFrame, date_formats: Sequence[str] = (), joined_on: Sequence[str] = ()
+) -> DataFrame:
     """Silver from the live rows of a ``net_copies`` balance. The one added last wins.
 
-    Deleting a winner therefore promotes the runner-up.
+    Deleting a winner therefore promotes the runner-up. ``joined_on`` is as for ``deduplicate``.
     """
-    return _winning_lines(balance.where(F.col(COPIES) > 0), date_formats, ADDED_IN)
+    live = balance.where(F.col(COPIES) > 0)
+    return _winning_lines(live, date_formats, ADDED_IN, joined_on=joined_on)

@@ -66,3 +66,15 @@ def test_a_bulky_refresh_can_be_restarted(spark, odd_dir, bulky):
 def test_the_performance_feed_follows_a_bulky_refresh(spark, odd_dir, bulky):
     result = gold.performance_change_feed(spark, odd_dir)
     assert_matches_sql(result, odd_dir, gold_sql.PERFORMANCE_CHANGES)
+
+
+def test_a_silver_refresh_shuffles_its_rows_only_to_join_them(spark, odd_dir, capsys):
+    with (
+        default_settings(spark, NO_BROADCASTS),
+        mock.patch.object(feeds, "write_in_key_order", wraps=feeds.write_in_key_order) as write,
+    ):
+        result = silver.silver_incremental(spark, odd_dir)
+        plan = plan_of(write.call_args.args[0], capsys)
+    assert_matches_sql(result, odd_dir, silver_sql.SILVER_HONOURING_DELETES)
+    assert "partial_max" in plan
+    assert not re.search(r"Exchange.*\n.*functions=\[partial_", plan)
