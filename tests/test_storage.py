@@ -54,6 +54,17 @@ def test_appends_write_only_their_own_rows_until_they_are_many(spark, tmp_path,
     assert len(table.superseded()) == 4
 
 
+def test_appends_as_large_as_the_table_do_not_rewrite_it_at_once(spark, tmp_path):
+    table, row = Table(spark, str(tmp_path), ROW), frame(spark, ROW, [("a", 1)])
+    with default_settings(spark, {layout.SMALL_BYTES_SETTING: "0"}):
+        for _ in range(4):
+            table.append(row)
+        assert table.superseded() == []
+        for _ in range(4):
+            table.append(row)
+    assert table.read().count() == 8 and table.superseded()
+
+
 def test_patches_replace_keys_until_they_are_a_large_share_of_the_table(spark, tmp_path):
     table = Table(spark, str(tmp_path), ROW, ["key"])
     many = spark.range(20_000).selectExpr("string(id) AS key", "int(id) + 10 AS value")
