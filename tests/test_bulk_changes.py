@@ -78,3 +78,8 @@ def test_a_silver_refresh_shuffles_its_rows_only_to_join_them(spark, odd_dir, ca
     assert_matches_sql(result, odd_dir, silver_sql.SILVER_HONOURING_DELETES)
     assert "partial_max" in plan
     assert not re.search(r"Exchange.*\n.*functions=\[partial_", plan)
+
+
+def test_many_late_lines_are_placed_by_one_sort(spark, odd_dir, bulky):
+    result = streams.stream_late_agent_history(spark, odd_dir)
+    assert_matches_sql(result, odd_dir, streams_sql.RESTITCHED_AGENT_HISTORY)
