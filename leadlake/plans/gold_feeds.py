@@ -163,6 +163,8 @@ def kpi_changes(totals: DataFrame, lines: DataFrame, feed: DataFrame) -> DataFra
     events = _event_states(lines, feed, "Country", "UnitPrice").withColumns(
         {"month_start": month_start("InvoiceDate"), "revenue": line_revenue()}
     )
+    facts = ["LeadID", "StockCode", "InvoiceDate", "AssignedAgent", *group[1:], *_SPAN, *sums]
+    events = materialize(events.select(facts), "event-states")
     until = F.lead(VERSION).over(Window.partitionBy("LeadID").orderBy(VERSION))
     by_lead = (
         fold_events(_at_own_commits(events, sums), [VERSION], sums=sums)

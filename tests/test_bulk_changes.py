@@ -83,3 +83,9 @@ def test_a_silver_refresh_shuffles_its_rows_only_to_join_them(spark, odd_dir, ca
 def test_many_late_lines_are_placed_by_one_sort(spark, odd_dir, bulky):
     result = streams.stream_late_agent_history(spark, odd_dir)
     assert_matches_sql(result, odd_dir, streams_sql.RESTITCHED_AGENT_HISTORY)
+
+
+def test_the_kpi_feed_works_out_the_states_of_its_lines_once(spark, odd_dir, capsys):
+    lines, feed = read_tables(spark, odd_dir, "silver_lines", "silver_changes")
+    changes = gold_feeds.kpi_changes(tables.no_rows(spark, KPI), lines, feed)
+    assert plan_of(changes, capsys).count("LeftSemi") <= 1
