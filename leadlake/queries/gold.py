@@ -150,7 +150,8 @@ def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ranks_and_breaches(lake: Lakehouse) -> DataFrame:
     breaches = lake.sla.read().groupBy("LeadID").agg(F.count_if("SLA_breach").alias("sla_breaches"))
-    return lake.performance.read().join(breaches, "LeadID")
+    # Both sides hold every lead. Neither should pass through the driver as a broadcast.
+    return lake.performance.read().join(breaches.hint("merge"), "LeadID")
 
 
 def daily_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ def daily_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def note_figures(day: date) -> None:
         revenue = gold.lead_events(lake.silver.read()).groupBy("LeadID").agg(total_revenue())
-        figures = _ranks_and_breaches(lake).join(revenue, "LeadID")
+        figures = _ranks_and_breaches(lake).join(revenue.hint("merge"), "LeadID")
         journal.append(figures.withColumn("export_date", F.lit(day)))
 
     run_days(lake, read_table(spark, data_dir, "sheet_rows"), reports=True, after_day=note_figures)

@@ -89,3 +89,11 @@ def test_the_kpi_feed_works_out_the_states_of_its_lines_once(spark, odd_dir, cap
     lines, feed = read_tables(spark, odd_dir, "silver_lines", "silver_changes")
     changes = gold_feeds.kpi_changes(tables.no_rows(spark, KPI), lines, feed)
     assert plan_of(changes, capsys).count("LeftSemi") <= 1
+
+
+def test_the_daily_figures_of_all_leads_stay_on_the_executors(spark, odd_dir, capsys):
+    with mock.patch.object(tables, "write_in_key_order", wraps=tables.write_in_key_order) as write:
+        result = gold.daily_kpi_job(spark, odd_dir)
+    assert_matches_sql(result, odd_dir, gold_sql.DAILY_LEAD_FIGURES)
+    figures, path = write.call_args.args[:2]
+    assert "journal" in path and not re.search("BroadcastHashJoin.*Inner", plan_of(figures, capsys))
