@@ -97,3 +97,8 @@ def test_the_daily_figures_of_all_leads_stay_on_the_executors(spark, odd_dir, ca
     assert_matches_sql(result, odd_dir, gold_sql.DAILY_LEAD_FIGURES)
     figures, path = write.call_args.args[:2]
     assert "journal" in path and not re.search("BroadcastHashJoin.*Inner", plan_of(figures, capsys))
+
+
+def test_a_bulky_export_leaves_no_history_patches_to_broadcast(spark, odd_dir, bulky):
+    result = gold.daily_refresh_job(spark, odd_dir)
+    assert_matches_sql(result, odd_dir, gold_sql.LEADS_OF_LATEST_EXPORT)
