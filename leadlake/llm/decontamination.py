@@ -34,7 +34,7 @@ def match_benchmark(
     Rows that are equal in id and text are one document, also if the id is null. A null text has
     no words. Items that share an id are listed once; one without an id hits but is not listed.
     """
-    # The windows are many times the size of their items, which Spark only sees once they are stored.
+    # The windows are many times the size of their items, which Spark sees once they are stored.
     windows = store(item_windows(benchmark, width), "windows")
     matches = search(index, windows, slop).join(windows, "phrase")
     hits = matches.select("doc_id", "row_key", F.struct("start", "end").alias("span"), "item_id")

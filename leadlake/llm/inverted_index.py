@@ -202,12 +202,12 @@ class _Postings:
         return self.entries[np.searchsorted(self.entries, terms << 32 | earliest)] - (terms << 32)
 
 
-# From a segment's terms and lists to the phrases worth a search there, with a matrix of their terms.
+# From a segment's terms and lists to the phrases worth a search, with a matrix of their terms.
 _Chooser = Callable[[Words, _Postings], Iterator[tuple[pa.Array, np.ndarray]]]
 
 
 def _span_hasher(words: np.ndarray) -> Callable[..., np.ndarray]:
-    """Hashes spans of hashed ``words`` by their starts and ends, at the same cost for any length."""
+    """Hashes spans of hashed ``words`` by their starts and ends, at one cost for any length."""
     powers, inverses = (np.cumprod(np.full(len(words) + 1, base)) for base in (ODD, _ODD_INVERSE))
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * powers[1:], out=sums[1:])

@@ -81,7 +81,8 @@ def history_changes(lines: DataFrame, feed: DataFrame) -> DataFrame:
     event = F.struct(VERSION, "EventSeq", "start_date", *_TRACKED.values())
     ordered = in_order(events, "LeadID", [VERSION, "is_closer", "start_date", "EventSeq"])
     linked = ordered.spread(tasks).with_columns(
-        old=last_before(F.when(F.col("held"), event)), new=last_before(F.when(F.col("holds"), event))
+        old=last_before(F.when(F.col("held"), event)),
+        new=last_before(F.when(F.col("holds"), event)),
     )
 
     def ended(side: str, is_there: str) -> Column:

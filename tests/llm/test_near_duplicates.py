@@ -127,5 +127,14 @@ def test_one_row_of_each_class_stays(spark):
     assert_clashing_columns_kept(rows)
 
 
+def test_dropping_a_family_of_variants_takes_few_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda samples, bands: [0])
+    texts = {no: edited(made_up_words(2, 60), 1 + no % 3, no) for no in range(400)}
+    with mock.patch.object(near_duplicates, "_links", wraps=near_duplicates._links) as links:
+        kept = drop_near_duplicates(documents(spark, texts)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({*plain.duplicate_classes(texts).values()})
+    assert sum(call.args[0].count() for call in links.call_args_list) < 3 * len(texts)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, {})).collect() == []
