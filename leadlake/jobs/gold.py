@@ -7,7 +7,7 @@ change it is cheaper to write a history afresh, copying the rows of the other le
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,20 +48,33 @@ def refresh_leads(
     tables: Sequence[Table], lines_of: Callable[[Touched], DataFrame], changes: DataFrame
 ) -> None:
     """Recompute the leads of ``changes`` from their lines, in some of the three lead ``tables``."""
-    with (
-        measured(changes.select("InvoiceNo")) as invoices,
-        cached(lines_of(invoices).select(*gold.EVENT_INPUTS)) as lines,
-        ExitStack() as stack,
-    ):
-        leads, size = invoices.named("LeadID"), changes.count()
-        writes = {table: partial(_refresh_table, table, leads, lines) for table in tables}
-        histories = [table for table in tables if isinstance(table, HistoryTable)]
-        if rewritten := [table for table in histories if table.is_bulky(size)]:
-            intervals = stack.enter_context(cached(gold.event_intervals(gold.lead_events(lines))))
-            for table in rewritten:
-                fresh = gold.lead_history(intervals, table.spec)
-                writes[table] = partial(table.rewrite, leads, fresh)
-        run_together(lines.sparkSession, *writes.values())
+    size = changes.count()
+    is_bulky = any(isinstance(table, HistoryTable) and table.is_bulky(size) for table in tables)
+    with measured(changes.select("InvoiceNo")) as invoices:
+        wanted = invoices.loosely() if is_bulky else invoices
+        with cached(lines_of(wanted).select(*gold.EVENT_INPUTS)) as lines:
+            refresh = _rewrite_tables if is_bulky else _refresh_tables
+            refresh(tables, invoices.named("LeadID"), lines)
+
+
+def _rewrite_tables(tables: Sequence[Table], leads: Touched, lines: DataFrame) -> None:
+    """Take in a bulky change by one sort. ``lines`` may hold other leads too, to no effect."""
+    stored = {table.spec: table.read() for table in tables if isinstance(table, HistoryTable)}
+    with cached(gold.refreshed_rows(gold.lead_events(lines), leads.keys, stored)) as rows:
+        writes = [partial(_rewrite_table, table, leads, rows) for table in tables]
+        run_together(lines.sparkSession, *writes)
+
+
+def _rewrite_table(table: Table, leads: Touched, rows: DataFrame) -> None:
+    if isinstance(table, HistoryTable):
+        table.restate(leads, gold.refreshed_history(rows, table.spec))
+    else:
+        table.replace(leads.keys, gold.current_leads(gold.refreshed_events(rows)))
+
+
+def _refresh_tables(tables: Sequence[Table], leads: Touched, lines: DataFrame) -> None:
+    writes = [partial(_refresh_table, table, leads, lines) for table in tables]
+    run_together(lines.sparkSession, *writes)
 
 
 def _refresh_table(table: Table, leads: Touched, lines: DataFrame) -> None:

@@ -22,6 +22,7 @@ from leadlake.queries.inputs import (
     scratch_lakehouse,
 )
 from leadlake.schemas import COMMITTED_AT, DAILY_LEAD_FIGURES, LINE_KEY
+from leadlake.sources.scratch import materialize
 from leadlake.sources.tables import Table
 
 
@@ -92,7 +93,8 @@ def gold_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, feed = read_tables(spark, data_dir, "silver_lines", "silver_changes")
     stopped = scratch_lakehouse(spark)
     jobs.build_gold(stopped, lines)
-    live = _live_lines(lines, feed)
+    # Silver does not change between the two runs, so its commits are applied and stored once.
+    live = materialize(_live_lines(lines, feed), "live-lines")
     jobs.refresh_leads([stopped.status_history], lambda touched: touched.rows_of(live), feed)
 
     lake = Lakehouse(spark, stopped.root)

@@ -6,15 +6,17 @@ from unittest import mock
 
 import pytest
 
+from leadlake.jobs import gold as jobs
 from leadlake.operators.sequences import OrderedRows
+from leadlake.plans import gold as plans
 from leadlake.plans import gold_feeds
 from leadlake.queries import gold, gold_sql, silver, silver_sql, streams, streams_sql
 from leadlake.queries.inputs import read_tables
 from leadlake.schemas import KPI
 from leadlake.session import default_settings
-from leadlake.sources import feeds, histories, tables
+from leadlake.sources import feeds, histories, layout, tables
 from leadlake.sources.layout import SMALL_BYTES_SETTING
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, bag
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -102,3 +104,41 @@ def test_the_daily_figures_of_all_leads_stay_on_the_executors(spark, odd_dir, ca
 def test_a_bulky_export_leaves_no_history_patches_to_broadcast(spark, odd_dir, bulky):
     result = gold.daily_refresh_job(spark, odd_dir)
     assert_matches_sql(result, odd_dir, gold_sql.LEADS_OF_LATEST_EXPORT)
+
+
+def test_a_bulky_restart_joins_neither_lines_nor_histories(spark, odd_dir, bulky, capsys):
+    with (
+        default_settings(spark, NO_BROADCASTS),
+        mock.patch.object(tables, "write_in_key_order", wraps=tables.write_in_key_order) as write,
+    ):
+        gold.gold_restart_recovery(spark, odd_dir)
+        written = [call.args[0] for call in write.call_args_list if "_history" in call.args[1]]
+        plan = "".join(plan_of(rows, capsys) for rows in written)
+    assert len(written) == 5 and "Window" in plan
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan)
+
+
+def test_a_bulky_refresh_copies_other_leads_as_they_are(spark, lake, odd_dir, bulky, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 100, raising=False)
+    lines, *dirty = read_tables(spark, odd_dir, "silver_lines", "status_history", "agent_history")
+    stored = dict(zip((lake.status_history, lake.agent_history), dirty))
+    for table, rows in stored.items():
+        table.write(rows)
+    leads = sorted({lead for rows in (lines, *dirty) for lead, *_ in rows.collect()})[::2]
+    changes = spark.createDataFrame([(lead,) for lead in leads], "InvoiceNo string")
+    jobs.refresh_leads([lake.lead_current, *stored], lambda some: some.rows_of(lines), changes)
+
+    events = plans.lead_events(lines.where(lines.InvoiceNo.isin(leads)))
+    assert bag(lake.lead_current.read()) == bag(plans.current_leads(events))
+    for table, rows in stored.items():
+        others = bag(rows.where(~rows.LeadID.isin(leads)))
+        fresh = bag(plans.lead_history(plans.event_intervals(events), table.spec))
+        assert others and fresh and bag(table.read()) == others + fresh
+
+
+def test_a_history_is_sorted_in_tasks_of_bounded_size(spark, odd_dir, cut_keys, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 20, raising=False)
+    (lines,) = read_tables(spark, odd_dir, "silver_lines")
+    with default_settings(spark, {SMALL_BYTES_SETTING: "0"}):
+        intervals = plans.event_intervals(plans.lead_events(lines))
+    assert intervals.rdd.getNumPartitions() > lines.count() / 20 > 1
