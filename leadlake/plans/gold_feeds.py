@@ -14,8 +14,8 @@ from leadlake.functions.dates import month_start
 from leadlake.functions.money import line_revenue, money_sum
 from leadlake.operators.changes import (
     BEFORE_COMMITS,
+    PREVIOUS_VERSION,
     change_images,
-    changes_between,
     row_versions,
     snapshots_at,
 )
@@ -31,10 +31,10 @@ from leadlake.schemas import (
     KPI_GROUP,
     LEAD_CURRENT,
     LINE_KEY,
-    PERFORMANCE,
     VERSION,
 )
 from leadlake.session import shuffle_width
+from leadlake.sources.layout import sort_tasks
 from leadlake.sources.scratch import materialize
 
 # The grain of the KPIs that group whole leads by their current status.
@@ -44,6 +44,8 @@ _LINE_GRAINS = {"total": 0, "country": 1, "month": 2, "status": 3}
 _SPAN = ("valid_from_version", "valid_to_version")
 # A task sorts about this many events of the histories.
 TASK_EVENTS = 1_000_000
+# Picking out the leads of more changes than this is likely to cost a shuffle of all lines.
+FEW_CHANGES = 100_000
 _TRACKED = {"status": "Status", "agent": "AssignedAgent"}
 
 
@@ -125,20 +127,54 @@ def performance_changes(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """The changes of the performance table. One lead's new score can move every other's rank.
 
     Only the distinct scores of each version are ordered. Scores count lines, so there are at most
-    about as many as the square root of the number of lines.
+    about as many as the square root of the number of lines. Each state of a lead carries the one
+    before it and looks up both ranks, so the rows per lead and commit are never shuffled.
     """
-    versions = F.lit(feed.agg(_versions()).first()[0]).cast("array<bigint>")
-    states = row_versions(current_leads(lead_events(lines)), lead_changes(lines, feed), ["LeadID"])
-    scored = materialize(with_engagement(states), "lead-states")
-    level = [VERSION, "EngagementScore"]
-    holders = snapshots_at(scored.groupBy("EngagementScore", *_SPAN).count(), versions)
-    best_first = Window.partitionBy(VERSION).orderBy(F.desc("EngagementScore"))
-    levels = holders.groupBy(level).agg(
+    (commits,) = feed.agg(_versions()).first()
+    versions = F.lit(commits).cast("array<bigint>")
+    states = materialize(_lead_states(lines, feed), "lead-states")
+    score = F.col("new.EngagementScore").alias("score")
+    holders = snapshots_at(states.dropna(subset="new").groupBy(score, *_SPAN).count(), versions)
+    best_first = Window.partitionBy(VERSION).orderBy(F.desc("score"))
+    levels = holders.groupBy(VERSION, "score").agg(
         (F.sum(F.sum("count")).over(best_first) - F.sum("count") + 1).cast("int").alias("rank"),
         F.row_number().over(best_first).alias("dense_rank"),
     )
-    ranked = snapshots_at(scored, versions).join(materialize(levels, "rank-levels"), level)
-    return changes_between(ranked, ["LeadID"], PERFORMANCE.names)
+    levels = materialize(levels.withColumnRenamed(VERSION, "ranked_at"), "rank-levels")
+
+    # Storing the feed sorts each task's rows by version: up to two images per lead and commit.
+    images = 2 * len(commits) * states.where(F.isnull("valid_to_version")).count()
+    spread = states.repartitionByRange(sort_tasks(feed.sparkSession, images), "LeadID")
+    steps = snapshots_at(spread.sortWithinPartitions("LeadID"), versions)
+    old = F.when(F.col(VERSION) == F.col(_SPAN[0]), F.col("old")).otherwise(F.col("new"))
+    pairs = steps.where(F.col(VERSION) > BEFORE_COMMITS).withColumn("old", old)
+    for side, version in (("old", PREVIOUS_VERSION), ("new", VERSION)):
+        state = F.col(side)
+        level = [F.col(version) == F.col("ranked_at"), state["EngagementScore"] == F.col("score")]
+        row = F.when(state.isNotNull(), F.struct("LeadID", f"{side}.*", "rank", "dense_rank"))
+        pairs = pairs.join(levels, level, "left").withColumn(side, row).select(pairs.columns)
+    changes = pairs.select(VERSION, change_images(F.col("old"), F.col("new")))
+    return changes.select("row.*", CHANGE_TYPE, VERSION)
+
+
+def _lead_states(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each lead's scored row between its commits as ``new``, after ``old``; null without lines."""
+    if feed.count() > FEW_CHANGES:
+        events = _all_event_states(lines.select(*EVENT_INPUTS), feed)
+        leads = current_leads(_at_own_commits(events), by=[VERSION])
+    else:
+        first = current_leads(lead_events(lines)).withColumn(VERSION, F.lit(BEFORE_COMMITS))
+        later = current_leads(_at_own_commits(_event_states(lines, feed)), by=[VERSION])
+        leads = first.unionByName(later.where(F.col(VERSION) > BEFORE_COMMITS))
+    scored, of_lead = with_engagement(leads), Window.partitionBy("LeadID").orderBy(VERSION)
+    row = F.when(F.isnotnull("TotalCalls"), F.struct(*scored.drop("LeadID", VERSION).columns))
+    return scored.select(
+        "LeadID",
+        F.lag(row).over(of_lead).alias("old"),
+        row.alias("new"),
+        F.col(VERSION).alias("valid_from_version"),
+        F.lead(VERSION).over(of_lead).alias("valid_to_version"),
+    )
 
 
 def kpi_totals(lines: DataFrame) -> DataFrame:
@@ -208,7 +244,11 @@ def _grain(name: str) -> Column:
 def _event_states(lines: DataFrame, feed: DataFrame, *extra: str) -> DataFrame:
     """Every state of every event of the leads in ``feed``, with the commits that bound it."""
     touched_lines = rows_with_keys(lines.select(*EVENT_INPUTS, *extra), feed.select("InvoiceNo"))
-    states = row_versions(touched_lines, feed, LINE_KEY)
+    return _all_event_states(touched_lines, feed)
+
+
+def _all_event_states(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    states = row_versions(lines, feed, LINE_KEY)
     return lead_events(states.fillna({"valid_from_version": BEFORE_COMMITS}))
 
 

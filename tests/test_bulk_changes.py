@@ -142,3 +142,15 @@ def test_a_history_is_sorted_in_tasks_of_bounded_size(spark, odd_dir, cut_keys,
     with default_settings(spark, {SMALL_BYTES_SETTING: "0"}):
         intervals = plans.event_intervals(plans.lead_events(lines))
     assert intervals.rdd.getNumPartitions() > lines.count() / 20 > 1
+
+
+@pytest.mark.parametrize("few_changes", [0, 100_000])
+def test_the_performance_feed_shuffles_no_row_per_lead_and_commit(
+    spark, odd_dir, monkeypatch, capsys, few_changes
+):
+    monkeypatch.setattr(gold_feeds, "FEW_CHANGES", few_changes, raising=False)
+    lines, feed = read_tables(spark, odd_dir, "silver_lines", "silver_changes")
+    changes = gold_feeds.performance_changes(lines, feed)
+    after_last_shuffle = plan_of(changes, capsys).split("- Exchange")[0]
+    assert "BroadcastHashJoin" in after_last_shuffle and "Window" not in after_last_shuffle
+    assert_matches_sql(changes, odd_dir, gold_sql.PERFORMANCE_CHANGES)
