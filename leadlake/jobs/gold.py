@@ -69,7 +69,7 @@ def _rewrite_table(table: Table, leads: Touched, rows: DataFrame) -> None:
     if isinstance(table, HistoryTable):
         table.restate(leads, gold.refreshed_history(rows, table.spec))
     else:
-        table.replace(leads.keys, gold.current_leads(gold.refreshed_events(rows)))
+        table.replace(leads.keys, gold.current_leads(gold.refreshed_events(rows)), size=leads.size)
 
 
 def _refresh_tables(tables: Sequence[Table], leads: Touched, lines: DataFrame) -> None:
@@ -81,7 +81,7 @@ def _refresh_table(table: Table, leads: Touched, lines: DataFrame) -> None:
     if isinstance(table, HistoryTable):
         table.refresh(leads, gold.history_events(lines, table.spec))
     else:
-        table.replace(leads.keys, gold.current_leads(gold.lead_events(lines)))
+        table.replace(leads.keys, gold.current_leads(gold.lead_events(lines)), size=leads.size)
 
 
 def refresh_gold(

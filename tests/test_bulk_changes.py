@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from leadlake.jobs import gold as jobs
+from leadlake.jobs.runs import run_days
 from leadlake.operators.sequences import OrderedRows
 from leadlake.plans import gold as plans
 from leadlake.plans import gold_feeds
@@ -154,3 +155,15 @@ def test_the_performance_feed_shuffles_no_row_per_lead_and_commit(
     after_last_shuffle = plan_of(changes, capsys).split("- Exchange")[0]
     assert "BroadcastHashJoin" in after_last_shuffle and "Window" not in after_last_shuffle
     assert_matches_sql(changes, odd_dir, gold_sql.PERFORMANCE_CHANGES)
+
+
+def test_a_later_export_samples_keys_only_for_the_ranges_that_it_fills(spark, lake, odd_dir, bulky):
+    (exports,) = read_tables(spark, odd_dir, "sheet_rows")
+    kind, calls_so_far = type(exports), []
+    with mock.patch.object(
+        kind, "repartitionByRange", autospec=True, side_effect=kind.repartitionByRange
+    ) as ranged:
+        run_days(lake, exports, after_day=lambda day: calls_so_far.append(ranged.call_count))
+    ranges = [call.args[1] for call in ranged.call_args_list[calls_so_far[0] :]]
+    assert ranges and all(isinstance(count, int) and count == 1 for count in ranges)
+    assert_matches_sql(lake.lead_current.read(), odd_dir, gold_sql.LEADS_OF_LATEST_EXPORT)
